@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 # Letters that Unicode does not decompose, with their plain spellings.
 PLAIN_LETTERS = {"ø": "o", "ł": "l", "đ": "d", "ß": "ss", "æ": "ae"}
+# Cyrillic letters as they remain after folding, and the Latin letter that each most resembles in sound.
+CYRILLIC_LETTERS = "абвгдђежзиіјклљмнњопрстћуфхцчџшщыэюя"
+LATIN_LETTERS = "abvgddezziijkllmnnoprstcufhccdssyeua"
 
 
 def full_name(first: Column, second: Column) -> Column:
@@ -25,6 +28,16 @@ def fold(name: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{Nd}]+", " "))
 
 
+def latinized(folded: Column) -> Column:
+    """A folded name with its Cyrillic letters roughly in Latin ones."""
+    return F.translate(folded, CYRILLIC_LETTERS, LATIN_LETTERS)
+
+
+def edit_share(one: Column, other: Column) -> Column:
+    """The edit distance as a share of the longer text: 0 for equal texts, 1 for unrelated ones."""
+    return F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other), F.lit(1))
+
+
 def words(folded: Column) -> Column:
     """The distinct words of a folded name; an empty name has none."""
     return F.array_distinct(F.array_remove(F.split(folded, " "), ""))

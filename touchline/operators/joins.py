@@ -1,10 +1,10 @@
-"""Many-to-one lookups."""
+"""Many-to-one lookups, and spreading a many-to-many join over tasks."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,3 +25,22 @@ def lookup(
         .agg(F.when(F.count("*") > 1, repeated).otherwise(F.first(alias)).alias(alias))
     )
     return df.join(entries, [*scope, key], "left").select(df["*"], alias)
+
+
+def tiled(left: DataFrame, right: DataFrame, row_key: Column, left_shards: Column, right_shards: Column) -> tuple[DataFrame, DataFrame]:
+    """Add a ``tile`` to both sides, such that each left row of a group meets each right row in exactly one.
+
+    The shard counts are the same for all rows of a group, and ``row_key`` deals rows to shards. A
+    hot group then becomes ``left_shards * right_shards`` small ones, while a group with one shard
+    on each side is not copied at all.
+    """
+
+    def spread(df: DataFrame, own_shards: Column, other_shards: Column, *tile: str) -> DataFrame:
+        return (
+            df.withColumn("_own", F.pmod(F.xxhash64(row_key), own_shards))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), other_shards.cast("bigint") - 1)))
+            .withColumn("tile", F.array(*tile))
+            .drop("_own", "_other")
+        )
+
+    return spread(left, left_shards, right_shards, "_own", "_other"), spread(right, right_shards, left_shards, "_other", "_own")

@@ -45,6 +45,11 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Order, scope: Sequence
     return top_rows(df, [*scope, *keys], order, 1).drop("rank")
 
 
+def one_to_one(pairs: DataFrame, left: str, right: str, cost: str, scope: Sequence[str] = ()) -> DataFrame:
+    """A one-to-one choice among candidate pairs: each left asks for its cheapest right, which takes its cheapest asker."""
+    return keep_first(keep_first(pairs, [left], [cost, right], scope), [right], [cost, left], scope)
+
+
 def occurrence_index(
     df: DataFrame, keys: Sequence[str], order: Order, scope: Sequence[str] = (), name: str = "occurrence"
 ) -> DataFrame:
@@ -55,3 +60,8 @@ def occurrence_index(
 def renumber_rows(df: DataFrame, order: Order, scope: Sequence[str], name: str = "row_no") -> DataFrame:
     """Number the rows of each scope from 0 without gaps, for instance after a filter."""
     return occurrence_index(df, (), order, scope, name)
+
+
+def with_blank_row(df: DataFrame) -> DataFrame:
+    """``df`` plus one row of nulls. Spark's rollups and cubes need it to give a grand total for empty input."""
+    return df.unionByName(df.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.rows import keep_first
@@ -11,21 +11,15 @@ from touchline.sinks.tables import Store, as_store
 from touchline.sources.archive import SCOPE, is_usable, read_current, read_deliveries, read_table, union_all
 from touchline.sources.files import save_payloads, scan_payloads
 from touchline.tables.fantasy import fantasy_sheets
-from touchline.tables.layouts import PAGE_LAYOUTS, PAGES
+from touchline.tables.layouts import PAGE_LAYOUTS
 from touchline.tables.pages import labelled_tables
+from touchline.tables.runs import SLOTS, slot
 from touchline.tables.season import season_sheets
 
-# The thirteen responses of a run: the two feeds by source, and the pages by name.
-SLOTS = ("fantasy", "season", *PAGES)
 # A page's problems, gravest first.
 PAGE_VERDICTS = ("unknown_page", "missing_table", "missing_label", "wrong_width", "ok")
 
 
-def slot() -> Column:
-    """Which of its run's thirteen responses a fetch is; null for an unknown page."""
-    return F.when(F.col("source") != "pages", F.col("source")).when(F.col("page").isin(*PAGES), F.col("page"))
-
-
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetch once, with ``usable`` in place of its body."""
     deliveries = read_deliveries(spark, data_dir)

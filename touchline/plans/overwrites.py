@@ -64,7 +64,7 @@ def replace_one_season(
     def summary(chosen: DataFrame) -> DataFrame:
         return season_rows(chosen).select(*SCOPE, *_SEASON_SUMMARY)
 
-    table = SeasonTable(spark, path, summary(sheets).schema)
+    table = SeasonTable(spark, path, summary(sheets).schema.toDDL())
     table.overwrite(summary(earliest_run(sheets)))
     table.replace_seasons(summary(latest_run(sheets.where((F.col("league") == league) & (F.col("season") == season)))))
     return table.read()

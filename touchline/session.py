@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 T = TypeVar("T")
 
@@ -62,11 +62,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpoint_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint ``df`` and evaluate whole-table aggregates in the same pass."""
-    observation = Observation()
-    saved = checkpoint(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return saved, observation.get
+def checkpoint_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """Checkpoint ``df`` and evaluate whole-table aggregates over the saved rows."""
+    # An Observation would save this second pass, but in Spark 4.1 it leaves the session unusable for MLlib.
+    saved = checkpoint(df)
+    return saved, saved.agg(*(value.alias(name) for name, value in aggregates.items())).first()
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from touchline.functions.paths import path_segment
 from touchline.session import new_folder
@@ -63,7 +63,7 @@ class SeasonTable:
 
     spark: SparkSession
     path: str
-    schema: StructType
+    schema: str
 
     _FOLDERS = ("league_key", "season")
 
@@ -76,8 +76,8 @@ class SeasonTable:
 
     def read(self) -> DataFrame:
         make_folder(self.spark, self.path)
-        stored = StructType([*self.schema, StructField("league_key", StringType())])
-        return read_parquet(self.spark, self.path, stored).select(*self.schema.names)
+        stored = read_parquet(self.spark, self.path, f"{self.schema}, league_key string")
+        return stored.select(*StructType.fromDDL(self.schema).names)
 
     @staticmethod
     def _with_folder(df: DataFrame) -> DataFrame:

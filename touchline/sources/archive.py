@@ -99,5 +99,5 @@ def earliest_run(documents: DataFrame) -> DataFrame:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of the frames, matching columns by name; a column that a frame lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

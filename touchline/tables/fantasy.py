@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from touchline.sources.archive import read_current
 from touchline.tables.layouts import FANTASY_PLAYERS
 from touchline.tables.sheets import ARRAY_BY_TYPE, EXTRAS_TYPE, ROW_KEY, feed_sheets
 
+POSITIONS = ("GKP", "DEF", "MID", "FWD")
+
 # The fields of a feed's player elements that are read, with their types. Prices are in tenths.
 ELEMENT_FIELDS = {
     "id": "bigint",
@@ -27,26 +31,29 @@ ELEMENT_FIELDS = {
     "now_cost": "bigint",
     "clean_sheets": "bigint",
 }
-FEED_TYPE = f"""struct<
-    elements: array<struct<{", ".join(f"{name}: {data_type}" for name, data_type in ELEMENT_FIELDS.items())}>>,
+_FEED_TYPE = """struct<
+    elements: array<struct<{element_fields}>>,
     teams: array<struct<id: bigint, name: string>>,
     element_types: array<struct<id: bigint, plural_name_short: string>>>"""
 
 
-def fantasy_sheets(feeds: DataFrame) -> DataFrame:
-    """One sheet per feed. Its rows are structs of the table's fields, plus the exact ``cost_tenths``.
+def fantasy_sheets(feeds: DataFrame, counts: Sequence[str] = ()) -> DataFrame:
+    """One sheet per feed. Its rows are structs of the table's fields, the exact ``cost_tenths``
+    and any further integer fields that ``counts`` names.
 
     A feed brings its own lists of clubs and positions, so both lookups happen inside its row. It
     is ``bad_json`` if it cannot be parsed, and ``bad_shape`` if it lacks a list, repeats a lookup
     id or has no value at all for one of the fields.
     """
+    fields = {**ELEMENT_FIELDS, **dict.fromkeys(counts, "bigint")}
+    feed_type = _FEED_TYPE.format(element_fields=", ".join(f"{name}: {kind}" for name, kind in fields.items()))
     feed = F.col("_feed")
     elements, teams, positions = feed["elements"], feed["teams"], feed["element_types"]
 
     def player(element: Column) -> Column:
         position = paired_value(positions["id"], positions["plural_name_short"], element["element_type"])
         return F.struct(
-            *(element[name].alias(name) for name in ELEMENT_FIELDS if name != "now_cost"),
+            *(element[name].alias(name) for name in fields if name != "now_cost"),
             scale_price(element["now_cost"]).alias("now_cost"),
             element["now_cost"].alias("cost_tenths"),
             full_name(element["first_name"], element["second_name"]).alias("player"),
@@ -56,14 +63,14 @@ def fantasy_sheets(feeds: DataFrame) -> DataFrame:
 
     has_every_field = F.expr(" AND ".join(f"array_max(_feed.elements.{name}) IS NOT NULL" for name in ELEMENT_FIELDS))
     has_lookups = teams.isNotNull() & positions.isNotNull() & ~has_repeats(teams["id"]) & ~has_repeats(positions["id"])
-    decoded = computed_once(feeds, {"_feed": decode_json(F.col("body"), FEED_TYPE)})
+    decoded = computed_once(feeds, {"_feed": decode_json(F.col("body"), feed_type)})
     players = F.when(has_every_field & has_lookups, F.transform(elements, player))
     return feed_sheets(computed_once(decoded, {"rows": players}).drop("_feed"), FANTASY_PLAYERS.table_name)
 
 
-def read_fantasy_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_fantasy_sheets(spark: SparkSession, data_dir: str, counts: Sequence[str] = ()) -> DataFrame:
     """The sheets of the archive's current fantasy feeds."""
-    return fantasy_sheets(read_current(spark, data_dir, "fantasy")).drop("body")
+    return fantasy_sheets(read_current(spark, data_dir, "fantasy"), counts).drop("body")
 
 
 def one_row_per_id(sheets: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 TEXT, INTEGER, DECIMAL = "string", "bigint", "double"
@@ -57,6 +57,10 @@ class PageLayout(Layout):
     one_row_per_name: bool = True
     other_spellings: Mapping[str, str] = field(default_factory=dict)
 
+    def only(self, *names: str) -> PageLayout:
+        """The same player table with just these fields beside the name, so that no other cell is converted."""
+        return replace(self, fields=tuple(item for item in self.fields if item.name in (self.name_field, *names)))
+
 
 def _of(data_type: str):
     def make(label: str, name: str | None = None) -> Field:

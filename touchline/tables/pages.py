@@ -27,6 +27,13 @@ PLAYER_SPELLS = replace(
     one_row_per_name=False,
 )
 
+# What a page sheet holds beside its document's columns. The ``_at`` columns say where each field stands in a row.
+SHEET_SCHEMA = (
+    "table_name string, problem string, rows array<array<string>>, one_row_per_name boolean, name_at int, "
+    "texts_at array<int>, integers_at array<int>, decimals_at array<int>, "
+    "extras_at array<struct<position: int, label: string>>"
+)
+
 _RULES_TYPE = """map<string, array<struct<
     table_name: string, table_idx: int, rank_label: string, required: array<string>, dropped: array<string>,
     other_spellings: map<string, string>, positional: array<string>, one_row_per_name: boolean,
@@ -112,26 +119,39 @@ def read_page_sheets(spark: SparkSession, data_dir: str, *layouts: PageLayout) -
     return page_sheets(read_current(spark, data_dir, "pages"), layouts)
 
 
-def pack_pages(sheets: DataFrame) -> DataFrame:
-    """The packed rows of page sheets.
+def _name(cells: Column) -> Column:
+    return as_text(F.get(cells, "name_at"))
+
+
+def has_named_statistic() -> Column:
+    """Whether a sheet has a row with both a name and a number."""
+
+    def counts(cells: Column) -> Column:
+        has_integer = F.exists("integers_at", lambda at: as_integer(F.get(cells, at)).isNotNull())
+        has_decimal = F.exists("decimals_at", lambda at: as_decimal(F.get(cells, at)).isNotNull())
+        return _name(cells).isNotNull() & (has_integer | has_decimal)
+
+    return F.exists("rows", counts)
+
+
+def pack_pages(sheets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The packed rows of page sheets, with the sheets' ``keep`` columns.
 
     A run has one current page of a kind, so repeated players are removed inside the sheet and no
     row is ever shuffled.
     """
 
-    def name(cells: Column) -> Column:
-        return as_text(F.get(cells, "name_at"))
-
     def read(array: str, reader: Callable[[Column], Column]) -> Column:
         return F.transform(f"{array}_at", lambda at: reader(F.get("cells", at))).alias(array)
 
     def extra(column: Column) -> Column:
         return column.withField("value", as_text(F.get("cells", column["position"])))
 
-    rows = F.when(F.col("one_row_per_name"), first_per_key(F.col("rows"), name)).otherwise(F.col("rows"))
+    rows = F.when(F.col("one_row_per_name"), first_per_key(F.col("rows"), _name)).otherwise(F.col("rows"))
     return sheets.select("*", F.posexplode(rows).alias("row_no", "cells")).select(
         *ROW_KEY,
-        name(F.col("cells")).alias("name"),
+        *keep,
+        _name(F.col("cells")).alias("name"),
         read("texts", as_text),
         read("integers", as_integer),
         read("decimals", as_decimal),

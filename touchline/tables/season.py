@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from touchline.functions.arrays import constant, first_per_key
 from touchline.functions.cells import as_decimal, as_integer
 from touchline.functions.json_text import decode_records
 from touchline.operators.rows import computed_once, explode_once
-from touchline.sources.archive import read_current
+from touchline.operators.sequences import with_previous
+from touchline.sources.archive import RUN_ORDER, SCOPE, SEASON, read_current
 from touchline.tables.layouts import SEASON_PLAYERS, TEXT
 from touchline.tables.sheets import ROW_KEY, feed_sheets
 
@@ -46,6 +49,19 @@ def season_totals() -> dict[str, Column]:
     }
 
 
+def season_steps(sheets: DataFrame, more: Mapping[str, Column] | None = None) -> DataFrame:
+    """Each player's season record beside the ``previous`` one, with the ``days`` between them.
+
+    Both carry the season totals and the ``more`` columns. A player's first record gives no row.
+    """
+    values = {**season_totals(), **(more or {})}
+    records = season_rows(one_record_per_id(sheets)).select(
+        *SCOPE, "id", "player_name", *(value.alias(name) for name, value in values.items())
+    )
+    steps = with_previous(records, [*SEASON, "id"], RUN_ORDER, F.col("snapshot"), ["snapshot", *values])
+    return steps.where("previous IS NOT NULL").withColumn("days", F.datediff("snapshot", "previous.snapshot"))
+
+
 def pack_season(sheets: DataFrame) -> DataFrame:
     """The packed rows of season sheets. Keys that the layout does not know become extras."""
     known = constant([item.label for item in SEASON_PLAYERS.fields], "array<string>")

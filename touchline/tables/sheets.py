@@ -61,6 +61,11 @@ def field_sql(layout: Layout, name: str, row: str = "") -> str:
     return f"{prefix}{ARRAY_BY_TYPE[wanted.data_type]}[{layout.fields_of(wanted.data_type).index(wanted)}]"
 
 
+def field(layout: Layout, name: str) -> Column:
+    """One of the layout's fields in a packed row; null in the rows of other tables."""
+    return F.expr(f"IF(table_name = '{layout.table_name}', {field_sql(layout, name)}, NULL)")
+
+
 def unpack(packed: DataFrame, layout: Layout, names: Iterable[str] | None = None, keep: Sequence[str] = SCOPE) -> DataFrame:
     """One table's rows with the ``keep`` columns, then its fields (or just ``names``) as columns of their own."""
     fields = (f"{field_sql(layout, name)} AS `{name}`" for name in names or layout.names)
