@@ -697,3 +697,47 @@ def style_features(archive):
         for row, rate in zip(players, rates):
             row[score] = (rate - mean) / spread if spread else 0.0
     return players
+
+
+@expected
+def fantasy_clubs(archive):
+    for doc in archive.current("fantasy"):
+        feed, squads = parse_json(doc["body"]), grouped(fantasy_by_id(fantasy_rows(doc)), "team")
+        for club in (feed.get("teams") or []) if isinstance(feed, dict) else []:
+            squad = squads[(club["id"],)]
+            costs = [row["now_cost"] for row in squad if row["now_cost"] is not None]
+            fields = {name: club.get(name) for name in ("id", "name", "short_name", "strength")}
+            yield {**doc, **fields, "n_players": len(squad), "mean_cost": statistics.mean(costs) if costs else None}
+
+
+def pages_with_layouts(archive):
+    return [(doc, layout) for doc in archive.current("pages") for layout in PAGE_LAYOUTS if doc["page"] == layout.page]
+
+
+@expected
+def row_lineage(archive):
+    published = Counter((row["doc_id"], name) for name, rows in archive.tables.items() for row in rows)
+    for doc, layout in pages_with_layouts(archive):
+        header, rows = (page_tables(doc["body"])[layout.table_idx :] or [([], [])])[0]
+        listed = len(rows if layout.by_position else without_repeated_headers(header, rows))
+        kept = published[doc["doc_id"], layout.table_name]
+        counts = {"n_listed": listed, "n_published": kept, "n_discarded": listed - kept}
+        problem = page_problem(doc, layout) or (None if listed else "no_rows")
+        yield {**doc, **counts, "table_name": layout.table_name, "problem": problem}
+
+
+@expected
+def column_lineage(archive):
+    seen = defaultdict(list)
+    for doc, layout in pages_with_layouts(archive):
+        labels = [] if page_problem(doc, layout) else page_tables(doc["body"])[layout.table_idx][0][-1]
+        in_order, by_label = iter(layout.names), {item.label: item.name for item in layout.fields}
+        for at, (label, unique) in enumerate(zip(labels, unique_labels(labels))):
+            fate, name = "dropped", None
+            if label not in layout.dropped:
+                name = next(in_order) if layout.by_position else by_label.get(layout.other_spellings.get(unique, unique))
+                fate = "published" if name else "passed"
+            seen[layout.table_name, at, label, fate, name].append(doc["snapshot"])
+    for key, days in seen.items():
+        counts = {"n_pages": len(days), "first_snapshot": min(days), "last_snapshot": max(days)}
+        yield {**dict(zip(("table_name", "col_idx", "label", "fate", "column_name"), key)), **counts}

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 def constant(value: object, data_type: str) -> Column:
     """Nested lists and dicts as one literal of the given type."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.expr(constant_sql(value, data_type))
+
+
+def constant_sql(value: object, data_type: str) -> str:
+    """``constant`` as SQL text. The two characters that SQL would interpret are written as JSON escapes."""
+    text = json.dumps(value).replace("'", r"\u0027").replace("$", r"\u0024")
+    return f"from_json(r'{text}', '{data_type}')"
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -19,17 +25,6 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def after_first(items: Column) -> Column:
-    """All items but the first."""
-    return F.filter(items, lambda _, index: index > 0)
-
-
-def pad(texts: Column, width: Column) -> Column:
-    """``texts`` filled up to ``width`` with empty strings."""
-    lacking = width - F.size(texts)
-    return F.when(lacking > 0, F.concat(texts, F.array_repeat(F.lit(""), lacking))).otherwise(texts)
-
-
 def paired_value(keys: Column, values: Column, key: Column | str) -> Column:
     """The item of ``values`` that stands where ``key`` first stands in ``keys``; null if it is null or absent."""
     return F.get(values, F.array_position(keys, key).cast("int") - 1)

@@ -1,15 +1,18 @@
 """Table extraction for the minority of pages whose markup needs an element stack.
 
-Hidden elements, row spans, footers, missing sections and rare entities cannot be resolved by
-regular expressions. No input makes these helpers raise.
+Hidden elements, row spans, unclosed cells, footers and rare entities are beyond built-in string
+functions. No input makes these helpers raise.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
+# Separates the cells of a row. Cell texts cannot contain it, because line breaks become spaces.
+CELL_BREAK = "\n"
 # The HTML standard's limit on colspan.
 MAX_COLSPAN = 1000
 
@@ -18,16 +21,20 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 # Depth of each table part. Opening a part ends every open part that is at least as deep.
 TABLE_PARTS = {"table": 0, "caption": 1, "thead": 1, "tbody": 1, "tfoot": 1, "tr": 2, "td": 3, "th": 3}
 
+# Even an irregular page consists mostly of simple cells, and a whole run of them is one token.
+_HARMLESS = r"""(?:\s++(?!style|colspan|rowspan)[\w-]++=(?:"[^"<]*+"|'[^'<]*+'))*+>"""
+_SIMPLE_CELL = rf"<t[dh]{_HARMLESS}(?:[^<]++|</?(?:a|span|b){_HARMLESS})*+(?:</t[dh]>\s*+|(?=<t[dh]>|</tr>))"
 _TOKEN = re.compile(
-    r"""((?-i:<td>[^<&\s]*+</td>)++)
+    rf"""((?:<td>[^<]*+</td>|{_SIMPLE_CELL})++)
       | <(script|style)(?=[\s/>]).*?(?:</\2\s*>|\Z)
       | <(/?)([a-z][^\s/>]*+)((?:=\s*"[^"]*+"|=\s*'[^']*+'|[^>=]++|=)*+)(>?)
       | <[!?/][^>]*+>?
       | ([^<]++|<)""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE,
+    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
+_CELL_START = re.compile(rf"<[tT][dhDH]{_HARMLESS}")
+_INNER_TAG = re.compile(rf"</?[a-zA-Z]++{_HARMLESS}")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_LAYOUT_ATTRIBUTE = re.compile("style|span", re.IGNORECASE)
 _HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _SPAN = re.compile(r"\s*\+?0*([1-9][0-9]{0,8})")
 _BREAKS = re.compile(r"\s{2,}|[\r\n]")
@@ -35,49 +42,59 @@ _OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
 
 class Cell(NamedTuple):
-    tag: str
     pieces: list[str]
     colspan: int
     rowspan: int
 
 
+@dataclass
+class Row:
+    """Simple cells are held as their finished text."""
+
+    cells: list[Cell | str] = field(default_factory=list)
+    has_data: bool = False
+    is_simple: bool = True
+
+
+@dataclass
+class Table:
+    sections: dict[str, list[Row]] = field(default_factory=lambda: {"thead": [], "tbody": [], "tfoot": []})
+    has_text: bool = False
+
+
 class Element(NamedTuple):
     """An open element, with the table, section, row and cell that its content belongs to."""
 
     tag: str = ""
     hidden: bool = False
-    table: dict | None = None
+    table: Table | None = None
     section: str = "tbody"
-    row: list | None = None
-    pieces: list | None = None
+    row: Row | None = None
+    pieces: list[str] | None = None
 
 
 def read_tables(page: str) -> list[dict]:
     """The ``header`` and ``rows`` of every visible table that has text, in document order."""
     found = []
     for table in _collect_tables(page):
-        head, body = table["thead"], table["tbody"]
+        head, body, foot = table.sections.values()
         if not head:
-            split = next((i for i, row in enumerate(body) if not _is_heading(row)), len(body))
+            split = next((i for i, row in enumerate(body) if row.has_data), len(body))
             head, body = body[:split], body[split:]
-        if table["has_text"]:
-            found.append({"header": _spread(head), "rows": _spread(body) + _spread(table["tfoot"])})
+        if table.has_text:
+            found.append({"header": _spread(head), "rows": _spread(body) + _spread(foot)})
     return found
 
 
-def _collect_tables(page: str) -> list[dict]:
-    """Sort the page's cells into tables, sections and rows. Plain data cells are kept as strings."""
-    tables: list[dict] = []
+def _collect_tables(page: str) -> list[Table]:
+    tables: list[Table] = []
     stack = [Element()]
-    for plain_cells, _, closing, tag, attributes, finished, text in _TOKEN.findall(page):
-        if plain_cells:
-            _open(stack, tables, "td", "")
-            cell = stack.pop()
-            if cell.table and not cell.hidden:
-                cell.row[-1:] = texts = plain_cells[4:-5].split("</td><td>")
-                cell.table["has_text"] |= any(texts)
+    for simple_cells, _, closing, tag, attributes, finished, text in _TOKEN.findall(page):
+        if simple_cells and stack[-1].table:
+            _make_room(stack, tables, "td")
+            _add_simple_cells(stack[-1], simple_cells)
         elif text:
-            _add_text(stack[-1], html.unescape(_OVERLONG_ENTITY.sub("�", text)) if "&" in text else text)
+            _add_text(stack[-1], _decoded(text))
         elif finished and closing:
             _close(stack, tag.lower())
         elif finished:
@@ -85,87 +102,110 @@ def _collect_tables(page: str) -> list[dict]:
     return tables
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+
+
+def _tidy(text: str) -> str:
+    return _BREAKS.sub(" ", text.strip())
+
+
+def _add_simple_cells(inside: Element, markup: str) -> None:
+    if not inside.hidden:
+        texts = [
+            cell if cell.replace(".", "").isalnum() else _tidy(_decoded(_INNER_TAG.sub("", cell)))
+            for cell in _CELL_START.split(markup.replace("</td>", ""))[1:]
+        ]
+        inside.row.cells += texts
+        inside.row.has_data |= "<td" in markup.lower()
+        inside.table.has_text |= any(texts)
+
+
 def _add_text(inside: Element, text: str) -> None:
     if inside.table and not inside.hidden:
-        inside.table["has_text"] |= bool(text.strip())
+        inside.table.has_text |= bool(text.strip())
         if inside.pieces is not None:
             inside.pieces.append(text)
 
 
-def _open(stack: list[Element], tables: list[dict], tag: str, attribute_text: str) -> None:
-    depth = TABLE_PARTS.get(tag)
-    if depth and stack[-1].table:
-        while TABLE_PARTS.get(stack[-1].tag, depth) >= depth or stack[-1].tag == "caption":
-            stack.pop()
-        if depth == TABLE_PARTS["td"] and stack[-1].tag != "tr":
-            _open(stack, tables, "tr", "")
+def _make_room(stack: list[Element], tables: list[Table], tag: str) -> None:
+    """Supply the end tags, and the row start, that a new table part implies."""
+    depth = TABLE_PARTS[tag]
+    while TABLE_PARTS.get(stack[-1].tag, depth) >= depth or stack[-1].tag == "caption":
+        stack.pop()
+    if tag in ("td", "th") and stack[-1].tag != "tr":
+        _open(stack, tables, "tr", "")
+
+
+def _open(stack: list[Element], tables: list[Table], tag: str, attribute_text: str) -> None:
+    is_part = bool(TABLE_PARTS.get(tag) and stack[-1].table)
+    if is_part:
+        _make_room(stack, tables, tag)
     elif tag == stack[-1].tag and tag in ("p", "li"):
         stack.pop()
 
-    attributes = {}
-    if attribute_text and _LAYOUT_ATTRIBUTE.search(attribute_text):
-        attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attribute_text))}
+    attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attribute_text))}
     _, hidden, table, section, row, pieces = stack[-1]
-    hidden = hidden or ("style" in attributes and bool(_HIDDEN.search(attributes["style"])))
-
+    hidden = hidden or bool(_HIDDEN.search(attributes.get("style", "")))
     if tag == "table":
-        table, section, row, pieces = {"thead": [], "tbody": [], "tfoot": [], "has_text": False}, "tbody", None, None
+        table, section, row, pieces = Table(), "tbody", None, None
         tables.append(table)
-    elif depth and table and not hidden:
+    elif is_part and not hidden:
         if tag == "tr":
-            table[section].append(row := [])
+            table.sections[section].append(row := Row())
         elif tag in ("td", "th"):
-            colspan, rowspan = _span(attributes.get("colspan")), _span(attributes.get("rowspan"))
-            row.append(Cell(tag, pieces := [], min(colspan, MAX_COLSPAN), rowspan))
+            colspan, rowspan = _span(attributes.get("colspan", "")), _span(attributes.get("rowspan", ""))
+            row.cells.append(Cell(pieces := [], min(colspan, MAX_COLSPAN), rowspan))
+            row.has_data |= tag == "td"
+            row.is_simple = False
         elif tag != "caption":
             section = tag
 
     element = Element(tag, hidden, table, section, row, pieces)
     if tag == "br":
         _add_text(element, "\n")
-    elif tag not in VOID_TAGS and (depth is not None or not attribute_text.endswith("/")):
+    elif tag in TABLE_PARTS or not (tag in VOID_TAGS or attribute_text.endswith("/")):
         stack.append(element)
 
 
 def _close(stack: list[Element], tag: str) -> None:
     """End the nearest open ``tag``. A stray end tag never reaches past an enclosing table part."""
+    depth = TABLE_PARTS.get(tag, len(TABLE_PARTS))
     for position in range(len(stack) - 1, 0, -1):
         open_tag = stack[position].tag
         if open_tag == tag:
             del stack[position:]
-            return
-        if open_tag in TABLE_PARTS and TABLE_PARTS[open_tag] < TABLE_PARTS.get(tag, len(TABLE_PARTS)):
+        if open_tag == tag or TABLE_PARTS.get(open_tag, depth) < depth:
             return
 
 
-def _span(value: str | None) -> int:
-    digits = value and _SPAN.match(value)
+def _span(value: str) -> int:
+    digits = _SPAN.match(value)
     return int(digits[1]) if digits else 1
 
 
-def _is_heading(row: list) -> bool:
-    return all(isinstance(cell, Cell) and cell.tag == "th" for cell in row)
-
-
-def _spread(rows: list[list]) -> list[list[str]]:
-    """The rows' texts, with spanning cells copied to every place that they cover."""
-    grid = []
+def _spread(rows: list[Row]) -> list[str]:
+    """The rows as lines, with spanning cells copied to every place that they cover."""
+    lines = []
     from_above: dict[int, tuple[str, int]] = {}
     for number, row in enumerate(rows):
         from_above = {column: span for column, span in from_above.items() if span[1] > number}
+        if row.is_simple and not from_above:
+            lines.append(CELL_BREAK.join(row.cells))
+            continue
         texts: list[str] = []
-        for cell in row:
+        for cell in row.cells:
             while from_above and len(texts) in from_above:
                 texts.append(from_above[len(texts)][0])
             if isinstance(cell, str):
                 texts.append(cell)
                 continue
-            text = _BREAKS.sub(" ", "".join(cell.pieces).strip())
+            text = _tidy("".join(cell.pieces))
             if cell.rowspan > 1:
                 covered = range(len(texts), len(texts) + cell.colspan)
                 from_above.update(dict.fromkeys(covered, (text, number + cell.rowspan)))
             texts += [text] * cell.colspan
         for column in range(len(texts), max(from_above, default=-1) + 1):
             texts.append(from_above.get(column, ("",))[0])
-        grid.append(texts)
-    return grid
+        lines.append(CELL_BREAK.join(texts))
+    return lines

@@ -1,139 +1,173 @@
-"""HTML tables as nested arrays.
+"""HTML tables as arrays of lines.
 
-Most pages are regular: every table is a ``thead`` followed by a ``tbody``, with nothing hidden and
-no row spans. Built-in string functions turn their tags into separator characters and split on
-those, without touching single cells. Only the other pages are sent to Python.
+A *line* is one table row: its cell texts joined by line feeds, which no cell text contains. Lines
+are several times smaller than arrays of cells and are split only where single cells are needed.
+
+Most pages are regular: every table is a ``thead`` followed by a ``tbody``, every cell is closed,
+and nothing is hidden or spans rows. Built-in string functions turn their tags into separator
+characters and split on those, without touching single cells. Only other pages are sent to Python.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from html.entities import html5, name2codepoint
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchline.functions.arrays import after_first, bind, constant
-from touchline.functions.irregular_markup import read_tables
+from touchline.functions.arrays import bind, constant
+from touchline.functions.irregular_markup import CELL_BREAK, read_tables
 
-TABLES_TYPE = "array<struct<header: array<array<string>>, rows: array<array<string>>>>"
+TABLES_TYPE = "array<struct<header: array<string>, rows: array<string>>>"
 
 # Control characters that stand in for tags. A page that contains one itself is not regular.
-_SPAN, _SECTION, _ROW, _CELL = "\x1c", "\x1d", "\x1e", "\x1f"
-_MARKS = _SPAN + _SECTION + _ROW + _CELL
-# Each table leaves four sections: what precedes it, its caption, its head and its body.
-_SECTIONS_PER_TABLE = 4
+_SPAN, _ROW, _CELL = "\x1d", "\x1e", "\x1f"
 
 # Regular pages use the entity names of HTML 4 and the numbers of ordinary printable characters.
 _NAMED_ENTITIES = {name: html5[f"{name};"] for name in name2codepoint}
 _NUMBERED_ENTITY = (
-    r"#0*+(?:3[2-9]|[4-9]\d|1[01]\d|1[6-9]\d|[2-9]\d\d|[1-9]\d{3})"
-    r"|#x0*+(?i:[2-6a-f][\da-f]|[1-9a-c][\da-f]{2,3})"
+    r"#0{0,4}(?:3[2-9]|[4-9]\d|1[01]\d|1[6-9]\d|[2-9]\d\d|[1-9]\d{3})"
+    r"|#x0{0,4}(?i:[2-6a-f][\da-f]|[1-9a-c][\da-f]{2,3})"
 )
 
 
 def _regular_page_pattern() -> str:
-    """Matches only markup that ``_regular_tables`` reads correctly, without backtracking."""
-    value = r"""(?:"[^"<\x1c-\x1f]*+"|'[^'<\x1c-\x1f]*+'|[\w.-]++)"""
-    visible_style = r'style="(?:(?!none)[^"<\x1c-\x1f])*+"'
-    attribute = rf"(?!style|colspan|rowspan)[\w-]++(?:={value})?+|{visible_style}"
+    """Matches only markup that ``regular_tables`` reads correctly, without backtracking."""
+    plain = r"[^<>\x1c-\x1f"
+    value = rf"""(?:"{plain}"]*+"|'{plain}']*+'|[\w.-]++)"""
+    attribute = rf"""(?!style|colspan|rowspan)[a-z][a-z\d-]*+(?:={value})?+|style="(?:(?!(?i:none)){plain}"&])*+\""""
     attributes = rf"(?:\s++(?:{attribute}))*+"
-    colspan = r"""(?:\s++colspan=(?:"[1-9]\d?"|[1-9]\d?))?+"""
     end = rf"(?:>|{attributes}\s*+/?>)"
-    entity = rf"(?-i:&(?:{_NUMBERED_ENTITY}|{'|'.join(_NAMED_ENTITIES)});)"
-    text = rf"(?:[^<&\x1c-\x1e]++|</?(?:a|span|b|i|em|strong|abbr|img){end}|{entity})*+"
-    cell = rf"<t[dh](?:>|{attributes}{colspan}{attributes}>){text}(?:</t[dh]>\s*+)?+"
-    rows = rf"(?:<tr{end}\s*+(?:{cell})++(?:</tr>\s*+)?+)++"
+    colspan = r"""(?: colspan=(?:"[1-9]\d?"|[1-9]\d?))?+"""
+    entity = rf"&(?:{_NUMBERED_ENTITY}|{'|'.join(_NAMED_ENTITIES)});"
+    text = rf"(?:[^<>&\x1c-\x1e]++|</?(?:a|span|b|i|em|strong|abbr|img){end}|{entity})*+"
+    cell = rf"<t[dh](?:>|{attributes}{colspan}{attributes}\s*+>){text}</t[dh]>\s*+"
+    rows = rf"(?:<tr{end}\s*+(?:{cell})++</tr>\s*+)++"
+    has_label = r"(?=(?s:(?!</thead>).)*?[>\x1f]\w)"
     table = (
-        rf"<table{end}\s*+(?:<caption>[^<&\x1c-\x1f]*+</caption>\s*+)?+"
-        rf"<thead>\s*+{rows}</thead>\s*+<tbody>\s*+{rows}(?:</tbody>\s*+</table>|\z)"
+        rf"<table{end}\s*+(?:<caption>{plain}]*+</caption>\s*+)?+"
+        rf"<thead>{has_label}\s*+{rows}</thead>\s*+<tbody>\s*+{rows}(?:</tbody>\s*+</table>|\z)"
     )
-    script = rf"<script{end}(?:[^<\x1c-\x1f]++|<\s)*+</script>"
-    other = rf"[^<\x1c-\x1f]++|<[/!]?(?!table|thead|script|style)[a-z]\w*+{end}"
-    return rf"(?i)\A(?:{other}|{table}|{script})*+\z"
+    script = rf"<script{end}(?:[^<]++|<\s)*+</script>"
+    other = rf"[^<]++|</?(?!table|script|style)(?:[a-z][a-z\d]*+|!DOCTYPE){end}"
+    return rf"\A(?:{other}|{table}|{script})*+\z"
 
 
 def uncomment_html(page: Column) -> Column:
     """Delete every ``<!--`` and then every ``-->``, which reveals commented-out tables."""
-    return F.replace(F.replace(page, F.lit("<!--")), F.lit("-->"))
+    return _replace_all(page, {"<!--": "", "-->": ""})
+
+
+def compact(page: Column) -> Column:
+    """The page uncommented and with a separator for the commonest cell borders, which halves its length.
+
+    Null if the page contains that separator itself.
+    """
+    shortened = _replace_all(page, {"</td><td>": _CELL, "</th><th>": _CELL})
+    return F.when(~page.contains(_CELL), uncomment_html(shortened))
+
+
+def is_regular(compacted: Column) -> Column:
+    """Whether built-in functions alone can read the tables of a ``compact`` page."""
+    return compacted.rlike(_regular_page_pattern()).eqNullSafe(True)
+
+
+def regular_tables(compacted: Column) -> Column:
+    """The ``header`` and ``rows`` of each table of a regular ``compact`` page."""
+
+    def table(rest_of_page: Column) -> Column:
+        sections = F.split(F.substring_index(rest_of_page, "</tbody>", 1), r"</thead>\s*+", 2)
+        return bind(F.transform(sections, _lines), lambda both: F.struct(both[0].alias("header"), both[1].alias("rows")))
+
+    return F.transform(F.filter(F.split(compacted, r"<thead>\s*+"), lambda _, index: index > 0), table)
+
+
+def irregular_tables(page: Column) -> Column:
+    """The ``header`` and ``rows`` of each visible table with text, for any page; none for a null page."""
+    return F.arrow_udf(_read_pages, TABLES_TYPE)(F.make_valid_utf8(uncomment_html(page)))
+
+
+def cells_of(line: Column | str) -> Column:
+    """The cell texts of a line."""
+    return F.split(line, CELL_BREAK)
+
 
+def cell_at(line: Column, position: Column) -> Column:
+    """One cell of a line that is wide enough, found without splitting the rest."""
+    up_to_it = F.call_function("substring_index", line, F.lit(CELL_BREAK), position + 1)
+    return F.substring_index(up_to_it, CELL_BREAK, -1)
 
-def is_regular(page: Column) -> Column:
-    """Whether built-in functions alone can read the page's tables."""
-    return ~page.contains(_CELL) & _mark_plain_cells(page).rlike(_regular_page_pattern())
 
+def rectangular(table: Column) -> Column:
+    """The table with every line filled up with empty cells to the width of its widest."""
 
-def page_tables(page: Column, regular: Column) -> Column:
-    """The ``header`` and ``rows`` of each visible table that has text; ``regular`` is ``is_regular(page)``."""
-    irregular_tables = F.arrow_udf(_read_irregular_pages, TABLES_TYPE)
-    irregular_page = F.when(~regular, F.make_valid_utf8(page))
-    return F.when(regular, _regular_tables(page)).otherwise(irregular_tables(irregular_page))
+    def breaks(line: Column) -> Column:
+        return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(CELL_BREAK)))
 
+    def filled(counts: Column) -> Column:
+        def pad(line: Column) -> Column:
+            return F.concat(line, F.repeat(F.lit(CELL_BREAK), counts[0] - breaks(line)))
 
-def _read_irregular_pages(pages: pa.Array) -> pa.Array:
-    grid = pa.list_(pa.list_(pa.string()))
+        padded = F.struct(*(F.transform(table[part], pad).alias(part) for part in ("header", "rows")))
+        return F.when(F.size(counts) > 1, padded).otherwise(table)
+
+    counts = F.array_distinct(F.transform(F.concat(table["header"], table["rows"]), breaks))
+    return bind(F.sort_array(counts, asc=False), filled)
+
+
+def _read_pages(pages: pa.Array) -> pa.Array:
+    lines = pa.list_(pa.string())
     tables = [read_tables(page.as_py()) if page.is_valid else [] for page in pages]
-    return pa.array(tables, pa.list_(pa.struct([("header", grid), ("rows", grid)])))
+    return pa.array(tables, pa.list_(pa.struct([("header", lines), ("rows", lines)])))
 
 
-def _mark_plain_cells(page: Column) -> Column:
-    """Replace the commonest tags without a pattern, halving the text that the patterns must scan."""
-    return F.replace(page, F.lit("</td><td>"), F.lit(_CELL))
+def _replace_all(text: Column, replacements: Mapping[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def _lines(section: Column) -> Column:
+    """The lines of a regular table's head or body."""
+    quoted = r""""[^"]*+"|'[^']*+'"""
+    spanning_cell = rf"""<t[dh](?:{quoted}|[^>"'])*? colspan="?(\d++)[^>]*+>"""
+    text = F.when(section.contains(" colspan="), F.regexp_replace(section, spanning_cell, f"$1{_SPAN}")).otherwise(section)
+    # One pass deletes all tags but leaves "<" for the end of a cell and "<</tr>" for the end of a row.
+    text = F.regexp_replace(text, r"<(?:/t[dh]>(?<=(<)....)\s*+(</tr>)?+\s*+|/?t[^>]*+>\s*+|[^>]*+>)", "$1$2")
+    text = _decode_entities(_replace_all(text, {"<</tr>": _ROW, "<": _CELL}))
+    text = F.replace(bind(text, _tidy_spaces), F.lit(_CELL), F.lit(CELL_BREAK))
+    lines = bind(F.split(text, _ROW), lambda pieces: F.slice(pieces, 1, F.size(pieces) - 1))
+    return F.transform(lines, _copy_spans)
 
 
 def _decode_entities(text: Column) -> Column:
     def decoded(piece: Column) -> Column:
         name = F.substring_index(piece, ";", 1)
-        code = F.when(name.startswith("#x"), F.conv(name.substr(3, 15), 16, 16))
-        code = code.otherwise(F.hex(F.substr(name, F.lit(2)).try_cast("int")))
+        code = F.when(name.startswith("#x"), F.conv(name.substr(3, 8), 16, 16)).otherwise(F.conv(name.substr(2, 8), 10, 16))
         numbered = F.decode(F.unhex(F.lpad(code, 4, "0")), "UTF-16BE")
         named = F.try_element_at(constant(_NAMED_ENTITIES, "map<string, string>"), name)
-        character = F.when(name.rlike(rf"\A(?:{_NUMBERED_ENTITY})\z"), numbered).otherwise(named)
-        return F.coalesce(F.concat(character, F.substr(piece, F.length(name) + 2)), piece)
+        return F.concat(F.when(name.startswith("#"), numbered).otherwise(named), F.substr(piece, F.length(name) + 2))
 
     pieces = F.transform(F.split(text, "&"), lambda piece, at: F.when(at == 0, piece).otherwise(decoded(piece)))
     return F.array_join(pieces, "")
 
 
-def _delimited(page: Column) -> Column:
-    """A regular page as clean text with a separator before every section, row and cell."""
-    quoted = r""""[^"]*+"|'[^']*+'"""
-    end = rf"""(?:[^>"']++|{quoted})*+>"""
-    text = _mark_plain_cells(page)
-    for tag, replacement in (
-        (rf"<(?!t[dhr]\b|/?table|/?thead)/?[a-z]{end}", ""),
-        (rf"""<t[dh]\b(?:\scolspan="?(\d++)"?|{quoted}|[^>])*+>""", f"{_CELL}$1{_SPAN}"),
-        (rf"<tr{end}", _ROW),
-        (rf"</?t{end}", _SECTION),
-    ):
-        text = F.regexp_replace(text, f"(?i){tag}", replacement)
-    text = _decode_entities(F.replace(text, F.lit(_CELL + _SPAN), F.lit(_CELL)))
-    trimmed = F.regexp_replace(text, rf"(?U)\s(?<!\s\s)(?:(?<=[{_MARKS}]\s)\s*+|\s*+(?![^{_MARKS}]))", "")
-    return F.regexp_replace(trimmed, r"(?U)\s(?:\s++|(?<=[\r\n]))", " ")
-
-
-def _cells(row: Column) -> Column:
-    """A delimited row's texts, each repeated as often as its colspan says."""
+def _tidy_spaces(text: Column) -> Column:
+    """Trim every cell, and turn line breaks and runs of white space into one space. Most texts need neither."""
+    inner = f"[^{_SPAN}{_ROW}{_CELL}]"
+    trimmed = F.regexp_replace(text, rf"(?U)(?<!{inner})\s++|(?<!\s)\s++(?!{inner})", "")
+    is_untidy = text.rlike(rf"(?U)\s(?:\s|(?!{inner})|(?<!{inner}\s)|(?<=[\r\n]))")
+    return F.when(is_untidy, F.regexp_replace(trimmed, r"(?U)\s{2,}|[\r\n]", " ")).otherwise(text)
+
+
+def _copy_spans(line: Column) -> Column:
+    """The line with each cell repeated as often as its colspan says."""
 
     def copies(cell: Column) -> Column:
         colspan = F.when(cell.contains(_SPAN), F.substring_index(cell, _SPAN, 1).cast("int")).otherwise(1)
         return F.array_repeat(F.substring_index(cell, _SPAN, -1), colspan)
 
-    texts = F.split(F.substr(row, F.lit(2)), _CELL)
-    return F.when(row.contains(_SPAN), F.flatten(F.transform(texts, copies))).otherwise(texts)
-
-
-def _regular_tables(page: Column) -> Column:
-    def grid(section: Column) -> Column:
-        return F.transform(after_first(F.split(section, _ROW)), _cells)
-
-    def tables(sections: Column) -> Column:
-        def table_ending_in(body: Column, at: Column) -> Column:
-            caption, head = F.get(sections, at - 2), F.get(sections, at - 1)
-            is_body = at % _SECTIONS_PER_TABLE == _SECTIONS_PER_TABLE - 1
-            has_text = F.concat(caption, head, body).rlike(rf"[^{_MARKS}](?!\d?{_SPAN})")
-            return F.when(is_body & has_text, F.struct(grid(head).alias("header"), grid(body).alias("rows")))
-
-        return F.array_compact(F.transform(sections, table_ending_in))
-
-    return bind(F.split(_delimited(page), _SECTION), tables)
+    spread = F.array_join(F.flatten(F.transform(cells_of(line), copies)), CELL_BREAK)
+    return F.when(line.contains(_SPAN), spread).otherwise(line)

@@ -1,7 +1,7 @@
 """Iterative graph algorithms over edge lists with columns ``src`` and ``dst``.
 
-No node's neighbours are ever collected: every step is a partial aggregation or an equi-join,
-whose skewed partitions adaptive execution splits. Iterations are checkpointed to the shared folder.
+No node's neighbours are ever collected: a node with very many is spread over tasks by salting.
+Iterations are checkpointed to the shared folder.
 """
 
 from __future__ import annotations
@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.skew import salt, with_group_total
 from touchline.session import checkpoint, checkpoint_and_measure
 
 STEPS_PER_CHECKPOINT = 5
+EDGES_PER_SHARD = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,22 +32,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every node past its smaller neighbour, at that neighbour's own least neighbour."""
-    least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return links.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root", "least IS NOT NULL AS moved")
+    sides = links.selectExpr("stack(2, node, root, root, node) AS (hub, node)")
+    return (
+        with_group_total(sides, ["hub"], ["node"], F.min, F.col("node"))
+        .where("node > hub")
+        .selectExpr("node", "least(hub, group_total) AS root", "group_total < hub AS moved")
+    )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave every node with only its least neighbour, and hand its other smaller neighbours over to that one."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
     return (
-        links.join(least, "node")
-        .selectExpr("IF(root = least, node, root) AS node", "least AS root", "moved OR root <> least AS moved")
-        .groupBy("node", "root")
-        .agg(F.max("moved").alias("moved"))
+        with_group_total(links, ["node"], ["root", "moved"], F.min, F.col("root"))
+        .groupBy(F.expr("IF(root = group_total, node, root) AS node"), F.col("group_total").alias("least"))
+        .agg(F.expr("max(moved OR root <> group_total) AS moved"))
+        .withColumnRenamed("least", "root")
     )
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_shard: int = EDGES_PER_SHARD) -> DataFrame:
     """Each ``node`` with its ``score`` after exactly ``iterations`` steps, and its ``n_in`` and ``n_out`` edges.
 
     Repeated edges count. In each step, whatever does not travel along an edge is shared equally by
@@ -54,20 +59,31 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     edges when every node starts with 1. One aggregation at the end gives the weights.
     """
     weighted = checkpoint(edges.groupBy("src", "dst").agg(F.count("*").alias("weight")))
-    nodes = (
+    n_shards = F.ceil(F.count("*") / edges_per_shard).alias("n_shards")
+    nodes = checkpoint(
         weighted.selectExpr("stack(2, src, 0L, weight, dst, weight, 0L) AS (node, n_in, n_out)")
         .groupBy("node")
-        .agg(F.sum("n_in").alias("n_in"), F.sum("n_out").alias("n_out"))
+        .agg(F.sum("n_in").alias("n_in"), F.sum("n_out").alias("n_out"), n_shards)
     )
-    shares = weighted.withColumnRenamed("src", "node").join(nodes, "node").selectExpr("node", "dst", "weight / n_out AS share")
+    # A node with very many edges has them in several shards, and sends a copy of its flow to each.
+    edge_shard = salt(["dst"], F.col("n_shards")).alias("shard")
+    shares = weighted.withColumnRenamed("src", "node").join(nodes, "node")
     # An edge without a share leads from each node to itself and carries the node's earlier flows.
-    routes = checkpoint(shares.union(nodes.selectExpr("node", "node AS dst", "NULL AS share")))
+    routes = checkpoint(
+        shares.select("node", edge_shard, "dst", F.expr("weight / n_out AS share")).union(
+            nodes.selectExpr("node", "0 AS shard", "node AS dst", "NULL AS share")
+        )
+    )
 
-    arriving = F.coalesce(F.sum(damping * F.col("share") * F.element_at("flow", -1)), F.lit(0.0))
-    extended = F.array_append(F.expr("first(flow) FILTER (WHERE share IS NULL)"), arriving).alias("flow")
-    flows = nodes.selectExpr("node", "array(1D) AS flow")
+    arriving = f"coalesce(sum({damping!r}D * share * element_at(flow, -1)), 0)"
+    next_step = (
+        F.expr(f"array_append(first(flow) FILTER (WHERE share IS NULL), {arriving}) AS flow"),
+        F.expr("first(n_shards) FILTER (WHERE share IS NULL) AS n_shards"),
+    )
+    flows = nodes.selectExpr("node", "array(1D) AS flow", "n_shards")
     for step in range(1, iterations + 1):
-        flows = routes.join(flows, "node").groupBy(F.col("dst").alias("node")).agg(extended)
+        sent = flows.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
+        flows = routes.join(sent, ["node", "shard"]).groupBy(F.expr("dst AS node")).agg(*next_step)
         if step % STEPS_PER_CHECKPOINT == 0 or step == iterations:
             flows = checkpoint(flows)
 

@@ -1,17 +1,18 @@
 """From pages to tables, and from tables to rows.
 
-A *table frame* has one row per HTML table, with ``header`` and ``rows`` as arrays of cell texts.
-Tables stay in this form for as long as possible: whatever concerns a single table then needs no
-shuffle, and row order is simply array order.
+A *table frame* has one row per HTML table, with ``header`` and ``rows`` as arrays of lines (see
+``functions.markup``). Tables stay in this form for as long as possible: whatever concerns a single
+table then needs no shuffle, and row order is simply array order.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.arrays import bind, pad
-from touchline.functions.markup import is_regular, page_tables, uncomment_html
+from touchline.functions import markup
 from touchline.operators.rows import explode_once
 
 
@@ -21,44 +22,48 @@ def with_tables(pages: DataFrame, col: str = "body") -> DataFrame:
     Spans are copied to the places they cover, footers follow the body, and every row is as wide
     as its table.
     """
-    page = F.col("_page")
     return (
-        pages.withColumn("_page", uncomment_html(F.col(col)))
-        .withColumn("_regular", is_regular(page))
-        .withColumn("tables", F.transform(page_tables(page, F.col("_regular")), _rectangular))
-        .drop("_page", "_regular")
+        pages.withColumn("_compact", markup.compact(F.col(col)))
+        .withColumn("_irregular", F.when(~markup.is_regular(F.col("_compact")), F.col(col)))
+        .withColumn("_irregular_tables", markup.irregular_tables(F.col("_irregular")))
+        .withColumn("tables", _tables())
+        .drop("_compact", "_irregular", "_irregular_tables")
     )
 
 
+@cache
+def _tables() -> Column:
+    """Built once, because an expression of this size takes thousands of calls into the JVM."""
+    regular = F.when(F.col("_irregular").isNull(), markup.regular_tables(F.col("_compact")))
+    return F.transform(regular.otherwise(F.col("_irregular_tables")), markup.rectangular)
+
+
 def html_tables(pages: DataFrame, col: str = "body") -> DataFrame:
     """The table frame of all pages, with ``table_idx`` counting from 0. The page text is dropped."""
     tables = explode_once(with_tables(pages, col).drop(col), "tables", "table_idx", "_table")
-    return tables.select("*", "_table.*").drop("_table")
+    return tables.selectExpr("* EXCEPT (_table)", "_table.*")
 
 
-def select_table(pages: DataFrame, index: Column | int) -> DataFrame:
-    """The table frame of table ``index`` of each ``with_tables`` row.
+def select_table(pages: DataFrame, index: int | str) -> DataFrame:
+    """The table frame of one table of each ``with_tables`` row; ``index`` is a number or names a column.
 
     A page without that table keeps its row, with ``problem`` set to ``missing_table``.
     """
-    table = F.get("tables", index)
-    return pages.withColumns(
-        {"header": table["header"], "rows": table["rows"], "problem": F.when(table.isNull(), "missing_table")}
-    ).drop("tables")
+    table = f"get(tables, {index})"
+    return pages.selectExpr(
+        "* EXCEPT (tables)",
+        f"{table}.header AS header",
+        f"{table}.`rows` AS `rows`",
+        f"IF({table} IS NULL, 'missing_table', NULL) AS problem",
+    )
 
 
 def table_rows(tables: DataFrame) -> DataFrame:
-    """One row per row of a table frame, with ``row_idx`` from 0 and ``cells``."""
-    return explode_once(tables.drop("header"), "rows", "row_idx", "cells")
+    """One row per row of a table frame, with ``row_idx`` from 0 and the array ``cells``."""
+    lines = explode_once(tables.drop("header"), "rows", "row_idx", "cells")
+    return lines.withColumn("cells", markup.cells_of("cells"))
 
 
 def html_table_rows(pages: DataFrame, col: str = "body") -> DataFrame:
     """Every row of every table of every page, in order. A page without tables gives no rows."""
     return table_rows(html_tables(pages, col))
-
-
-def _rectangular(table: Column) -> Column:
-    def padded(width: Column) -> Column:
-        return F.struct(*(F.transform(table[part], lambda row: pad(row, width)).alias(part) for part in ("header", "rows")))
-
-    return bind(F.array_max(F.transform(F.concat(table["header"], table["rows"]), lambda row: F.size(row))), padded)

@@ -1,85 +1,93 @@
 """Choosing and naming the columns of scraped tables.
 
 Headers differ from page to page, so they are data, not schema. These operators work on table
-frames and edit ``columns``, a list of (position, label) pairs; cells never move. A rule is either
-a Python value or a column, so one plan can treat each kind of page differently. Labels are
+frames and edit ``columns``, a list of (position, label) pairs; cells never move. Labels are
 compared exactly. A table that breaks a rule keeps its row and gets a ``problem``; the first
 problem found stays.
+
+Wherever a list or mapping of labels is expected, a string instead names a column that holds one,
+so that a single plan can treat each kind of page differently.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.arrays import bind, constant, paired_value
+from touchline.functions.arrays import bind, constant_sql, paired_value
+from touchline.functions.markup import cell_at, cells_of
+
+Labels = Sequence[str] | str
 
-Labels = Column | Sequence[str]
+# For the column at index ``at``, how many columns to its left have the same label.
+_OCCURRENCE = "at - size(array_remove(slice(columns.label, 1, at), column.label))"
 
 
 def flatten_header(tables: DataFrame) -> DataFrame:
     """Add ``columns`` from the last header row, discarding the groups above it. Labels may repeat."""
-    labels = F.coalesce(F.try_element_at("header", F.lit(-1)), F.array().cast("array<string>"))
-    return tables.withColumn("columns", F.transform(labels, lambda label, position: _column(position, label)))
+    labels = F.coalesce(cells_of(F.expr("try_element_at(header, -1)")), F.array())
+    return tables.withColumn("columns", F.transform(labels, lambda label, at: F.struct(at.alias("position"), label.alias("label"))))
 
 
-def position_of(label: Column | str) -> Column:
+def position_of(label: str) -> Column:
     """The position among the cells of the first column with this label, or null."""
     return paired_value(F.col("columns.label"), F.col("columns.position"), label)
 
 
 def label_occurrences() -> Column:
     """For every column, how many columns to its left have the same label."""
-    return bind(
-        F.col("columns.label"),
-        lambda labels: F.transform(labels, lambda label, at: at - F.size(F.array_remove(F.slice(labels, 1, at), label))),
-    )
+    return F.expr(f"transform(columns, (column, at) -> {_OCCURRENCE})")
 
 
-def drop_header_rows(tables: DataFrame, label: Column | str = "Rk") -> DataFrame:
-    """Remove header rows repeated in the body: those whose cell under ``label`` is the label itself."""
-    kept = bind(position_of(label), lambda at: F.filter("rows", lambda row: F.coalesce(F.get(row, at) != label, F.lit(True))))
-    return tables.withColumn("rows", kept)
+def drop_header_rows(tables: DataFrame, label: str = "Rk", where: str = "true") -> DataFrame:
+    """Remove header rows repeated in the body: those whose cell under ``label`` is the label itself.
+
+    Tables without that label, or that fail the condition ``where``, keep all their rows.
+    """
+    return tables.withColumn("rows", _without_header_rows(label, where))
+
+
+@cache
+def _without_header_rows(label: str, where: str) -> Column:
+    def kept(at: Column) -> Column:
+        return F.when(at.isNull(), F.col("rows")).otherwise(F.filter("rows", lambda line: cell_at(line, at) != label))
+
+    return bind(F.when(F.expr(where), position_of(label)), kept)
 
 
 def require_labels(tables: DataFrame, labels: Labels) -> DataFrame:
     """Flag tables that lack one of ``labels`` as ``missing_label``."""
-    return _flag(tables, F.size(F.array_except(_array(labels), "columns.label")) > 0, "missing_label")
+    return tables.withColumn("problem", _missing_label(tables, labels))
 
 
 def drop_labels(tables: DataFrame, labels: Labels) -> DataFrame:
     """Drop every column that has one of ``labels``, all of which the table must have."""
-    unwanted = _array(labels)
-    kept = F.filter("columns", lambda column: ~F.array_contains(unwanted, column["label"]))
-    return require_labels(tables, unwanted).withColumn("columns", kept)
+    kept = F.expr(f"filter(columns, column -> NOT array_contains({_array(labels)}, column.label))")
+    return tables.withColumns({"columns": kept, "problem": _missing_label(tables, labels)})
 
 
 def suffix_duplicates(tables: DataFrame) -> DataFrame:
     """Make repeated labels distinct from left to right: ``X``, ``X1``, ``X2``."""
-
-    def suffixed(column: Column, occurrence: Column) -> Column:
-        return _column(column["position"], F.concat_ws("", column["label"], F.when(occurrence > 0, occurrence)))
-
-    return tables.withColumn("columns", F.zip_with("columns", label_occurrences(), suffixed))
+    return tables.withColumn("columns", _relabelled(f"column.label || IF({_OCCURRENCE} = 0, '', string({_OCCURRENCE}))"))
 
 
 def rename_positional(tables: DataFrame, names: Labels) -> DataFrame:
     """Replace all labels by position, flagging another width as ``wrong_width``. Null names change nothing."""
-    wanted = _array(names)
-    renamed = F.transform("columns", lambda column, at: _column(column["position"], F.coalesce(F.get(wanted, at), column["label"])))
-    return _flag(tables, F.array_size(wanted) != F.size("columns"), "wrong_width").withColumn("columns", renamed)
+    return tables.withColumns(
+        {
+            "columns": _relabelled(f"coalesce(get({_array(names)}, at), column.label)"),
+            "problem": _problem(tables, f"array_size({_array(names)}) <> size(columns)", "wrong_width"),
+        }
+    )
 
 
-def rename_mapped(tables: DataFrame, mapping: Column | Mapping[str, str]) -> DataFrame:
+def rename_mapped(tables: DataFrame, mapping: Mapping[str, str] | str) -> DataFrame:
     """Rename labels simultaneously. Labels that the mapping lacks stay, and unused entries are ignored."""
-    names = mapping if isinstance(mapping, Column) else constant(dict(mapping), "map<string, string>")
-
-    def renamed(column: Column) -> Column:
-        return _column(column["position"], F.coalesce(F.try_element_at(names, column["label"]), column["label"]))
-
-    return tables.withColumn("columns", F.transform("columns", renamed))
+    names = mapping if isinstance(mapping, str) else constant_sql(dict(mapping), "map<string, string>")
+    return tables.withColumn("columns", _relabelled(f"coalesce(try_element_at({names}, column.label), column.label)"))
 
 
 def keep_columns(tables: DataFrame, labels: Labels) -> DataFrame:
@@ -87,23 +95,27 @@ def keep_columns(tables: DataFrame, labels: Labels) -> DataFrame:
 
     The columns with other labels move to ``other_columns``.
     """
-    wanted = _array(labels)
+    position = "get(columns, int(array_position(columns.label, wanted)) - 1).position"
     return tables.withColumns(
         {
-            "columns": F.transform(wanted, lambda label: _column(position_of(label), label)),
-            "other_columns": F.filter("columns", lambda column: ~F.array_contains(wanted, column["label"])),
+            "columns": F.expr(f"transform({_array(labels)}, wanted -> ({position} AS position, wanted AS label))"),
+            "other_columns": F.expr(f"filter(columns, column -> NOT array_contains({_array(labels)}, column.label))"),
         }
     )
 
 
-def _column(position: Column, label: Column) -> Column:
-    return F.struct(position.alias("position"), label.alias("label"))
+def _array(labels: Labels) -> str:
+    return labels if isinstance(labels, str) else constant_sql(list(labels), "array<string>")
+
+
+def _relabelled(label: str) -> Column:
+    return F.expr(f"transform(columns, (column, at) -> (column.position AS position, {label} AS label))")
 
 
-def _array(labels: Labels) -> Column:
-    return labels if isinstance(labels, Column) else constant(list(labels), "array<string>")
+def _missing_label(tables: DataFrame, labels: Labels) -> Column:
+    return _problem(tables, f"size(array_except({_array(labels)}, columns.label)) > 0", "missing_label")
 
 
-def _flag(tables: DataFrame, broken: Column, problem: str) -> DataFrame:
-    found = F.when(broken, problem)
-    return tables.withColumn("problem", F.coalesce("problem", found) if "problem" in tables.columns else found)
+def _problem(tables: DataFrame, is_broken: str, problem: str) -> Column:
+    earlier = "problem" if "problem" in tables.columns else "NULL"
+    return F.expr(f"coalesce({earlier}, IF({is_broken}, '{problem}', NULL))")

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import tiled
 from touchline.operators.rows import top_rows
+from touchline.operators.skew import tiled
 from touchline.session import checkpoint
 
 CELL_ROWS = 1024
@@ -127,7 +127,7 @@ def _search(queries: DataFrame, candidates: DataFrame, k: int, cell_rows: int) -
     # One row per cell, so at most 2 ** MAX_DEPTH.
     sizes = F.broadcast(both.groupBy("cell").agg(shards("query"), shards("candidate")).where("query_shards * candidate_shards > 0"))
     asking, offered = tiled(
-        queries.join(sizes, "cell"), candidates.join(sizes, "cell"), F.col("id"), F.col("query_shards"), F.col("candidate_shards")
+        queries.join(sizes, "cell"), candidates.join(sizes, "cell"), ["id"], F.col("query_shards"), F.col("candidate_shards")
     )
     asking = asking.selectExpr("cell AS our_cell", "tile AS our_tile", *(f"{name} AS our_{name}" for name in (*_POINT, "radius")))
     offered = offered.selectExpr("cell AS their_cell", "tile AS their_tile", *(f"{name} AS their_{name}" for name in _POINT))

@@ -11,19 +11,20 @@ from __future__ import annotations
 
 from fractions import Fraction
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import tiled
-from touchline.session import checkpoint, checkpoint_and_measure
+from touchline.operators.skew import salted_join, tiled
+from touchline.session import checkpoint
 
 # A bucket is split if each member would be compared with more items than this.
 CROWDED = 64
 # Rows of one side of a bucket that one task compares.
 TILE_ROWS = 1024
 
+_BUCKET = ["parent", "bucket"]
+
 
 def similar_pairs(items: DataFrame, threshold: float, crowded: int = CROWDED, tile_rows: int = TILE_ROWS) -> DataFrame:
     """``item_a``, ``item_b`` and ``similarity`` for all pairs whose Jaccard similarity reaches ``threshold``.
@@ -33,7 +34,7 @@ def similar_pairs(items: DataFrame, threshold: float, crowded: int = CROWDED, ti
     ratio = Fraction(str(threshold))
     members = _bucket_members(_rarest_first(items), ratio, crowded)
     probes, indexed = tiled(
-        members, members.where("indexed"), F.col("item"), F.ceil(F.col("n_members") / tile_rows), F.ceil(F.col("n_indexed") / tile_rows)
+        members, members.where("indexed"), ["item"], F.ceil(F.col("n_members") / tile_rows), F.ceil(F.col("n_indexed") / tile_rows)
     )
     larger, smaller = F.size("a.tokens"), F.size("b.tokens")
     shared = F.size(F.array_intersect("a.tokens", "b.tokens"))
@@ -59,7 +60,7 @@ def similar_pairs(items: DataFrame, threshold: float, crowded: int = CROWDED, ti
 def _rarest_first(items: DataFrame) -> DataFrame:
     occurrences = items.select("item", F.explode("tokens").alias("token"))
     return (
-        occurrences.join(occurrences.groupBy("token").count(), "token")
+        salted_join(occurrences, occurrences.groupBy("token").count(), ["token"], row_key=["item"])
         .groupBy("item")
         .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"))
     )
@@ -67,27 +68,24 @@ def _rarest_first(items: DataFrame) -> DataFrame:
 
 def _bucket_members(items: DataFrame, ratio: Fraction, crowded: int) -> DataFrame:
     """Items in buckets, such that every similar pair shares one in which its smaller set is ``indexed``."""
-    start = items.selectExpr("item", "tokens", "0L AS bucket", "0 AS used")
-    candidates = checkpoint(_deepen(start, ratio, depth=1))
-    sizes = _bucket_sizes(candidates)
-    is_crowded = F.col("n_indexed") > crowded
-    settled = []
-    for depth in count(1):
-        members, measured = checkpoint_and_measure(candidates.join(sizes, ["parent", "bucket"]), crowded=F.count_if(is_crowded))
-        if not measured["crowded"]:
-            return reduce(DataFrame.unionByName, settled, members)
-
-        candidates = _deepen(members.where(is_crowded), ratio, depth + 1)
-        parts = checkpoint(_bucket_sizes(candidates))
-        work = F.col("n_members").cast("double") * F.col("n_indexed")
-        before = members.where(is_crowded).groupBy("bucket").agg(F.max(work).alias("before"))
-        after = parts.groupBy(F.col("parent").alias("bucket")).agg(F.sum(work).alias("after"))
-        unsplit = checkpoint(before.join(after, "bucket").where("after >= before").select("bucket"))
+    is_crowded, work = F.col("n_indexed") > crowded, F.col("n_members").cast("double") * F.col("n_indexed")
+    members = _deepen(checkpoint(items).selectExpr("item", "tokens", "0L AS bucket", "0 AS used"), ratio, depth=1)
+    sizes = checkpoint(_bucket_sizes(members))
+    settled: list[DataFrame] = []
+    while not sizes.where(is_crowded).isEmpty():
+        depth = len(settled) + 1
+        deeper = checkpoint(_deepen(members.join(sizes.where(is_crowded), _BUCKET, "semi"), ratio, depth + 1))
+        parts = _bucket_sizes(deeper)
+        work_if_split = parts.groupBy(F.col("parent").alias("bucket")).agg(F.sum(work).alias("work_if_split"))
+        is_split = is_crowded & (F.coalesce("work_if_split", F.lit(0.0)) < work)
+        decided = checkpoint(sizes.join(work_if_split, "bucket", "left").select(*sizes.columns, is_split.alias("split")))
 
         # Sets so small that they need no further common token can only meet in the present bucket.
-        stays = ~is_crowded | F.col("unsplit") | (_least_overlap(ratio) <= depth)
-        settled.append(members.join(unsplit.withColumn("unsplit", F.lit(True)), "bucket", "left").where(stays).drop("unsplit"))
-        sizes = parts.join(unsplit.withColumnRenamed("bucket", "parent"), "parent", "anti")
+        stays = ~F.col("split") | (_least_overlap(ratio) <= depth)
+        settled.append(members.join(decided, _BUCKET).where(stays).drop("split"))
+        members = deeper
+        sizes = checkpoint(parts.join(decided.where("split").selectExpr("bucket AS parent"), "parent", "semi"))
+    return checkpoint(reduce(DataFrame.unionByName, settled, members.join(sizes, _BUCKET)))
 
 
 def _least_overlap(share: Fraction) -> Column:

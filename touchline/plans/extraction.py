@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.markup import cells_of
 from touchline.operators import html_tables as html
 from touchline.operators import labels
 from touchline.operators.column_types import infer_types
 from touchline.operators.json_tables import json_records_table
-from touchline.sources.archive import current, read_current, read_deliveries
+from touchline.sources.archive import current_of_season, read_current, read_deliveries
 from touchline.tables.layouts import PLAYER_LAYOUTS
 from touchline.tables.pages import PLAYER_SPELLS, read_packed_pages, spells
 
@@ -25,7 +26,7 @@ def table_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = labels.flatten_header(html.html_tables(read_current(spark, data_dir, "pages")))
     described = tables.withColumns(
         {
-            "group_label": F.expr("coalesce(try_element_at(header, -2), array())"),
+            "group_label": F.coalesce(cells_of(F.expr("try_element_at(header, -2)")), F.array()),
             "label": F.col("columns.label"),
             "occurrence": labels.label_occurrences(),
         }
@@ -51,10 +52,7 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_season(spark: SparkSession, data_dir: str, league: str = "EPL", season: int = 2021) -> DataFrame:
     """One league and season of the season feed as (record, field, value), with fields discovered from the data."""
-    wanted = (F.col("league") == league) & (F.col("season") == season)
-    # Other fetches may still supersede a wanted one, so they take part in the choice, but without their text.
-    text = F.when(wanted, F.col("body")).when(F.col("body").isNotNull(), "")
-    feeds = current(read_deliveries(spark, data_dir, "season").withColumn("body", text)).where(wanted)
+    feeds = current_of_season(read_deliveries(spark, data_dir, "season"), league, season)
     return json_records_table(feeds, "body").select("run_id", "snapshot", "record_idx", "field", "value")
 
 

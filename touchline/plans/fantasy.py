@@ -9,9 +9,11 @@ from touchline.functions.arrays import constant
 from touchline.functions.cells import number_text
 from touchline.functions.knapsack import best_selection
 from touchline.functions.measures import scale_price
+from touchline.operators.joins import lookup
+from touchline.operators.json_tables import json_array_table
 from touchline.operators.rows import computed_once, top_rows
-from touchline.sources.archive import SCOPE, SEASON, latest_run
-from touchline.tables.fantasy import fantasy_rows, one_row_per_id, read_fantasy_sheets
+from touchline.sources.archive import SCOPE, SEASON, latest_run, read_current
+from touchline.tables.fantasy import fantasy_rows, fantasy_sheets, one_row_per_id, read_fantasy_sheets
 from touchline.tables.sheets import with_rows
 
 # The game's rules: players per position, and the budget in tenths.
@@ -62,3 +64,18 @@ def best_fantasy_squad(spark: SparkSession, data_dir: str) -> DataFrame:
         scale_price(F.expr("aggregate(squad.cost, 0L, (sum, x) -> sum + x)")).alias("total_cost"),
         F.sort_array("squad.id").alias("ids"),
     )
+
+
+def fantasy_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's clubs as its feed lists them, with their strength rating and the size and mean price of their squad.
+
+    A club of a feed that gives no player rows has a squad of 0.
+    """
+    feeds = read_current(spark, data_dir, "fantasy")
+    club_type = "struct<id: bigint, name: string, short_name: string, strength: bigint>"
+    clubs = json_array_table(feeds, "body", "teams", club_type).select(*SCOPE, "record.*")
+    squad = F.struct(F.count("*").alias("size"), scale_price(F.avg("cost_tenths")).alias("mean_cost"))
+    squads = fantasy_rows(one_row_per_id(fantasy_sheets(feeds))).groupBy("run_id", "team").agg(squad.alias("squad"))
+    return lookup(clubs, squads, "id", "team", "squad", "squad", scope=["run_id"]).selectExpr(
+        *clubs.columns, "coalesce(squad.size, 0) AS n_players", "squad.mean_cost"
+    )

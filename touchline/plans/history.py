@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from touchline.functions.arrays import first_per_key
 from touchline.functions.measures import per90, utc_date
 from touchline.operators.graphs import page_rank
-from touchline.operators.rows import renumber_rows
-from touchline.operators.sequences import running_max, with_previous
+from touchline.operators.sequences import running_max, running_sum, with_previous
+from touchline.operators.skew import GROUP_SALTS, salt
 from touchline.session import checkpoint, checkpoint_and_measure, new_folder
 from touchline.sinks.batches import KeyedTable
 from touchline.sinks.tables import Store, as_store
@@ -56,36 +56,30 @@ def fantasy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_history(spark: SparkSession, data_dir: str, target: Store | str | None = None) -> DataFrame:
     """Write ``price_history``: each fantasy player's price and club as numbered validity intervals.
 
-    Equal rows are first merged within each day, so the window over a whole season sees one row per
-    day or change, however often the league is fetched.
+    Runs that lack the player do not end an interval, and a price that returns starts a new one.
     """
-    rows = fantasy_rows(one_row_per_id(read_fantasy_sheets(spark, data_dir))).select(
-        *SCOPE, "id", F.struct("now_cost", "team_name").alias("state"), F.lit(1).cast("bigint").alias("n_runs")
+    day = F.col("snapshot")
+    rows = fantasy_rows(one_row_per_id(read_fantasy_sheets(spark, data_dir)))
+    states = rows.selectExpr(*SCOPE, "id", "struct(now_cost, team_name) AS state")
+    flagged = with_previous(states, _PLAYER_SEASON, RUN_ORDER, day, ["state"]).selectExpr(
+        *states.columns, "NOT state <=> previous.state AS is_start"
     )
-    stretches = _merge_equal_neighbours(_merge_equal_neighbours(rows, *_PLAYER_SEASON, "snapshot"), *_PLAYER_SEASON)
-    valid_to = F.lead("snapshot").over(Window.partitionBy(*_PLAYER_SEASON).orderBy(*RUN_ORDER))
-    history = renumber_rows(stretches, RUN_ORDER, _PLAYER_SEASON).select(
-        *_PLAYER_SEASON, (F.col("row_no") + 1).alias("version"), "state.*",
-        F.col("snapshot").alias("valid_from"), valid_to.alias("valid_to"), "n_runs",
+    # The row that starts an interval also visits the interval before it, to say when that one ended.
+    history = (
+        running_sum(flagged, _PLAYER_SEASON, RUN_ORDER, day, F.expr("int(is_start)"))
+        .selectExpr("*", "explode(sequence(int(running) - int(is_start AND running > 1), int(running))) AS version")
+        .groupBy(*_PLAYER_SEASON, "version")
+        .agg(
+            F.expr("first(state) FILTER (WHERE version = running) AS state"),
+            F.min("snapshot").alias("valid_from"),
+            F.expr("min(snapshot) FILTER (WHERE version < running) AS valid_to"),
+            F.expr("count_if(version = running) AS n_runs"),
+        )
+        .select(*_PLAYER_SEASON, "version", "state.*", "valid_from", "valid_to", "n_runs")
     )
     return as_store(spark, target).overwrite(history, "price_history")
 
 
-def _merge_equal_neighbours(rows: DataFrame, *keys: str) -> DataFrame:
-    """The first row of every stretch of equal ``state``, with the ``n_runs`` of the whole stretch."""
-    whole = Window.partitionBy(*keys)
-    ordered = whole.orderBy(*RUN_ORDER)
-    counted = rows.withColumns(
-        {
-            "continues": F.col("state").eqNullSafe(F.lag("state").over(ordered)),
-            "runs_before": F.sum("n_runs").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n_runs"),
-            "all_runs": F.sum("n_runs").over(whole),
-        }
-    )
-    length = F.coalesce(F.lead("runs_before").over(ordered), "all_runs") - F.col("runs_before")
-    return counted.where("NOT continues").withColumn("n_runs", length).select(*rows.columns)
-
-
 def weekly_player_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each player added to their season totals since the previous run; ``corrected`` flags a falling total."""
     differences = (f"{name} - previous.{name} AS {name}" for name in ("minutes", "goals", "assists", "xg"))
@@ -120,12 +114,15 @@ def prices_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_table(spark, data_dir, "scrape_runs").select(*SCOPE)
     flagged = runs.join(feeds.selectExpr("price_run_id AS run_id", "true AS has_prices"), "run_id", "left")
     own_prices = F.when(F.col("has_prices"), F.struct(*RUN_ORDER))
-    return (
+    priced = checkpoint(
         running_max(flagged, SEASON, RUN_ORDER, F.col("snapshot"), own_prices)
+        .where("running IS NOT NULL")
         .selectExpr(*SCOPE, "running.run_id AS price_run_id", "datediff(snapshot, running.snapshot) AS age_days")
-        .join(feeds, "price_run_id")
-        .select(*SCOPE, "price_run_id", "age_days", F.inline("prices"))
+        .withColumn("copy", salt(["run_id"], GROUP_SALTS))
     )
+    # After a long outage very many runs rely on one feed, so they are divided among copies of it.
+    copies = priced.select("price_run_id", "copy").distinct().join(feeds, "price_run_id")
+    return priced.join(copies, ["price_run_id", "copy"]).select(*SCOPE, "price_run_id", "age_days", F.inline("prices"))
 
 
 def club_moves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from touchline.operators.graphs import connected_components
 from touchline.operators.name_matching import METHODS
 from touchline.operators.rows import top_rows
 from touchline.operators.set_similarity import similar_pairs
+from touchline.operators.skew import with_group_total
 from touchline.session import checkpoint
 from touchline.sinks.tables import Store, as_store
 from touchline.sources.archive import SEASON
@@ -155,17 +156,19 @@ def player_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
     matched = (
         alias_table(spellings, read_overrides(spark, data_dir))
+        .where("raw_name <> canonical_name")
         .selectExpr("struct(league, raw_name AS name) AS src", "struct(league, canonical_name AS name) AS dst")
+        .distinct()
         .join(nodes, F.col("dst") == F.col("node"), "semi")
     )
     # Linking all bearers of a key to the least of them connects them without forming every pair.
     keyed = sightings.where("person_key IS NOT NULL")
-    hubs = keyed.groupBy("source", "person_key").agg(F.min("node").alias("dst"))
-    shared = keyed.join(hubs, ["source", "person_key"]).selectExpr("node AS src", "dst")
+    with_least = with_group_total(keyed, ["source", "person_key"], ["node"], F.min, F.col("node"))
+    roots = connected_components(matched.union(with_least.selectExpr("node AS src", "group_total AS dst")))
 
-    members = nodes.join(connected_components(matched.union(shared)), "node", "left").selectExpr("node", "coalesce(root, node) AS root")
-    return members.join(members.groupBy("root").count(), "root").selectExpr(
-        "node.*", "root.league AS identity_league", "root.name AS identity_name", "count AS n_spellings"
+    members = nodes.join(roots, "node", "left").selectExpr("node", "coalesce(root, node) AS root")
+    return with_group_total(members, ["root"], ["node"], F.sum, F.lit(1)).selectExpr(
+        "node.*", "root.league AS identity_league", "root.name AS identity_name", "group_total AS n_spellings"
     )
 
 

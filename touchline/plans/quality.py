@@ -13,6 +13,7 @@ from touchline.operators.html_tables import html_tables
 from touchline.operators.json_tables import json_array_table
 from touchline.operators.rows import occurrence_index, with_blank_row
 from touchline.operators.sequences import cumulative_counts, with_previous
+from touchline.operators.skew import salted_join
 from touchline.session import checkpoint
 from touchline.sources.archive import RUN_ORDER, SCOPE, SEASON, read_current
 from touchline.tables import layouts
@@ -182,7 +183,7 @@ def stat_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = checkpoint(cumulative_counts(values, column, "value"))
     means = counts.groupBy(*column).agg(F.expr("sum(value * n / total) AS mean"))
     return (
-        counts.join(means, column)
+        salted_join(counts, means, column, row_key=["value"])
         .groupBy(*column)
         .agg(
             F.sum("n").alias("n_rows"),

@@ -7,19 +7,19 @@ the usual layout show what each known statistic's fingerprint looks like, and ho
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.arrays import constant
 from touchline.functions.cells import as_decimal, as_text
-from touchline.operators.labels import position_of
+from touchline.functions.markup import cells_of
+from touchline.operators.labels import position_of, rename_mapped, suffix_duplicates
 from touchline.operators.rows import computed_once, keep_first, one_to_one
 from touchline.session import checkpoint
 from touchline.sources.archive import read_current
 from touchline.tables.layouts import PAGE_LAYOUTS, PageLayout
-from touchline.tables.pages import labelled_tables
+from touchline.tables.pages import published_name, selected_tables
 
 # The parts of a fingerprint. Totals grow over a season, so size is measured per match played as well.
 TRAITS = {
@@ -75,28 +75,23 @@ def changed_columns(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFram
         .where(F.col("cost") <= MAX_MISFIT)
         .select(*_TABLE, "col_idx", "known_label", "misfit", "cost")
     )
-    stats = constant(
-        {layout.table_name: {item.label: item.name for item in layout.fields} for layout in layouts},
-        "map<string, map<string, string>>",
-    )
     return changed.join(one_to_one(candidates, "col_idx", "known_label", "cost", _TABLE), [*_TABLE, "col_idx"], "left").select(
         *_TABLE, "col_idx", "label",
         F.expr("CASE WHEN known_label IS NULL THEN 'new' WHEN known_label = label THEN 'moved' ELSE 'renamed' END AS change"),
         "known_label",
-        F.try_element_at(F.try_element_at(stats, "table_name"), "known_label").alias("stat"),
+        published_name(layouts, "known_label").alias("stat"),
         "misfit",
     )
 
 
 def _fingerprints(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
     """One row per column, dropped ones included, with its ``label``, its table's ``labels`` and its traits."""
-    whole = [replace(layout, dropped=(), required=(), by_position=False) for layout in layouts]
-    tables = computed_once(
-        labelled_tables(pages, whole),
-        {"labels": F.col("columns.label"), "matches_at": position_of("90s"), "table_name": F.col("rule.table_name"), "grid": F.col("rows")},
-    )
+    tables = selected_tables(pages, layouts).transform(suffix_duplicates).transform(rename_mapped, "rule.other_spellings")
+    parts = {"labels": F.col("columns.label"), "matches_at": position_of("90s"), "lines": F.col("rows")}
     cells = (
-        tables.select(*_TABLE, "labels", "matches_at", F.explode("grid").alias("cells"))
+        computed_once(tables, parts)
+        .select("doc_id", "run_id", "rule.table_name", "labels", "matches_at", F.explode("lines").alias("line"))
+        .withColumn("cells", cells_of("line"))
         .withColumn("matches", as_decimal(F.get("cells", "matches_at")))
         .select(*_TABLE, "matches", F.posexplode(F.arrays_zip("labels", "cells")).alias("col_idx", "cell"))
         .withColumns({"label": F.col("cell.labels"), "text": as_text(F.col("cell.cells")), "number": as_decimal(F.col("cell.cells"))})

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from touchline.functions.measures import MIN_MINUTES, main_position
 from touchline.operators.rows import top_rows, with_blank_row
 from touchline.operators.sequences import cumulative_counts
+from touchline.operators.skew import salted_join
 from touchline.session import checkpoint
 from touchline.sources.archive import SCOPE, SEASON, latest_run
 from touchline.tables.layouts import CLUB_LAYOUTS, OPPONENT_STANDARD, PLAYER_LAYOUTS, PLAYER_STANDARD, TEAM_STANDARD
 from touchline.tables.pages import has_named_statistic, pack_pages, read_packed_pages, read_page_sheets
 from touchline.tables.season import one_record_per_id, read_season_sheets, season_rows, season_totals
-from touchline.tables.sheets import belongs_to, field, statistics, unpack, with_rows
+from touchline.tables.sheets import belongs_to, field, statistic_names, statistic_values, statistics, unpack, with_rows
 
 SCOUTED_RATES = ("G90", "A90", "xG90", "xA90")
 QUANTILE_PERCENTS = (1, 25, 50, 75, 99)
@@ -73,9 +74,8 @@ def position_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .unpivot([*SEASON, "Player", "position"], list(SCOUTED_RATES), "stat", "value")
         .where("value IS NOT NULL")
     )
-    return rates.join(cumulative_counts(rates, peers, "value"), [*peers, "value"]).selectExpr(
-        *rates.columns, "total AS n_peers", "100D * running / total AS percentile"
-    )
+    placed = salted_join(rates, cumulative_counts(rates, peers, "value"), [*peers, "value"], ["league", "Player"])
+    return placed.selectExpr(*rates.columns, "total AS n_peers", "100D * running / total AS percentile")
 
 
 def finishing_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,14 +116,23 @@ def career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of every player statistic over the whole archive, from mergeable sketches."""
-    rows = read_packed_pages(spark, data_dir, *PLAYER_LAYOUTS).where("name IS NOT NULL")
-    estimates = F.percentile_approx("value", [percent / 100 for percent in QUANTILE_PERCENTS], QUANTILE_ACCURACY)
+    """Estimated quantiles of every player statistic over the whole archive, from mergeable sketches.
+
+    Rows are not unpivoted first: each table keeps one sketch per place in its list of statistics.
+    """
+    fractions = ", ".join(f"{percent / 100}D" for percent in QUANTILE_PERCENTS)
+    sketches = ", ".join(
+        f"(count(get(numbers, {place})) AS n_values, "
+        f"approx_percentile(get(numbers, {place}), array({fractions}), {QUANTILE_ACCURACY}) AS estimates)"
+        for place in range(max(len(layout.statistics) for layout in PLAYER_LAYOUTS))
+    )
     return (
-        statistics(rows, PLAYER_LAYOUTS)
-        .where("value IS NOT NULL")
-        .groupBy("table_name", "stat")
-        .agg(F.count("*").alias("n_values"), estimates.alias("estimate"))
-        .select("table_name", "stat", "n_values", F.inline(F.arrays_zip(F.lit(list(QUANTILE_PERCENTS)).alias("percent"), "estimate")))
-        .select("table_name", "stat", "percent", "n_values", "estimate")
+        read_packed_pages(spark, data_dir, *PLAYER_LAYOUTS)
+        .where("name IS NOT NULL")
+        .withColumn("numbers", statistic_values())
+        .groupBy("table_name")
+        .agg(F.expr(f"array({sketches}) AS sketch"))
+        .select("table_name", F.inline(F.arrays_zip(statistic_names(PLAYER_LAYOUTS).alias("stat"), "sketch")))
+        .select("*", F.posexplode("sketch.estimates").alias("at", "estimate"))
+        .select("table_name", "stat", F.get(F.lit(list(QUANTILE_PERCENTS)), "at").alias("percent"), "sketch.n_values", "estimate")
     )

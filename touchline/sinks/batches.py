@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.rows import keep_first
 from touchline.sinks import folders
-from touchline.sinks.tables import overwrite_table, read_parquet
+from touchline.sinks.tables import overwrite_table
 
 
 @dataclass(frozen=True)
@@ -33,9 +33,9 @@ class BatchLog:
     def read(self, start: int = 0, before: int | None = None) -> DataFrame:
         """The rows of the finished batches from ``start`` up to ``before``, with their ``batch``."""
         end = self.next_batch_id() if before is None else before
-        folders.make_folder(self.spark, self.path)
-        rows = read_parquet(self.spark, self.path, f"{self.schema}, batch bigint")
-        return rows.where(f"batch >= {start} AND batch < {end}")
+        paths = [f"{self.path}/batch={number}" for number in range(max(start, 0), end)]
+        reader = self.spark.read.schema(f"{self.schema}, batch bigint")
+        return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
 
 
 class KeyedTable:

@@ -7,12 +7,15 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.paths import path_segment
-from touchline.session import new_folder
+from touchline.session import checkpoint_and_measure, new_folder
 from touchline.sinks.folders import make_folder
 
+JDBC_ATTEMPTS = 3
+
 
 class Store(Protocol):
     """A place that holds named tables."""
@@ -110,9 +113,20 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 def overwrite_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None) -> DataFrame:
     """Drop, recreate and fill a database table, and return it as read back.
 
-    Tasks insert in batches over at most ``numPartitions`` connections, so a large cluster does not
-    swamp the database; ``properties`` may change both defaults.
+    Writing and reading use at most ``numPartitions`` connections, so a large cluster does not swamp
+    the database; reading is divided by the first bigint column. A task that is lost just after its
+    commit inserts its rows twice, so the row count is checked and the table filled again if it is off.
     """
     options = {"batchsize": "10000", "fetchsize": "10000", "numPartitions": "8", **(properties or {})}
-    df.write.jdbc(url, table, "overwrite", {**options, "truncate": "false"})
-    return df.sparkSession.read.jdbc(url, table, properties=options)
+    key = next((name for name, data_type in df.dtypes if data_type == "bigint"), None)
+    key_values = F.coalesce(df[key] if key else F.lit(None), F.lit(0))
+    rows, measured = checkpoint_and_measure(df, n=F.count("*"), low=F.min(key_values), high=F.max(key_values))
+    reader = df.sparkSession.read
+    if key and measured["n"]:
+        reader = reader.options(partitionColumn=key, lowerBound=measured["low"], upperBound=measured["high"])
+    for _ in range(JDBC_ATTEMPTS):
+        rows.write.jdbc(url, table, "overwrite", {**options, "truncate": "false"})
+        stored = reader.jdbc(url, table, properties=options)
+        if stored.count() == measured["n"]:
+            return stored
+    raise RuntimeError(f"Table {table} does not hold the {measured['n']} rows that were written to it")

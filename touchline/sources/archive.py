@@ -83,6 +83,18 @@ def current(deliveries: DataFrame) -> DataFrame:
     return keep_first(deliveries.where(is_usable()), ["source", "page"], newest, scope=["run_id"])
 
 
+def current_of_season(deliveries: DataFrame, league: str, season: int) -> DataFrame:
+    """The current documents of one league and season. The filter reaches the scan, so other bodies are not read.
+
+    The exception is a fetch filed under another league or season than the rest of its run, which
+    may supersede a wanted one. A look at the keys alone shows whether there are any.
+    """
+    is_wanted = (F.col("league") == league) & (F.col("season") == season)
+    wanted = deliveries.where(is_wanted)
+    strays = deliveries.where(~is_wanted).join(wanted.select("run_id").distinct(), "run_id", "semi")
+    return current(wanted) if strays.isEmpty() else current(wanted.unionByName(strays)).where(is_wanted)
+
+
 def usable_fetches(deliveries: DataFrame) -> DataFrame:
     """Every usable fetch once, current or not."""
     return keep_first(deliveries.where(is_usable()), ["source", "doc_id"], ["landed_at"])

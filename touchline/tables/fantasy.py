@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,14 @@ def fantasy_sheets(feeds: DataFrame, counts: Sequence[str] = ()) -> DataFrame:
     is ``bad_json`` if it cannot be parsed, and ``bad_shape`` if it lacks a list, repeats a lookup
     id or has no value at all for one of the fields.
     """
+    feed, players = _decoding(tuple(counts))
+    decoded = computed_once(computed_once(feeds, {"_feed": feed}), {"rows": players}).drop("_feed")
+    return feed_sheets(decoded, FANTASY_PLAYERS.table_name)
+
+
+@cache
+def _decoding(counts: tuple[str, ...]) -> tuple[Column, Column]:
+    """The expressions for the parsed ``_feed``, and for the players in it."""
     fields = {**ELEMENT_FIELDS, **dict.fromkeys(counts, "bigint")}
     feed_type = _FEED_TYPE.format(element_fields=", ".join(f"{name}: {kind}" for name, kind in fields.items()))
     feed = F.col("_feed")
@@ -63,9 +72,7 @@ def fantasy_sheets(feeds: DataFrame, counts: Sequence[str] = ()) -> DataFrame:
 
     has_every_field = F.expr(" AND ".join(f"array_max(_feed.elements.{name}) IS NOT NULL" for name in ELEMENT_FIELDS))
     has_lookups = teams.isNotNull() & positions.isNotNull() & ~has_repeats(teams["id"]) & ~has_repeats(positions["id"])
-    decoded = computed_once(feeds, {"_feed": decode_json(F.col("body"), feed_type)})
-    players = F.when(has_every_field & has_lookups, F.transform(elements, player))
-    return feed_sheets(computed_once(decoded, {"rows": players}).drop("_feed"), FANTASY_PLAYERS.table_name)
+    return decode_json(F.col("body"), feed_type), F.when(has_every_field & has_lookups, F.transform(elements, player))
 
 
 def read_fantasy_sheets(spark: SparkSession, data_dir: str, counts: Sequence[str] = ()) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.arrays import constant, first_per_key
 from touchline.functions.cells import as_decimal, as_integer, as_text
+from touchline.functions.markup import cell_at, cells_of
 from touchline.operators import labels
 from touchline.operators.html_tables import select_table, with_tables
 from touchline.operators.rows import computed_once, occurrence_index
@@ -27,15 +29,15 @@ PLAYER_SPELLS = replace(
     one_row_per_name=False,
 )
 
-# What a page sheet holds beside its document's columns. The ``_at`` columns say where each field stands in a row.
+# What a page sheet holds beside its document's columns. The ``_at`` columns say where each field stands in a line.
 SHEET_SCHEMA = (
-    "table_name string, problem string, rows array<array<string>>, one_row_per_name boolean, name_at int, "
+    "table_name string, problem string, rows array<string>, name_at int, "
     "texts_at array<int>, integers_at array<int>, decimals_at array<int>, "
     "extras_at array<struct<position: int, label: string>>"
 )
 
 _RULES_TYPE = """map<string, array<struct<
-    table_name: string, table_idx: int, rank_label: string, required: array<string>, dropped: array<string>,
+    table_name: string, table_idx: int, required: array<string>, dropped: array<string>,
     other_spellings: map<string, string>, positional: array<string>, one_row_per_name: boolean,
     kept: array<string>, texts: int, integers: int, decimals: int>>>"""
 
@@ -47,7 +49,6 @@ def _rule(layout: PageLayout) -> dict:
     return {
         "table_name": layout.table_name,
         "table_idx": layout.table_idx,
-        "rank_label": None if layout.by_position else "Rk",
         "required": layout.required,
         "dropped": layout.dropped,
         "other_spellings": layout.other_spellings,
@@ -58,8 +59,8 @@ def _rule(layout: PageLayout) -> dict:
     }
 
 
-def labelled_tables(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
-    """A table frame with one row per page and layout that reads it, checked against that ``rule``.
+def selected_tables(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
+    """A table frame with one row per page and layout that reads it, and that layout as ``rule``.
 
     Each page is parsed once, however many layouts read it. A page that none reads keeps one row
     with a null rule.
@@ -67,91 +68,100 @@ def labelled_tables(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFram
     rules: dict[str, list[dict]] = {}
     for layout in layouts:
         rules.setdefault(layout.page, []).append(_rule(layout))
-    rule = F.col("rule")
     return (
         with_tables(pages)
         .withColumn("rule", F.explode_outer(F.try_element_at(constant(rules, _RULES_TYPE), "page")))
-        .transform(select_table, rule["table_idx"])
+        .transform(select_table, "rule.table_idx")
         .transform(labels.flatten_header)
-        .transform(labels.drop_header_rows, rule["rank_label"])
-        .transform(labels.require_labels, rule["required"])
-        .transform(labels.drop_labels, rule["dropped"])
+        .transform(labels.drop_header_rows, where="rule.positional IS NULL")
+    )
+
+
+def labelled_tables(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
+    """``selected_tables`` checked against their rules, with ``columns`` in packed order."""
+    return (
+        selected_tables(pages, layouts)
+        .transform(labels.require_labels, "rule.required")
+        .transform(labels.drop_labels, "rule.dropped")
         .transform(labels.suffix_duplicates)
-        .transform(labels.rename_mapped, rule["other_spellings"])
-        .transform(labels.rename_positional, rule["positional"])
+        .transform(labels.rename_mapped, "rule.other_spellings")
+        .transform(labels.rename_positional, "rule.positional")
+        .transform(labels.keep_columns, "rule.kept")
     )
 
 
 def page_sheets(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
-    """The sheets that ``pages`` give to these tables; pages of other kinds are not even parsed."""
-    tables = labelled_tables(pages.where(F.col("page").isin(sorted({layout.page for layout in layouts}))), layouts)
-    return as_sheets(tables, [name for name in pages.columns if name != "body"])
-
-
-def as_sheets(tables: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Finish ``labelled_tables``: resolve where each field stands and say why a table gives no rows."""
-    rule, positions = F.col("rule"), F.col("columns.position")
-    resolved = computed_once(
-        labels.keep_columns(tables, rule["kept"]),
-        {
-            "_problem": F.coalesce("problem", F.when(F.size("rows") == 0, "no_rows")),
-            "_rows": F.col("rows"),
-            "_positions": positions,
-            "extras_at": F.col("other_columns"),
-        },
-    )
-    return resolved.selectExpr(
-        *keep,
+    """The sheets that ``pages`` give to these tables; pages of other kinds are not even parsed.
+
+    A run has one current page of a kind, so repeated players are removed inside the sheet and no
+    row is ever shuffled for it.
+    """
+    wanted = pages.where(F.col("page").isin(sorted({layout.page for layout in layouts})))
+    tables = labelled_tables(wanted, layouts)
+    return computed_once(tables, {"sheet": sheet()}).selectExpr(*(name for name in pages.columns if name != "body"), "sheet.*")
+
+
+@cache
+def sheet() -> Column:
+    """A row of ``labelled_tables`` as a struct of the sheet's columns."""
+
+    def name(line: Column) -> Column:
+        return as_text(cell_at(line, F.expr("columns[0].position")))
+
+    rows = F.when(F.col("rule.one_row_per_name"), first_per_key(F.col("rows"), name)).otherwise(F.col("rows"))
+    return F.struct(
         "rule.table_name",
-        "_problem AS problem",
-        "IF(_problem IS NULL, _rows, array()) AS `rows`",
-        "rule.one_row_per_name",
-        "_positions[0] AS name_at",
-        "slice(_positions, 2, rule.texts) AS texts_at",
-        "slice(_positions, 2 + rule.texts, rule.integers) AS integers_at",
-        "slice(_positions, 2 + rule.texts + rule.integers, rule.decimals) AS decimals_at",
-        "extras_at",
+        F.expr("coalesce(problem, IF(size(`rows`) = 0, 'no_rows', NULL)) AS problem"),
+        F.when(F.col("problem").isNull(), rows).alias("rows"),
+        F.expr("columns[0].position AS name_at"),
+        F.expr("slice(columns.position, 2, rule.texts) AS texts_at"),
+        F.expr("slice(columns.position, 2 + rule.texts, rule.integers) AS integers_at"),
+        F.expr("slice(columns.position, 2 + rule.texts + rule.integers, rule.decimals) AS decimals_at"),
+        F.col("other_columns").alias("extras_at"),
     )
 
 
+def published_name(layouts: Sequence[PageLayout], label: str) -> Column:
+    """The name under which table ``table_name`` publishes the label in column ``label``, or null."""
+    names = {layout.table_name: {item.label: item.name for item in layout.fields} for layout in layouts}
+    return F.try_element_at(F.try_element_at(constant(names, "map<string, map<string, string>>"), "table_name"), label)
+
+
 def read_page_sheets(spark: SparkSession, data_dir: str, *layouts: PageLayout) -> DataFrame:
     """The sheets of the archive's current pages for these tables."""
     return page_sheets(read_current(spark, data_dir, "pages"), layouts)
 
 
-def _name(cells: Column) -> Column:
-    return as_text(F.get(cells, "name_at"))
-
-
 def has_named_statistic() -> Column:
     """Whether a sheet has a row with both a name and a number."""
 
-    def counts(cells: Column) -> Column:
-        has_integer = F.exists("integers_at", lambda at: as_integer(F.get(cells, at)).isNotNull())
-        has_decimal = F.exists("decimals_at", lambda at: as_decimal(F.get(cells, at)).isNotNull())
-        return _name(cells).isNotNull() & (has_integer | has_decimal)
+    def counts(line: Column) -> Column:
+        has_integer = F.exists("integers_at", lambda at: as_integer(cell_at(line, at)).isNotNull())
+        has_decimal = F.exists("decimals_at", lambda at: as_decimal(cell_at(line, at)).isNotNull())
+        return as_text(cell_at(line, F.col("name_at"))).isNotNull() & (has_integer | has_decimal)
 
     return F.exists("rows", counts)
 
 
 def pack_pages(sheets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The packed rows of page sheets, with the sheets' ``keep`` columns.
+    """The packed rows of page sheets, with the sheets' ``keep`` columns."""
+    return (
+        sheets.selectExpr("*", "posexplode(`rows`) AS (row_no, line)")
+        .withColumn("cells", cells_of("line"))
+        .select(*ROW_KEY, *keep, *_packed_values())
+    )
 
-    A run has one current page of a kind, so repeated players are removed inside the sheet and no
-    row is ever shuffled.
-    """
 
+@cache
+def _packed_values() -> tuple[Column, ...]:
     def read(array: str, reader: Callable[[Column], Column]) -> Column:
         return F.transform(f"{array}_at", lambda at: reader(F.get("cells", at))).alias(array)
 
     def extra(column: Column) -> Column:
         return column.withField("value", as_text(F.get("cells", column["position"])))
 
-    rows = F.when(F.col("one_row_per_name"), first_per_key(F.col("rows"), _name)).otherwise(F.col("rows"))
-    return sheets.select("*", F.posexplode(rows).alias("row_no", "cells")).select(
-        *ROW_KEY,
-        *keep,
-        _name(F.col("cells")).alias("name"),
+    return (
+        as_text(F.get("cells", "name_at")).alias("name"),
         read("texts", as_text),
         read("integers", as_integer),
         read("decimals", as_decimal),

@@ -12,12 +12,14 @@ the values of columns that the layout does not know.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.arrays import constant
 from touchline.functions.json_text import is_valid_json
+from touchline.operators.rows import explode_once
 from touchline.sources.archive import SCOPE
 from touchline.tables.layouts import DECIMAL, INTEGER, TEXT, Layout
 
@@ -32,9 +34,12 @@ PACKED_SCHEMA = (
 
 def feed_sheets(decoded: DataFrame, table_name: str) -> DataFrame:
     """Name the table and the problem of feeds whose ``rows`` are decoded."""
-    has_rows = (F.array_size("rows") > 0).eqNullSafe(True)
-    problem = F.when(has_rows, None).when(is_valid_json(F.col("body")), "bad_shape").otherwise("bad_json")
-    return decoded.withColumns({"table_name": F.lit(table_name), "problem": problem})
+    return decoded.withColumns({"table_name": F.lit(table_name), "problem": _feed_problem()})
+
+
+@cache
+def _feed_problem() -> Column:
+    return F.when(F.array_size("rows") > 0, None).when(is_valid_json(F.col("body")), "bad_shape").otherwise("bad_json")
 
 
 def with_rows(sheets: DataFrame) -> DataFrame:
@@ -72,9 +77,18 @@ def unpack(packed: DataFrame, layout: Layout, names: Iterable[str] | None = None
     return packed.where(belongs_to(layout)).selectExpr(*keep, *fields)
 
 
+def statistic_values() -> Column:
+    """A packed row's numeric fields as one array of doubles."""
+    return F.concat(F.col("integers").cast("array<double>"), "decimals")
+
+
+def statistic_names(layouts: Sequence[Layout]) -> Column:
+    """The names that go with ``statistic_values`` in a row of one of these tables."""
+    names = constant({layout.table_name: layout.statistics for layout in layouts}, "map<string, array<string>>")
+    return F.try_element_at(names, "table_name")
+
+
 def statistics(packed: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """One row per packed row and numeric field, null or not, with the field's name as ``stat`` and its ``value``."""
-    names = constant({layout.table_name: layout.statistics for layout in layouts}, "map<string, array<string>>")
-    values = F.concat(F.col("integers").cast("array<double>"), "decimals")
-    both = F.arrays_zip(F.try_element_at(names, "table_name").alias("stat"), values.alias("value"))
-    return packed.select(*ROW_KEY, "name", F.inline(both))
+    rows = packed.select(*ROW_KEY, "name", statistic_names(layouts).alias("stats"), statistic_values().alias("numbers"))
+    return explode_once(rows, "numbers", "at", "value").selectExpr(*ROW_KEY, "name", "stats[at] AS stat", "value")
