@@ -108,7 +108,8 @@ def similar_players(spark: SparkSession, data_dir: str, top: int = 5) -> DataFra
 def playing_style_clusters(spark: SparkSession, data_dir: str, target: Store | str | None = None) -> DataFrame:
     """Each player's playing style by k-means, and their distance from its centre. Writes ``style_centres``."""
     players = _with_features(style_features(spark, data_dir))
-    if players.isEmpty():
+    # MLlib's k-means fails without two different points.
+    if players.select(*SCORES).distinct().limit(2).count() < 2:
         assigned = players.withColumn("cluster", F.lit(0))
     else:
         kmeans = KMeans(k=N_STYLES, predictionCol="cluster", maxIter=100, tol=0.01, seed=SEED)

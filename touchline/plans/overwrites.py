@@ -6,14 +6,13 @@ what storage then holds.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.session import checkpoint, is_single_process, new_folder
-from touchline.sinks.tables import DatabaseStore, SeasonTable, Store, as_store
+from touchline.session import checkpoint, new_folder
+from touchline.sinks.tables import DatabaseStore, SeasonTable, Store, as_store, in_process_database
 from touchline.sources.archive import SCOPE, earliest_run, latest_run
 from touchline.tables.fantasy import pack_fantasy, read_fantasy_sheets
 from touchline.tables.layouts import FANTASY_PLAYERS, PLAYER_STANDARD
@@ -47,7 +46,7 @@ def overwrite_database_table(
     The address is ``url`` or the session's ``spark.touchline.jdbc.url``, and ``properties`` holds
     the credentials. A single-process session may give neither and gets a private in-memory database.
     """
-    url = url or spark.conf.get(JDBC_URL_SETTING, None) or _in_process_database(spark)
+    url = url or spark.conf.get(JDBC_URL_SETTING, None) or in_process_database(spark)
     store, name = DatabaseStore(url, properties or {}), FANTASY_PLAYERS.table_name
     sheets = checkpoint(with_rows(read_fantasy_sheets(spark, data_dir)))
     store.overwrite(unpack(pack_fantasy(earliest_run(sheets)), FANTASY_PLAYERS), name)
@@ -68,12 +67,3 @@ def replace_one_season(
     table.overwrite(summary(earliest_run(sheets)))
     table.replace_seasons(summary(latest_run(sheets.where((F.col("league") == league) & (F.col("season") == season)))))
     return table.read()
-
-
-def _in_process_database(spark: SparkSession) -> str:
-    """The address of a new database in the embedded engine that Spark ships."""
-    if not is_single_process(spark):
-        raise ValueError(f"Executors cannot see an in-process database; pass url or set {JDBC_URL_SETTING}")
-    # Without this, the engine leaves a log file in the working directory.
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"

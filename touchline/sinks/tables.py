@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.paths import path_segment
-from touchline.session import checkpoint_and_measure, new_folder
+from touchline.session import checkpoint_and_measure, is_single_process, new_folder
 from touchline.sinks.folders import make_folder
 
 JDBC_ATTEMPTS = 3
@@ -130,3 +131,12 @@ def overwrite_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str,
         if stored.count() == measured["n"]:
             return stored
     raise RuntimeError(f"Table {table} does not hold the {measured['n']} rows that were written to it")
+
+
+def in_process_database(spark: SparkSession) -> str:
+    """The address of a new database in the embedded engine that Spark ships."""
+    if not is_single_process(spark):
+        raise ValueError("Executors cannot see an in-process database; give the address of a shared one")
+    # Without this, the engine leaves a log file in the working directory.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
