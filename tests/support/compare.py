@@ -26,7 +26,9 @@ def _close(a, b):
 
 def assert_same_rows(actual, expected, columns):
     """Both hold the same rows in ``columns``, in any order; doubles may differ in their last digits."""
-    got, wanted = (Counter(tuple(_frozen(row[name]) for name in columns) for row in rows) for rows in (actual, expected))
+    got, wanted = (
+        Counter(tuple(_frozen(row[name]) for name in columns) for row in rows) for rows in (actual, expected)
+    )
     extra, missing = (sorted(rest.elements(), key=_order) for rest in (got - wanted, wanted - got))
     assert len(extra) == len(missing), f"{columns}\nunexpected: {extra[:5]}\nmissing: {missing[:5]}"
     for one, other in zip(extra, missing):

@@ -35,13 +35,21 @@ CLUB_LABELS = ["Squad", "# Pl", "Age", "Poss", *player_labels(PLAYER_STANDARD)[l
 def html_table(labels, rows):
     """A regular table. A cell is its markup, and a row may be markup as a whole."""
     heads = "".join(f"<th>{html.escape(label)}</th>" for label in labels)
-    body = "\n".join(row if isinstance(row, str) else f"<tr>{''.join(f'<td>{cell}</td>' for cell in row)}</tr>" for row in rows)
-    return f'<table><thead><tr><th></th><th colspan="2">Group</th></tr><tr>{heads}</tr></thead><tbody>{body}</tbody></table>'
+    body = "\n".join(
+        row if isinstance(row, str) else f"<tr>{''.join(f'<td>{cell}</td>' for cell in row)}</tr>" for row in rows
+    )
+    groups = '<tr><th></th><th colspan="2">Group</th></tr>'
+    return f"<table><thead>{groups}<tr>{heads}</tr></thead><tbody>{body}</tbody></table>"
 
 
 def element(number, first, second, **fields):
     return {
-        "id": number, "element_type": 1, "first_name": first, "second_name": second, "photo": f"{number}.jpg", "team": 1,
+        "id": number,
+        "element_type": 1,
+        "first_name": first,
+        "second_name": second,
+        "photo": f"{number}.jpg",
+        "team": 1,
         "web_name": second, "points_per_game": "1.0", "now_cost": 50, "clean_sheets": 0, **fields,
     }
 
@@ -67,7 +75,9 @@ class ArchiveBuilder:
         """Deliver a feed (``fantasy`` or ``season``) or a page, fetched ``minute`` minutes into the run's day."""
         table = DOCUMENT_TABLES.get(what, "stat_pages")
         fetched = datetime.combine(run["snapshot"], time(), UTC) + timedelta(minutes=minute)
-        row = {"doc_id": next(self._ids[table]), **run, "page": what, "fetched_at": fetched, "landed_at": fetched + late}
+        row = {
+            "doc_id": next(self._ids[table]), **run, "page": what, "fetched_at": fetched, "landed_at": fetched + late
+        }
         self.rows[table].append({**row, "status": 200, "body": body, **fields})
         return self.rows[table][-1]
 
@@ -90,7 +100,9 @@ class ArchiveBuilder:
 
 def write_table(name, rows, path):
     columns = (column.split() for column in SCHEMAS[name].split(", "))
-    pq.write_table(pa.Table.from_pylist(rows, pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])), path)
+    pq.write_table(
+        pa.Table.from_pylist(rows, pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])), path
+    )
 
 
 # First and second name in the fantasy feed, then the spellings on the pages and in the season feed.
@@ -112,13 +124,20 @@ PEOPLE = [
     ("?", "!", "? !", "..."),
     (" Pad", "Ded ", "", ""),
     ("Ed", "😀", "Ed �", "Ed"),
-    *((f"Uri{letter * 3}", f"{letter}ovskiy", f"Uri{letter * 3} {letter}ovskiy", f"Uri{letter * 3} {letter}ovski") for letter in "bcdfghk"),
+    *(
+        (f"Uri{letter * 3}", f"{letter}ovskiy", f"Uri{letter * 3} {letter}ovskiy", f"Uri{letter * 3} {letter}ovski")
+        for letter in "bcdfghk"
+    ),
+]
+ODD_CELLS = [
+    "", "N/A", "3*", "1,234", "+0.4", "-0.0", "1e2", ".5", "7.", "1d", "NaN", "٣", " 12 ", "99999999999999999999", "-3"
 ]
-ODD_CELLS = ["", "N/A", "3*", "1,234", "+0.4", "-0.0", "1e2", ".5", "7.", "1d", "NaN", "٣", " 12 ", "99999999999999999999", "-3"]
 # Deliberately corrupted feed bodies, made up for the test.
-BROKEN_FEEDS = ["", " ", "null", "[]", "{}", "[1, {}]", '[{"id": "1"}, null]', '{"id": "1"}', "[{'id': 1}]", '[{"id": NaN}]',
-                '[{"id": "1"}] trailing', '[{"id": "1"}], [{"id": "2"}]', '[{"id": "1"}]]', '[{"id": "1"},]', '[{"id": "1"',
-                '[{"id": tru}]', '{"elements": 5}', "<html>Back soon</html>"]
+BROKEN_FEEDS = [
+    "", " ", "null", "[]", "{}", "[1, {}]", '[{"id": "1"}, null]', '{"id": "1"}', "[{'id': 1}]", '[{"id": NaN}]',
+    '[{"id": "1"}] trailing', '[{"id": "1"}], [{"id": "2"}]', '[{"id": "1"}]]', '[{"id": "1"},]', '[{"id": "1"',
+    '[{"id": tru}]', '{"elements": 5}', "<html>Back soon</html>",
+]
 
 
 def _cell(rng, label):
@@ -144,14 +163,23 @@ def _page(rng, layout, faults):
         details = {
             "Rk": rng.choice([str(number)] * 9 + [""]), "Player": f'<a href="/p">{html.escape(name)}</a>',
             "Nation": rng.choice(["xx XX", "xx XX", ""]), "Pos": rng.choice(["DF", "MF,DF", "FW", "MF", "GK", ""]),
-            "Squad": html.escape(rng.choice([*CLUBS, ""])), "Age": "25-123", "Born": rng.choice(["1999", "1999", "2001", ""]),
+            "Squad": html.escape(rng.choice([*CLUBS, ""])),
+            "Age": "25-123",
+            "Born": rng.choice(["1999", "1999", "2001", ""]),
         }
         rows.append([details.get(label) if label in details else _cell(rng, label) for label in labels])
     rows.insert(5, [html.escape(label) for label in labels])
     if rng.random() < 0.3:
-        rows.insert(2, rng.choice(['<tr style="display: none"><td>0<td>Hidden', "<tr><td>9<td rowspan=2>Tall<br>Row", "<tr></tr>"]))
+        rows.insert(
+            2,
+            rng.choice(
+                ['<tr style="display: none"><td>0<td>Hidden', "<tr><td>9<td rowspan=2>Tall<br>Row", "<tr></tr>"]
+            ),
+        )
     clubs, opponents = (
-        html_table(club_labels, [[html.escape(name), *(_cell(rng, label) for label in club_labels[1:])] for name in names])
+        html_table(
+            club_labels, [[html.escape(name), *(_cell(rng, label) for label in club_labels[1:])] for name in names]
+        )
         for names in ([*CLUBS, "Corby", "", "Dunmore"], [*(f"vs {club}" for club in CLUBS), "vs Corby", "Dunmore"])
     )
     page = f"<html><body>{clubs}\r\n{opponents}<!--{html_table(labels, rows)}--></body></html>"
@@ -199,17 +227,27 @@ def _season(rng):
         for number, (_, _, _, name) in enumerate(PEOPLE)
         if rng.random() < 0.95
     ]
-    return json.dumps([*records, {**records[1], "goals": "40"}], ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
+    return json.dumps(
+        [*records, {**records[1], "goals": "40"}], ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1])
+    )
 
 
 def odd_archive(seed=0):
     """An archive with every kind of dirt: repeats, retries, ties, late and broken documents, and awkward names."""
     rng, archive = random.Random(seed), ArchiveBuilder()
-    days = {("EPL", 2021): (0, 0, 0, 7, 34, 35), ("EPL", 2020): (0, 9), ("epl", 2021): (0,), ("Лига/1 %=_*", 2021): (3, 5), ("", 2019): (0,)}
+    days = {
+        ("EPL", 2021): (0, 0, 0, 7, 34, 35),
+        ("EPL", 2020): (0, 9),
+        ("epl", 2021): (0,),
+        ("Лига/1 %=_*", 2021): (3, 5),
+        ("", 2019): (0,),
+    }
     run_ids = iter(rng.sample(range(-5, 95), 100))
     for (league, season), offsets in days.items():
         for number, offset in enumerate(offsets):
-            run = archive.run(next(run_ids), league, season, date(season, 12, 20) + timedelta(offset), logged=number != 2)
+            run = archive.run(
+                next(run_ids), league, season, date(season, 12, 20) + timedelta(offset), logged=number != 2
+            )
             faults = 0.25 if number in (3, 4) else 0
             bodies = {layout.page: lambda layout=layout: _page(rng, layout, faults) for layout in PLAYER_LAYOUTS}
             bodies.update(fantasy=lambda: _fantasy(rng, 3 * faults), season=lambda: _season(rng))
@@ -243,7 +281,12 @@ def odd_archive(seed=0):
     archive.override("pages", "Bo Swap", "Cy Swop")
     archive.override("pages", "Cy Swop", "Bo Swap")
     for (first, second, raw, _), other in itertools.product(PEOPLE, PEOPLE[::4]):
-        archive.verdict(raw, f"{other[0]} {other[1]}", rng.choice([other[:2] == (first, second)] * 9 + [None]), rng.choice([2020, 2022]))
+        archive.verdict(
+            raw,
+            f"{other[0]} {other[1]}",
+            rng.choice([other[:2] == (first, second)] * 9 + [None]),
+            rng.choice([2020, 2022]),
+        )
 
     for name in DOCUMENT_TABLES.values():
         archive.rows[name] += rng.sample(archive.rows[name], len(archive.rows[name]) // 5)

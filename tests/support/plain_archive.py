@@ -16,7 +16,10 @@ from touchline.tables.layouts import CLUB_LAYOUTS, PAGE_LAYOUTS, PLAYER_LAYOUTS,
 SCOPE = ("run_id", "league", "season", "snapshot")
 FANTASY, SEASON, STANDARD = "players_fpl", "players_understat", "playerstandard"
 PLAYER_TABLES = [layout.table_name for layout in PLAYER_LAYOUTS]
-ELEMENT_FIELDS = "id element_type first_name second_name photo team web_name points_per_game now_cost clean_sheets".split()
+ELEMENT_FIELDS = (
+    "id", "element_type", "first_name", "second_name", "photo", "team", "web_name", "points_per_game", "now_cost",
+    "clean_sheets",
+)
 INVALID = object()
 
 run_order = itemgetter("snapshot", "run_id")
@@ -140,15 +143,22 @@ def page_rows(doc, layout):
 
 def fantasy_rows(doc):
     feed = parse_json(doc["body"])
-    if not isinstance(feed, dict) or not all(isinstance(feed.get(key), list) for key in ("elements", "teams", "element_types")):
+    if not isinstance(feed, dict) or not all(
+        isinstance(feed.get(key), list) for key in ("elements", "teams", "element_types")
+    ):
         return []
     teams = [(team["id"], team.get("name")) for team in feed["teams"] if team.get("id") is not None]
-    positions = [(kind["id"], kind.get("plural_name_short")) for kind in feed["element_types"] if kind.get("id") is not None]
+    positions = [
+        (kind["id"], kind.get("plural_name_short")) for kind in feed["element_types"] if kind.get("id") is not None
+    ]
     if len(dict(teams)) < len(teams) or len(dict(positions)) < len(positions):
         return []
     if any(all(element.get(name) is None for element in feed["elements"]) for name in ELEMENT_FIELDS):
         return []
-    rows = [{**pick(doc, "doc_id", "fetched_at", *SCOPE), **{name: e.get(name) for name in ELEMENT_FIELDS}} for e in feed["elements"]]
+    rows = [
+        {**pick(doc, "doc_id", "fetched_at", *SCOPE), **{name: e.get(name) for name in ELEMENT_FIELDS}}
+        for e in feed["elements"]
+    ]
     for row in rows:
         parts, tenths = (row["first_name"], row["second_name"]), row["now_cost"]
         row["tenths"], row["now_cost"] = tenths, None if tenths is None else tenths / 10
@@ -163,7 +173,10 @@ def season_rows(doc):
         return []
     texts = [{key: v if v is None or isinstance(v, str) else json.dumps(v) for key, v in r.items()} for r in records]
     known = SEASON_PLAYERS.names
-    return [{**pick(doc, "doc_id", "fetched_at", *SCOPE), **{name: r.get(name) for name in known}, "record": r} for r in texts]
+    return [
+        {**pick(doc, "doc_id", "fetched_at", *SCOPE), **{name: r.get(name) for name in known}, "record": r}
+        for r in texts
+    ]
 
 
 def match(raw, canonical, override):
@@ -172,7 +185,11 @@ def match(raw, canonical, override):
     if raw in canonical:
         return raw, "exact"
     words = fold(raw).split()
-    alike = [c for c in canonical if words and (other := fold(c).split()) and (other[0] == words[0] or other[-1] == words[-1])]
+    alike = [
+        c
+        for c in canonical
+        if words and (other := fold(c).split()) and (other[0] == words[0] or other[-1] == words[-1])
+    ]
     distances = {name: levenshtein(fold(raw), fold(name)) for name in alike}
     least = min(distances.values(), default=3)
     nearest = [name for name, distance in distances.items() if distance == least <= 2]
@@ -192,7 +209,10 @@ class Archive:
     def fetches(self):
         sources = {"pages": "stat_pages", "fantasy": "fantasy_feeds", "season": "season_feeds"}
         rows = [{"page": None, **row, "source": source} for source, name in sources.items() for row in self.table(name)]
-        return [{**row, "usable": row["status"] == 200 and row["body"] is not None} for row in firsts(rows, "source", "doc_id")]
+        return [
+            {**row, "usable": row["status"] == 200 and row["body"] is not None}
+            for row in firsts(rows, "source", "doc_id")
+        ]
 
     def usable(self, source):
         return [doc for doc in self.fetches if doc["usable"] and doc["source"] == source]
@@ -209,7 +229,11 @@ class Archive:
             SEASON: [{**row, "name": row["player_name"]} for doc in self.current("season") for row in season_rows(doc)],
         }
         for layout in PAGE_LAYOUTS:
-            rows = [{**row, "name": row[layout.name_field]} for doc in self.current("pages") for row in page_rows(doc, layout)]
+            rows = [
+                {**row, "name": row[layout.name_field]}
+                for doc in self.current("pages")
+                for row in page_rows(doc, layout)
+            ]
             tables[layout.table_name] = rows if layout in CLUB_LAYOUTS else firsts(rows, "run_id", "Player")
         return {name: [{**row, "table_name": name} for row in rows] for name, rows in tables.items()}
 
@@ -222,7 +246,11 @@ class Archive:
         for doc in self.current("pages"):
             earlier = defaultdict(list)
             for row_no, row in enumerate(page_rows(doc, PLAYER_STANDARD)):
-                row.update(row_no=row_no, Squad=read(row["cells"]["Squad"], "string"), Born=read(row["cells"]["Born"], "bigint"))
+                row.update(
+                    row_no=row_no,
+                    Squad=read(row["cells"]["Squad"], "string"),
+                    Born=read(row["cells"]["Born"], "bigint"),
+                )
                 before, person = earlier[row["Player"]], (row["Born"], row["Nation"])
                 kind = "kept" if not before else "transfer" if before[0] == person else "namesake"
                 spells.append({**row, "occurrence": len(before), "kind": kind})
@@ -244,7 +272,10 @@ class Archive:
     @cached_property
     def spelled_rows(self):
         rows = self.rows_of(SEASON, *PLAYER_TABLES)
-        return [{**row, "raw_name": row["name"], "source": "season" if row["table_name"] == SEASON else "pages"} for row in rows]
+        return [
+            {**row, "raw_name": row["name"], "source": "season" if row["table_name"] == SEASON else "pages"}
+            for row in rows
+        ]
 
     @cached_property
     def aliases(self):
@@ -253,7 +284,9 @@ class Archive:
         for run_id, league, source, raw in grouped(self.spelled_rows, *key):
             if raw is not None:
                 target, method = match(raw, self.canonical[run_id], self.overrides.get((league, source, raw)))
-                aliases.append({**dict(zip(key, (run_id, league, source, raw))), "canonical_name": target, "method": method})
+                aliases.append(
+                    {**dict(zip(key, (run_id, league, source, raw))), "canonical_name": target, "method": method}
+                )
         return aliases
 
     @cached_property
@@ -266,7 +299,13 @@ class Archive:
             wanted = Counter(targets.values())
             for row in rows:
                 raw, target = row["raw_name"], targets[row["raw_name"]]
-                status = "kept" if target in (None, raw) else "withheld" if target in targets or wanted[target] > 1 else "renamed"
+                status = (
+                    "kept"
+                    if target in (None, raw)
+                    else "withheld"
+                    if target in targets or wanted[target] > 1
+                    else "renamed"
+                )
                 aligned.append({**row, "aligned_name": target if status == "renamed" else raw, "status": status})
         return aligned
 

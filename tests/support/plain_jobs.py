@@ -77,14 +77,23 @@ def fantasy_by_id(rows):
 
 
 def season_by_id(rows):
-    numbers = {"minutes": ("time", "bigint"), "goals": ("goals", "bigint"), "assists": ("assists", "bigint"), "xg": ("xG", "double")}
+    numbers = {
+        "minutes": ("time", "bigint"),
+        "goals": ("goals", "bigint"),
+        "assists": ("assists", "bigint"),
+        "xg": ("xG", "double"),
+    }
     unique = firsts([row for row in rows if row["id"]], "doc_id", "id")
-    return [{**row, **{name: read(row[key], data_type) for name, (key, data_type) in numbers.items()}} for row in unique]
+    return [
+        {**row, **{name: read(row[key], data_type) for name, (key, data_type) in numbers.items()}} for row in unique
+    ]
 
 
 def eligible(rows):
     for row in fantasy_by_id(rows):
-        if row["position"] is not None and (row["tenths"] or 0) > 0 and read(row["points_per_game"], "double") is not None:
+        if row["position"] is not None and (row["tenths"] or 0) > 0 and read(
+            row["points_per_game"], "double"
+        ) is not None:
             yield {**row, "points": Fraction(row["points_per_game"].replace(",", ""))}
 
 
@@ -162,9 +171,13 @@ def infer_column_types(archive):
     for table in all_tables(archive):
         for i, cells in enumerate(zip(*without_repeated_headers(table["header"], table["rows"]))):
             values = [cell for cell in cells if read(cell, "string") is not None]
-            fitting = [kind for kind in ("bigint", "double", "string") if all(read(v, kind) is not None for v in set(values))]
+            fitting = [
+                kind for kind in ("bigint", "double", "string") if all(read(v, kind) is not None for v in set(values))
+            ]
             kind = fitting[0] if values else "double"
-            yield {**table, "col_idx": i, "inferred_type": kind, "n_cells": len(cells), "n_null": len(cells) - len(values)}
+            yield {
+                **table, "col_idx": i, "inferred_type": kind, "n_cells": len(cells), "n_null": len(cells) - len(values)
+            }
 
 
 @expected
@@ -194,7 +207,9 @@ def refresh_all(archive):
     for run in of_extreme_run([run for run in archive.table("scrape_runs") if run["run_id"] in archive.complete_runs]):
         for name in archive.tables:
             held = rows[run["run_id"], name]
-            yield {**run, "table_name": name, "n_rows": len(held), "n_renamed": sum(r["status"] == "renamed" for r in held)}
+            yield {
+                **run, "table_name": name, "n_rows": len(held), "n_renamed": sum(r["status"] == "renamed" for r in held)
+            }
 
 
 @expected
@@ -239,7 +254,9 @@ def align_player_names(archive):
 
 @expected
 def name_match_coverage(archive):
-    for rows in grouped(archive.aliases + [{**row, "league": None} for row in archive.aliases], "league", "source").values():
+    for rows in grouped(
+        archive.aliases + [{**row, "league": None} for row in archive.aliases], "league", "source"
+    ).values():
         unmatched = [row["raw_name"] for row in rows if row["canonical_name"] is None]
         methods = Counter(row["method"] for row in rows)
         yield {
@@ -253,11 +270,16 @@ def name_match_coverage(archive):
 
 @expected
 def unmatched_name_suggestions(archive):
-    taken = {key: {row["canonical_name"] for row in rows} for key, rows in grouped(archive.aliases, "run_id", "source").items()}
+    taken = {
+        key: {row["canonical_name"] for row in rows}
+        for key, rows in grouped(archive.aliases, "run_id", "source").items()
+    }
     unmatched = [row for row in archive.aliases if row["canonical_name"] is None]
     for (_, source, raw), rows in grouped(unmatched, "league", "source", "raw_name").items():
         free = {name for row in rows for name in archive.canonical[row["run_id"]] - taken[row["run_id"], source]}
-        scores = [(-len(set(fold(raw).split()) & set(fold(n).split())), levenshtein(fold(raw), fold(n)), n) for n in free]
+        scores = [
+            (-len(set(fold(raw).split()) & set(fold(n).split())), levenshtein(fold(raw), fold(n)), n) for n in free
+        ]
         for rank, (shared, distance, name) in enumerate(sorted(scores)[:3], 1):
             yield {**rows[0], "rank": rank, "candidate_name": name, "shared_words": -shared, "distance": distance}
 
@@ -266,12 +288,17 @@ def unmatched_name_suggestions(archive):
 def player_profile(archive):
     aligned = grouped(archive.aligned, "run_id", "table_name", "aligned_name")
     for (run_id, player), rows in grouped(archive.tables[FANTASY], "run_id", "player").items():
-        found = [aligned[run_id, name, player] if player is not None and len(rows) == 1 else [] for name in (STANDARD, SEASON)]
+        found = [
+            aligned[run_id, name, player] if player is not None and len(rows) == 1 else []
+            for name in (STANDARD, SEASON)
+        ]
         page, feed = (matches[0] if len(matches) == 1 else defaultdict(lambda: None) for matches in found)
         attached = {
             "page_name": page["Player"], "page_minutes": page["Min"], "page_goals": page["Goals"],
             "page_assists": page["Assists"], "page_xg": page["xG"],
-            "feed_name": feed["player_name"], "feed_team": feed["team_title"], "feed_minutes": read(feed["time"], "bigint"),
+            "feed_name": feed["player_name"],
+            "feed_team": feed["team_title"],
+            "feed_minutes": read(feed["time"], "bigint"),
             "feed_goals": read(feed["goals"], "bigint"), "feed_assists": read(feed["assists"], "bigint"),
             "feed_xg": read(feed["xG"], "double"),
         }
@@ -299,13 +326,22 @@ def player_identities(archive):
     nodes = {(row["league"], row["name"]) for row in named(archive.rows_of(FANTASY, SEASON, *PLAYER_TABLES))}
     links = [{(row["league"], row["raw_name"]), (row["league"], row["canonical_name"])} for row in archive.aliases]
     for table, key in ((FANTASY, "photo"), (SEASON, "id")):
-        links += [{(r["league"], r["name"]) for r in rows} for (value,), rows in grouped(archive.tables[table], key).items() if value]
+        links += [
+            {(r["league"], r["name"]) for r in rows}
+            for (value,), rows in grouped(archive.tables[table], key).items()
+            if value
+        ]
     identities = {node: {node} for node in nodes}
     for link in links:
         merged = set().union(*(identities[node] for node in link & nodes))
         identities.update(dict.fromkeys(merged, merged))
     for node, members in identities.items():
-        yield dict(zip(("league", "name", "identity_league", "identity_name", "n_spellings"), (*node, *min(members), len(members))))
+        yield dict(
+            zip(
+                ("league", "name", "identity_league", "identity_name", "n_spellings"),
+                (*node, *min(members), len(members)),
+            )
+        )
 
 
 @expected
@@ -330,7 +366,9 @@ def long_rows(archive):
         stats = [item.name for item in layout.fields if item.data_type != "string"]
         for row in archive.tables[layout.table_name]:
             key = pick(row, *SCOPE, "table_name", "Player")
-            yield from ({**key, "stat": stat, "value": None if row[stat] is None else float(row[stat])} for stat in stats)
+            yield from (
+                {**key, "stat": stat, "value": None if row[stat] is None else float(row[stat])} for stat in stats
+            )
 
 
 @expected
@@ -348,7 +386,13 @@ def player_season_totals(archive):
     for (_, player, *_), rows in grouped(archive.spells, "run_id", "Player", "Born", "Nation").items():
         sums, squads = page_totals(rows), sorted({row["Squad"] for row in rows} - {None})
         if player is not None:
-            yield {**rows[0], **sums, "n_spells": len(rows), "squads": squads, "goals90": ratio(sums["goals"], sums["minutes"], 90)}
+            yield {
+                **rows[0],
+                **sums,
+                "n_spells": len(rows),
+                "squads": squads,
+                "goals90": ratio(sums["goals"], sums["minutes"], 90),
+            }
 
 
 @expected
@@ -358,17 +402,37 @@ def team_balance(archive):
         rows = []
         for team in teams:
             other = (opponents[run_id, "vs " + team["Team"]] or [{"Goals": None, "xGc": None}])[0]
-            goals = {"goals_for": team["Goals"], "goals_against": other["Goals"], "goal_diff": minus(team["Goals"], other["Goals"])}
-            rows.append({**team, **goals, "xg_for": team["xG"], "xg_against": other["xGc"], "xg_diff": minus(team["xG"], other["xGc"])})
+            goals = {
+                "goals_for": team["Goals"],
+                "goals_against": other["Goals"],
+                "goal_diff": minus(team["Goals"], other["Goals"]),
+            }
+            rows.append(
+                {
+                    **team,
+                    **goals,
+                    "xg_for": team["xG"],
+                    "xg_against": other["xGc"],
+                    "xg_diff": minus(team["xG"], other["xGc"]),
+                }
+            )
         ranked = sorted((row["goal_diff"] for row in rows if row["goal_diff"] is not None), reverse=True)
-        yield from ({**row, "rank": None if row["goal_diff"] is None else ranked.index(row["goal_diff"]) + 1} for row in rows)
+        yield from (
+            {**row, "rank": None if row["goal_diff"] is None else ranked.index(row["goal_diff"]) + 1} for row in rows
+        )
 
 
 @expected
 def stat_leaders(archive):
-    for rows in grouped(of_extreme_run(player_stats_long(archive), "table_name"), "run_id", "table_name", "stat").values():
+    for rows in grouped(
+        of_extreme_run(player_stats_long(archive), "table_name"), "run_id", "table_name", "stat"
+    ).values():
         ranked = sorted((row["value"] for row in rows), reverse=True)[:5]
-        yield from ({**row, "rank": ranked.index(row["value"]) + 1} for row in rows if row["value"] in ranked and row["value"] > 0)
+        yield from (
+            {**row, "rank": ranked.index(row["value"]) + 1}
+            for row in rows
+            if row["value"] in ranked and row["value"] > 0
+        )
 
 
 @expected
@@ -381,25 +445,43 @@ def position_percentiles(archive):
     ]
     for peers in grouped(rates, "season", "position", "stat").values():
         for row in peers:
-            yield {**row, "n_peers": len(peers), "percentile": 100 * sum(p["value"] <= row["value"] for p in peers) / len(peers)}
+            yield {
+                **row,
+                "n_peers": len(peers),
+                "percentile": 100 * sum(p["value"] <= row["value"] for p in peers) / len(peers),
+            }
 
 
 @expected
 def finishing_rollup(archive):
     keys = ("season", "league", "position")
-    players = [{**row, "position": (row["Pos"] or "unknown").split(",")[0]} for row in named(of_extreme_run(archive.tables[STANDARD]))]
+    players = [
+        {**row, "position": (row["Pos"] or "unknown").split(",")[0]}
+        for row in named(of_extreme_run(archive.tables[STANDARD]))
+    ]
     for level in range(4):
         for key, rows in (grouped(players, *keys[:level]) if level else {(): players}).items():
             sums = page_totals(rows)
             group = dict(itertools.zip_longest(keys, key))
-            yield {**group, **sums, "level": level, "n_players": len(rows), "goals_per_xg": ratio(sums["goals"], sums["xg"])}
+            yield {
+                **group,
+                **sums,
+                "level": level,
+                "n_players": len(rows),
+                "goals_per_xg": ratio(sums["goals"], sums["xg"]),
+            }
 
 
 @expected
 def value_picks(archive):
     for rows in grouped(eligible(of_extreme_run(archive.tables[FANTASY])), "league", "season", "position").values():
         for rank, row in enumerate(sorted(rows, key=lambda r: (-r["points"] / r["tenths"], r["id"]))[:5], 1):
-            yield {**row, "rank": rank, "points_per_game": float(row["points"]), "value": float(row["points"]) / row["now_cost"]}
+            yield {
+                **row,
+                "rank": rank,
+                "points_per_game": float(row["points"]),
+                "value": float(row["points"]) / row["now_cost"],
+            }
 
 
 @expected
@@ -434,7 +516,15 @@ def stale_tables(archive):
 
 @expected
 def feed_field_census(archive):
-    types = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+    types = {
+        str: "string",
+        int: "number",
+        float: "number",
+        bool: "boolean",
+        type(None): "null",
+        dict: "object",
+        list: "array",
+    }
     seen = defaultdict(list)
     for doc in archive.current("fantasy") + archive.current("season"):
         records = parse_json(doc["body"])
@@ -444,14 +534,21 @@ def feed_field_census(archive):
             for field, value in record.items() if isinstance(record, dict) else []:
                 seen[doc["source"], field, types[type(value)]].append((doc["snapshot"], doc["doc_id"]))
     for key, docs in seen.items():
-        counts = {"n_records": len(docs), "n_documents": len(set(docs)), "first_snapshot": min(docs)[0], "last_snapshot": max(docs)[0]}
+        counts = {
+            "n_records": len(docs),
+            "n_documents": len(set(docs)),
+            "first_snapshot": min(docs)[0],
+            "last_snapshot": max(docs)[0],
+        }
         yield {**dict(zip(("source", "field", "json_type"), key)), **counts}
 
 
 @expected
 def unmatched_lookups(archive):
     for lookup, key, value in (("team", "team", "team_name"), ("position", "element_type", "position")):
-        for (run_id, missing), rows in grouped([r for r in archive.tables[FANTASY] if r[value] is None], "run_id", key).items():
+        for (run_id, missing), rows in grouped(
+            [r for r in archive.tables[FANTASY] if r[value] is None], "run_id", key
+        ).items():
             ids = sorted({row["id"] for row in rows} - {None})
             yield {"run_id": run_id, "lookup": lookup, "missing_id": missing, "n_rows": len(rows), "player_ids": ids}
 
@@ -460,7 +557,9 @@ def unmatched_lookups(archive):
 def source_disagreement(archive):
     for rows in grouped(player_profile(archive), "league", "season").values():
         for measure in ("minutes", "goals", "assists", "xg"):
-            if pairs := [pair for pair in map(itemgetter(f"page_{measure}", f"feed_{measure}"), rows) if None not in pair]:
+            if pairs := [
+                pair for pair in map(itemgetter(f"page_{measure}", f"feed_{measure}"), rows) if None not in pair
+            ]:
                 page, feed = zip(*pairs)
                 gaps = [float(b - a) for a, b in pairs]
                 yield {
@@ -487,18 +586,29 @@ def team_totals_check(archive):
             "n_players": len(players),
             "player_goals": scored,
             "kept_goals": sum(row["Goals"] or 0 for row in players if row["kind"] == "kept"),
-            "verdict": "no_players" if not players else "unknown" if goals is None else "ok" if goals == scored else "mismatch",
+            "verdict": "no_players"
+            if not players
+            else "unknown"
+            if goals is None
+            else "ok"
+            if goals == scored
+            else "mismatch",
         }
 
 
 @expected
 def cross_page_gaps(archive):
-    names = {key: {r["Player"] for r in named(rows)} for key, rows in grouped(archive.rows_of(*PLAYER_TABLES), "run_id", "table_name").items()}
+    names = {
+        key: {r["Player"] for r in named(rows)}
+        for key, rows in grouped(archive.rows_of(*PLAYER_TABLES), "run_id", "table_name").items()
+    }
     for (run_id, table), listed in names.items():
         main = names.get((run_id, STANDARD))
         if main is not None and table not in ("playingtime", "keeperbasic", "keeperadvanced"):
             for name in main ^ listed:
-                yield {"run_id": run_id, "table_name": table, "Player": name, "gap": "missing" if name in main else "extra"}
+                yield {
+                    "run_id": run_id, "table_name": table, "Player": name, "gap": "missing" if name in main else "extra"
+                }
 
 
 @expected
@@ -521,19 +631,29 @@ def fantasy_changes(archive):
             fields = [name for name in watched if old and new and old[name] != new[name]]
             if fields or not (old and new):
                 change = {"change": "changed" if fields else "added" if new else "removed", "changed_fields": fields}
-                yield {**run, **change, "previous_run_id": before["run_id"], "id": key, "player": (new or old)["player"]}
+                yield {
+                    **run, **change, "previous_run_id": before["run_id"], "id": key, "player": (new or old)["player"]
+                }
 
 
 @expected
 def player_master_upsert(archive):
-    for rows in grouped(season_by_id([row for doc in archive.usable("season") for row in season_rows(doc)]), "id").values():
-        yield {**max(rows, key=itemgetter("snapshot", "fetched_at", "doc_id")), "first_snapshot": min(r["snapshot"] for r in rows)}
+    for rows in grouped(
+        season_by_id([row for doc in archive.usable("season") for row in season_rows(doc)]), "id"
+    ).values():
+        yield {
+            **max(rows, key=itemgetter("snapshot", "fetched_at", "doc_id")),
+            "first_snapshot": min(r["snapshot"] for r in rows),
+        }
 
 
 @expected
 def price_history(archive):
     for rows in grouped(fantasy_by_id(archive.tables[FANTASY]), "league", "season", "id").values():
-        stretches = [list(part) for _, part in itertools.groupby(sorted(rows, key=run_order), itemgetter("now_cost", "team_name"))]
+        stretches = [
+            list(part)
+            for _, part in itertools.groupby(sorted(rows, key=run_order), itemgetter("now_cost", "team_name"))
+        ]
         starts = [part[0]["snapshot"] for part in stretches] + [None]
         for i, part in enumerate(stretches):
             yield {**part[0], "version": i + 1, "valid_from": starts[i], "valid_to": starts[i + 1], "n_runs": len(part)}
@@ -566,7 +686,12 @@ def prices_as_of(archive):
         for run in sorted(runs, key=run_order):
             priced = run if prices[(run["run_id"],)] else priced
             for row in prices[(priced["run_id"],)] if priced else []:
-                yield {**row, **run, "price_run_id": priced["run_id"], "age_days": (run["snapshot"] - priced["snapshot"]).days}
+                yield {
+                    **row,
+                    **run,
+                    "price_run_id": priced["run_id"],
+                    "age_days": (run["snapshot"] - priced["snapshot"]).days,
+                }
 
 
 @expected
@@ -574,7 +699,12 @@ def club_moves(archive):
     placed = [row for row in archive.tables[FANTASY] if row["photo"] and row["team_name"] is not None]
     for old, new in consecutive(firsts(placed, "run_id", "photo"), ("photo",)):
         if (old["league"], old["team_name"]) != (new["league"], new["team_name"]):
-            clubs = {"from_league": old["league"], "from_team": old["team_name"], "to_league": new["league"], "to_team": new["team_name"]}
+            clubs = {
+                "from_league": old["league"],
+                "from_team": old["team_name"],
+                "to_league": new["league"],
+                "to_team": new["team_name"],
+            }
             yield {**new, **clubs, "last_seen": old["snapshot"], "first_seen": new["snapshot"]}
 
 
@@ -636,12 +766,21 @@ def stream_run_arrivals(archive):
     for (run_id,), docs in grouped(landed, "run_id").items():
         times = [min(doc["landed_at"] for doc in group) for group in grouped(docs, "slot").values()]
         ready = len(times) == 13
-        yield {"run_id": run_id, "n_slots": len(times), "ready": ready, "first_at": min(times), "ready_at": max(times) if ready else None}
+        yield {
+            "run_id": run_id,
+            "n_slots": len(times),
+            "ready": ready,
+            "first_at": min(times),
+            "ready_at": max(times) if ready else None,
+        }
 
 
 @expected
 def stream_fetch_health(archive):
-    weeks = [{**doc, "week_start": doc["fetched_at"].date() - timedelta(doc["fetched_at"].weekday())} for doc in archive.fetches]
+    weeks = [
+        {**doc, "week_start": doc["fetched_at"].date() - timedelta(doc["fetched_at"].weekday())}
+        for doc in archive.fetches
+    ]
     for docs in grouped(weeks, "source", "week_start").values():
         yield {
             **docs[0],
@@ -663,7 +802,13 @@ def stream_feed_pairing(archive):
             fantasy, season = by_fold(fantasy_rows(one), "player"), by_fold(season_rows(other), "player_name")
             for name in fantasy.keys() & season.keys():
                 ids = {"fantasy_id": fantasy[name]["id"], "feed_id": season[name]["id"]}
-                yield {**fantasy[name], **season[name], **ids, "fantasy_doc_id": one["doc_id"], "season_doc_id": other["doc_id"]}
+                yield {
+                    **fantasy[name],
+                    **season[name],
+                    **ids,
+                    "fantasy_doc_id": one["doc_id"],
+                    "season_doc_id": other["doc_id"],
+                }
 
 
 @expected
@@ -672,7 +817,12 @@ def stream_new_names(archive):
     for (league, name), rows in grouped(records, "league", "player_name").items():
         if name is not None and archive.overrides.get((league, "season", name)) is None:
             first = min(rows, key=itemgetter("fetched_at", "doc_id"))
-            yield {**first, "first_doc_id": first["doc_id"], "first_snapshot": first["snapshot"], "n_documents": len(grouped(rows, "doc_id"))}
+            yield {
+                **first,
+                "first_doc_id": first["doc_id"],
+                "first_snapshot": first["snapshot"],
+                "n_documents": len(grouped(rows, "doc_id")),
+            }
 
 
 STYLE_COUNTS = {
@@ -689,7 +839,9 @@ def style_features(archive):
     for main in named(of_extreme_run([row for row in archive.tables[STANDARD] if row["run_id"] in runs])):
         row = {key: value for part in parts[main["run_id"], main["Player"]] for key, value in part.items()}
         row["position"] = (row["Pos"] or "").split(",")[0]
-        if (row["Min"] or 0) >= 450 and row["position"] in ("DF", "MF", "FW") and None not in map(row.get, STYLE_COUNTS.values()):
+        if (row["Min"] or 0) >= 450 and row["position"] in ("DF", "MF", "FW") and None not in map(
+            row.get, STYLE_COUNTS.values()
+        ):
             players.append(row)
     for score, count in STYLE_COUNTS.items():
         rates = [90 * row[count] / row["Min"] for row in players] or [0]
@@ -735,7 +887,9 @@ def column_lineage(archive):
         for at, (label, unique) in enumerate(zip(labels, unique_labels(labels))):
             fate, name = "dropped", None
             if label not in layout.dropped:
-                name = next(in_order) if layout.by_position else by_label.get(layout.other_spellings.get(unique, unique))
+                name = (
+                    next(in_order) if layout.by_position else by_label.get(layout.other_spellings.get(unique, unique))
+                )
                 fate = "published" if name else "passed"
             seen[layout.table_name, at, label, fate, name].append(doc["snapshot"])
     for key, days in seen.items():

@@ -39,8 +39,12 @@ def test_text_is_unchanged_unless_it_means_null(apply):
 
 def test_a_column_has_the_type_of_its_widest_cell(spark):
     columns = {"bigint": ["1,234", ""], "double": ["+0.4", "2"], "string": ["1", "1d"], "double, all null": ["NA"]}
-    df = spark.createDataFrame([(name, v) for name, values in columns.items() for v in values], "name string, value string")
-    assert {row.name: row.inferred_type for row in infer_types(df, ["name"]).collect()} == {n: n.split(",")[0] for n in columns}
+    df = spark.createDataFrame(
+        [(name, v) for name, values in columns.items() for v in values], "name string, value string"
+    )
+    assert {
+        row.name: row.inferred_type for row in infer_types(df, ["name"]).collect()
+    } == {n: n.split(",")[0] for n in columns}
 
 
 def test_json_validity_is_strict(apply):
@@ -74,8 +78,14 @@ def test_prices_are_divided_exactly(apply):
 
 
 def test_weeks_start_on_monday_in_utc(apply):
-    moments = [datetime(2021, 9, 6, tzinfo=UTC), datetime(2021, 9, 5, 23, 59, 59, 999999, UTC), datetime(1969, 12, 28, 12, tzinfo=UTC)]
-    assert apply(measures.utc_week_start, moments, "timestamp") == [date(2021, 9, 6), date(2021, 8, 30), date(1969, 12, 22)]
+    moments = [
+        datetime(2021, 9, 6, tzinfo=UTC),
+        datetime(2021, 9, 5, 23, 59, 59, 999999, UTC),
+        datetime(1969, 12, 28, 12, tzinfo=UTC),
+    ]
+    assert apply(measures.utc_week_start, moments, "timestamp") == [
+        date(2021, 9, 6), date(2021, 8, 30), date(1969, 12, 22)
+    ]
 
 
 def test_any_text_survives_a_path(apply):
@@ -85,5 +95,7 @@ def test_any_text_survives_a_path(apply):
 
 
 def test_first_per_key_keeps_order_and_treats_nulls_as_one_key(apply):
-    kept = apply(lambda items: first_per_key(items, lambda item: item % 10), [[12, 1, 2, None, 11, None, 3], []], "array<int>")
+    kept = apply(
+        lambda items: first_per_key(items, lambda item: item % 10), [[12, 1, 2, None, 11, None, 3], []], "array<int>"
+    )
     assert kept == [[12, 1, None, 3], []]

@@ -39,6 +39,7 @@ CASES = {
     "table in a script": (f"<script>w('{regular('x')}')</script>{regular('1')}", [[["1", "", ""]]]),
     "cut off": ('<table><tr><td>1<td>2<tr><td>3<a href="/', [[["1", "2"], ["3", ""]]]),
     "control characters": (regular("a\x1fb", "a\x1eb", "1\x1d2"), [[["a\x1fb", "a\x1eb", "1\x1d2"]]]),
+    "section outside a table": (f"<thead>x</thead>{regular('1')}", [[["1", "", ""]]]),
     "no table": ("<p>Back soon</p>", []),
     "empty": ("", []),
 }
@@ -66,13 +67,18 @@ def test_most_sample_pages_never_leave_the_jvm(spark, archives):
     assert pages.agg(F.avg(markup.is_regular(markup.compact(F.col("body"))).cast("int"))).first()[0] > 0.8
 
 
-PIECES = ["", "a", "7", "é", " ", "  ", "\n", "\r\n", "\t", "\xa0", " ", "&nbsp;", "&amp;", "&lt;", "&#32;", "&#x27;",
-          "&#8217;", "&thinsp;", "/", ";", "$1", '"', "<b>", "</b>", '<a href="/p" title="colspan=3">', "</a>", " colspan=2"]
+PIECES = [
+    "", "a", "7", "é", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\N{EM SPACE}", "/", ";", "$1", '"', " colspan=2",
+    "&nbsp;", "&amp;", "&lt;", "&#32;", "&#x27;", "&#8217;", "&thinsp;",
+    "<b>", "</b>", '<a href="/p" title="colspan=3">', "</a>",
+]
 GAPS = st.sampled_from(["", "", "\n", " \n  "])
 CELLS = st.builds(
     lambda tag, attributes, pieces, gap: f"<{tag}{attributes}>{''.join(pieces)}</{tag}>{gap}",
     st.sampled_from(["td", "td", "th"]),
-    st.sampled_from(["", "", "", ' class="x"', " colspan=2", ' id=a colspan="12" style="color:red"', ' title=" colspan=4"']),
+    st.sampled_from(
+        ["", "", "", ' class="x"', " colspan=2", ' id=a colspan="12" style="color:red"', ' title=" colspan=4"']
+    ),
     st.lists(st.sampled_from(PIECES), max_size=4),
     GAPS,
 )
@@ -81,12 +87,8 @@ ROWS = st.lists(
     min_size=1,
     max_size=3,
 ).map("".join)
-TABLES = st.builds(
-    lambda gap, head, body: f"<table>{gap}<thead>{gap}{head}<tr><th>A</th></tr></thead>{gap}<tbody>{gap}{body}</tbody></table>",
-    GAPS,
-    ROWS,
-    ROWS,
-)
+TABLE = "<table>{gap}<thead>{gap}{head}<tr><th>A</th></tr></thead>{gap}<tbody>{gap}{body}</tbody></table>"
+TABLES = st.builds(TABLE.format, gap=GAPS, head=ROWS, body=ROWS)
 
 
 def test_both_readers_agree_with_a_tree_parser_on_regular_pages(spark):
@@ -111,9 +113,11 @@ def test_both_readers_agree_with_a_tree_parser_on_regular_pages(spark):
     }
 
 
-SOUP = ["<table>", "</table>", "<tr>", "</tr>", "<td>", "</td>", "<th rowspan=3>", "<td colspan=99999999999>", "<thead>",
-        "</tbody>", "<tfoot>", "<caption>", "<p>", '<b style="display:none">', '<tr style="display:none">', "</b>", "<br>",
-        "<script>", "<", "'", "x", "&#" + "9" * 5000, "&#xD800;", "<td/>", '<td style="display:none">', "<td>x</td>"]
+SOUP = [
+    "<table>", "</table>", "<tr>", "</tr>", "<td>", "</td>", "<th rowspan=3>", "<td colspan=99999999999>", "<thead>",
+    "</tbody>", "<tfoot>", "<caption>", "<p>", '<b style="display:none">', '<tr style="display:none">', "</b>", "<br>",
+    "<script>", "<", "'", "x", "&#" + "9" * 5000, "&#xD800;", "<td/>", '<td style="display:none">', "<td>x</td>",
+]
 
 
 @settings(max_examples=1500, database=None, derandomize=True, deadline=None)

@@ -10,7 +10,9 @@ from touchline.tables.layouts import ALL_LAYOUTS, OPPONENT_STANDARD, PLAYER_LAYO
 @pytest.fixture
 def table(spark):
     def make(*header, rows=()):
-        frame = spark.createDataFrame([(["Group", "\n".join(header)], list(rows))], "header array<string>, rows array<string>")
+        frame = spark.createDataFrame(
+            [(["Group", "\n".join(header)], list(rows))], "header array<string>, rows array<string>"
+        )
         return labels.flatten_header(frame)
 
     return make

@@ -22,7 +22,10 @@ def on(job, *archives):
 
 def style_vectors(archive):
     players = plain_jobs.style_features(archive)
-    return {(row["league"], row["season"], row["Player"]): [row[score] for score in plain_jobs.STYLE_COUNTS] for row in players}
+    return {
+        (row["league"], row["season"], row["Player"]): [row[score] for score in plain_jobs.STYLE_COUNTS]
+        for row in players
+    }
 
 
 def squared_error(rows, label, predict):
@@ -49,11 +52,20 @@ def test_similar_players_are_the_true_nearest(results, archives, job, archive):
 @on("playing_style_clusters")
 def test_styles_are_tight_and_settled(results, archives, job, archive):
     vectors = style_vectors(archives(archive))
-    rows = [{**row, "vector": vectors[row["league"], row["season"], row["Player"]]} for row in results(job, archive).rows]
-    centres = {key: list(map(statistics.mean, zip(*(r["vector"] for r in group)))) for (key,), group in grouped(rows, "cluster").items()}
+    rows = [
+        {**row, "vector": vectors[row["league"], row["season"], row["Player"]]} for row in results(job, archive).rows
+    ]
+    centres = {
+        key: list(map(statistics.mean, zip(*(r["vector"] for r in group))))
+        for (key,), group in grouped(rows, "cluster").items()
+    }
     assert len(rows) == len(vectors) and set(centres) == set(range(6))
-    assert [row["distance"] for row in rows] == pytest.approx([math.dist(row["vector"], centres[row["cluster"]]) for row in rows])
-    assert statistics.mean(min(centres, key=lambda c: math.dist(row["vector"], centres[c])) == row["cluster"] for row in rows) >= 0.95
+    assert [row["distance"] for row in rows] == pytest.approx(
+        [math.dist(row["vector"], centres[row["cluster"]]) for row in rows]
+    )
+    assert statistics.mean(
+        min(centres, key=lambda c: math.dist(row["vector"], centres[c])) == row["cluster"] for row in rows
+    ) >= 0.95
     assert sum(row["distance"] ** 2 for row in rows) <= 0.45 * sum(x**2 for row in rows for x in row["vector"])
 
 
@@ -68,7 +80,9 @@ def test_positions_of_the_newest_season_are_recognised(results, archives, job, a
 @pytest.mark.parametrize("earlier", [[], ["DF"], ["FW", "FW"], ["DF", "FW"]])
 def test_style_models_cope_with_few_and_identical_players(spark, monkeypatch, earlier):
     players = [("EPL", 2020, f"P{i}", position) for i, position in enumerate(earlier)] + [("EPL", 2021, "New", "MF")]
-    df = spark.createDataFrame([(*player, *[0.0] * 8) for player in players], ["league", "season", "Player", "position", *styles.SCORES])
+    df = spark.createDataFrame(
+        [(*player, *[0.0] * 8) for player in players], ["league", "season", "Player", "position", *styles.SCORES]
+    )
     monkeypatch.setattr(styles, "style_features", lambda *_: df)
     [row] = styles.position_classifier(spark, "").collect()
     assert (row.predicted in earlier and 0 < row.confidence <= 1) if earlier else row[-2:] == (None, None)
@@ -78,7 +92,9 @@ def test_style_models_cope_with_few_and_identical_players(spark, monkeypatch, ea
 @on("price_model")
 def test_prices_beat_the_training_mean(results, archives, job, archive):
     latest = of_extreme_run(list(plain_jobs.player_profile(archives(archive))))
-    training, newest = held_out([row for row in latest if None not in (row["id"], row["position"], row["now_cost"], row["page_minutes"])])
+    training, newest = held_out(
+        [row for row in latest if None not in (row["id"], row["position"], row["now_cost"], row["page_minutes"])]
+    )
     rows, mean = results(job, archive).rows, statistics.mean(row["now_cost"] for row in training)
     assert len(rows) == len(newest)
     assert squared_error(rows, "residual", lambda _: 0) <= 0.8**2 * squared_error(rows, "now_cost", lambda _: mean)
@@ -87,10 +103,14 @@ def test_prices_beat_the_training_mean(results, archives, job, archive):
 @on("goals_forecast")
 def test_goal_forecasts_beat_the_training_mean(results, archives, job, archive):
     deltas = plain_jobs.weekly_player_deltas(archives(archive))
-    training, newest = held_out([row for row in deltas if row["days"] > 0 and row["goals"] is not None and row["goals"] >= 0])
+    training, newest = held_out(
+        [row for row in deltas if row["days"] > 0 and row["goals"] is not None and row["goals"] >= 0]
+    )
     rows, mean = results(job, archive).rows, statistics.mean(row["goals"] for row in training)
     assert len(rows) == len(newest) and all(0 <= row["expected_goals"] < math.inf for row in rows)
-    assert squared_error(rows, "goals", lambda row: row["expected_goals"]) <= 0.95 * squared_error(rows, "goals", lambda _: mean)
+    assert squared_error(
+        rows, "goals", lambda row: row["expected_goals"]
+    ) <= 0.95 * squared_error(rows, "goals", lambda _: mean)
 
 
 def forecasts_for(spark, folder, goals_by_season, xg="1.0"):
@@ -98,7 +118,9 @@ def forecasts_for(spark, folder, goals_by_season, xg="1.0"):
     for season, totals in goals_by_season.items():
         for day, goals in enumerate(totals, 1):
             records = [{"id": "1", "goals": str(goals), "xG": xg, "time": "0"}, {"id": "2", "goals": "0"}]
-            archive.fetch(archive.run(season * 10 + day, "EPL", season, date(season, 9, day)), "season", json.dumps(records))
+            archive.fetch(
+                archive.run(season * 10 + day, "EPL", season, date(season, 9, day)), "season", json.dumps(records)
+            )
     return sorted((row["id"], row["expected_goals"]) for row in rows_of(goals_forecast(spark, archive.write(folder))))
 
 
@@ -122,7 +144,9 @@ def test_the_matcher_agrees_with_later_verdicts(results, job, archive):
 def test_a_saved_matcher_scores_new_pairs(spark, archives, tmp_path):
     name_match_model(spark, archives("sample").folder, str(tmp_path))
     pairs = [("Marta Okonkwo", "Márta Okonkwo da Silva", "pages"), ("Marta Okonkwo", "Piet Lindqvist", "pages")]
-    same, different = score_pairs(spark.createDataFrame(pairs, ["raw_name", "candidate_name", "source"]), f"{tmp_path}/{MODEL_NAME}").collect()
+    same, different = score_pairs(
+        spark.createDataFrame(pairs, ["raw_name", "candidate_name", "source"]), f"{tmp_path}/{MODEL_NAME}"
+    ).collect()
     assert different.probability < 0.5 < same.probability
 
 
@@ -138,7 +162,9 @@ def test_one_kind_of_verdict_teaches_nothing(spark, tmp_path):
 def test_distinct_counts_are_close(results, archives, job, archive):
     records, rows = archives(archive).tables[SEASON], results(job, archive).rows
     groups = {(league, season) for r in records for league in (r["league"], None) for season in (r["season"], None)}
-    assert sorted(((row["league"], row["season"]) for row in rows), key=repr) == sorted(groups | {(None, None)}, key=repr)
+    assert sorted(
+        ((row["league"], row["season"]) for row in rows), key=repr
+    ) == sorted(groups | {(None, None)}, key=repr)
     for row in rows:
         covered = [r for r in records if row["league"] in (r["league"], None) and row["season"] in (r["season"], None)]
         truth = [len({r[key] for r in covered} - {None}) for key in ("id", "player_name")]
@@ -148,7 +174,9 @@ def test_distinct_counts_are_close(results, archives, job, archive):
 
 @on("approx_stat_quantiles", "odd", "sample")
 def test_quantiles_are_within_one_point_of_rank(results, archives, job, archive):
-    stats, rows = grouped(plain_jobs.player_stats_long(archives(archive)), "table_name", "stat"), results(job, archive).rows
+    stats, rows = grouped(
+        plain_jobs.player_stats_long(archives(archive)), "table_name", "stat"
+    ), results(job, archive).rows
     assert len(rows) == 5 * len(stats)
     for row in rows:
         values = [entry["value"] for entry in stats[row["table_name"], row["stat"]]]

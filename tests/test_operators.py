@@ -21,16 +21,24 @@ def skewed(spark):
     rng = random.Random(1)
     keys = ["hot"] * 300 + [None] * 9 + [str(rng.randrange(40)) for _ in range(200)]
     places = rng.sample(range(2000), len(keys))
-    return spark.createDataFrame([(k, at, rng.choice([None, *range(-3, 6)])) for k, at in zip(keys, places)], "key string, at int, value int")
+    return spark.createDataFrame(
+        [(k, at, rng.choice([None, *range(-3, 6)])) for k, at in zip(keys, places)], "key string, at int, value int"
+    )
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_keep_first_follows_the_order_within_each_scope(spark, partitions):
     names = [(1, "A"), (1, "B"), (1, "A"), (1, None), (1, None), (2, "A")]
-    df = spark.createDataFrame([(at, *row) for at, row in enumerate(names)], "at int, run int, name string").repartition(partitions)
+    df = spark.createDataFrame(
+        [(at, *row) for at, row in enumerate(names)], "at int, run int, name string"
+    ).repartition(partitions)
     assert sorted(row.at for row in rows.keep_first(df, ["name"], ["at"], ["run"]).collect()) == [0, 1, 3, 5]
-    assert [row.occurrence for row in sorted(rows.occurrence_index(df, ["name"], ["at"], ["run"]).collect())] == [0, 0, 1, 0, 1, 0]
-    assert [row.row_no for row in sorted(rows.renumber_rows(df.where("at <> 1"), ["at"], ["run"]).collect())] == [0, 1, 2, 3, 0]
+    assert [
+        row.occurrence for row in sorted(rows.occurrence_index(df, ["name"], ["at"], ["run"]).collect())
+    ] == [0, 0, 1, 0, 1, 0]
+    assert [
+        row.row_no for row in sorted(rows.renumber_rows(df.where("at <> 1"), ["at"], ["run"]).collect())
+    ] == [0, 1, 2, 3, 0]
 
 
 def test_lookup_gives_null_without_a_match_and_stays_in_scope(spark):

@@ -26,7 +26,9 @@ def files(folder):
 def assert_tables_hold(read, layouts, rows, run_ids=None):
     """Each table has exactly these rows, with aligned names and every other listed value unchanged."""
     for layout in layouts:
-        wanted = [row for row in rows if row["table_name"] == layout.table_name and (not run_ids or row["run_id"] in run_ids)]
+        wanted = [
+            row for row in rows if row["table_name"] == layout.table_name and (not run_ids or row["run_id"] in run_ids)
+        ]
         renamed = [{**row, layout.name_field: row["aligned_name"]} for row in wanted]
         assert_same_rows(rows_of(read(layout)), renamed, [*SCOPE, *layout.names])
 
@@ -48,14 +50,20 @@ def test_a_second_write_replaces_rows_and_schema(spark, store):
 
 def test_rows_that_a_repeated_task_inserts_twice_do_not_stay(spark, monkeypatch):
     write, modes = DataFrameWriter.jdbc, [["overwrite"], ["overwrite", "append"]]
-    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda w, url, table, _, options: [write(w, url, table, m, options) for m in modes.pop()])
+    monkeypatch.setattr(
+        DataFrameWriter,
+        "jdbc",
+        lambda w, url, table, _, options: [write(w, url, table, m, options) for m in modes.pop()],
+    )
     assert DatabaseStore(in_process_database(spark)).overwrite(spark.range(5), "numbers").count() == 5
 
 
 def test_replacing_a_season_leaves_other_files_untouched(spark, tmp_path):
     schema = "league string, season int, goals int"
     table = SeasonTable(spark, str(tmp_path), schema)
-    table.overwrite(spark.createDataFrame([("EPL", 2021, 1), ("EPL", 2020, 2), ("epl", 2021, 3), ("", 2021, 4)], schema))
+    table.overwrite(
+        spark.createDataFrame([("EPL", 2021, 1), ("EPL", 2020, 2), ("epl", 2021, 3), ("", 2021, 4)], schema)
+    )
     before = files(tmp_path)
     table.replace_seasons(spark.createDataFrame([("EPL", 2021, 9)], schema))
     assert set(table.read().collect()) == {("EPL", 2021, 9), ("EPL", 2020, 2), ("epl", 2021, 3), ("", 2021, 4)}
@@ -106,19 +114,33 @@ def test_the_season_table_has_a_column_for_every_key(spark, archives, tmp_path):
 
 def test_broken_documents_are_quarantined_with_their_bodies(spark, archives, tmp_path):
     documents.validate_documents(spark, archives("odd").folder, str(tmp_path))
-    broken = [doc for doc in plain_jobs.validate_documents(archives("odd")) if doc["verdict"] not in ("ok", "failed", "superseded")]
-    assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/quarantine")), broken, ["source", "doc_id", "verdict", "body"])
+    broken = [
+        doc
+        for doc in plain_jobs.validate_documents(archives("odd"))
+        if doc["verdict"] not in ("ok", "failed", "superseded")
+    ]
+    assert_same_rows(
+        rows_of(spark.read.parquet(f"{tmp_path}/quarantine")), broken, ["source", "doc_id", "verdict", "body"]
+    )
 
 
 def test_the_wide_table_is_written_with_all_columns(spark, archives, tmp_path):
     players.player_wide_stats(spark, archives("odd").folder, str(tmp_path))
     columns = ["run_id", "Player", *(name for layout in PLAYER_LAYOUTS for name in layout.names[1:])]
-    assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/player_wide_stats")), plain_jobs.player_wide_stats(archives("odd")), columns)
+    assert_same_rows(
+        rows_of(spark.read.parquet(f"{tmp_path}/player_wide_stats")),
+        plain_jobs.player_wide_stats(archives("odd")),
+        columns,
+    )
 
 
 def test_aligning_changes_nothing_but_names(spark, archives, tmp_path):
     names.align_player_names(spark, archives("odd").folder, str(tmp_path))
-    assert_tables_hold(lambda t: spark.read.parquet(f"{tmp_path}/{t.table_name}"), [SEASON_PLAYERS, *PLAYER_LAYOUTS], archives("odd").aligned)
+    assert_tables_hold(
+        lambda t: spark.read.parquet(f"{tmp_path}/{t.table_name}"), [
+            SEASON_PLAYERS, *PLAYER_LAYOUTS
+        ], archives("odd").aligned
+    )
 
 
 def test_refresh_replaces_whatever_a_stopped_refresh_left(spark, archives, store):
@@ -137,11 +159,20 @@ def test_refresh_replaces_whatever_a_stopped_refresh_left(spark, archives, store
     published = {row["run_id"] for row in expected}
     assert_tables_hold(lambda t: written[t.table_name], ALL_LAYOUTS, plain_jobs.published_rows(archive), published)
     lacking = [
-        {**run, "missing_tables": [name for name, rows in archive.tables.items() if all(r["run_id"] != run["run_id"] for r in rows)]}
+        {
+            **run,
+            "missing_tables": [
+                name for name, rows in archive.tables.items() if all(r["run_id"] != run["run_id"] for r in rows)
+            ],
+        }
         for run in archive.table("scrape_runs")
         if run["run_id"] not in archive.complete_runs
     ]
-    assert_same_rows(rows_of(written["incomplete_runs"]), [{**run, "missing_table": name} for run in lacking for name in run["missing_tables"]], [*SCOPE, "missing_table"])
+    assert_same_rows(
+        rows_of(written["incomplete_runs"]),
+        [{**run, "missing_table": name} for run in lacking for name in run["missing_tables"]],
+        [*SCOPE, "missing_table"],
+    )
 
 
 def test_refresh_writes_nothing_if_validation_fails(spark, archives, tmp_path, monkeypatch):

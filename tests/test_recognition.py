@@ -5,9 +5,12 @@ import random
 
 import pytest
 
+from tests.support import plain_jobs
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.made_up import ArchiveBuilder, element, fantasy_feed, html_table, player_labels
 from tests.support.plain_archive import grouped, page_tables, unique_labels
 from touchline.plans.namesakes import split_namesakes
+from touchline.plans.refresh import refresh_all
 from touchline.plans.relabelling import changed_columns
 from touchline.tables.layouts import PLAYER_DEFENSE, PLAYER_STANDARD
 
@@ -15,18 +18,27 @@ from touchline.tables.layouts import PLAYER_DEFENSE, PLAYER_STANDARD
 def test_namesakes_get_their_own_records_in_every_source(spark, tmp_path):
     spells = [
         ("Ali Twin", 1990, "Corby", "DF", 900, 0), ("Ali Twin", 1990, "Brómley Town", "DF", 600, 1),
-        ("Ali Twin", 1999, "Corby", "DF", 400, 1), ("Alí Twin", 2001, "Corby", "FW", 1500, 9), ("Bo Solo", 1995, "Corby", "MF", 800, 2),
+        ("Ali Twin", 1999, "Corby", "DF", 400, 1),
+        ("Alí Twin", 2001, "Corby", "FW", 1500, 9),
+        ("Bo Solo", 1995, "Corby", "MF", 800, 2),
     ]
     labels = player_labels(PLAYER_STANDARD)
-    rows = [[dict(zip(("Player", "Born", "Squad", "Pos", "Min", "Gls"), spell)).get(label, 0) for label in labels] for spell in spells]
+    rows = [
+        [dict(zip(("Player", "Born", "Squad", "Pos", "Min", "Gls"), spell)).get(label, 0) for label in labels]
+        for spell in spells
+    ]
     fantasy = [
         element(number, "Ali", "Twin", team=team, element_type=position, minutes=minutes, goals_scored=goals, assists=0)
         for number, team, position, minutes, goals in [(1, 3, 2, 400, 1), (2, 2, 2, 1500, 1), (3, 1, 1, 0, 0)]
     ]
     season = [
         dict(zip(("id", "player_name", "team_title", "position", "time", "goals"), record), assists="0")
-        for record in [("a", "Twinho", "Corby FC", "F", "1490", "9"), ("b", "ALI TWIN", "Corby,Bromley", "D", "1512", "1"),
-                       ("c", "Ali Twinn", "Corby", "D M", "395", "1"), ("d", "Bo Solo", "Corby", "M", "800", "2")]
+        for record in [
+            ("a", "Twinho", "Corby FC", "F", "1490", "9"),
+            ("b", "ALI TWIN", "Corby,Bromley", "D", "1512", "1"),
+            ("c", "Ali Twinn", "Corby", "D M", "395", "1"),
+            ("d", "Bo Solo", "Corby", "M", "800", "2"),
+        ]
     ]
     archive = ArchiveBuilder()
     run = archive.run(1)
@@ -41,7 +53,9 @@ def test_namesakes_get_their_own_records_in_every_source(spark, tmp_path):
 def test_runs_link_a_namesake_alike_although_each_is_linked_alone(results, job, archive):
     linked = [row for row in results(job, archive).rows if row["photo"] and row["feed_id"] and row["born"]]
     assert len(linked) > 0.7 * len(results(job, archive).rows)
-    assert len(grouped(linked, "photo")) == len(grouped(linked, "feed_id")) == len(grouped(linked, "photo", "feed_id", "born"))
+    assert len(grouped(linked, "photo")) == len(grouped(linked, "feed_id")) == len(
+        grouped(linked, "photo", "feed_id", "born")
+    )
 
 
 def test_columns_are_recognised_without_help_from_label_or_place(spark, archives):
@@ -63,3 +77,16 @@ def test_columns_are_recognised_without_help_from_label_or_place(spark, archives
     found = {(row.doc_id, row.label): row.known_label for row in changed.collect()}
     assert len(truth) >= 20
     assert sum(found[key] == label for key, label in truth.items()) >= 0.95 * len(truth)
+
+
+def test_a_refresh_that_relabels_survives_renamed_columns(spark, archives, tmp_path):
+    sample, altered = archives("sample"), ArchiveBuilder()
+    published = {row["run_id"] for row in plain_jobs.refresh_all(sample)}
+    altered.rows = {name: sample.table(name) for name in altered.rows}
+    for page in altered.rows["stat_pages"]:
+        if page["run_id"] in published and page["page"] == "misc" and page["body"]:
+            # One label that the table cannot do without, and one that it publishes.
+            page["body"] = page["body"].replace(">Born<", ">Year<").replace(">Recov<", ">Regains<")
+    refresh_all(spark, altered.write(tmp_path / "archive"), str(tmp_path), relabel=True)
+    expected = [row for row in sample.tables["playersMisc"] if row["run_id"] in published]
+    assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/playersMisc")), expected, ["run_id", "BallsRecovered"])

@@ -38,16 +38,24 @@ def test_similar_pairs_stay_exact_when_buckets_are_split_and_tiled(spark, thresh
     rng = random.Random(2)
     sets = [set(rng.sample("abcdefghijklmn", rng.randint(0, 10))) for _ in range(300)]
     sets += [{*"uvwxyz", str(number)} for number in range(25)] + [{"a"}] * 5
-    items = spark.createDataFrame([(i, sorted(tokens)) for i, tokens in enumerate(sets)], "item int, tokens array<string>")
+    items = spark.createDataFrame(
+        [(i, sorted(tokens)) for i, tokens in enumerate(sets)], "item int, tokens array<string>"
+    )
     pairs = ((a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in itertools.combinations(enumerate(sets), 2) if x)
-    assert sorted(similar_pairs(items, threshold, crowded, tile_rows=6).collect()) == [p for p in pairs if p[2] >= threshold]
+    assert sorted(
+        similar_pairs(items, threshold, crowded, tile_rows=6).collect()
+    ) == [p for p in pairs if p[2] >= threshold]
 
 
 @pytest.mark.parametrize("n_points", [3, 600])
 def test_neighbours_are_exact_despite_hot_vectors_and_a_hot_label(spark, n_points):
     rng = random.Random(3)
     points = [
-        (i, "hot" if i % 3 == 0 else str(rng.randrange(150)), [0.0] * 4 if rng.random() < 0.33 else [rng.gauss(0, 1) for _ in range(4)])
+        (
+            i,
+            "hot" if i % 3 == 0 else str(rng.randrange(150)),
+            [0.0] * 4 if rng.random() < 0.33 else [rng.gauss(0, 1) for _ in range(4)],
+        )
         for i in range(n_points)
     ]
     df = spark.createDataFrame(points, "id bigint, label string, vector array<double>")
@@ -63,14 +71,21 @@ def test_neighbours_are_exact_despite_hot_vectors_and_a_hot_label(spark, n_point
 def test_best_selection_equals_trying_every_combination(spark):
     rng, quotas, budget = random.Random(4), {"a": 1, "b": 2}, 12
     points = ["0.1", "0.2", "0.3", "-1", "2", "9000.000000000000000001"]
-    lists = [[(rng.choice("abbc"), Decimal(rng.choice(points)), rng.randint(1, 12)) for _ in range(rng.randint(0, 11))] for _ in range(300)]
+    lists = [
+        [(rng.choice("abbc"), Decimal(rng.choice(points)), rng.randint(1, 12)) for _ in range(rng.randint(0, 11))]
+        for _ in range(300)
+    ]
     df = spark.createDataFrame(zip(lists), "items array<struct<group: string, points: decimal(30, 18), cost: int>>")
 
     def worth(team):
         return sum(item.points for item in team), -sum(item.cost for item in team)
 
     for items, chosen in df.withColumn("chosen", best_selection(F.col("items"), quotas, budget)).collect():
-        teams = [t for t in itertools.combinations(items, 3) if Counter(i.group for i in t) == quotas and -worth(t)[1] <= budget]
+        teams = [
+            t
+            for t in itertools.combinations(items, 3)
+            if Counter(i.group for i in t) == quotas and -worth(t)[1] <= budget
+        ]
         assert (chosen is None) == (not teams)
         if teams:
             team = tuple(items[index] for index in sorted(set(chosen)))
@@ -96,7 +111,9 @@ def best_squad_totals(players):
 @pytest.mark.parametrize("archive", ["odd", "sample"])
 def test_squads_are_legal_and_cannot_be_beaten(results, archives, job, archive):
     squads = {row["run_id"]: row for row in results(job, archive).rows}
-    eligible = [{**p, "hundredths": int(p["points"] * 100)} for p in plain_jobs.eligible(archives(archive).tables[FANTASY])]
+    eligible = [
+        {**p, "hundredths": int(p["points"] * 100)} for p in plain_jobs.eligible(archives(archive).tables[FANTASY])
+    ]
     for (run_id,), players in grouped(eligible, "run_id").items():
         if totals := best_squad_totals(players):
             squad = squads.pop(run_id)

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from touchline.catalogue import JOBS
 from touchline.session import build_session
-from touchline.sinks.tables import CatalogStore, DatabaseStore, Store, overwrite_table
+from touchline.sinks.tables import CatalogStore, DatabaseStore, Store
 
 # The environment variables that hold a database's credentials, which do not belong on a command line.
 CREDENTIAL_VARIABLES = {"user": "TOUCHLINE_DB_USER", "password": "TOUCHLINE_DB_PASSWORD"}
@@ -37,6 +37,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.set_defaults(properties=_credentials())
         elif "Store" in parameter.annotation:
             command.add_argument(flag, type=_store, help="a folder, catalog:DATABASE or a JDBC address")
+        elif default is False:
+            command.add_argument(flag, action="store_true")
         elif default is None:
             command.add_argument(flag)
         else:
@@ -51,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, description=description, formatter_class=argparse.RawTextHelpFormatter)
         command.add_argument("data_dir", help="the folder that holds the archive's tables")
-        command.add_argument("--output", help="write the result to this Parquet folder instead of showing its start")
+        command.add_argument("--output", help="write the result to a new Parquet folder instead of showing its start")
         _add_options(command, job)
     return parser
 
@@ -64,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     result = JOBS[name](build_session(), **arguments)
     if output:
-        overwrite_table(result, output)
+        result.write.parquet(output)
     else:
         result.show(truncate=False)
 

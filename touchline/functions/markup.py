@@ -51,7 +51,7 @@ def _regular_page_pattern() -> str:
         rf"<thead>{has_label}\s*+{rows}</thead>\s*+<tbody>\s*+{rows}(?:</tbody>\s*+</table>|\z)"
     )
     script = rf"<script{end}(?:[^<]++|<\s)*+</script>"
-    other = rf"[^<]++|</?(?!table|script|style)(?:[a-z][a-z\d]*+|!DOCTYPE){end}"
+    other = rf"[^<]++|</?(?!table|thead|script|style)(?:[a-z][a-z\d]*+|!DOCTYPE){end}"
     return rf"\A(?:{other}|{table}|{script})*+\z"
 
 
@@ -79,7 +79,8 @@ def regular_tables(compacted: Column) -> Column:
 
     def table(rest_of_page: Column) -> Column:
         sections = F.split(F.substring_index(rest_of_page, "</tbody>", 1), r"</thead>\s*+", 2)
-        return bind(F.transform(sections, _lines), lambda both: F.struct(both[0].alias("header"), both[1].alias("rows")))
+        both = F.transform(sections, _lines)
+        return bind(both, lambda parts: F.struct(parts[0].alias("header"), parts[1].alias("rows")))
 
     return F.transform(F.filter(F.split(compacted, r"<thead>\s*+"), lambda _, index: index > 0), table)
 
@@ -133,7 +134,8 @@ def _lines(section: Column) -> Column:
     """The lines of a regular table's head or body."""
     quoted = r""""[^"]*+"|'[^']*+'"""
     spanning_cell = rf"""<t[dh](?:{quoted}|[^>"'])*? colspan="?(\d++)[^>]*+>"""
-    text = F.when(section.contains(" colspan="), F.regexp_replace(section, spanning_cell, f"$1{_SPAN}")).otherwise(section)
+    with_spans = F.regexp_replace(section, spanning_cell, f"$1{_SPAN}")
+    text = F.when(section.contains(" colspan="), with_spans).otherwise(section)
     # One pass deletes all tags but leaves "<" for the end of a cell and "<</tr>" for the end of a row.
     text = F.regexp_replace(text, r"<(?:/t[dh]>(?<=(<)....)\s*+(</tr>)?+\s*+|/?t[^>]*+>\s*+|[^>]*+>)", "$1$2")
     text = _decode_entities(_replace_all(text, {"<</tr>": _ROW, "<": _CELL}))
@@ -143,9 +145,12 @@ def _lines(section: Column) -> Column:
 
 
 def _decode_entities(text: Column) -> Column:
+    """Decode a regular text, in which every ampersand starts a known entity."""
+
     def decoded(piece: Column) -> Column:
         name = F.substring_index(piece, ";", 1)
-        code = F.when(name.startswith("#x"), F.conv(name.substr(3, 8), 16, 16)).otherwise(F.conv(name.substr(2, 8), 10, 16))
+        from_hexadecimal, from_decimal = F.conv(name.substr(3, 8), 16, 16), F.conv(name.substr(2, 8), 10, 16)
+        code = F.when(name.startswith("#x"), from_hexadecimal).otherwise(from_decimal)
         numbered = F.decode(F.unhex(F.lpad(code, 4, "0")), "UTF-16BE")
         named = F.try_element_at(constant(_NAMED_ENTITIES, "map<string, string>"), name)
         return F.concat(F.when(name.startswith("#"), numbered).otherwise(named), F.substr(piece, F.length(name) + 2))

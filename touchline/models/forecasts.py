@@ -35,9 +35,10 @@ def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.coalesce(f"feed_{measure}", f"page_{measure}")
 
     minutes = best_known("minutes")
-    output = [F.lit(1.0), _shrunk_rate(minutes / 90, minutes), *(_shrunk_rate(best_known(name), minutes) for name in ("goals", "assists", "xg"))]
-    by_position = [F.when(F.col("position") == position, value) for position in POSITIONS for value in output]
-    examples = players.select(*SEASON, "player", "id", "position", "now_cost", feature_vector(*output[1:], *by_position))
+    counts = [minutes / 90, best_known("goals"), best_known("assists"), best_known("xg")]
+    rates = [_shrunk_rate(count, minutes) for count in counts]
+    by_position = [F.when(F.col("position") == position, value) for position in POSITIONS for value in (1.0, *rates)]
+    examples = players.select(*SEASON, "player", "id", "position", "now_cost", feature_vector(*rates, *by_position))
     return predict_newest_season(examples, "now_cost", "predicted_cost").selectExpr(
         "* EXCEPT (features)", "now_cost - predicted_cost AS residual"
     )
@@ -50,7 +51,8 @@ def goals_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     a rate times the gap, so the model learns goals per day.
     """
     more = {"shots": as_integer(F.col("shots")), "games": as_integer(F.col("games")), "position": F.col("position")}
-    steps = season_steps(read_season_sheets(spark, data_dir), more).withColumn("goals", F.expr("goals - previous.goals"))
+    steps = season_steps(read_season_sheets(spark, data_dir), more)
+    labelled = steps.withColumn("goals", F.expr("goals - previous.goals")).where("days > 0 AND goals >= 0")
     before = F.col("previous")
     share_of_match = F.try_divide(before["minutes"], before["games"] * 90.0)
     rates = [
@@ -59,7 +61,7 @@ def goals_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         *(before["position"].startswith(letter).cast("double") for letter in "DMF"),
     ]
     inputs = [F.col("days") * rate * weight for rate in rates for weight in (1.0, share_of_match)]
-    examples = steps.where("days > 0 AND goals >= 0").select("run_id", "id", *SEASON, "days", "goals", feature_vector(*inputs))
+    examples = labelled.select("run_id", "id", *SEASON, "days", "goals", feature_vector(*inputs))
     return predict_newest_season(examples, "goals", "forecast").selectExpr(
         "* EXCEPT (features, forecast)", "IF(forecast < 0, 0, forecast) AS expected_goals"
     )

@@ -1,4 +1,4 @@
-"""A learned judge of whether two spellings mean the same player."""
+"""A learned score for whether two spellings mean the same player."""
 
 from __future__ import annotations
 
@@ -23,17 +23,22 @@ def with_pair_features(pairs: DataFrame) -> DataFrame:
     They are meant to recognise typos, swapped word order, short forms, long legal names and
     nicknames made from part of a surname, and to tell all those from siblings.
     """
-    folded = computed_once(pairs, {"_raw": latinized(fold(F.col("raw_name"))), "_other": latinized(fold(F.col("candidate_name")))})
+    folds = {"_raw": latinized(fold(F.col("raw_name"))), "_other": latinized(fold(F.col("candidate_name")))}
     raw, other = F.col("_raw"), F.col("_other")
     raw_words, other_words = F.split(raw, " "), F.split(other, " ")
     raw_first, other_first = raw_words[0], other_words[0]
     raw_grams, other_grams = ngrams(raw, 3), ngrams(other, 3)
-    nearest_words = F.transform(raw_words, lambda word: F.array_min(F.transform(other_words, lambda to: edit_share(word, to))))
+    shared_grams = F.size(F.array_intersect(raw_grams, other_grams))
+
+    def distance_to_nearest(word: Column) -> Column:
+        return F.array_min(F.transform(other_words, lambda other_word: edit_share(word, other_word)))
+
+    nearest_words = F.transform(raw_words, distance_to_nearest)
     features = feature_vector(
         edit_share(raw, other),
         edit_share(F.array_join(F.sort_array(raw_words), " "), F.array_join(F.sort_array(other_words), " ")),
         F.levenshtein(raw, F.left(other, F.length(raw))),
-        F.try_divide(F.size(F.array_intersect(raw_grams, other_grams)), F.least(F.size(raw_grams), F.size(other_grams))),
+        F.try_divide(shared_grams, F.least(F.size(raw_grams), F.size(other_grams))),
         nearest_words[0],
         F.element_at(nearest_words, -1),
         F.array_max(nearest_words),
@@ -45,19 +50,22 @@ def with_pair_features(pairs: DataFrame) -> DataFrame:
         F.size(other_words),
         (F.col("source") == "pages").cast("int"),
     )
-    return folded.select(*pairs.columns, features)
+    return computed_once(pairs, folds).select(*pairs.columns, features)
 
 
 def score_pairs(pairs: DataFrame, model_path: str) -> DataFrame:
     """Add the ``probability`` that the model saved by ``name_match_model`` gives to new pairs of spellings."""
-    return _scored(with_pair_features(pairs), RandomForestClassificationModel.load(model_path)).select(*pairs.columns, "probability")
+    model = RandomForestClassificationModel.load(model_path)
+    return _scored(with_pair_features(pairs), model).select(*pairs.columns, "probability")
 
 
 def _scored(examples: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
     return model.transform(examples).withColumn("probability", vector_to_array("probability")[1])
 
 
-def name_match_model(spark: SparkSession, data_dir: str, target: str | None = None, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
+def name_match_model(
+    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: str = TRAINING_CUTOFF
+) -> DataFrame:
     """Learn from the hand verdicts given before ``cutoff``, and score all later and all undecided pairs.
 
     The model is saved as ``name_matcher`` in folder ``target``. Unless both verdicts occur there is
@@ -77,4 +85,6 @@ def name_match_model(spark: SparkSession, data_dir: str, target: str | None = No
         scored = _scored(examples.where(~is_training), model)
     else:
         scored = examples.where(~is_training).withColumn("probability", F.lit(0.5))
-    return scored.selectExpr("review_id", "raw_name", "candidate_name", "same_player", "probability", "probability >= 0.5 AS predicted")
+    return scored.selectExpr(
+        "review_id", "raw_name", "candidate_name", "same_player", "probability", "probability >= 0.5 AS predicted"
+    )

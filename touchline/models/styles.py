@@ -59,10 +59,11 @@ def style_features(spark: SparkSession, data_dir: str) -> DataFrame:
         field(_MAIN, "Min").alias("minutes"),
         *(field(*origin).alias(score) for score, origin in SCORES.items()),
     )
+    values = (F.max(name).alias(name) for name in ("position", "minutes", *SCORES))
     players = (
         rows.where(F.col("run_tables") == len(_TABLES))
         .groupBy("run_id", "scope", "Player")
-        .agg(F.count("*").alias("player_tables"), *(F.max(name).alias(name) for name in ("position", "minutes", *SCORES)))
+        .agg(F.count("*").alias("player_tables"), *values)
         .select("*", "scope.*")
     )
     rates = (
@@ -93,10 +94,15 @@ def similar_players(spark: SparkSession, data_dir: str, top: int = 5) -> DataFra
     """For every player, the players of another name in any league or season whose style scores are nearest."""
     points = checkpoint(
         style_features(spark, data_dir).select(
-            F.monotonically_increasing_id().alias("id"), *SEASON, F.col("Player").alias("label"), F.array(*SCORES).alias("vector")
+            F.monotonically_increasing_id().alias("id"),
+            *SEASON,
+            F.col("Player").alias("label"),
+            F.array(*SCORES).alias("vector"),
         )
     )
-    others = points.selectExpr("id AS other_id", "league AS other_league", "season AS other_season", "label AS other_player")
+    others = points.selectExpr(
+        "id AS other_id", "league AS other_league", "season AS other_season", "label AS other_player"
+    )
     return (
         nearest_neighbours(points, top)
         .join(points, "id")
@@ -114,7 +120,9 @@ def playing_style_clusters(spark: SparkSession, data_dir: str, target: Store | s
     else:
         kmeans = KMeans(k=N_STYLES, predictionCol="cluster", maxIter=100, tol=0.01, seed=SEED)
         assigned = kmeans.fit(players).transform(players)
-    means = assigned.groupBy("cluster").agg(F.count("*").alias("n_players"), *(F.avg(score).alias(score) for score in SCORES))
+    means = assigned.groupBy("cluster").agg(
+        F.count("*").alias("n_players"), *(F.avg(score).alias(score) for score in SCORES)
+    )
     centres = as_store(spark, target).overwrite(means, "style_centres")
     distance = " + ".join(f"pow(player.{score} - centre.{score}, 2)" for score in SCORES)
     # There are at most N_STYLES centres.

@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014). Chains shrink geometrically, and it runs until nothing moves.
     """
-    links = checkpoint(edges.where("src <> dst").selectExpr("greatest(src, dst) AS node", "least(src, dst) AS root").distinct())
+    oriented = edges.where("src <> dst").selectExpr("greatest(src, dst) AS node", "least(src, dst) AS root")
+    links = checkpoint(oriented.distinct())
     while True:
         links, measured = checkpoint_and_measure(_small_star(_large_star(links)), moved=F.count_if("moved"))
         links = links.drop("moved")

@@ -29,7 +29,8 @@ _OCCURRENCE = "at - size(array_remove(slice(columns.label, 1, at), column.label)
 def flatten_header(tables: DataFrame) -> DataFrame:
     """Add ``columns`` from the last header row, discarding the groups above it. Labels may repeat."""
     labels = F.coalesce(cells_of(F.expr("try_element_at(header, -1)")), F.array())
-    return tables.withColumn("columns", F.transform(labels, lambda label, at: F.struct(at.alias("position"), label.alias("label"))))
+    columns = F.transform(labels, lambda label, at: F.struct(at.alias("position"), label.alias("label")))
+    return tables.withColumn("columns", columns)
 
 
 def position_of(label: str) -> Column:
@@ -71,7 +72,8 @@ def drop_labels(tables: DataFrame, labels: Labels) -> DataFrame:
 
 def suffix_duplicates(tables: DataFrame) -> DataFrame:
     """Make repeated labels distinct from left to right: ``X``, ``X1``, ``X2``."""
-    return tables.withColumn("columns", _relabelled(f"column.label || IF({_OCCURRENCE} = 0, '', string({_OCCURRENCE}))"))
+    suffix = f"IF({_OCCURRENCE} = 0, '', string({_OCCURRENCE}))"
+    return tables.withColumn("columns", _relabelled(f"column.label || {suffix}"))
 
 
 def rename_positional(tables: DataFrame, names: Labels) -> DataFrame:
@@ -90,6 +92,12 @@ def rename_mapped(tables: DataFrame, mapping: Mapping[str, str] | str) -> DataFr
     return tables.withColumn("columns", _relabelled(f"coalesce(try_element_at({names}, column.label), column.label)"))
 
 
+def rename_at(tables: DataFrame, labels_by_position: str) -> DataFrame:
+    """Relabel single columns, as given by a column that maps positions to labels. A null map changes nothing."""
+    label = f"coalesce(try_element_at({labels_by_position}, column.position), column.label)"
+    return tables.withColumn("columns", _relabelled(label))
+
+
 def keep_columns(tables: DataFrame, labels: Labels) -> DataFrame:
     """Keep exactly these labels in this order, with a null position for an absent one.
 

@@ -8,11 +8,12 @@ radius reaches. Spark brings points and cells together; NumPy measures inside a
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchline.operators.rows import top_rows
@@ -24,8 +25,6 @@ CELL_ROWS = 1024
 MAX_DEPTH = 16
 SAMPLE_PER_CELL = 16
 
-_POINT = ("id", "label", "vector")
-
 
 class Cells(NamedTuple):
     """A complete binary tree of cuts: node ``i`` cuts ``axes[i]`` at ``cuts[i]`` into ``2i`` and ``2i + 1``."""
@@ -69,11 +68,7 @@ def nearest_neighbours(points: DataFrame, k: int, cell_rows: int = CELL_ROWS) ->
     It is read several times, so materialize it first.
     """
     cells_within = F.arrow_udf(_cell_finder(points, cell_rows), "array<bigint>")
-
-    def reached(radius: Column) -> Column:
-        return cells_within("vector", radius)
-
-    placed = checkpoint(points.select("id", "label", "vector", reached(F.lit(0.0))[0].alias("cell")))
+    placed = checkpoint(points.select("id", "label", "vector", cells_within("vector", F.lit(0.0))[0].alias("cell")))
     # Of identical points, k per label and 2k in all leave enough whichever label is excluded.
     per_label = top_rows(placed, ["vector", "label"], ["id"], k).drop("rank")
     candidates = checkpoint(top_rows(per_label, ["vector"], ["id"], 2 * k).drop("rank"))
@@ -86,12 +81,12 @@ def nearest_neighbours(points: DataFrame, k: int, cell_rows: int = CELL_ROWS) ->
     visitors = (
         placed.join(radii, "id", "left")
         .fillna({"radius": math.inf})
-        .withColumn("cell", F.explode(F.array_remove(reached(F.col("radius")), F.col("cell"))))
+        .withColumn("cell", F.explode(F.array_remove(cells_within("vector", "radius"), F.col("cell"))))
     )
     return best(at_home.drop("rank").unionByName(_search(visitors, candidates, k, cell_rows)))
 
 
-def _cell_finder(points: DataFrame, cell_rows: int):
+def _cell_finder(points: DataFrame, cell_rows: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
     """Fit cells to a bounded sample. The sample affects only how evenly work is spread, never the result."""
     n_points, n_axes = points.agg(F.count("*"), F.max(F.size("vector"))).first()
     depth = min(MAX_DEPTH, math.ceil(math.log2(max(n_points / cell_rows, 1))))
@@ -107,37 +102,42 @@ def _cell_finder(points: DataFrame, cell_rows: int):
 
 def _search(queries: DataFrame, candidates: DataFrame, k: int, cell_rows: int) -> DataFrame:
     """Up to ``k`` candidates within each query's radius from every tile of its cell."""
-
-    def nearest_in_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        if not (len(asking) and len(offered)):
-            return _found([], [], [])
-        ours, theirs = _matrix(asking["our_vector"].combine_chunks()), _matrix(offered["their_vector"].combine_chunks())
-        squares = sum(np.subtract.outer(a, b) ** 2 for a, b in zip(ours.T, theirs.T))
-        labels = pa.concat_arrays([*asking["our_label"].chunks, *offered["their_label"].chunks]).dictionary_encode().indices.to_numpy()
-        squares[np.equal.outer(labels[: len(ours)], labels[len(ours) :])] = np.inf
-        nearest = np.argpartition(squares, min(k, len(theirs)) - 1, axis=1)[:, :k]
-        distances = np.sqrt(np.take_along_axis(squares, nearest, axis=1))
-        row, place = np.nonzero(distances < asking["our_radius"].to_numpy()[:, None])
-        return _found(asking["our_id"].to_numpy()[row], offered["their_id"].to_numpy()[nearest[row, place]], distances[row, place])
-
-    def shards(side: str) -> Column:
-        return F.ceil(F.count_if(F.col("side") == side) / (2 * cell_rows)).alias(f"{side}_shards")
-
-    both = queries.selectExpr("cell", "'query' AS side").union(candidates.selectExpr("cell", "'candidate' AS side"))
+    sides = queries.selectExpr("cell", "true AS is_query").union(candidates.selectExpr("cell", "false AS is_query"))
+    sizes = sides.groupBy("cell").agg(
+        F.ceil(F.count_if(F.col("is_query")) / (2 * cell_rows)).alias("query_shards"),
+        F.ceil(F.count_if(~F.col("is_query")) / (2 * cell_rows)).alias("candidate_shards"),
+    )
     # One row per cell, so at most 2 ** MAX_DEPTH.
-    sizes = F.broadcast(both.groupBy("cell").agg(shards("query"), shards("candidate")).where("query_shards * candidate_shards > 0"))
-    asking, offered = tiled(
-        queries.join(sizes, "cell"), candidates.join(sizes, "cell"), ["id"], F.col("query_shards"), F.col("candidate_shards")
+    sizes = F.broadcast(sizes.where("query_shards > 0 AND candidate_shards > 0"))
+    shards = F.col("query_shards"), F.col("candidate_shards")
+    asking, offered = tiled(queries.join(sizes, "cell"), candidates.join(sizes, "cell"), ["id"], *shards)
+
+    def grouped(side: DataFrame, prefix: str) -> GroupedData:
+        return side.toDF(*(prefix + name for name in side.columns)).groupBy(f"{prefix}cell", f"{prefix}tile")
+
+    tiles = grouped(asking, "our_").cogroup(grouped(offered, "their_"))
+    return tiles.applyInArrow(
+        lambda ours, theirs: _nearest_in_tile(ours, theirs, k), "id bigint, other_id bigint, distance double"
     )
-    asking = asking.selectExpr("cell AS our_cell", "tile AS our_tile", *(f"{name} AS our_{name}" for name in (*_POINT, "radius")))
-    offered = offered.selectExpr("cell AS their_cell", "tile AS their_tile", *(f"{name} AS their_{name}" for name in _POINT))
-    tiles = asking.groupBy("our_cell", "our_tile").cogroup(offered.groupBy("their_cell", "their_tile"))
-    return tiles.applyInArrow(nearest_in_tile, "id bigint, other_id bigint, distance double")
 
 
-def _found(ids, other_ids, distances) -> pa.Table:
+def _nearest_in_tile(ours: pa.Table, theirs: pa.Table, k: int) -> pa.Table:
     schema = pa.schema({"id": pa.int64(), "other_id": pa.int64(), "distance": pa.float64()})
-    return pa.table([ids, other_ids, distances], schema=schema)
+    if not (len(ours) and len(theirs)):
+        return schema.empty_table()
+    our_axes = _matrix(ours["our_vector"].combine_chunks()).T
+    their_axes = _matrix(theirs["their_vector"].combine_chunks()).T
+    squares = sum(np.subtract.outer(a, b) ** 2 for a, b in zip(our_axes, their_axes))
+
+    labels = pa.concat_arrays([*ours["our_label"].chunks, *theirs["their_label"].chunks])
+    codes = labels.dictionary_encode().indices.to_numpy()
+    squares[np.equal.outer(codes[: len(ours)], codes[len(ours) :])] = np.inf
+
+    nearest = np.argpartition(squares, min(k, len(theirs)) - 1, axis=1)[:, :k]
+    distances = np.sqrt(np.take_along_axis(squares, nearest, axis=1))
+    row, place = np.nonzero(distances < ours["our_radius"].to_numpy()[:, None])
+    our_ids, their_ids = ours["our_id"].to_numpy(), theirs["their_id"].to_numpy()
+    return pa.table([our_ids[row], their_ids[nearest[row, place]], distances[row, place]], schema=schema)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:

@@ -46,7 +46,7 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Order, scope: Sequence
 
 
 def one_to_one(pairs: DataFrame, left: str, right: str, cost: str, scope: Sequence[str] = ()) -> DataFrame:
-    """A one-to-one choice among candidate pairs: each left asks for its cheapest right, which takes its cheapest asker."""
+    """A one-to-one choice of pairs: each left asks for its cheapest right, which takes its cheapest asker."""
     return keep_first(keep_first(pairs, [left], [cost, right], scope), [right], [cost, left], scope)
 
 

@@ -34,7 +34,11 @@ def similar_pairs(items: DataFrame, threshold: float, crowded: int = CROWDED, ti
     ratio = Fraction(str(threshold))
     members = _bucket_members(_rarest_first(items), ratio, crowded)
     probes, indexed = tiled(
-        members, members.where("indexed"), ["item"], F.ceil(F.col("n_members") / tile_rows), F.ceil(F.col("n_indexed") / tile_rows)
+        members,
+        members.where("indexed"),
+        ["item"],
+        F.ceil(F.col("n_members") / tile_rows),
+        F.ceil(F.col("n_indexed") / tile_rows),
     )
     larger, smaller = F.size("a.tokens"), F.size("b.tokens")
     shared = F.size(F.array_intersect("a.tokens", "b.tokens"))
@@ -78,7 +82,9 @@ def _bucket_members(items: DataFrame, ratio: Fraction, crowded: int) -> DataFram
         parts = _bucket_sizes(deeper)
         work_if_split = parts.groupBy(F.col("parent").alias("bucket")).agg(F.sum(work).alias("work_if_split"))
         is_split = is_crowded & (F.coalesce("work_if_split", F.lit(0.0)) < work)
-        decided = checkpoint(sizes.join(work_if_split, "bucket", "left").select(*sizes.columns, is_split.alias("split")))
+        decided = checkpoint(
+            sizes.join(work_if_split, "bucket", "left").select(*sizes.columns, is_split.alias("split"))
+        )
 
         # Sets so small that they need no further common token can only meet in the present bucket.
         stays = ~F.col("split") | (_least_overlap(ratio) <= depth)
@@ -114,5 +120,7 @@ def _deepen(members: DataFrame, ratio: Fraction, depth: int) -> DataFrame:
 
 def _bucket_sizes(members: DataFrame) -> DataFrame:
     """The sizes of the buckets that can hold a pair."""
-    sizes = members.groupBy("parent", "bucket").agg(F.count("*").alias("n_members"), F.count_if("indexed").alias("n_indexed"))
+    sizes = members.groupBy("parent", "bucket").agg(
+        F.count("*").alias("n_members"), F.count_if("indexed").alias("n_indexed")
+    )
     return sizes.where("n_members > 1 AND n_indexed > 0")

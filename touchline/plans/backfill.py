@@ -61,7 +61,8 @@ class Backfill:
         """Chosen from the archive's size at the first start and recorded, so that runs keep their slices."""
         recorded = f"{self.target}/_progress/slices"
         if not folders.children(self.spark, recorded):
-            size = sum(folders.size_in_bytes(self.spark, table_path(self.data_dir, name)) for name in DOCUMENT_TABLES.values())
+            paths = [table_path(self.data_dir, name) for name in DOCUMENT_TABLES.values()]
+            size = sum(folders.size_in_bytes(self.spark, path) for path in paths)
             folders.mark(self.spark, f"{recorded}/{max(1, math.ceil(size / self.slice_bytes))}")
         return int(folders.children(self.spark, recorded)[0])
 
@@ -77,8 +78,9 @@ class Backfill:
         """A slice's current documents by source. Several slices share one pass that sorts the archive into them."""
         if n_slices == 1:
             return {source: read_current(self.spark, self.data_dir, source) for source in DOCUMENT_TABLES}
-        sliced = current(read_deliveries(self.spark, self.data_dir)).withColumn("slice", F.pmod(F.hash("run_id"), n_slices))
-        folder = self._once("documents", partial(overwrite_table, sliced.hint("rebalance", "slice"), partition_by=["slice", "source"]))
+        deliveries = read_deliveries(self.spark, self.data_dir)
+        sliced = current(deliveries).withColumn("slice", F.pmod(F.hash("run_id"), n_slices))
+        folder = self._once("documents", partial(overwrite_table, sliced, partition_by=["slice", "source"]))
         documents = read_parquet(self.spark, folder, sliced.schema).where(F.col("slice") == number)
         return {source: documents.where(F.col("source") == source) for source in DOCUMENT_TABLES}
 
@@ -112,7 +114,9 @@ def backfill_all(spark: SparkSession, data_dir: str, target: str | None = None)
     backfill.run()
 
     def names(layout: Layout) -> DataFrame:
-        return backfill.read(layout).selectExpr("run_id", f"'{layout.table_name}' AS table_name", f"{layout.name_field} AS name")
+        return backfill.read(layout).selectExpr(
+            "run_id", f"'{layout.table_name}' AS table_name", f"{layout.name_field} AS name"
+        )
 
     return (
         union_all(concurrently(spark, [partial(names, layout) for layout in ALL_LAYOUTS]))

@@ -64,7 +64,9 @@ def validate_documents(spark: SparkSession, data_dir: str, target: Store | str |
     return (
         _fetches(spark, data_dir)
         .join(verdicts.select("source", "doc_id", "verdict"), ["source", "doc_id"], "left")
-        .selectExpr("source", "doc_id", "run_id", "page", "coalesce(verdict, IF(usable, 'superseded', 'failed')) AS verdict")
+        .selectExpr(
+            "source", "doc_id", "run_id", "page", "coalesce(verdict, IF(usable, 'superseded', 'failed')) AS verdict"
+        )
     )
 
 

@@ -11,7 +11,7 @@ from touchline.functions.knapsack import best_selection
 from touchline.functions.measures import scale_price
 from touchline.operators.joins import lookup
 from touchline.operators.json_tables import json_array_table
-from touchline.operators.rows import computed_once, top_rows
+from touchline.operators.rows import explode_once, top_rows
 from touchline.sources.archive import SCOPE, SEASON, latest_run, read_current
 from touchline.tables.fantasy import fantasy_rows, fantasy_sheets, one_row_per_id, read_fantasy_sheets
 from touchline.tables.sheets import with_rows
@@ -30,7 +30,8 @@ def _eligible_players(sheets: DataFrame) -> DataFrame:
 def value_picks(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The players with most points per game for their price in each position, by each season's latest run."""
     players = _eligible_players(latest_run(with_rows(read_fantasy_sheets(spark, data_dir))))
-    valued = players.withColumn("points_per_game", F.expr("double(points_text)")).withColumn("value", F.expr("points_per_game / now_cost"))
+    points = F.col("points_text").cast("double")
+    valued = players.withColumns({"points_per_game": points, "value": points / F.col("now_cost")})
     # In doubles 4.5 / 5.0 and 5.4 / 6.0 differ; in decimals they tie, and the smaller id wins.
     exact_value = F.expr("coalesce(double(try_cast(points_text AS decimal(28, 18)) / cost_tenths * 10), value)")
     return top_rows(valued, [*SEASON, "position"], [exact_value.desc(), "id"], top).select(
@@ -50,19 +51,24 @@ def best_fantasy_squad(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("points").isNotNull() & (F.col("cost_tenths") <= BUDGET_TENTHS))
     )
     places = F.try_element_at(constant(SQUAD_PLACES, "map<string, int>"), "position")
+    alike, best_first = ["run_id", "position", "cost_tenths"], [F.desc("points"), "id"]
+    item = F.expr("struct(id, position AS `group`, points, cost_tenths AS cost)")
     shortlists = (
-        top_rows(affordable, ["run_id", "position", "cost_tenths"], [F.desc("points"), "id"], max(SQUAD_PLACES.values()))
+        top_rows(affordable, alike, best_first, max(SQUAD_PLACES.values()))
         .where(F.col("rank") <= places)
         .groupBy(*SCOPE)
-        .agg(F.expr("sort_array(collect_list(struct(id, position AS `group`, points, cost_tenths AS cost))) AS shortlist"))
+        .agg(F.sort_array(F.collect_list(item)).alias("shortlist"))
     )
-    chosen = shortlists.withColumn("chosen", best_selection(F.col("shortlist"), SQUAD_PLACES, BUDGET_TENTHS))
-    squads = computed_once(chosen, {"squad": F.expr("transform(chosen, index -> shortlist[index])")})
-    return squads.where("squad IS NOT NULL").select(
-        *SCOPE,
-        F.expr("double(aggregate(squad.points, 0::decimal(37, 18), (sum, x) -> (sum + x)::decimal(37, 18))) AS total_points"),
-        scale_price(F.expr("aggregate(squad.cost, 0L, (sum, x) -> sum + x)")).alias("total_cost"),
-        F.sort_array("squad.id").alias("ids"),
+    solved = shortlists.withColumn("chosen", best_selection(F.col("shortlist"), SQUAD_PLACES, BUDGET_TENTHS))
+    return (
+        explode_once(solved, "chosen", "place", "index")
+        .withColumn("member", F.get("shortlist", "index"))
+        .groupBy(*SCOPE)
+        .agg(
+            F.sum("member.points").cast("double").alias("total_points"),
+            scale_price(F.sum("member.cost")).alias("total_cost"),
+            F.sort_array(F.collect_list("member.id")).alias("ids"),
+        )
     )
 
 

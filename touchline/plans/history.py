@@ -162,7 +162,9 @@ def merge_players(master: KeyedTable, records: DataFrame, batch_id: int) -> None
 
 
 def _newest_records(records: DataFrame, *keys: str) -> DataFrame:
-    return records.groupBy("id", *keys).agg(F.max("newest").alias("newest"), F.min("first_snapshot").alias("first_snapshot"))
+    return records.groupBy("id", *keys).agg(
+        F.max("newest").alias("newest"), F.min("first_snapshot").alias("first_snapshot")
+    )
 
 
 def player_master_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -181,7 +183,9 @@ def player_master_upsert(spark: SparkSession, data_dir: str, target: str | None
     by_year, measured = checkpoint_and_measure(_newest_records(records, "year"), years=F.collect_set("year"))
     years = sorted(measured["years"])
 
-    master = KeyedTable(spark, target or new_folder(spark, "player-master"), by_year.drop("year").schema.toDDL(), ["id"])
+    path = target or new_folder(spark, "player-master")
+    master = KeyedTable(spark, path, by_year.drop("year").schema.toDDL(), keys=["id"])
     for batch_id, year in enumerate(years + years[-1:], start=master.next_batch_id()):
         merge_players(master, by_year.where(F.col("year") == year).drop("year"), batch_id)
-    return master.read().select("id", *(f"newest.{name}" for name in (*MASTER_FIELDS, "doc_id", "snapshot")), "first_snapshot")
+    newest = (f"newest.{name}" for name in (*MASTER_FIELDS, "doc_id", "snapshot"))
+    return master.read().select("id", *newest, "first_snapshot")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.names import edit_share, fold
-from touchline.operators.rows import occurrence_index, one_to_one
+from touchline.operators.rows import one_to_one, renumber_rows
 from touchline.session import checkpoint
 from touchline.sources.archive import union_all
 from touchline.tables.fantasy import fantasy_rows, one_row_per_id, read_fantasy_sheets
@@ -25,6 +25,9 @@ MAX_COST_UNDER_ANOTHER_NAME = 2.5
 CLUB_LETTERS = 4
 MINUTES_BAND = 60
 
+# The struct columns that identify an entry in its own source; an entry has one, and a person up to three.
+_RECORDS = ("page", "fantasy", "feed")
+
 
 def split_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per run and person who shares a folded name with another, with their record in each source.
@@ -32,49 +35,60 @@ def split_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
     The pages tell people apart by year of birth and nation, and the feeds by their ids. A source
     without a fitting record leaves its columns null. ``person_no`` numbers a name's bearers from 1.
     """
-    entries = checkpoint(_entries(spark, data_dir))
-    pages, fantasy, season = (entries.where(f"{source} IS NOT NULL") for source in ("page", "fantasy", "feed"))
-    people = _merge(checkpoint(_merge(pages, fantasy)), season).where("shared_name IS NOT NULL")
-    return occurrence_index(people, ["shared_name"], ["entry"], scope=["run_id"]).selectExpr(
-        "run_id", "shared_name", "occurrence + 1 AS person_no", "page.*", "fantasy.*", "feed.*",
+    readers = (_page_entries, _fantasy_entries, _feed_entries)
+    entries = checkpoint(_comparable(union_all(read(spark, data_dir) for read in readers)))
+    pages, fantasy, feed = (entries.where(f"{record} IS NOT NULL") for record in _RECORDS)
+    people = _merge(checkpoint(_merge(pages, fantasy)), feed).where("shared_name IS NOT NULL")
+    return renumber_rows(people, ["entry"], scope=["run_id", "shared_name"]).selectExpr(
+        "run_id", "shared_name", "row_no + 1 AS person_no", "page.*", "fantasy.*", "feed.*",
         "facts.position", "facts.minutes", "facts.goals", "facts.assists",
     )
 
 
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entry's comparable ``facts``, its source's own columns, and ``shared_name`` if some source has that name twice."""
+def _page_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = PLAYER_SPELLS.only("Born", "Nation", "Squad", "Pos", "Min", "Goals", "Assists")
-    pages = (
+    return (
         unpack(read_packed_pages(spark, data_dir, layout), layout, keep=["run_id", "row_no"])
-        .groupBy("run_id", "Player", "Born", "Nation")
+        .groupBy("run_id", F.col("Player").alias("name"), "Born", "Nation")
         .agg(
             F.expr("struct(1 AS source, min(row_no) AS row_no) AS entry"),
             F.expr("concat_ws(',', sort_array(collect_set(Squad))) AS clubs"),
             F.min_by("Pos", "row_no").alias("position"),
-            *(F.sum(name).alias(total) for name, total in (("Min", "minutes"), ("Goals", "goals"), ("Assists", "assists"))),
+            F.sum("Min").alias("minutes"),
+            F.sum("Goals").alias("goals"),
+            F.sum("Assists").alias("assists"),
         )
-        .selectExpr("*", "Player AS name", "struct(Player AS page_name, Born AS born, Nation AS nation, clubs AS squads) AS page")
+        .withColumn("page", F.expr("struct(name AS page_name, Born AS born, Nation AS nation, clubs AS squads)"))
     )
-    fantasy = fantasy_rows(one_row_per_id(read_fantasy_sheets(spark, data_dir, ["minutes", "goals_scored", "assists"]))).selectExpr(
-        "*", "struct(2 AS source, row_no) AS entry", "player AS name", "team_name AS clubs", "goals_scored AS goals",
+
+
+def _fantasy_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    sheets = read_fantasy_sheets(spark, data_dir, counts=["minutes", "goals_scored", "assists"])
+    return fantasy_rows(one_row_per_id(sheets)).selectExpr(
+        "run_id", "player AS name", "team_name AS clubs", "position", "minutes", "goals_scored AS goals", "assists",
+        "struct(2 AS source, row_no) AS entry",
         "struct(id AS fantasy_id, player AS fantasy_name, photo) AS fantasy",
     )
-    season = season_rows(one_record_per_id(read_season_sheets(spark, data_dir))).withColumns(season_totals()).selectExpr(
-        "*", "struct(3 AS source, row_no) AS entry", "player_name AS name", "team_title AS clubs",
+
+
+def _feed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = season_rows(one_record_per_id(read_season_sheets(spark, data_dir)))
+    return records.withColumns(season_totals()).selectExpr(
+        "run_id", "player_name AS name", "team_title AS clubs", "position", "minutes", "goals", "assists",
+        "struct(3 AS source, row_no) AS entry",
         "struct(id AS feed_id, player_name AS feed_name) AS feed",
     )
-    common = ["run_id", "entry", "name", "clubs", "position", "minutes", "goals", "assists"]
-    entries = (
-        union_all([pages.select(*common, "page"), fantasy.select(*common, "fantasy"), season.select(*common, "feed")])
-        .withColumn("name", fold(F.col("name")))
-        .withColumn("clubs", fold(F.regexp_replace("clubs", r"(?U)(?<=\w)\s[^,]*", "")))
-    )
-    same_name = Window.partitionBy("run_id", "name")
-    bearers = F.greatest(*(F.count(source).over(same_name) for source in ("page", "fantasy", "feed")))
-    facts = f"""struct(name, left(position, 1) AS position, minutes, goals, assists,
-                       transform(split(clubs, ' '), club -> left(club, {CLUB_LETTERS})) AS clubs) AS facts"""
+
+
+def _comparable(entries: DataFrame) -> DataFrame:
+    """Each entry's ``facts`` in a common form, and its ``shared_name`` if some source has that name twice."""
+    first_words = F.regexp_replace("clubs", r"(?U)(?<=\w)\s[^,]*", "")
+    folded = entries.withColumns({"name": fold(F.col("name")), "clubs": fold(first_words)})
+    clubs = F.expr(f"transform(split(clubs, ' '), club -> left(club, {CLUB_LETTERS})) AS clubs")
+    facts = F.struct("name", clubs, F.expr("left(position, 1) AS position"), "minutes", "goals", "assists")
+    bearers = F.greatest(*(F.count(record).over(Window.partitionBy("run_id", "name")) for record in _RECORDS))
     shared_name = F.when((bearers > 1) & (F.col("name") != ""), F.col("name"))
-    return entries.select("run_id", "entry", F.expr(facts), shared_name.alias("shared_name"), "page", "fantasy", "feed")
+    return folded.select("run_id", "entry", facts.alias("facts"), shared_name.alias("shared_name"), *_RECORDS)
 
 
 def _merge(known: DataFrame, new: DataFrame) -> DataFrame:
@@ -82,31 +96,27 @@ def _merge(known: DataFrame, new: DataFrame) -> DataFrame:
     a, b = F.col("a.facts"), F.col("b.facts")
     limit = F.when(a["name"] == b["name"], MAX_COST).otherwise(MAX_COST_UNDER_ANOTHER_NAME)
     candidates = (
-        _blocked(known).alias("a")
-        .join(_blocked(new).alias("b"), ["run_id", "block"])
+        _blocked(known, "a")
+        .join(_blocked(new, "b"), ["run_id", "block"])
         .withColumn("cost", _cost(a, b))
         .where(F.col("cost") <= limit)
         .selectExpr("run_id", "a.entry AS person", "b.entry AS entry", "cost")
     )
     links = one_to_one(candidates, "entry", "person", "cost", scope=["run_id"])
-    relinked = new.join(links, ["run_id", "entry"], "left").withColumn("person", F.coalesce("person", "entry")).drop("cost")
     return (
-        known.withColumn("person", F.col("entry"))
-        .unionByName(relinked)
-        .groupBy("run_id", "person")
-        .agg(F.min_by("facts", "entry").alias("facts"), *(F.min(name).alias(name) for name in ("shared_name", "page", "fantasy", "feed")))
-        .withColumnRenamed("person", "entry")
+        union_all([known, new.join(links, ["run_id", "entry"], "left")])
+        .groupBy("run_id", F.coalesce("person", "entry").alias("entry"))
+        .agg(F.min_by("facts", "entry").alias("facts"), *(F.min(c).alias(c) for c in ("shared_name", *_RECORDS)))
     )
 
 
-def _blocked(entries: DataFrame) -> DataFrame:
+def _blocked(entries: DataFrame, alias: str) -> DataFrame:
     """Entries meet under their name, or under their totals, with minutes cut into two staggered sets of bands."""
-    totals = (
-        f"IF(facts.minutes > 0, xxhash64({shift}, facts.goals, facts.assists, floor(facts.minutes / {MINUTES_BAND} + {shift})), NULL)"
-        for shift in (0.0, 0.5)
-    )
-    blocks = f"array_compact(array(IF(facts.name <> '', xxhash64(facts.name), NULL), {', '.join(totals)}))"
-    return entries.selectExpr("run_id", "entry", "facts", f"explode({blocks}) AS block")
+    name, minutes = F.col("facts.name"), F.col("facts.minutes")
+    bands = (F.floor(minutes / MINUTES_BAND + shift) - shift for shift in (0.0, 0.5))
+    by_totals = (F.when(minutes > 0, F.xxhash64("facts.goals", "facts.assists", band)) for band in bands)
+    blocks = F.array_compact(F.array(F.when(name != "", F.xxhash64(name)), *by_totals))
+    return entries.select("run_id", "entry", "facts", F.explode(blocks).alias("block")).alias(alias)
 
 
 def _cost(a: Column, b: Column) -> Column:

@@ -15,7 +15,7 @@ from touchline.session import checkpoint, new_folder
 from touchline.sinks.tables import DatabaseStore, SeasonTable, Store, as_store, in_process_database
 from touchline.sources.archive import SCOPE, earliest_run, latest_run
 from touchline.tables.fantasy import pack_fantasy, read_fantasy_sheets
-from touchline.tables.layouts import FANTASY_PLAYERS, PLAYER_STANDARD
+from touchline.tables.layouts import FANTASY_PLAYERS, PLAYER_STANDARD, SEASON_PLAYERS
 from touchline.tables.pages import pack_pages, read_page_sheets
 from touchline.tables.season import read_season_sheets, season_rows
 from touchline.tables.sheets import unpack, with_rows
@@ -57,7 +57,7 @@ def replace_one_season(
     spark: SparkSession, data_dir: str, target: str | None = None, league: str = "EPL", season: int = 2021
 ) -> DataFrame:
     """Refresh one league and season of the season table, leaving the files of all others untouched."""
-    path = target or new_folder(spark, "seasons")
+    path = f"{target or new_folder(spark, 'tables')}/{SEASON_PLAYERS.table_name}"
     sheets = checkpoint(with_rows(read_season_sheets(spark, data_dir)))
 
     def summary(chosen: DataFrame) -> DataFrame:

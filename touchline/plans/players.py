@@ -46,13 +46,21 @@ def player_wide_stats(spark: SparkSession, data_dir: str, target: Store | str |
         .selectExpr("*", *(f"by_table['{layout.table_name}'] AS {layout.table_name}" for layout in PLAYER_LAYOUTS))
         .selectExpr("run_id", "Player", "size(by_table) AS n_tables", *columns)
     )
-    return as_store(spark, target).overwrite(wide, "player_wide_stats").select("run_id", "Player", "n_tables", *HEADLINE_COLUMNS)
+    return (
+        as_store(spark, target)
+        .overwrite(wide, "player_wide_stats")
+        .select("run_id", "Player", "n_tables", *HEADLINE_COLUMNS)
+    )
 
 
 def player_stats_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-null statistic of every named player as a row of its own, under a schema that never changes."""
     rows = read_packed_pages(spark, data_dir, *PLAYER_LAYOUTS).where("name IS NOT NULL")
-    return statistics(rows, PLAYER_LAYOUTS).where("value IS NOT NULL").selectExpr(*SCOPE, "table_name", "name AS Player", "stat", "value")
+    return (
+        statistics(rows, PLAYER_LAYOUTS)
+        .where("value IS NOT NULL")
+        .selectExpr(*SCOPE, "table_name", "name AS Player", "stat", "value")
+    )
 
 
 def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,10 +68,14 @@ def stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     digests = _main_tables(spark, data_dir).selectExpr(
         *SCOPE, "page", "table_idx", "bigint(size(`rows`)) AS n_rows", "unhex(sha2(to_json(`rows`), 256)) AS digest"
     )
-    compared = with_previous(digests.where("n_rows > 0"), _SERIES, RUN_ORDER, F.col("snapshot"), ["run_id", "n_rows", "digest"])
+    compared = with_previous(
+        digests.where("n_rows > 0"), _SERIES, RUN_ORDER, F.col("snapshot"), ["run_id", "n_rows", "digest"]
+    )
     return compared.selectExpr(
         *SCOPE, "page", "table_idx", "n_rows",
-        "previous.run_id AS previous_run_id", "previous.n_rows AS previous_n_rows", "digest = previous.digest AS unchanged",
+        "previous.run_id AS previous_run_id",
+        "previous.n_rows AS previous_n_rows",
+        "digest = previous.digest AS unchanged",
     )
 
 
@@ -97,7 +101,11 @@ def unmatched_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The club and position ids that fantasy players refer to but their feed does not define."""
     return (
         fantasy_rows(read_fantasy_sheets(spark, data_dir))
-        .selectExpr("run_id", "id", "stack(2, 'team', team, team_name, 'position', element_type, position) AS (lookup, missing_id, found)")
+        .selectExpr(
+            "run_id",
+            "id",
+            "stack(2, 'team', team, team_name, 'position', element_type, position) AS (lookup, missing_id, found)",
+        )
         .where("found IS NULL")
         .groupBy("run_id", "lookup", "missing_id")
         .agg(F.count("*").alias("n_rows"), F.sort_array(F.collect_set("id")).alias("player_ids"))
@@ -170,7 +178,9 @@ def cross_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     on_main = F.array_contains("listed_in", main)
     differing = F.when(on_main, F.array_except("run_tables", "listed_in")).otherwise(F.col("listed_in"))
     gap = F.when(on_main, "missing").otherwise("extra")
-    return listings.select("run_id", F.explode(differing).alias("table_name"), F.col("name").alias("Player"), gap.alias("gap"))
+    return listings.select(
+        "run_id", F.explode(differing).alias("table_name"), F.col("name").alias("Player"), gap.alias("gap")
+    )
 
 
 def stat_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +192,8 @@ def stat_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     values = statistics(read_packed_pages(spark, data_dir, *PLAYER_LAYOUTS), PLAYER_LAYOUTS)
     counts = checkpoint(cumulative_counts(values, column, "value"))
     means = counts.groupBy(*column).agg(F.expr("sum(value * n / total) AS mean"))
+    lower_middle = F.expr("min(value) FILTER (WHERE 2 * running >= total)")
+    upper_middle = F.expr("min(value) FILTER (WHERE 2 * running > total)")
     return (
         salted_join(counts, means, column, row_key=["value"])
         .groupBy(*column)
@@ -190,7 +202,7 @@ def stat_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("sum(IF(value IS NULL, n, 0)) AS n_null"),
             F.count("value").alias("n_distinct"),
             F.min("value").alias("min_value"),
-            F.expr("(min(value) FILTER (WHERE 2 * running >= total) + min(value) FILTER (WHERE 2 * running > total)) / 2 AS median"),
+            ((lower_middle + upper_middle) / 2).alias("median"),
             F.max("value").alias("max_value"),
             F.expr("IF(count(value) = 1, 0, sqrt(sum(pow(value - mean, 2) * n / total))) AS stddev"),
         )

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.arrays import constant
 from touchline.functions.cells import as_decimal, as_text
 from touchline.functions.markup import cells_of
 from touchline.operators.labels import position_of, rename_mapped, suffix_duplicates
-from touchline.operators.rows import computed_once, keep_first, one_to_one
+from touchline.operators.rows import computed_once, explode_once, keep_first, one_to_one
 from touchline.session import checkpoint
 from touchline.sources.archive import read_current
 from touchline.tables.layouts import PAGE_LAYOUTS, PageLayout
@@ -25,7 +25,7 @@ from touchline.tables.pages import published_name, selected_tables
 TRAITS = {
     "missing": "avg(int(text IS NULL))",
     "textual": "avg(IF(text IS NULL, NULL, int(number IS NULL)))",
-    "decimals": "avg(IF(contains(text, '.'), length(substring_index(text, '.', -1)), 0)) FILTER (WHERE number IS NOT NULL)",
+    "decimals": "avg(IF(number IS NULL, NULL, length(split_part(text, '.', 2))))",
     "zero": "avg(int(number = 0))",
     "negative": "avg(int(number < 0))",
     "size": "ln(avg(abs(number)) + 0.01)",
@@ -37,10 +37,10 @@ TRAITS = {
 MIN_SPREAD = 0.05
 # A column is not a statistic whose fingerprint is, on average, more standard deviations away than this.
 MAX_MISFIT = 3.0
-# An unchanged label or an unchanged place decides between statistics whose values look alike.
+# An unchanged label or place is worth this many of them; it decides between statistics that look alike.
 HINT_WEIGHT = 1.0
 
-_TABLE = ("doc_id", "run_id", "table_name")
+_TABLE = ["doc_id", "run_id", "table_name"]
 
 
 def relabel_changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,31 +53,35 @@ def relabel_changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed_columns(read_current(spark, data_dir, "pages"), PAGE_LAYOUTS)
 
 
+def with_label_repairs(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
+    """Add ``label_repairs``, with which the table builders read renamed columns under their known labels."""
+    repairs = (
+        changed_columns(pages, layouts)
+        .where("change = 'renamed'")
+        .groupBy("doc_id", "table_name")
+        .agg(F.expr("map_from_entries(collect_list((col_idx, known_label))) AS labels"))
+        .groupBy("doc_id")
+        .agg(F.expr("map_from_entries(collect_list((table_name, labels))) AS label_repairs"))
+    )
+    return pages.join(repairs, "doc_id", "left")
+
+
 def changed_columns(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
     """``relabel_changed_columns`` for any pages, which also serve as the examples of what is usual."""
     columns = checkpoint(_fingerprints(pages, layouts))
-    # One header per layout and one yardstick per label of it, whatever the number of pages.
+    # There is one usual header per layout and one yardstick per label of it, whatever the number of pages.
     compared = columns.join(F.broadcast(checkpoint(_usual_headers(columns, layouts))), "table_name")
-    yardsticks = compared.where("labels = usual").groupBy("table_name", F.col("label").alias("known_label")).agg(
-        F.array(*(F.avg(trait) for trait in TRAITS)).alias("means"),
-        F.array(*(F.stddev_pop(trait) + MIN_SPREAD for trait in TRAITS)).alias("spreads"),
-    )
+    yardsticks = F.broadcast(_yardsticks(compared.where("labels = usual")))
 
     in_place = "filter(array_intersect(labels, usual), (label, at) -> label = array_intersect(usual, labels)[at])"
-    changed = checkpoint(
-        compared.where("labels <> usual").withColumn("in_place", F.expr(in_place)).where("NOT array_contains(in_place, label)")
-    )
-    candidates = (
-        changed.withColumn("known_label", F.explode(F.array_except("usual", "in_place")))
-        .join(F.broadcast(yardsticks), ["table_name", "known_label"])
-        .withColumn("misfit", _misfit())
-        .withColumn("cost", F.col("misfit") - HINT_WEIGHT * _hints())
-        .where(F.col("cost") <= MAX_MISFIT)
-        .select(*_TABLE, "col_idx", "known_label", "misfit", "cost")
-    )
-    return changed.join(one_to_one(candidates, "col_idx", "known_label", "cost", _TABLE), [*_TABLE, "col_idx"], "left").select(
-        *_TABLE, "col_idx", "label",
-        F.expr("CASE WHEN known_label IS NULL THEN 'new' WHEN known_label = label THEN 'moved' ELSE 'renamed' END AS change"),
+    unusual = compared.where("labels <> usual").withColumn("in_place", F.expr(in_place))
+    changed = checkpoint(unusual.where("NOT array_contains(in_place, label)"))
+    recognised = one_to_one(_candidates(changed, yardsticks), "col_idx", "known_label", "cost", scope=_TABLE)
+    return changed.join(recognised, [*_TABLE, "col_idx"], "left").select(
+        *_TABLE,
+        "col_idx",
+        "label",
+        F.expr("IF(known_label IS NULL, 'new', IF(known_label = label, 'moved', 'renamed')) AS change"),
         "known_label",
         published_name(layouts, "known_label").alias("stat"),
         "misfit",
@@ -86,39 +90,54 @@ def changed_columns(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFram
 
 def _fingerprints(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
     """One row per column, dropped ones included, with its ``label``, its table's ``labels`` and its traits."""
-    tables = selected_tables(pages, layouts).transform(suffix_duplicates).transform(rename_mapped, "rule.other_spellings")
+    tables = rename_mapped(suffix_duplicates(selected_tables(pages, layouts)), "rule.other_spellings")
     parts = {"labels": F.col("columns.label"), "matches_at": position_of("90s"), "lines": F.col("rows")}
-    cells = (
+    rows = (
         computed_once(tables, parts)
         .select("doc_id", "run_id", "rule.table_name", "labels", "matches_at", F.explode("lines").alias("line"))
         .withColumn("cells", cells_of("line"))
         .withColumn("matches", as_decimal(F.get("cells", "matches_at")))
-        .select(*_TABLE, "matches", F.posexplode(F.arrays_zip("labels", "cells")).alias("col_idx", "cell"))
-        .withColumns({"label": F.col("cell.labels"), "text": as_text(F.col("cell.cells")), "number": as_decimal(F.col("cell.cells"))})
     )
-    labels = F.expr(f"sort_array(collect_list((col_idx, label)) OVER (PARTITION BY {', '.join(_TABLE)})).label")
-    traits = (F.expr(f"{expression} AS {trait}") for trait, expression in TRAITS.items())
-    return cells.groupBy(*_TABLE, "col_idx", "label").agg(*traits).where("label IS NOT NULL").withColumn("labels", labels)
+    header = F.collect_list(F.struct("col_idx", "label")).over(Window.partitionBy(*_TABLE))
+    return (
+        explode_once(rows, "cells", "col_idx", "cell")
+        .withColumns({"text": as_text(F.col("cell")), "number": as_decimal(F.col("cell"))})
+        .groupBy(*_TABLE, "col_idx", F.get("labels", "col_idx").alias("label"))
+        .agg(*(F.expr(expression).alias(trait) for trait, expression in TRAITS.items()))
+        .where("label IS NOT NULL")
+        .withColumn("labels", F.sort_array(header)["label"])
+    )
 
 
 def _usual_headers(columns: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
     """Per table, the commonest header among those that have every label the layout names."""
-    known = constant(
-        {layout.table_name: [*layout.dropped, *(item.label for item in layout.fields)] for layout in layouts},
-        "map<string, array<string>>",
-    )
-    is_whole = F.size(F.array_except(F.try_element_at(known, "table_name"), "labels")) == 0
-    headers = columns.where((F.col("col_idx") == 0) & is_whole).groupBy("table_name", "labels").count()
-    return keep_first(headers, ["table_name"], [F.desc("count"), "labels"]).selectExpr("table_name", "labels AS usual")
+    named = {layout.table_name: [*layout.dropped, *(item.label for item in layout.fields)] for layout in layouts}
+    needed = F.try_element_at(constant(named, "map<string, array<string>>"), "table_name")
+    whole = columns.where("col_idx = 0").where(F.size(F.array_except(needed, "labels")) == 0)
+    commonest = keep_first(whole.groupBy("table_name", "labels").count(), ["table_name"], [F.desc("count"), "labels"])
+    return commonest.selectExpr("table_name", "labels AS usual")
 
 
-def _misfit() -> Column:
-    """The root mean square of the traits' standard scores, over the traits that are defined."""
-    squares = f"array_compact(array({', '.join(f'pow(({trait} - means[{at}]) / spreads[{at}], 2)' for at, trait in enumerate(TRAITS))}))"
-    return F.expr(f"sqrt(aggregate({squares}, 0D, (sum, square) -> sum + square) / size({squares}))")
+def _yardsticks(usual_columns: DataFrame) -> DataFrame:
+    """The mean and the spread of every trait, per table and known label."""
+    return usual_columns.groupBy("table_name", F.col("label").alias("known_label")).agg(
+        F.array(*(F.avg(trait) for trait in TRAITS)).alias("means"),
+        F.array(*(F.stddev_pop(trait) + MIN_SPREAD for trait in TRAITS)).alias("spreads"),
+    )
 
 
-def _hints() -> Column:
-    """1 for a column that still has the statistic's label, or whose new label stands where the statistic stood."""
+def _candidates(changed: DataFrame, yardsticks: DataFrame) -> DataFrame:
+    """Each changed column with the missing or displaced labels of its table that its values could belong to."""
+    scores = ", ".join(f"({trait} - means[{at}]) / spreads[{at}]" for at, trait in enumerate(TRAITS))
+    root_mean_square = "sqrt(aggregate(scores, 0D, (sum, score) -> sum + score * score) / size(scores))"
     usual_neighbour = "get(usual, int(array_position(usual, known_label)) - 2)"
-    return F.expr(f"int(label = known_label OR (NOT array_contains(usual, label) AND get(labels, col_idx - 1) <=> {usual_neighbour}))")
+    took_its_place = f"NOT array_contains(usual, label) AND get(labels, col_idx - 1) <=> {usual_neighbour}"
+    return (
+        changed.withColumn("known_label", F.explode(F.array_except("usual", "in_place")))
+        .join(yardsticks, ["table_name", "known_label"])
+        .withColumn("scores", F.expr(f"array_compact(array({scores}))"))
+        .withColumn("misfit", F.expr(root_mean_square))
+        .withColumn("cost", F.col("misfit") - HINT_WEIGHT * F.expr(f"int(label = known_label OR {took_its_place})"))
+        .where(F.col("cost") <= MAX_MISFIT)
+        .select(*_TABLE, "col_idx", "known_label", "misfit", "cost")
+    )

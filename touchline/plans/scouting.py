@@ -134,5 +134,11 @@ def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr(f"array({sketches}) AS sketch"))
         .select("table_name", F.inline(F.arrays_zip(statistic_names(PLAYER_LAYOUTS).alias("stat"), "sketch")))
         .select("*", F.posexplode("sketch.estimates").alias("at", "estimate"))
-        .select("table_name", "stat", F.get(F.lit(list(QUANTILE_PERCENTS)), "at").alias("percent"), "sketch.n_values", "estimate")
+        .select(
+            "table_name",
+            "stat",
+            F.get(F.lit(list(QUANTILE_PERCENTS)), "at").alias("percent"),
+            "sketch.n_values",
+            "estimate",
+        )
     )

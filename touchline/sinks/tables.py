@@ -102,13 +102,19 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace all rows and the schema of a Parquet table, and return it as read back."""
-    df.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    _write_parquet(df, path, partition_by, "static")
     return read_parquet(df.sparkSession, path, df.schema)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions for which ``df`` has rows. The files of all others are not touched."""
-    df.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(partition_by))
+    _write_parquet(df, path, partition_by, "dynamic")
+
+
+def _write_parquet(df: DataFrame, path: str, partition_by: Sequence[str], overwrite_mode: str) -> None:
+    # Rebalancing keeps every task from leaving a small file in every folder, and still splits a large folder.
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(path, "overwrite", list(partition_by))
 
 
 def overwrite_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None) -> DataFrame:

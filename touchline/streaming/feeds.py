@@ -35,9 +35,10 @@ class FantasyLatest(StreamJob):
         return SeasonTable(self.spark, f"{self.folder}/table", schema)
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
-        players = "transform(`rows`, row -> (row.id, row.player, row.position, row.team_name, row.now_cost, row.points_per_game))"
-        newest = f"max_by((run_id, snapshot, doc_id, {players} AS players), (snapshot, fetched_at, doc_id))"
-        return with_rows(fantasy_sheets(deliveries.where(is_usable()))).groupBy(*SEASON).agg(F.expr(f"{newest} AS feed"))
+        player = "(row.id, row.player, row.position, row.team_name, row.now_cost, row.points_per_game)"
+        feed = F.expr(f"(run_id, snapshot, doc_id, transform(`rows`, row -> {player}) AS players)")
+        newest = F.max_by(feed, F.struct("snapshot", "fetched_at", "doc_id"))
+        return with_rows(fantasy_sheets(deliveries.where(is_usable()))).groupBy(*SEASON).agg(newest.alias("feed"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.replace_seasons(batch.select(*SEASON, "feed.*").select(*SCOPE, "doc_id", F.inline("players")))
@@ -59,16 +60,16 @@ class PriceChanges(StreamJob):
 
     @property
     def _observations(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/observations", f"{self._COLUMNS}, fetched_at timestamp, now_cost double")
+        return self.batch_log("observations", f"{self._COLUMNS}, fetched_at timestamp, now_cost double")
 
     @property
     def _changes(self) -> KeyedTable:
-        schema = f"{self._COLUMNS}, old_cost double, new_cost double"
-        return KeyedTable(self.spark, f"{self.folder}/changes", schema, ["doc_id", "id"])
+        return self.keyed_table("changes", f"{self._COLUMNS}, old_cost double, new_cost double", ["doc_id", "id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        prices = fantasy_rows(one_row_per_id(fantasy_sheets(usable_fetches(batch)))).where("now_cost IS NOT NULL")
-        new = self._observations.write(prices.select(*self._PLAYER, "doc_id", "snapshot", "fetched_at", "now_cost"), batch_id)
+        players = fantasy_rows(one_row_per_id(fantasy_sheets(usable_fetches(batch))))
+        prices = players.select(*self._PLAYER, "doc_id", "snapshot", "fetched_at", "now_cost")
+        new = self._observations.write(prices.where("now_cost IS NOT NULL"), batch_id)
         day = time_slot(F.col("fetched_at"), MICROS_PER_DAY)
         steps = with_previous(self._surroundings(new), self._PLAYER, ["moment"], day, ["now_cost"]).where("side >= 0")
         # An earlier observation that is no longer a change is stored with equal prices, which withdraws it.
@@ -112,7 +113,7 @@ class FeedPairing(StreamJob):
             "source string, run_id bigint, doc_id bigint, fetched_at timestamp, folded string, "
             "fantasy_id bigint, now_cost double, feed_id string, goals string, xG string"
         )
-        return BatchLog(self.spark, f"{self.folder}/records", schema)
+        return self.batch_log("records", schema)
 
     @property
     def _pairs(self) -> BatchLog:
@@ -120,7 +121,7 @@ class FeedPairing(StreamJob):
             "run_id bigint, fantasy_doc_id bigint, season_doc_id bigint, folded string, "
             "fantasy_id bigint, now_cost double, feed_id string, goals string, xG string"
         )
-        return BatchLog(self.spark, f"{self.folder}/pairs", schema)
+        return self.batch_log("pairs", schema)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         new = self._records.write(self._unambiguous_records(usable_fetches(batch)), batch_id)

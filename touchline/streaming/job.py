@@ -7,6 +7,7 @@ none uses a watermark; each is instead written so that order and repeats do not
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.session import concurrently, new_folder
 from touchline.sinks import folders
-from touchline.sinks.tables import overwrite_table
-from touchline.sources.archive import DOCUMENT_TABLES, SCHEMAS, read_deliveries, read_table, table_path, tag_source, union_all
+from touchline.sinks.batches import BatchLog, KeyedTable
+from touchline.sources import archive
+from touchline.sources.archive import DOCUMENT_TABLES, SCHEMAS, table_path, union_all
 
 REPLAY_PARTS = 3
 MAX_BYTES_PER_BATCH = 64 << 30
@@ -32,6 +34,12 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder or new_folder(spark, "stream")
 
+    def batch_log(self, name: str, schema: str) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/{name}", schema)
+
+    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+
     def transform(self, deliveries: DataFrame) -> DataFrame:
         """The streaming part of the job, which may keep state."""
         return deliveries
@@ -78,18 +86,20 @@ class StreamJob(ABC):
             self._divide(data_dir, waiting, n_parts)
         for part in (f"part={number}" for number in range(n_parts)):
             for table in tables:
-                if folders.exists(self.spark, f"{waiting}/{table}/{part}"):
-                    folders.move_into_place(self.spark, f"{waiting}/{table}/{part}", f"{table_path(landing, table)}/{part}")
+                due = f"{waiting}/{table}/{part}"
+                if folders.exists(self.spark, due):
+                    folders.move_into_place(self.spark, due, f"{table_path(landing, table)}/{part}")
             self.catch_up(landing)
         return self.result()
 
     def _divide(self, data_dir: str, folder: str, n_parts: int) -> None:
-        landed = F.unix_seconds("landed_at")
-        first, last = read_deliveries(self.spark, data_dir, *self.sources).agg(F.min(landed), F.max(landed)).first()
+        deliveries, landed = archive.read_deliveries(self.spark, data_dir, *self.sources), F.unix_seconds("landed_at")
+        first, last = deliveries.agg(F.min(landed), F.max(landed)).first()
         part = F.width_bucket(landed, F.lit(first or 0), F.lit((last or 0) + 1), n_parts) - 1
 
         def write(table: str) -> None:
-            overwrite_table(read_table(self.spark, data_dir, table).withColumn("part", part), f"{folder}/{table}", ["part"])
+            rows = archive.read_table(self.spark, data_dir, table).withColumn("part", part)
+            rows.write.parquet(f"{folder}/{table}", mode="overwrite", partitionBy="part")
 
         concurrently(self.spark, [partial(write, DOCUMENT_TABLES[source]) for source in self.sources])
 
@@ -100,4 +110,4 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(SCHEMAS[table]).options(
             recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d"
         )
-        return tag_source(reader.parquet(table_path(landing_dir, table)), source)
+        return archive.tag_source(reader.parquet(table_path(landing_dir, table)), source)

@@ -25,7 +25,7 @@ class AggregateJob(StreamJob):
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/table", self.schema, self.keys)
+        return self.keyed_table("table", self.schema, self.keys)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, batch_id)

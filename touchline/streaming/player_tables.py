@@ -17,53 +17,49 @@ from touchline.tables.sheets import unpack
 
 _DOCUMENT = ("doc_id", *SCOPE)
 _DOCUMENT_SCHEMA = "doc_id bigint, run_id bigint, league string, season int, snapshot date"
-_STORED_PAGE = ["table_name", "batch", "doc_id"]
+_LAYOUTS = {layout.table_name: layout for layout in PLAYER_LAYOUTS}
 
 
 class PlayerTables(StreamJob):
     """Each table holds the rows of every run's newest usable page, in one folder per batch.
 
     A batch's pages are decoded into a journal, from which any table folder can be rebuilt. When a
-    retry replaces an earlier page, only the folder that holds that page is written again.
+    retry replaces an earlier page, that page is listed as retired and only the folder that held it
+    is written again.
     """
 
     sources = ("pages",)
 
-    @property
-    def _journal(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/journal", f"{_DOCUMENT_SCHEMA}, fetched_at timestamp, {SHEET_SCHEMA}")
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        super().__init__(spark, folder)
+        self._journal = self.batch_log("journal", f"{_DOCUMENT_SCHEMA}, fetched_at timestamp, {SHEET_SCHEMA}")
+        self._retired = self.batch_log("retired", "table_name string, doc_id bigint, stored_in bigint")
 
     def table(self, layout: PageLayout) -> BatchLog:
+        """One of the eleven stored tables."""
         fields = ", ".join(f"{item.name} {item.data_type}" for item in layout.fields)
-        return BatchLog(self.spark, f"{self.folder}/{layout.table_name}", f"{_DOCUMENT_SCHEMA}, {fields}")
+        return self.batch_log(layout.table_name, f"{_DOCUMENT_SCHEMA}, {fields}")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        sheets = page_sheets(current(batch).select(*_DOCUMENT, "fetched_at", "page", "body"), PLAYER_LAYOUTS)
-        self._journal.write(sheets.drop("page"), batch_id, partition_by=["table_name"])
+        pages = current(batch).select(*_DOCUMENT, "fetched_at", "page", "body")
+        self._journal.write(page_sheets(pages, PLAYER_LAYOUTS).drop("page"), batch_id, partition_by=["table_name"])
         journal = self._journal.read()
+        newly_retired = self._retired.write(_outdated_pages(journal, batch_id), batch_id)
 
-        retired = BatchLog(self.spark, f"{self.folder}/retired", "table_name string, doc_id bigint, stored_in bigint")
-        replaced = retired.write(self._replaced_pages(journal, batch_id), batch_id)
-        # At most one entry per table and batch.
-        stale = {tuple(row) for row in replaced.select("table_name", "stored_in").distinct().collect()}
-        standing = journal.join(retired.read().selectExpr("table_name", "doc_id", "stored_in AS batch"), _STORED_PAGE, "anti")
-        rows = pack_pages(standing, keep=["batch"])
-
-        def rebuild(layout: PageLayout, number: int) -> None:
-            self.table(layout).write(unpack(rows.where(f"batch = {number}"), layout, keep=_DOCUMENT), number)
-
-        due = stale | {(layout.table_name, batch_id) for layout in PLAYER_LAYOUTS}
-        by_name = {layout.table_name: layout for layout in PLAYER_LAYOUTS}
-        concurrently(self.spark, [partial(rebuild, by_name[name], number) for name, number in due])
-
-    @staticmethod
-    def _replaced_pages(journal: DataFrame, batch_id: int) -> DataFrame:
-        """Among all fetches of the pages in this batch, those that are outdated or repeated. Reads keys only."""
-        page = ["run_id", "table_name"]
-        fetches = journal.select(*page, "doc_id", "batch", F.struct("fetched_at", "doc_id", -F.col("batch")).alias("recency"))
-        rivals = fetches.join(fetches.where(f"batch = {batch_id}").select(*page), page, "semi")
-        newest = rivals.groupBy(*page).agg(F.max("recency").alias("newest"))
-        return rivals.join(newest, page).where("recency < newest").selectExpr("table_name", "doc_id", "batch AS stored_in")
+        # Folders are named by table and batch, so both sets are small.
+        stale = set(map(tuple, newly_retired.select("table_name", "stored_in").distinct().collect()))
+        fresh = {(name, batch_id) for name in _LAYOUTS} - stale
+        retired = self._retired.read().selectExpr("table_name", "doc_id", "stored_in AS batch")
+        self._write_folders(fresh, journal)
+        self._write_folders(stale, journal.join(retired, retired.columns, "anti"))
+
+    def _write_folders(self, folders: set[tuple[str, int]], sheets: DataFrame) -> None:
+        rows = pack_pages(sheets, keep=["batch"])
+
+        def write(layout: PageLayout, batch_id: int) -> None:
+            self.table(layout).write(unpack(rows.where(f"batch = {batch_id}"), layout, keep=_DOCUMENT), batch_id)
+
+        concurrently(self.spark, [partial(write, _LAYOUTS[name], batch_id) for name, batch_id in folders])
 
     def result(self) -> DataFrame:
         def summary(layout: PageLayout) -> DataFrame:
@@ -75,6 +71,19 @@ class PlayerTables(StreamJob):
         return union_all(map(summary, PLAYER_LAYOUTS))
 
 
+def _outdated_pages(journal: DataFrame, batch_id: int) -> DataFrame:
+    """Of all fetches of the pages in this batch, those that are superseded or repeated. Only keys are read.
+
+    A batch journals at most one fetch of a page, so a page has no more rivals than there are batches.
+    """
+    page = ["run_id", "table_name"]
+    fetches = journal.selectExpr(*page, "doc_id", "batch", "struct(fetched_at, doc_id, -batch) AS recency")
+    rivals = fetches.join(fetches.where(f"batch = {batch_id}").select(*page), page, "semi")
+    newest = rivals.groupBy(*page).agg(F.max("recency").alias("newest"))
+    outdated = rivals.join(newest, page).where("recency < newest")
+    return outdated.selectExpr("table_name", "doc_id", "batch AS stored_in")
+
+
 def stream_player_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Maintain the eleven player tables from the stream of pages; list each stored row's page and filled values."""
     return PlayerTables(spark, target).replay(data_dir)

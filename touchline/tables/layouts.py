@@ -79,7 +79,9 @@ _PLAYER_DETAILS = ("Rk", "Nation", "Pos", "Squad", "Age", "Born", "90s", "Matche
 
 def _clubs(table_name: str, table_idx: int, dropped: tuple[str, ...], *fields: Field) -> PageLayout:
     columns = (text("Squad", "Team"), *fields)
-    return PageLayout(table_name, "Team", columns, "stats", table_idx, dropped, by_position=True, one_row_per_name=False)
+    return PageLayout(
+        table_name, "Team", columns, "stats", table_idx, dropped, by_position=True, one_row_per_name=False
+    )
 
 
 def _players(table_name: str, page: str, dropped: tuple[str, ...], *fields: Field, **options) -> PageLayout:

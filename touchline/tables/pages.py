@@ -63,18 +63,17 @@ def selected_tables(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFram
     """A table frame with one row per page and layout that reads it, and that layout as ``rule``.
 
     Each page is parsed once, however many layouts read it. A page that none reads keeps one row
-    with a null rule.
+    with a null rule. Pages may bring ``label_repairs``: per table, the true label at some positions.
     """
     rules: dict[str, list[dict]] = {}
     for layout in layouts:
         rules.setdefault(layout.page, []).append(_rule(layout))
-    return (
-        with_tables(pages)
-        .withColumn("rule", F.explode_outer(F.try_element_at(constant(rules, _RULES_TYPE), "page")))
-        .transform(select_table, "rule.table_idx")
-        .transform(labels.flatten_header)
-        .transform(labels.drop_header_rows, where="rule.positional IS NULL")
-    )
+    page_rules = F.try_element_at(constant(rules, _RULES_TYPE), "page")
+    ruled = with_tables(pages).withColumn("rule", F.explode_outer(page_rules))
+    tables = labels.flatten_header(select_table(ruled, "rule.table_idx"))
+    if "label_repairs" in pages.columns:
+        tables = labels.rename_at(tables, "label_repairs[rule.table_name]")
+    return labels.drop_header_rows(tables, where="rule.positional IS NULL")
 
 
 def labelled_tables(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
@@ -98,7 +97,8 @@ def page_sheets(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
     """
     wanted = pages.where(F.col("page").isin(sorted({layout.page for layout in layouts})))
     tables = labelled_tables(wanted, layouts)
-    return computed_once(tables, {"sheet": sheet()}).selectExpr(*(name for name in pages.columns if name != "body"), "sheet.*")
+    document = [name for name in pages.columns if name != "body"]
+    return computed_once(tables, {"sheet": sheet()}).selectExpr(*document, "sheet.*")
 
 
 @cache

@@ -13,6 +13,7 @@ from touchline.tables.layouts import FANTASY_PLAYERS, PLAYER_STANDARD, SEASON_PL
 from touchline.tables.sheets import field
 
 PAGE_TOTALS = PLAYER_STANDARD.only("Min", "Goals", "Assists", "xG")
+_FANTASY_FIELDS = ("id", "player", "position", "team_name", "now_cost")
 
 
 def profiles(rows: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def profiles(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     name that several fantasy rows share, and no season row if several of those have it.
     """
     source = F.col("source")
-    fantasy = F.struct(*(field(FANTASY_PLAYERS, name).alias(name) for name in ("id", "player", "position", "team_name", "now_cost")))
+    fantasy = F.struct(*(field(FANTASY_PLAYERS, name).alias(name) for name in _FANTASY_FIELDS))
     page = F.struct(
         F.col("name").alias("page_name"),
         field(PAGE_TOTALS, "Min").alias("page_minutes"),
@@ -47,8 +48,8 @@ def profiles(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     same_name = Window.partitionBy("run_id", "name")
 
     def attached(part: str) -> Column:
-        is_clear = F.col("name").isNotNull() & (F.count("fantasy").over(same_name) == 1) & (F.count(part).over(same_name) == 1)
-        return F.when(is_clear, F.first(part, ignorenulls=True).over(same_name))
+        is_unique = (F.count("fantasy").over(same_name) == 1) & (F.count(part).over(same_name) == 1)
+        return F.when(F.col("name").isNotNull() & is_unique, F.first(part, ignorenulls=True).over(same_name))
 
     return (
         align(parts, alias_table(rows, overrides))
@@ -60,4 +61,5 @@ def profiles(rows: DataFrame, overrides: DataFrame) -> DataFrame:
 
 def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles of all runs of the archive."""
-    return profiles(checkpoint(read_player_rows(spark, data_dir, PAGE_TOTALS).drop("extras")), read_overrides(spark, data_dir))
+    rows = checkpoint(read_player_rows(spark, data_dir, PAGE_TOTALS).drop("extras"))
+    return profiles(rows, read_overrides(spark, data_dir))

@@ -71,7 +71,9 @@ def field(layout: Layout, name: str) -> Column:
     return F.expr(f"IF(table_name = '{layout.table_name}', {field_sql(layout, name)}, NULL)")
 
 
-def unpack(packed: DataFrame, layout: Layout, names: Iterable[str] | None = None, keep: Sequence[str] = SCOPE) -> DataFrame:
+def unpack(
+    packed: DataFrame, layout: Layout, names: Iterable[str] | None = None, keep: Sequence[str] = SCOPE
+) -> DataFrame:
     """One table's rows with the ``keep`` columns, then its fields (or just ``names``) as columns of their own."""
     fields = (f"{field_sql(layout, name)} AS `{name}`" for name in names or layout.names)
     return packed.where(belongs_to(layout)).selectExpr(*keep, *fields)
