@@ -184,7 +184,7 @@ def test_refresh_writes_nothing_if_validation_fails(spark, archives, tmp_path, m
 
 def test_a_sliced_backfill_survives_a_crash_and_skips_finished_work(spark, archives, tmp_path, monkeypatch):
     archive, target = archives("odd"), str(tmp_path)
-    size = folders.size_in_bytes(spark, archive.folder)
+    size = folders.contents(spark, archive.folder).n_bytes
     backfill = Backfill(spark, archive.folder, target, slice_bytes=size * 2 // 3)
     move = folders.move_into_place
 

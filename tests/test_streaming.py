@@ -9,7 +9,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.made_up import ArchiveBuilder, element, fantasy_feed, write_table
 from tests.support.plain_jobs import EXPECTED
 from touchline.sinks.batches import KeyedTable
-from touchline.sources.archive import DOCUMENT_TABLES
+from touchline.sources.archive import DOCUMENT_TABLES, read_table, table_path
 from touchline.streaming.feeds import FantasyLatest, FeedPairing, PriceChanges
 from touchline.streaming.monitors import FetchHealth, NewNames, RunArrivals
 from touchline.streaming.player_tables import PlayerTables
@@ -29,7 +29,8 @@ STREAMS = {
 def land(landing, table, rows):
     folder = landing / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    write_table(table, rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+    write_table(table, rows, folder / ".unfinished")
+    (folder / ".unfinished").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -61,6 +62,30 @@ def test_order_repeats_and_a_crash_do_not_change_the_result(spark, archives, tmp
     assert_same_rows(rows_of(result), EXPECTED[name](archive), result.columns)
 
 
+def test_an_archive_of_many_files_is_streamed_where_it_lies(spark, archives, tmp_path):
+    for table in DOCUMENT_TABLES.values():
+        deliveries = read_table(spark, archives("odd").folder, table).repartition(2)
+        deliveries.write.partitionBy("season").parquet(table_path(str(tmp_path), table))
+    for _ in range(2):
+        stream = FetchHealth(spark, str(tmp_path / "job"))
+        result = stream.replay(str(tmp_path))
+        assert_same_rows(rows_of(result), EXPECTED["stream_fetch_health"](archives("odd")), result.columns)
+    assert stream.table.next_batch_id() >= 3 and not (tmp_path / "job" / "_replay").exists()
+
+
+def test_a_running_job_follows_new_files(spark, archives, tmp_path):
+    stream, deliveries = FantasyLatest(spark, str(tmp_path / "job")), archives("odd").table("fantasy_feeds")
+    query = stream.start(str(tmp_path), every="100 milliseconds")
+    try:
+        for part in range(2):
+            land(tmp_path, "fantasy_feeds", deliveries[part::2])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    result = stream.result()
+    assert_same_rows(rows_of(result), EXPECTED["stream_fantasy_latest"](archives("odd")), result.columns)
+
+
 def test_a_late_feed_takes_over_a_price_change(spark, tmp_path):
     archive, stream = ArchiveBuilder(), PriceChanges(spark, str(tmp_path / "job"))
 

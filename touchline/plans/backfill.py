@@ -62,7 +62,7 @@ class Backfill:
         recorded = f"{self.target}/_progress/slices"
         if not folders.children(self.spark, recorded):
             paths = [table_path(self.data_dir, name) for name in DOCUMENT_TABLES.values()]
-            size = sum(folders.size_in_bytes(self.spark, path) for path in paths)
+            size = sum(folders.contents(self.spark, path).n_bytes for path in paths)
             folders.mark(self.spark, f"{recorded}/{max(1, math.ceil(size / self.slice_bytes))}")
         return int(folders.children(self.spark, recorded)[0])
 

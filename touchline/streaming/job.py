@@ -21,7 +21,8 @@ from touchline.sources import archive
 from touchline.sources.archive import DOCUMENT_TABLES, SCHEMAS, table_path, union_all
 
 REPLAY_PARTS = 3
-MAX_BYTES_PER_BATCH = 64 << 30
+# How much stored input of one source a batch takes at most.
+BATCH_BYTES = 64 << 30
 
 
 class StreamJob(ABC):
@@ -52,12 +53,12 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job's tables hold now."""
 
-    def start(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
+    def start(self, landing_dir: str, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
         """Follow the files that land in the document tables under ``landing_dir``, continuing from saved progress.
 
         The query looks for new files at the interval ``every``; without one it ends once it has caught up.
         """
-        deliveries = union_all(self._read_stream(landing_dir, source) for source in self.sources)
+        deliveries = union_all(self._read_stream(landing_dir, source, batch_bytes) for source in self.sources)
         return (
             self.transform(deliveries)
             .writeStream.outputMode(self.output_mode)
@@ -67,30 +68,40 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, landing_dir: str) -> None:
+    def catch_up(self, landing_dir: str, batch_bytes: int = BATCH_BYTES) -> None:
         """Process everything that has landed since the last start, then stop."""
-        query = self.start(landing_dir)
+        query = self.start(landing_dir, batch_bytes=batch_bytes)
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
     def replay(self, data_dir: str, n_parts: int = REPLAY_PARTS) -> DataFrame:
-        """Build the job's tables from an archive as if it had landed in ``n_parts`` stretches of time.
+        """Build the job's tables from an archive in several batches, continuing from saved progress.
 
-        The job is stopped after each stretch and started again, the way a scheduler would run it.
+        Tables of many files are streamed where they lie. A single file cannot be streamed in
+        parts, so a small archive is first divided into ``n_parts`` stretches of landing time, and
+        the job is started once for each, the way a scheduler would run it.
         """
+        paths = [table_path(data_dir, DOCUMENT_TABLES[source]) for source in self.sources]
+        contents = [folders.contents(self.spark, path) for path in paths]
+        # One file of a table may be a mere marker.
+        if all(table.n_files > n_parts for table in contents):
+            self.catch_up(data_dir, min(BATCH_BYTES, max(table.n_bytes for table in contents) // n_parts + 1))
+        else:
+            self._replay_divided(data_dir, n_parts)
+        return self.result()
+
+    def _replay_divided(self, data_dir: str, n_parts: int) -> None:
         waiting, landing = f"{self.folder}/_replay/waiting", f"{self.folder}/_replay/landed"
-        tables = [DOCUMENT_TABLES[source] for source in self.sources]
         if not folders.exists(self.spark, landing):
             self._divide(data_dir, waiting, n_parts)
         for part in (f"part={number}" for number in range(n_parts)):
-            for table in tables:
+            for table in (DOCUMENT_TABLES[source] for source in self.sources):
                 due = f"{waiting}/{table}/{part}"
                 if folders.exists(self.spark, due):
                     folders.move_into_place(self.spark, due, f"{table_path(landing, table)}/{part}")
             self.catch_up(landing)
-        return self.result()
 
     def _divide(self, data_dir: str, folder: str, n_parts: int) -> None:
         deliveries, landed = archive.read_deliveries(self.spark, data_dir, *self.sources), F.unix_seconds("landed_at")
@@ -103,11 +114,11 @@ class StreamJob(ABC):
 
         concurrently(self.spark, [partial(write, DOCUMENT_TABLES[source]) for source in self.sources])
 
-    def _read_stream(self, landing_dir: str, source: str) -> DataFrame:
+    def _read_stream(self, landing_dir: str, source: str, batch_bytes: int) -> DataFrame:
         table = DOCUMENT_TABLES[source]
-        folders.make_folder(self.spark, table_path(landing_dir, table))
+        path = table_path(landing_dir, table)
+        if not folders.exists(self.spark, path):
+            folders.make_folder(self.spark, path)
         # By default Spark would ignore a file that is a week older than the newest one it has seen.
-        reader = self.spark.readStream.schema(SCHEMAS[table]).options(
-            recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d"
-        )
-        return archive.tag_source(reader.parquet(table_path(landing_dir, table)), source)
+        reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+        return archive.tag_source(reader.schema(SCHEMAS[table]).parquet(path), source)
