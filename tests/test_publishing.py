@@ -48,6 +48,13 @@ def test_a_second_write_replaces_rows_and_schema(spark, store):
     assert sorted(map(tuple, stored.collect()), key=repr) == sorted(rows, key=repr)
 
 
+def test_a_table_that_the_catalog_has_forgotten_is_still_replaced(spark):
+    store = CatalogStore("football")
+    store.overwrite(spark.range(5), "Numbers")
+    spark.sql("DROP TABLE football.numbers")
+    assert store.overwrite(spark.range(2), "Numbers").count() == 2
+
+
 def test_rows_that_a_repeated_task_inserts_twice_do_not_stay(spark, monkeypatch):
     write, modes = DataFrameWriter.jdbc, [["overwrite"], ["overwrite", "append"]]
     monkeypatch.setattr(

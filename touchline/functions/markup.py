@@ -35,21 +35,28 @@ _NUMBERED_ENTITY = (
 
 def _regular_page_pattern() -> str:
     """Matches only markup that ``regular_tables`` reads correctly, without backtracking."""
-    plain = r"[^<>\x1c-\x1f"
-    value = rf"""(?:"{plain}"]*+"|'{plain}']*+'|[\w.-]++)"""
-    attribute = rf"""(?!style|colspan|rowspan)[a-z][a-z\d-]*+(?:={value})?+|style="(?:(?!(?i:none)){plain}"&])*+\""""
-    attributes = rf"(?:\s++(?:{attribute}))*+"
+    # Tags are in lower case. Attributes hold no angle brackets, and neither hide an element nor span rows.
+    barred = r"<>\x1c-\x1f"
+    value = rf"""(?:"[^"{barred}]*+"|'[^'{barred}]*+'|[\w.-]++)"""
+    visible_style = rf'style="(?:(?!(?i:none))[^"&{barred}])*+"'
+    attributes = rf"(?:\s++(?:(?!style|colspan|rowspan)[a-z][a-z\d-]*+(?:={value})?+|{visible_style}))*+"
     end = rf"(?:>|{attributes}\s*+/?>)"
+
+    # A cell is closed, may span up to 99 columns, and holds text, known entities and inline tags.
     colspan = r"""(?: colspan=(?:"[1-9]\d?"|[1-9]\d?))?+"""
     entity = rf"&(?:{_NUMBERED_ENTITY}|{'|'.join(_NAMED_ENTITIES)});"
     text = rf"(?:[^<>&\x1c-\x1e]++|</?(?:a|span|b|i|em|strong|abbr|img){end}|{entity})*+"
     cell = rf"<t[dh](?:>|{attributes}{colspan}{attributes}\s*+>){text}</t[dh]>\s*+"
     rows = rf"(?:<tr{end}\s*+(?:{cell})++</tr>\s*+)++"
+
+    # A table has a head with some label, so it has text, and one body, which may be cut off after a row.
     has_label = r"(?=(?s:(?!</thead>).)*?[>\x1f]\w)"
     table = (
-        rf"<table{end}\s*+(?:<caption>{plain}]*+</caption>\s*+)?+"
+        rf"<table{end}\s*+(?:<caption>[^{barred}]*+</caption>\s*+)?+"
         rf"<thead>{has_label}\s*+{rows}</thead>\s*+<tbody>\s*+{rows}(?:</tbody>\s*+</table>|\z)"
     )
+
+    # Between tables stand text, other tags, and scripts without tags in them.
     script = rf"<script{end}(?:[^<]++|<\s)*+</script>"
     other = rf"[^<]++|</?(?!table|thead|script|style)(?:[a-z][a-z\d]*+|!DOCTYPE){end}"
     return rf"\A(?:{other}|{table}|{script})*+\z"

@@ -82,13 +82,12 @@ def _bucket_members(items: DataFrame, ratio: Fraction, crowded: int) -> DataFram
         parts = _bucket_sizes(deeper)
         work_if_split = parts.groupBy(F.col("parent").alias("bucket")).agg(F.sum(work).alias("work_if_split"))
         is_split = is_crowded & (F.coalesce("work_if_split", F.lit(0.0)) < work)
-        decided = checkpoint(
-            sizes.join(work_if_split, "bucket", "left").select(*sizes.columns, is_split.alias("split"))
-        )
+        decided = checkpoint(sizes.join(work_if_split, "bucket", "left").select(*_BUCKET, is_split.alias("split")))
 
         # Sets so small that they need no further common token can only meet in the present bucket.
         stays = ~F.col("split") | (_least_overlap(ratio) <= depth)
-        settled.append(members.join(decided, _BUCKET).where(stays).drop("split"))
+        staying = members.join(decided, _BUCKET).where(stays).drop("split")
+        settled.append(staying.join(checkpoint(_bucket_sizes(staying)), _BUCKET))
         members = deeper
         sizes = checkpoint(parts.join(decided.where("split").selectExpr("bucket AS parent"), "parent", "semi"))
     return checkpoint(reduce(DataFrame.unionByName, settled, members.join(sizes, _BUCKET)))

@@ -15,7 +15,7 @@ from touchline.sinks.tables import overwrite_table
 
 @dataclass(frozen=True)
 class BatchLog:
-    """One folder per batch. Writing a batch again replaces it, and readers see only finished batches."""
+    """One folder per batch. Readers see a new batch only once it is whole; writing it again replaces it."""
 
     spark: SparkSession
     path: str

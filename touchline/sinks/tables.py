@@ -42,9 +42,12 @@ class CatalogStore:
     database: str = "default"
 
     def overwrite(self, df: DataFrame, name: str) -> DataFrame:
-        table = f"{self.database}.{name}"
-        df.write.mode("overwrite").saveAsTable(table)
-        return df.sparkSession.table(table)
+        spark, table = df.sparkSession, f"{self.database}.{name}"
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.database})
+        # With its usual location spelled out, a table is replaced even if the catalog has forgotten it.
+        location = f"{spark.catalog.getDatabase(self.database).locationUri}/{name.lower()}"
+        df.write.saveAsTable(table, mode="overwrite", path=location)
+        return spark.table(table)
 
 
 @dataclass(frozen=True)
