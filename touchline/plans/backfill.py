@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchline.session import checkpoint, concurrently, new_folder
 from touchline.sinks import folders
 from touchline.sinks.tables import overwrite_table, read_parquet
-from touchline.sources.archive import DOCUMENT_TABLES, current, read_current, read_deliveries, table_path, union_all
+from touchline.sources.archive import DOCUMENT_TABLES, current, read_all_current, read_deliveries, table_path, union_all
 from touchline.tables.aliases import read_overrides
 from touchline.tables.layouts import ALL_LAYOUTS, TEXT, Layout
 from touchline.tables.publishing import find_extra_columns, full_table, stage
@@ -77,7 +77,7 @@ class Backfill:
     def _documents(self, number: int, n_slices: int) -> dict[str, DataFrame]:
         """A slice's current documents by source. Several slices share one pass that sorts the archive into them."""
         if n_slices == 1:
-            return {source: read_current(self.spark, self.data_dir, source) for source in DOCUMENT_TABLES}
+            return read_all_current(self.spark, self.data_dir)
         deliveries = read_deliveries(self.spark, self.data_dir)
         sliced = current(deliveries).withColumn("slice", F.pmod(F.hash("run_id"), n_slices))
         folder = self._once("documents", partial(overwrite_table, sliced, partition_by=["slice", "source"]))
@@ -88,7 +88,7 @@ class Backfill:
         def write(folder: str) -> None:
             decoded = DecodedRuns.from_documents(**self._documents(number, n_slices))
             complete = checkpoint(decoded.missing_tables().where("size(missing_tables) = 0"))
-            stage(decoded.aligned_rows(complete, read_overrides(self.spark, self.data_dir)), folder)
+            stage(decoded.only(complete).aligned_rows(read_overrides(self.spark, self.data_dir)), folder)
 
         return read_parquet(self.spark, self._once(f"aligned-{number}", write), PACKED_SCHEMA)
 

@@ -13,15 +13,16 @@ from touchline.operators.set_similarity import similar_pairs
 from touchline.operators.skew import with_group_total
 from touchline.session import checkpoint
 from touchline.sinks.tables import Store, as_store
-from touchline.sources.archive import SEASON
-from touchline.tables.aliases import ALIAS_SCOPE, OVERRIDE_KEY, alias_table, align, read_overrides, read_player_rows
+from touchline.sources.archive import SEASON, read_all_current
+from touchline.tables.aliases import ALIAS_SCOPE, OVERRIDE_KEY, alias_table, read_overrides, read_player_rows
 from touchline.tables.fantasy import fantasy_rows, read_fantasy_sheets
 from touchline.tables.layouts import FANTASY_PLAYERS, PLAYER_LAYOUTS, PLAYER_STANDARD, SEASON_PLAYERS
 from touchline.tables.pages import PLAYER_SPELLS
 from touchline.tables.profiles import PAGE_TOTALS, profiles
 from touchline.tables.publishing import publish, stage
+from touchline.tables.runs import DecodedRuns
 from touchline.tables.season import read_season_sheets, season_rows
-from touchline.tables.sheets import field, unpack
+from touchline.tables.sheets import belongs_to, field, unpack
 
 
 def _spellings(spark: SparkSession, data_dir: str, *more: Column) -> DataFrame:
@@ -52,9 +53,10 @@ def align_player_names(spark: SparkSession, data_dir: str, target: Store | str |
 
     Returns every row's name before and after, and whether it was kept, renamed or withheld.
     """
-    rows = checkpoint(read_player_rows(spark, data_dir))
-    aligned = stage(align(rows.where("source <> 'fantasy'"), alias_table(rows, read_overrides(spark, data_dir))))
-    publish(aligned, [SEASON_PLAYERS, *PLAYER_LAYOUTS], as_store(spark, target))
+    layouts = (SEASON_PLAYERS, *PLAYER_LAYOUTS)
+    decoded = DecodedRuns.from_documents(**read_all_current(spark, data_dir))
+    aligned = stage(decoded.aligned_rows(read_overrides(spark, data_dir)).where(belongs_to(*layouts)))
+    publish(aligned, layouts, as_store(spark, target))
     return aligned.selectExpr("run_id", "table_name", "raw_name", "name AS aligned_name", "status")
 
 

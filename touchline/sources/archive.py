@@ -69,6 +69,11 @@ def read_current(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     return current(read_deliveries(spark, data_dir, source))
 
 
+def read_all_current(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The current documents of all three sources, by source."""
+    return {source: read_current(spark, data_dir, source) for source in DOCUMENT_TABLES}
+
+
 def is_usable() -> Column:
     """Whether a fetch succeeded. An empty or malformed body is still usable."""
     return F.col("status").isNotNull() & (F.col("status") == 200) & F.col("body").isNotNull()
