@@ -136,7 +136,11 @@ ODD_CELLS = [
 BROKEN_FEEDS = [
     "", " ", "null", "[]", "{}", "[1, {}]", '[{"id": "1"}, null]', '{"id": "1"}', "[{'id': 1}]", '[{"id": NaN}]',
     '[{"id": "1"}] trailing', '[{"id": "1"}], [{"id": "2"}]', '[{"id": "1"}]]', '[{"id": "1"},]', '[{"id": "1"',
-    '[{"id": tru}]', '{"elements": 5}', "<html>Back soon</html>",
+    '[{"id": tru}]',
+    '{"elements": 5}',
+    "<html>Back soon</html>",
+    '[{"id": "1", "id": 2}, {"id": "3"}]',
+    '["{\\"a\\": 1}"]',
 ]
 
 

@@ -57,6 +57,15 @@ def test_records_keep_their_text(apply):
     assert records == [{"a": " xé ", "A": "12", "b.c": "true", "d": None, "e": ""}]
 
 
+def test_field_types_tell_quoted_from_bare_values(apply):
+    text = r'{"a": "1", "b": 1e999, "c": "say \"x\"\\", "d": true, "e": null, "f": {"g": 1}, "": [], "h": 1, "h": ""}'
+    [types] = apply(lambda value: json_text.field_types(json_text.mark_strings(value)), [text])
+    assert types == {
+        "a": "string", "b": "number", "c": "string", "d": "boolean",
+        "e": "null", "f": "object", "": "array", "h": "string",
+    }
+
+
 def test_folding(apply):
     cases = {"José  NÚÑEZ ": "jose nunez", "José": "jose", "O&#039;Dell-Smith": "o dell smith",
              "ØŁĐẞÆ": "oldssae", "İ\xa0Йо": "i ио", "?!": "", None: None}

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchline.functions.arrays import bind
+from touchline.functions.arrays import bind, constant, first_per_key, has_repeats
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
-# The JSON type that goes with the first character of a value's text; anything else is a number.
-_TYPE_BY_FIRST_CHARACTER = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+STRING_MARK = "s"
+# The JSON type that goes with the first character of a marked value's text; anything else is a number.
+_TYPE_BY_FIRST_CHARACTER = {STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
 def _enveloped(text: Column, data_type: str) -> Column:
@@ -42,14 +43,34 @@ def decode_json(text: Column, data_type: str) -> Column:
 
 def decode_records(text: Column) -> Column:
     """A JSON array of objects as maps from key to value text; null for any other document."""
-    return bind(
-        decode_json(text, "array<map<string, string>>"),
-        lambda records: F.when(F.size(F.array_compact(records)) == F.size(records), records),
-    )
 
+    def checked(records: Column) -> Column:
+        return F.when(F.size(F.array_compact(records)) == F.size(records), F.transform(records, _last_per_key))
+
+    return bind(decode_json(text, "array<map<string, string>>"), checked)
+
+
+def mark_strings(text: Column) -> Column:
+    """The document with ``STRING_MARK`` at the start of every string and key, so that decoding keeps types apart."""
+    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+"?)', f'"{STRING_MARK}$1')
+
+
+def field_types(marked_value: Column) -> Column:
+    """For the text of an object from a ``mark_strings`` document, the JSON type under each key; else null."""
+
+    def json_type(_: Column, value: Column) -> Column:
+        types = constant(_TYPE_BY_FIRST_CHARACTER, "map<string, string>")
+        return F.coalesce(F.when(value.isNull(), "null"), F.try_element_at(types, value.substr(1, 1)), F.lit("number"))
+
+    fields = F.from_json(F.when(marked_value.startswith("{"), marked_value), "map<string, string>")
+    types = F.transform_values(bind(fields, _last_per_key), json_type)
+    return F.transform_keys(types, lambda key, _: F.substr(key, F.lit(len(STRING_MARK) + 1)))
+
+
+def _last_per_key(record: Column) -> Column:
+    """Spark keeps all values of a key that an object repeats; JSON readers commonly let the last one win."""
+
+    def latest(entries: Column) -> Column:
+        return F.map_from_entries(first_per_key(entries, lambda entry: entry["key"]))
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, object or array."""
-    first_character = F.coalesce(F.to_json(value), F.lit("null")).substr(1, 1)
-    types = F.create_map(*(F.lit(text) for pair in _TYPE_BY_FIRST_CHARACTER.items() for text in pair))
-    return F.coalesce(F.try_element_at(types, first_character), F.lit("number"))
+    return F.when(has_repeats(F.map_keys(record)), bind(F.reverse(F.map_entries(record)), latest)).otherwise(record)

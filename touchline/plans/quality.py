@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.json_text import json_type
+from touchline.functions.json_text import STRING_MARK, field_types, mark_strings
 from touchline.operators import labels
 from touchline.operators.html_tables import html_tables
 from touchline.operators.json_tables import json_array_table
@@ -81,13 +81,16 @@ def stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the feeds' player records carry, with which JSON types, how often and since when."""
-    fantasy = json_array_table(read_current(spark, data_dir, "fantasy"), "body", "elements", "variant")
-    season = json_array_table(read_current(spark, data_dir, "season"), "body", None, "variant")
-    entries = F.explode(F.try_variant_get("record", "$", "map<string, variant>")).alias("field", "value")
+
+    def records(source: str, list_key: str | None) -> DataFrame:
+        feeds = read_current(spark, data_dir, source).withColumn("body", mark_strings(F.col("body")))
+        return json_array_table(feeds, "body", list_key, "string")
+
     return (
-        fantasy.unionByName(season)
-        .select("source", "doc_id", "snapshot", entries)
-        .groupBy("source", "field", json_type(F.col("value")).alias("json_type"))
+        records("fantasy", f"{STRING_MARK}elements")
+        .unionByName(records("season", None))
+        .select("source", "doc_id", "snapshot", F.explode(field_types(F.col("record"))).alias("field", "json_type"))
+        .groupBy("source", "field", "json_type")
         .agg(
             F.count("*").alias("n_records"),
             F.count_distinct("doc_id").alias("n_documents"),

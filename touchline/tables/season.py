@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,12 @@ from touchline.tables.sheets import ROW_KEY, feed_sheets
 
 def season_sheets(feeds: DataFrame) -> DataFrame:
     """One sheet per feed. Its rows are the records, as maps from key to unchanged value text."""
-    return feed_sheets(computed_once(feeds, {"rows": decode_records(F.col("body"))}), SEASON_PLAYERS.table_name)
+    return feed_sheets(computed_once(feeds, {"rows": _records()}), SEASON_PLAYERS.table_name)
+
+
+@cache
+def _records() -> Column:
+    return decode_records(F.col("body"))
 
 
 def read_season_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
