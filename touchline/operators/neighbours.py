@@ -67,23 +67,28 @@ def nearest_neighbours(points: DataFrame, k: int, cell_rows: int = CELL_ROWS) ->
     ``points`` has a unique bigint ``id``, a non-null ``label`` and a ``vector`` of finite doubles.
     It is read several times, so materialize it first.
     """
-    cells_within = F.arrow_udf(_cell_finder(points, cell_rows), "array<bigint>")
-    placed = checkpoint(points.select("id", "label", "vector", cells_within("vector", F.lit(0.0))[0].alias("cell")))
-    # Of identical points, k per label and 2k in all leave enough whichever label is excluded.
-    per_label = top_rows(placed, ["vector", "label"], ["id"], k).drop("rank")
-    candidates = checkpoint(top_rows(per_label, ["vector"], ["id"], 2 * k).drop("rank"))
+    # Of identical vectors, k per label and 2k in all leave enough candidates whichever label is excluded,
+    # and one per label can ask on behalf of its copies.
+    thinned = top_rows(points.select("id", "label", "vector"), ["vector", "label"], ["id"], k)
+    thinned = checkpoint(thinned.withColumnRenamed("rank", "copy"))
+    cells_within = F.arrow_udf(_cell_finder(thinned, cell_rows), "array<bigint>")
+    placed = checkpoint(thinned.withColumn("cell", cells_within("vector", F.lit(0.0))[0]))
+    queries = placed.where("copy = 1")
+    candidates = checkpoint(top_rows(placed, ["vector"], ["id"], 2 * k))
 
     def best(found: DataFrame) -> DataFrame:
-        return top_rows(found.drop("rank"), ["id"], ["distance", "other_id"], k)
+        return top_rows(found, ["id"], ["distance", "other_id"], k)
 
-    at_home = checkpoint(best(_search(placed.withColumn("radius", F.lit(math.inf)), candidates, k, cell_rows)))
+    at_home = checkpoint(best(_search(queries.withColumn("radius", F.lit(math.inf)), candidates, k, cell_rows)))
     radii = at_home.where(F.col("rank") == k).select("id", F.col("distance").alias("radius"))
     visitors = (
-        placed.join(radii, "id", "left")
+        queries.join(radii, "id", "left")
         .fillna({"radius": math.inf})
         .withColumn("cell", F.explode(F.array_remove(cells_within("vector", "radius"), F.col("cell"))))
     )
-    return best(at_home.drop("rank").unionByName(_search(visitors, candidates, k, cell_rows)))
+    answers = best(at_home.drop("rank").unionByName(_search(visitors, candidates, k, cell_rows)))
+    for_all_copies = points.join(answers.join(queries, "id").drop("id"), ["label", "vector"])
+    return for_all_copies.select("id", "other_id", "distance", "rank")
 
 
 def _cell_finder(points: DataFrame, cell_rows: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
