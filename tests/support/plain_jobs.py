@@ -254,9 +254,8 @@ def align_player_names(archive):
 
 @expected
 def name_match_coverage(archive):
-    for rows in grouped(
-        archive.aliases + [{**row, "league": None} for row in archive.aliases], "league", "source"
-    ).values():
+    overall = [{**row, "league": None} for row in archive.aliases]
+    for rows in grouped(archive.aliases + overall, "league", "source").values():
         unmatched = [row["raw_name"] for row in rows if row["canonical_name"] is None]
         methods = Counter(row["method"] for row in rows)
         yield {
@@ -424,9 +423,8 @@ def team_balance(archive):
 
 @expected
 def stat_leaders(archive):
-    for rows in grouped(
-        of_extreme_run(player_stats_long(archive), "table_name"), "run_id", "table_name", "stat"
-    ).values():
+    latest = of_extreme_run(player_stats_long(archive), "table_name")
+    for rows in grouped(latest, "run_id", "table_name", "stat").values():
         ranked = sorted((row["value"] for row in rows), reverse=True)[:5]
         yield from (
             {**row, "rank": ranked.index(row["value"]) + 1}
@@ -546,9 +544,8 @@ def feed_field_census(archive):
 @expected
 def unmatched_lookups(archive):
     for lookup, key, value in (("team", "team", "team_name"), ("position", "element_type", "position")):
-        for (run_id, missing), rows in grouped(
-            [r for r in archive.tables[FANTASY] if r[value] is None], "run_id", key
-        ).items():
+        unmatched = [row for row in archive.tables[FANTASY] if row[value] is None]
+        for (run_id, missing), rows in grouped(unmatched, "run_id", key).items():
             ids = sorted({row["id"] for row in rows} - {None})
             yield {"run_id": run_id, "lookup": lookup, "missing_id": missing, "n_rows": len(rows), "player_ids": ids}
 
@@ -638,9 +635,8 @@ def fantasy_changes(archive):
 
 @expected
 def player_master_upsert(archive):
-    for rows in grouped(
-        season_by_id([row for doc in archive.usable("season") for row in season_rows(doc)]), "id"
-    ).values():
+    records = season_by_id([row for doc in archive.usable("season") for row in season_rows(doc)])
+    for rows in grouped(records, "id").values():
         yield {
             **max(rows, key=itemgetter("snapshot", "fetched_at", "doc_id")),
             "first_snapshot": min(r["snapshot"] for r in rows),

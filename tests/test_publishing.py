@@ -13,8 +13,11 @@ from touchline.plans import documents, names, overwrites, players, refresh, tabl
 from touchline.plans.backfill import Backfill, backfill_all
 from touchline.sinks import folders
 from touchline.sinks.tables import CatalogStore, DatabaseStore, FolderStore, SeasonTable, in_process_database
+from touchline.sources.archive import read_current
+from touchline.sources.files import save_payloads, scan_payloads
 from touchline.tables import publishing
 from touchline.tables.layouts import ALL_LAYOUTS, PLAYER_LAYOUTS, PLAYER_MISC, SEASON_PLAYERS
+from touchline.tables.pages import page_table
 
 SCOPE = ["run_id", "league", "season", "snapshot"]
 
@@ -119,6 +122,12 @@ def test_the_season_table_has_a_column_for_every_key(spark, archives, tmp_path):
     assert_same_rows(rows_of(stored), records, stored.columns)
 
 
+def test_tables_can_be_built_from_a_tree_of_files(spark, archives, tmp_path):
+    save_payloads(read_current(spark, archives("odd").folder, "pages"), str(tmp_path))
+    table = page_table(scan_payloads(spark, str(tmp_path)), PLAYER_MISC)
+    assert_same_rows(rows_of(table), archives("odd").tables[PLAYER_MISC.table_name], table.columns)
+
+
 def test_broken_documents_are_quarantined_with_their_bodies(spark, archives, tmp_path):
     documents.validate_documents(spark, archives("odd").folder, str(tmp_path))
     broken = [

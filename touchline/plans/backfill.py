@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.skew import salt
 from touchline.session import checkpoint, concurrently, new_folder
 from touchline.sinks import folders
 from touchline.sinks.tables import overwrite_table, read_parquet
@@ -31,7 +32,8 @@ class Backfill:
     Runs are independent, so they are hashed into slices. A slice is decoded and aligned into a
     work folder, which a marker then records as finished. Each of its tables is written aside and
     renamed to ``<table>/slice=<n>``, so a part is either whole or absent. A restart skips every
-    step that has its marker or its folder. The target's file system must rename atomically.
+    step that has its marker or its folder. The target's file system must rename atomically, and
+    runs that reach the archive after the first start may need a load into a new target.
     """
 
     spark: SparkSession
@@ -79,7 +81,7 @@ class Backfill:
         if n_slices == 1:
             return read_all_current(self.spark, self.data_dir)
         deliveries = read_deliveries(self.spark, self.data_dir)
-        sliced = current(deliveries).withColumn("slice", F.pmod(F.hash("run_id"), n_slices))
+        sliced = current(deliveries).withColumn("slice", salt(["run_id"], n_slices))
         folder = self._once("documents", partial(overwrite_table, sliced, partition_by=["slice", "source"]))
         documents = read_parquet(self.spark, folder, sliced.schema).where(F.col("slice") == number)
         return {source: documents.where(F.col("source") == source) for source in DOCUMENT_TABLES}

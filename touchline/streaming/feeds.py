@@ -130,7 +130,7 @@ class FeedPairing(StreamJob):
         nearby = (
             self._records.read()
             .where(F.col("fetched_at").between(*(F.timestamp_micros(F.lit(end or 0)) for end in reach)))
-            .join(new, "run_id", "semi")
+            .join(new, ["run_id", "folded"], "semi")
         )
         # A repeated delivery counts in the batch that first brought it.
         records = keep_first(nearby, ["source", "doc_id", "folded"], ["batch"])

@@ -174,6 +174,11 @@ def read_packed_pages(spark: SparkSession, data_dir: str, *layouts: PageLayout)
     return pack_pages(read_page_sheets(spark, data_dir, *layouts))
 
 
+def page_table(pages: DataFrame, layout: PageLayout) -> DataFrame:
+    """One table's known columns from any DataFrame of pages: ``doc_id``, the run's scope, ``page`` and ``body``."""
+    return unpack(pack_pages(page_sheets(pages, [layout])), layout)
+
+
 def spells(packed: DataFrame) -> DataFrame:
     """The ``PLAYER_SPELLS`` rows with their ``occurrence`` and ``kind``.
 

@@ -63,7 +63,7 @@ def field_sql(layout: Layout, name: str, row: str = "") -> str:
     if name == layout.name_field:
         return f"{prefix}name"
     wanted = layout.fields[layout.names.index(name)]
-    return f"{prefix}{ARRAY_BY_TYPE[wanted.data_type]}[{layout.fields_of(wanted.data_type).index(wanted)}]"
+    return f"get({prefix}{ARRAY_BY_TYPE[wanted.data_type]}, {layout.fields_of(wanted.data_type).index(wanted)})"
 
 
 def field(layout: Layout, name: str) -> Column:
