@@ -61,12 +61,15 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_shard
     """
     weighted = checkpoint(edges.groupBy("src", "dst").agg(F.count("*").alias("weight")))
     n_shards = F.ceil(F.count("*") / edges_per_shard).alias("n_shards")
-    nodes = checkpoint(
+    nodes, measured = checkpoint_and_measure(
         weighted.selectExpr("stack(2, src, 0L, weight, dst, weight, 0L) AS (node, n_in, n_out)")
         .groupBy("node")
-        .agg(F.sum("n_in").alias("n_in"), F.sum("n_out").alias("n_out"), n_shards)
+        .agg(F.sum("n_in").alias("n_in"), F.sum("n_out").alias("n_out"), n_shards),
+        sharded=F.count_if(F.col("n_shards") > 1),
     )
     # A node with very many edges has them in several shards, and sends a copy of its flow to each.
+    # Without such nodes, the join reuses the previous step's partitioning.
+    join_keys = ["node", "shard"] if measured["sharded"] else ["node"]
     edge_shard = salt(["dst"], F.col("n_shards")).alias("shard")
     shares = weighted.withColumnRenamed("src", "node").join(nodes, "node")
     # An edge without a share leads from each node to itself and carries the node's earlier flows.
@@ -84,7 +87,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_shard
     flows = nodes.selectExpr("node", "array(1D) AS flow", "n_shards")
     for step in range(1, iterations + 1):
         sent = flows.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
-        flows = routes.join(sent, ["node", "shard"]).groupBy(F.expr("dst AS node")).agg(*next_step)
+        flows = routes.join(sent, join_keys).groupBy(F.expr("dst AS node")).agg(*next_step)
         if step % STEPS_PER_CHECKPOINT == 0 or step == iterations:
             flows = checkpoint(flows)
 

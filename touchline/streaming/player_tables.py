@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.rows import occurrence_index
 from touchline.session import concurrently
 from touchline.sinks.batches import BatchLog
 from touchline.sources.archive import SCOPE, current, union_all
@@ -76,11 +77,9 @@ def _outdated_pages(journal: DataFrame, batch_id: int) -> DataFrame:
 
     A batch journals at most one fetch of a page, so a page has no more rivals than there are batches.
     """
-    page = ["run_id", "table_name"]
-    fetches = journal.selectExpr(*page, "doc_id", "batch", "struct(fetched_at, doc_id, -batch) AS recency")
-    rivals = fetches.join(fetches.where(f"batch = {batch_id}").select(*page), page, "semi")
-    newest = rivals.groupBy(*page).agg(F.max("recency").alias("newest"))
-    outdated = rivals.join(newest, page).where("recency < newest")
+    page, newest_first = ["run_id", "table_name"], [F.desc("fetched_at"), F.desc("doc_id"), "batch"]
+    rivals = journal.join(journal.where(f"batch = {batch_id}").select(*page), page, "semi")
+    outdated = occurrence_index(rivals, page, newest_first).where("occurrence > 0")
     return outdated.selectExpr("table_name", "doc_id", "batch AS stored_in")
 
 
