@@ -87,7 +87,7 @@ def nearest_neighbours(points: DataFrame, k: int, cell_rows: int = CELL_ROWS) ->
         .withColumn("cell", F.explode(F.array_remove(cells_within("vector", "radius"), F.col("cell"))))
     )
     answers = best(at_home.drop("rank").unionByName(_search(visitors, candidates, k, cell_rows)))
-    for_all_copies = points.join(answers.join(queries, "id").drop("id"), ["label", "vector"])
+    for_all_copies = points.join(answers.join(placed, "id").drop("id"), ["label", "vector"])
     return for_all_copies.select("id", "other_id", "distance", "rank")
 
 
