@@ -48,13 +48,15 @@ def map_column(
     """
     added = StructType.fromDDL(schema)
     staged = df.withColumn(unused_name(df, "_source"), source).drop(*added.names, *drop)
+    result = StructType([*staged.schema.fields[:-1], *added.fields])
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             *carried, values = batch.columns
-            yield pa.record_batch([*carried, *compute(values)], names=[*batch.schema.names[:-1], *added.names])
+            yield pa.record_batch([*carried, *compute(values)], names=result.names)
 
-    return staged.mapInArrow(extend, StructType([*staged.schema.fields[:-1], *added.fields]))
+    # mapInArrow cannot read a column whose name holds a dot.
+    return staged.toDF(*(f"_{at}" for at in range(len(staged.columns)))).mapInArrow(extend, result)
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
