@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from touchline.operators import rows, sequences, skew
-from touchline.operators.joins import lookup
+from touchline.operators.joins import join_side, lookup
 
 
 def same(one, other):
@@ -41,6 +41,41 @@ def test_keep_first_follows_the_order_within_each_scope(spark, partitions):
     ] == [0, 1, 2, 3, 0]
 
 
+def test_keep_first_leaves_the_callers_columns_alone(spark):
+    df = spark.createDataFrame([("A", 7, 8), ("A", 9, 1)], "name string, Rank int, _rank int")
+    assert [row.asDict() for row in rows.keep_first(df, ["name"], ["Rank"]).collect()] == [df.first().asDict()]
+
+
+def test_the_loser_of_a_pair_gets_its_next_choice(spark):
+    rng = random.Random(2)
+    pairs = [(rng.randrange(9), left, right) for left in range(12) for right in rng.sample(range(12), 5)]
+    expected = []
+    for pair in sorted(pairs):
+        if all(pair[1] != taken[1] and pair[2] != taken[2] for taken in expected):
+            expected.append(pair)
+    df = spark.createDataFrame(pairs + pairs[:20], "cost int, a int, b int")
+    assert sorted(rows.one_to_one(df, "a", "b", "cost").collect()) == expected
+
+
+def test_candidates_are_evaluated_only_as_far_back_as_needed(spark):
+    first_sound, evaluated = {"sound": 0, "second": 1, "late": 20, "never": 99}, []
+
+    def evaluate(due):
+        evaluated.extend(due.select("key", "at").collect())
+        return due.where("at >= first_sound").withColumn("part", F.explode(F.lit([1, 2])))
+
+    candidates = [(key, at, first) for key, first in first_sound.items() for at in range(40)]
+    df = spark.createDataFrame(candidates, "key string, at int, first_sound int")
+    found = rows.first_accepted(df, ["key"], ["at"], evaluate).select("key", "at", "part").collect()
+    assert sorted(found) == [(key, first_sound[key], part) for key in ("late", "second", "sound") for part in (1, 2)]
+    assert sorted(evaluated) == sorted((key, at) for key, at, first in candidates if at < 2 or first > 1)
+
+
+def test_only_a_side_that_proves_small_is_broadcast(spark):
+    assert join_side(spark.range(10), 8)[1:] == (10, True)
+    assert join_side(spark.range(10), 1 << 22)[1:] == (10, False)
+
+
 def test_lookup_gives_null_without_a_match_and_stays_in_scope(spark):
     players = spark.createDataFrame([(1, 7), (1, 8), (1, None), (2, 7)], "run int, team int")
     teams = spark.createDataFrame([(1, 7, "A"), (1, None, "B"), (1, None, "C")], "run int, id int, name string")

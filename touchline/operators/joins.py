@@ -1,12 +1,35 @@
-"""Many-to-one lookups."""
+"""Many-to-one lookups, and joins that broadcast a side only after measuring it."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.session import checkpoint_and_measure
+
+BROADCAST_SETTING = "spark.touchline.maxBroadcastBytes"
+MAX_BROADCAST_BYTES = 16 << 20
+
+
+class JoinSide(NamedTuple):
+    rows: DataFrame
+    n_rows: int
+    is_broadcast: bool
+
+
+def join_side(df: DataFrame, row_bytes: Column | int) -> JoinSide:
+    """Save and measure one side of a join, and mark it for broadcast if it proves small.
+
+    A larger side is shuffled. Because it is read back from storage, both sides of that join come
+    straight from a shuffle, which is when adaptive execution splits the partitions of hot keys.
+    """
+    saved, measured = checkpoint_and_measure(df, n_rows=F.count("*"), n_bytes=F.sum(F.lit(row_bytes)))
+    is_small = (measured["n_bytes"] or 0) <= int(df.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+    return JoinSide(F.broadcast(saved) if is_small else saved, measured["n_rows"], is_small)
+
 
 def lookup(
     df: DataFrame, dim: DataFrame, key: str, dim_key: str, value: str, alias: str, scope: Sequence[str] = ()

@@ -5,14 +5,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.session import checkpoint
+
 Order = Sequence[Column | str]
 
 
+def unused_name(df: DataFrame, wanted: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {name.lower() for name in df.columns}
+    while wanted in taken:
+        wanted = f"_{wanted}"
+    return wanted
+
+
 def computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns in such a way that later filters and joins reuse their values.
 
@@ -31,23 +42,59 @@ def explode_once(df: DataFrame, array: str, position: str, item: str) -> DataFra
     return exploded.where(f"{position} IS NOT NULL")
 
 
-def top_rows(df: DataFrame, keys: Sequence[str], order: Order, limit: int, *, keep_ties: bool = False) -> DataFrame:
-    """The first ``limit`` rows of each key, with their ``rank`` from 1.
+def top_rows(
+    df: DataFrame, keys: Sequence[str], order: Order, limit: int, *, keep_ties: bool = False, name: str = "rank"
+) -> DataFrame:
+    """The first ``limit`` rows of each key, with their rank from 1 in column ``name``.
 
     Spark cuts every group down to the limit before the shuffle, so a hot key costs nothing extra.
     """
     rank = (F.rank() if keep_ties else F.row_number()).over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("rank", rank).where(f"rank <= {limit:d}")
+    return df.withColumn(name, rank).where(F.col(name) <= limit)
+
+
+def keep_first(
+    df: DataFrame, keys: Sequence[str], order: Order, scope: Sequence[str] = (), *, keep_ties: bool = False
+) -> DataFrame:
+    """The first row of each key by ``order``, with all its columns. Null keys form one group."""
+    rank = unused_name(df, "_rank")
+    return top_rows(df, [*scope, *keys], order, 1, keep_ties=keep_ties, name=rank).drop(rank)
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Order, scope: Sequence[str] = ()) -> DataFrame:
-    """The first row of each key by ``order``. Null keys form one group."""
-    return top_rows(df, [*scope, *keys], order, 1).drop("rank")
+def first_accepted(
+    candidates: DataFrame, keys: Sequence[str], order: Order, evaluate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Per key, the rows that the costly ``evaluate`` makes of the first candidate for which it makes any.
+
+    Only the first few candidates of each key are evaluated. Keys that they leave without rows try
+    ever more, until all are settled or out of candidates. The keys must not be null, ``order`` must
+    tell a key's candidates apart, and the evaluated rows must keep the columns of both.
+    """
+    waiting, accepted, n_tried, n_due = checkpoint(candidates), [], 0, 2
+    while True:
+        ranked = checkpoint(top_rows(waiting, keys, order, n_due + 1, name="_turn"))
+        accepted.append(checkpoint(evaluate(ranked.where(F.col("_turn").between(n_tried + 1, n_due)).drop("_turn"))))
+        unsettled = ranked.where(F.col("_turn") > n_due).join(accepted[-1], list(keys), "anti")
+        if unsettled.isEmpty():
+            return keep_first(union_all(accepted), keys, order, keep_ties=True)
+        waiting, n_tried, n_due = waiting.join(unsettled, list(keys), "semi"), n_due, 8 * n_due
 
 
 def one_to_one(pairs: DataFrame, left: str, right: str, cost: str, scope: Sequence[str] = ()) -> DataFrame:
-    """A one-to-one choice of pairs: each left asks for its cheapest right, which takes its cheapest asker."""
-    return keep_first(keep_first(pairs, [left], [cost, right], scope), [right], [cost, left], scope)
+    """The pairs that result from taking the cheapest one whose two ends are free, until none is left.
+
+    Each pass takes at once all pairs that are the cheapest for both their ends.
+    """
+    first_for = [F.row_number().over(Window.partitionBy(*scope, end).orderBy(cost, left, right)) for end in (left, right)]
+    chosen = []
+    while True:
+        marked = pairs.withColumn("_taken", (first_for[0] == 1) & (first_for[1] == 1))
+        is_used = [F.max("_taken").over(Window.partitionBy(*scope, end)) for end in (right, left)]
+        marked = checkpoint(marked.withColumn("_lost", is_used[0] | is_used[1]).where("_taken OR NOT _lost"))
+        chosen.append(marked.where("_taken").drop("_taken", "_lost"))
+        pairs = marked.where("NOT _taken").drop("_taken", "_lost")
+        if pairs.isEmpty():
+            return union_all(chosen)
 
 
 def occurrence_index(
@@ -65,3 +112,8 @@ def renumber_rows(df: DataFrame, order: Order, scope: Sequence[str], name: str =
 def with_blank_row(df: DataFrame) -> DataFrame:
     """``df`` plus one row of nulls. Spark's rollups and cubes need it to give a grand total for empty input."""
     return df.unionByName(df.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matching columns by name; a column that a frame lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
