@@ -1,4 +1,5 @@
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -58,19 +59,24 @@ def test_evidence_is_the_nearest_examples_by_tf_idf_over_the_whole_corpus(spark,
     assert set(model.vocabulary.to_pylist()) == set(RUDE)
     counts = [Counter(word for word in re.findall(r"\w+", text) if word in RUDE) for text in TEXTS]
     idf = {word: 1 + math.log(401 / (1 + sum(word in found for found in counts))) for word in RUDE}
-    rude = [number for number in range(400) if counts[number]]
-    vectors = [[(1 + math.log(counts[n][word])) * idf[word] if word in counts[n] else 0 for word in RUDE] for n in rude]
+
+    def vector(number):
+        n_others = len(TEXTS[number].split()) - counts[number].total()
+        weights = [(1 + math.log(counts[number][word])) * idf[word] if word in counts[number] else 0 for word in RUDE]
+        return [*weights, (1 + math.log(1 + n_others)) / 2]
+
+    cosines = plain.cosine_matrix(list(map(vector, range(400)))).round(12)
     scored = {row.doc_id: row for row in model.score(plain.documents(spark, TEXTS)).collect()}
-    for number, cosines in zip(rude, plain.cosine_matrix(vectors).round(12)):
-        nearest = sorted((-cosine, other) for cosine, other in zip(cosines, rude) if other < 300)[:15]
+    for number in range(0, 400, 5):
+        nearest = sorted((-cosines[number, other], other) for other in range(300))[:15]
         assert [(-one.cosine, one.example_id) for one in scored[number].evidence] == nearest
         assert scored[number].terms == sorted(counts[number])
     assert all((row.score > 0.9) if number % 5 == 0 else (row.score < 0.05) for number, row in scored.items())
 
 
 def test_odd_texts_repeated_rows_and_clashing_columns(spark, model):
-    toxic = [(50, "word " * 50_000 + "“GROBNIK”, BLORTÉ!"), (None, "vexwit snarfle")]
-    clean = [*enumerate(plain.ODD_TEXTS), (4, "a"), (None, None)]
+    toxic = [(50, "word " * 50_000 + "“GROBNIK”, BLORTÉ! " * 3), (None, "vexwit snarfle")]
+    clean = [*enumerate(plain.ODD_TEXTS), (4, "a"), (None, None), (51, "word " * 50_000 + "grobnik")]
     docs = plain.documents(spark, toxic + clean).withColumns({"score": F.lit("mine"), "_score": F.lit("mine")})
     assert Counter(map(tuple, model.drop_toxic(docs).collect())) == Counter((*row, "mine", "mine") for row in clean)
     assert all(0 < row.score < 1 for row in model.score(docs).collect())
@@ -89,7 +95,9 @@ def test_without_toxic_examples_nothing_is_rejected(spark, texts, verdicts, scor
     assert model.score(plain.documents(spark, ["anything"])).first().score == pytest.approx(score)
 
 
-def test_job_is_accurate_on_held_out_rows_and_never_cites_them(spark, corpus_dir):
+def test_job_is_accurate_on_held_out_rows_and_never_cites_them(spark):
+    # In the smaller samples, most of the rarer toxic words occur in no labelled text or in just one.
+    corpus_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in pq.read_table(f"{corpus_dir}/labels.parquet").to_pylist()}
     rows = score_toxicity(spark, corpus_dir).collect()
     held_out = {row.doc_id: row for row in rows if row.held_out and truth.get(row.doc_id) is not None}

@@ -2,8 +2,9 @@
 
 A few words make a long text toxic, so over all words its nearest examples would merely share its
 topic. The vector space is therefore spanned by the words that toxic examples hold significantly more
-often than clean ones. Their inverse document frequencies are counted over the whole corpus. The
-nearest examples vote, the nearer with more weight, and a logistic curve turns the vote into a probability.
+often than clean ones. Their inverse document frequencies are counted over the whole corpus. All
+other words count as one last term, so a lone telling word weighs less in a long text. The nearest
+examples vote, the nearer with more weight, and a logistic curve turns the vote into a probability.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from touchline.llm.batches import (
     text_parts,
 )
 from touchline.llm.block_max import BlockMaxIndex
-from touchline.llm.frames import unused_name
 from touchline.llm.word_encoder import readable_text
+from touchline.operators.rows import unused_name
 from touchline.session import checkpoint, checkpoint_and_measure
 
 THRESHOLD = 0.7
@@ -40,7 +41,11 @@ MAX_EXAMPLES = 50_000
 MAX_TERMS = 4096
 MAX_POSTINGS = 4_000_000
 # How many times as common a word must be in toxic examples as in clean ones.
-MIN_ENRICHMENT = 4
+MIN_ENRICHMENT = 10
+# Its likelihood ratio must reach this power of the number of words, since more words offer more flukes.
+SIGNIFICANCE_POWER = 2 / 3
+# What the last term, that of all other words, has in place of an inverse document frequency.
+OTHER_WORDS_WEIGHT = 0.5
 # The weight of a standing vote for "clean", which outvotes examples that are only faintly similar.
 DOUBT = 0.5
 
@@ -65,8 +70,8 @@ class ToxicityModel:
     def score(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
         """Replace the text by ``score``, from 0 to 1, the ``terms`` found in it, and its nearest examples as ``evidence``.
 
-        Evidence comes nearest first, ties to the smaller id. A text without any of the model's words,
-        as null and empty ones are, has none, and scores what such examples did. Texts are read whole,
+        Evidence comes nearest first, ties to the smaller id. A text without any telling word, as
+        null and empty ones are, has none, and scores what such examples did. Texts are read whole,
         each row gives one row, and nothing is shuffled. Other columns pass through, unless they bear
         one of the three names.
         """
@@ -81,11 +86,11 @@ class ToxicityModel:
         return scored.where(F.col(name) < threshold).drop(name)
 
     def _judge(self, texts: pa.Array) -> list[pa.Array]:
-        offsets, terms, counts = _count_terms(*_words(texts), self.vocabulary)
+        offsets, terms, counts = _vectors(texts, self.vocabulary)
         weights = _unit_weights(offsets, terms, counts, self.idf)
         nothing = np.empty(0, np.int64), np.empty(0)
         found = [
-            self.index.search(terms[start:end], weights[start:end], self.n_neighbours) if end > start else nothing
+            self.index.search(terms[start:end], weights[start:end], self.n_neighbours) if end - start > 1 else nothing
             for start, end in pairwise(offsets)
         ]
         found_offsets = offsets_of([len(numbers) for numbers, _ in found])
@@ -95,7 +100,7 @@ class ToxicityModel:
         evidence = pa.StructArray.from_arrays([self.example_ids[numbers], labels, cosines], ["example_id", "toxic", "cosine"])
         return [
             pa.array(_sigmoid(self.slope * votes + self.intercept)),
-            list_array(offsets, self.vocabulary.take(terms)),
+            list_array(offsets - np.arange(len(offsets)), self.vocabulary.take(terms[terms < len(self.vocabulary)])),
             list_array(found_offsets, evidence),
         ]
 
@@ -119,9 +124,9 @@ def fit_toxicity(
     examples = checkpoint(_sample_examples(texts, labels, max_examples))
     vocabulary = _telling_words(examples, max_terms)
     idf = _inverse_document_frequencies(texts, vocabulary)
-    vectors = _example_vectors(examples, vocabulary, max_postings)
+    vectors = _example_vectors(examples, vocabulary, n_neighbours, max_postings)
     (offsets, terms), (_, counts) = (list_parts(vectors[name].combine_chunks()) for name in ("terms", "counts"))
-    index = BlockMaxIndex(len(vocabulary), offsets, terms, _unit_weights(offsets, terms, counts, idf))
+    index = BlockMaxIndex(len(idf), offsets, terms, _unit_weights(offsets, terms, counts, idf))
     model = ToxicityModel(vocabulary, idf, index, vectors["doc_id"].to_numpy(), vectors["toxic"].to_numpy(), n_neighbours)
     return _calibrated(model, examples)
 
@@ -144,7 +149,7 @@ def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int) ->
 
 
 def _telling_words(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The words enriched in toxic examples, by a likelihood ratio that chance is unlikely to give any of the words."""
+    """The words that are significantly enriched in toxic examples, in alphabetical order."""
 
     def count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -169,7 +174,7 @@ def _telling_words(examples: DataFrame, max_terms: int) -> pa.Array:
 
     log_ratio = surprise("toxic") + surprise("clean")
     is_enriched = F.col("toxic") / total["toxic"] >= MIN_ENRICHMENT * F.col("clean") / total["clean"]
-    telling = holders.where(is_enriched & (log_ratio >= math.log(total["n_words"])))
+    telling = holders.where(is_enriched & (log_ratio >= SIGNIFICANCE_POWER * math.log(total["n_words"])))
     return pa.array(sorted(row.word for row in telling.orderBy(log_ratio.desc(), "word").take(max_terms)), pa.string())
 
 
@@ -188,18 +193,24 @@ def _inverse_document_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.
     counted = texts.select("text").mapInArrow(count_holders, "term long, holders long")
     for term, count in counted.groupBy("term").sum("holders").collect():
         holders[term] = count
-    return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
+    return np.append(1 + np.log((1 + holders[-1]) / (1 + holders[:-1])), OTHER_WORDS_WEIGHT)
 
 
-def _example_vectors(examples: DataFrame, vocabulary: pa.Array, max_postings: int) -> pa.Table:
-    """The term counts of examples that have any, by id, up to ``max_postings`` counts in all."""
+def _example_vectors(examples: DataFrame, vocabulary: pa.Array, n_neighbours: int, max_postings: int) -> pa.Table:
+    """The examples' term counts by id, up to ``max_postings`` counts in all.
+
+    Examples without a telling word all have the same direction. A few clean ones stand for them.
+    """
 
     def vectorize(texts: pa.Array) -> list[pa.Array]:
-        offsets, terms, counts = _count_terms(*_words(texts), vocabulary)
+        offsets, terms, counts = _vectors(texts, vocabulary)
         return [list_array(offsets, terms.astype(np.int32)), list_array(offsets, counts.astype(np.int32))]
 
-    counted = map_column(examples, F.col("text"), vectorize, "terms array<int>, counts array<int>", drop=["text"])
-    vectors = checkpoint(counted.where(F.size("terms") > 0).withColumn("turn", F.xxhash64("doc_id")))
+    schema = "terms array<int>, counts array<int>"
+    counted = checkpoint(map_column(examples, F.col("text"), vectorize, schema, drop=["text"]))
+    plain = counted.where("size(terms) = 1 AND toxic = 0").orderBy("doc_id").limit(n_neighbours)
+    telling = counted.where("size(terms) > 1").withColumn("turn", F.shiftrightunsigned(F.xxhash64("doc_id"), 1))
+    vectors = telling.union(plain.withColumn("turn", F.lit(-1)))
     sizes = vectors.select("turn", F.size("terms").alias("size")).toArrow().sort_by("turn")
     left_out = sizes["turn"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_postings]
     if len(left_out):
@@ -246,6 +257,16 @@ def _count_terms(offsets: np.ndarray, words: pa.Array, vocabulary: pa.Array) ->
     return np.searchsorted(cells >> 32, np.arange(len(offsets))), cells & 0xFFFFFFFF, counts
 
 
+def _vectors(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``_count_terms``, with a last term in every vector that counts the other words, from 1."""
+    word_offsets, words = _words(texts)
+    offsets, terms, counts = _count_terms(word_offsets, words, vocabulary)
+    n_words = np.diff(offsets_of(pc.binary_length(words).to_numpy() > 0)[word_offsets])
+    n_others = 1 + n_words - np.diff(offsets_of(counts)[offsets])
+    terms, counts = np.insert(terms, offsets[1:], len(vocabulary)), np.insert(counts, offsets[1:], n_others)
+    return offsets + np.arange(len(offsets)), terms, counts
+
+
 def _unit_weights(offsets: np.ndarray, terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     weights = (1 + np.log(counts)) * idf[terms]
     return weights / np.repeat(np.sqrt(_sums(offsets, weights**2)), np.diff(offsets))
