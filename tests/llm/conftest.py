@@ -3,7 +3,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from touchline.llm.frames import BROADCAST_SETTING
+from touchline.operators.joins import BROADCAST_SETTING
 
 
 @pytest.fixture(scope="session")

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from touchline.llm.batches import list_parts, map_column, map_groups, matrix, matrix_rows, per_worker, run_starts
 from touchline.llm.components import components, least_reachable
-from touchline.llm.frames import join_side
 from touchline.llm.tiles import BLOCK_SIZE, TILE, PairFilter, propose, tile_lists
 from touchline.llm.vectors import cosines, has_direction, scaled, units
+from touchline.operators.joins import join_side
 from touchline.operators.skew import with_group_total
 from touchline.session import checkpoint, checkpoint_and_measure
 

@@ -1,42 +1,15 @@
-"""DataFrame steps that several corpus operators share: size-checked joins and gapless numbering."""
+"""DataFrame steps that several corpus operators share."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.session import checkpoint, checkpoint_and_measure
-
-BROADCAST_SETTING = "spark.touchline.maxBroadcastBytes"
-MAX_BROADCAST_BYTES = 16 << 20
-
-
-class JoinSide(NamedTuple):
-    rows: DataFrame
-    n_rows: int
-    is_broadcast: bool
-
-
-def join_side(df: DataFrame, row_bytes: Column | int) -> JoinSide:
-    """Save and measure one side of a join, and mark it for broadcast if it proves small.
-
-    A larger side is shuffled. Because it is read back from storage, both sides of that join come
-    straight from a shuffle, which is when adaptive execution splits the partitions of hot keys.
-    """
-    saved, measured = checkpoint_and_measure(df, n_rows=F.count("*"), n_bytes=F.sum(F.lit(row_bytes)))
-    is_small = (measured["n_bytes"] or 0) <= int(df.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
-    return JoinSide(F.broadcast(saved) if is_small else saved, measured["n_rows"], is_small)
-
-
-def unused_name(df: DataFrame, wanted: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {name.lower() for name in df.columns}
-    while wanted in taken:
-        wanted = f"_{wanted}"
-    return wanted
+from touchline.operators.joins import join_side
+from touchline.operators.rows import unused_name
+from touchline.session import checkpoint
 
 
 def numbered(df: DataFrame, name: str, order: Sequence[Column], within: Sequence[str] = ()) -> DataFrame:

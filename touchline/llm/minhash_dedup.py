@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 
 from touchline.llm.batches import list_parts, map_column, map_groups, matrix
 from touchline.llm.components import components
-from touchline.llm.frames import join_side, quoted
+from touchline.llm.frames import quoted
 from touchline.llm.shingles import shingle_set, sketch
 from touchline.llm.tiles import BLOCK_SIZE, TILE, PairFilter, propose, tile_lists
+from touchline.operators.joins import join_side
 from touchline.operators.skew import salt, with_group_total
 from touchline.session import checkpoint
 

@@ -19,7 +19,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.frames import join_side, quoted, unused_name
+from touchline.llm.frames import quoted
+from touchline.operators.joins import join_side
+from touchline.operators.rows import unused_name
 from touchline.sinks.folders import make_folder
 
 LEDGER_SCHEMA = "blob binary, rule_version string, spans array<struct<start: long, end: long>>"

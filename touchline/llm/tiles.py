@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import even_cuts, list_array, map_groups, offsets_of, ranges
-from touchline.llm.frames import join_side
+from touchline.operators.joins import join_side
 from touchline.operators.skew import salt
 
 BLOCK_SIZE = 256
