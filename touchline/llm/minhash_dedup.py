@@ -115,8 +115,9 @@ def _suspects(signatures: DataFrame, sketches: DataFrame, similarity: Similarity
     """
     postings = signatures.select("id", F.posexplode("signature").alias("coordinate", "value"))
     lists = postings.groupBy("coordinate", "value").agg(F.count("*").alias("length"), F.min("id").alias("leader"))
+    # Shared lists are too many to broadcast. They are saved so that adaptive execution can split the long ones.
     shared = (
-        postings.join(join_side(lists.where("length > 1"), 40).rows, ["coordinate", "value"])
+        postings.join(checkpoint(lists.where("length > 1")), ["coordinate", "value"])
         .groupBy("id")
         .agg(
             F.sort_array(F.collect_list(F.struct("length", *_LIST))).alias("lists"), F.sum("length").alias("typicality")
