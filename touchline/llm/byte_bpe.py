@@ -8,6 +8,7 @@ so bytes are joined first and read as UTF-8 last.
 from __future__ import annotations
 
 import base64
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,10 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from touchline.llm.batches import list_array, list_parts, map_column, per_worker, text_array, text_parts
 from touchline.llm.word_encoder import WordEncoder, readable_text
 
-REPLACEMENT = "�".encode()
+REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
+
+_ENCODED = "ids array<int>, starts array<int>, ends array<int>"
+_DECODED = "bytes binary"
 
 
 def byte_characters() -> list[str]:
@@ -74,19 +78,8 @@ class ByteBpe:
         ones are encoded whole. Each row gives one row, repeated or not, and nothing is shuffled.
         Other columns pass through, unless they bear one of the three names.
         """
-        shared = per_worker(documents.sparkSession, (self._encoder, *self._character_tables()))
-
-        def encode_texts(texts: pa.Array) -> list[pa.Array]:
-            encoder, n_begun, begins_inside = shared()
-            lists = encoder.encode(texts)
-            offsets, ids = list_parts(lists)
-            begun = np.concatenate([np.zeros(1, np.int32), np.cumsum(n_begun[ids], dtype=np.int32)])
-            in_earlier_texts = np.repeat(begun[offsets[:-1]], np.diff(offsets))
-            starts, ends = begun[:-1] - in_earlier_texts - begins_inside[ids], begun[1:] - in_earlier_texts
-            return [lists, list_array(offsets, starts), list_array(offsets, ends)]
-
-        schema = "ids array<int>, starts array<int>, ends array<int>"
-        return map_column(documents, readable_text(text_column), encode_texts, schema, drop=[text_column])
+        bpe, text = per_worker(documents.sparkSession, self), readable_text(text_column)
+        return map_column(documents, text, lambda texts: bpe()._encode(texts), _ENCODED, drop=[text_column])
 
     def decode(self, encoded: DataFrame, ids_column: str = "ids") -> DataFrame:
         """Replace the ids by their exact ``bytes``, and by ``text``, which reads those as UTF-8.
@@ -95,19 +88,37 @@ class ByteBpe:
         there, while the ``bytes`` of neighbouring cuts still add up to the original. A null or unknown
         id decodes to U+FFFD, and a null array to nothing. Rows and other columns pass as in ``encode``.
         """
-        shared = per_worker(encoded.sparkSession, self._token_bytes)
-
-        def decode_ids(lists: pa.ListArray) -> list[pa.Array]:
-            token_bytes = shared()
-            offsets, ids = list_parts(lists)
-            unknown = len(token_bytes) - 1
-            known = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
-            token_offsets, data = text_parts(token_bytes.take(known))
-            return [text_array(token_offsets[offsets], data, pa.binary())]
-
-        decoded = map_column(encoded, F.col(ids_column), decode_ids, "bytes binary", drop=[ids_column])
+        bpe = per_worker(encoded.sparkSession, self)
+        decoded = map_column(encoded, F.col(ids_column), lambda ids: [bpe()._decode(ids)], _DECODED, drop=[ids_column])
         return decoded.withColumn("text", F.make_valid_utf8(F.col("bytes").cast("string")))
 
+    def round_trip(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
+        """``encode``, plus the ``bytes`` that the ids decode to. One step for both needs half the Python workers."""
+        bpe, text = per_worker(documents.sparkSession, self), readable_text(text_column)
+
+        def there_and_back(texts: pa.Array) -> list[pa.Array]:
+            ids, starts, ends = bpe()._encode(texts)
+            return [ids, starts, ends, bpe()._decode(ids)]
+
+        return map_column(documents, text, there_and_back, f"{_ENCODED}, {_DECODED}", drop=[text_column])
+
+    def _encode(self, texts: pa.Array) -> list[pa.Array]:
+        n_begun, begins_inside = self._character_tables
+        lists = self._encoder.encode(texts)
+        offsets, ids = list_parts(lists)
+        begun = np.concatenate([np.zeros(1, np.int32), np.cumsum(n_begun[ids], dtype=np.int32)])
+        in_earlier_texts = np.repeat(begun[offsets[:-1]], np.diff(offsets))
+        starts, ends = begun[:-1] - in_earlier_texts - begins_inside[ids], begun[1:] - in_earlier_texts
+        return [lists, list_array(offsets, starts), list_array(offsets, ends)]
+
+    def _decode(self, lists: pa.ListArray) -> pa.Array:
+        offsets, ids = list_parts(lists)
+        unknown = len(self._token_bytes) - 1
+        known = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
+        token_offsets, data = text_parts(self._token_bytes.take(known))
+        return text_array(token_offsets[offsets], data, pa.binary())
+
+    @cached_property
     def _character_tables(self) -> tuple[np.ndarray, np.ndarray]:
         """Per token: how many characters begin in it, and whether it begins inside one."""
         offsets, data = text_parts(self._token_bytes)

@@ -93,15 +93,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_eve
 def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, digests of its ids and of what they decode to, and the characters they cover."""
     bpe = ByteBpe.from_ranks(tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    return bpe.round_trip(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
-        "ids",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
         F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).alias("n_characters"),
     )
-    decoded_digest = F.sha2("bytes", 256).alias("decoded_sha256")
-    return bpe.decode(encoded).select("doc_id", "n_tokens", "ids_sha256", decoded_digest, "n_characters")
 
 
 def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
