@@ -83,7 +83,7 @@ def grid(rows):
 
 
 def tables(page):
-    """The (header rows, other rows) of each table, padded to its width."""
+    """The (header rows, other rows) of each table. All but the row of labels are padded to its width."""
     builder = TreeBuilder()
     builder.feed(page.replace("<!--", "").replace("-->", ""))
     builder.close()
@@ -99,5 +99,6 @@ def tables(page):
         parts = grid(head), grid(body) + grid(rows["tfoot"])
         width = max((len(row) for part in parts for row in part), default=0)
         if table.text().strip():
-            found.append(tuple([row + [""] * (width - len(row)) for row in part] for part in parts))
+            header, others = ([row + [""] * (width - len(row)) for row in part] for part in parts)
+            found.append((header[:-1] + parts[0][-1:], others))
     return found

@@ -9,7 +9,7 @@ from tests.support import plain_html
 from tests.support.made_up import html_table
 from touchline.functions import markup
 from touchline.functions.irregular_markup import read_tables
-from touchline.operators.html_tables import html_table_rows, html_tables
+from touchline.operators.html_tables import html_table_rows, html_tables, select_table, with_tables
 
 
 def regular(*cells):
@@ -26,6 +26,8 @@ CASES = {
     "short row": (regular("1"), [[["1", "", ""]]]),
     "colspan": (html_table("ABC", ["<tr><td colspan=2>0</td><td>1</td></tr>"]), [[["0", "0", "1"]]]),
     "rowspan": (html_table("ABC", ["<tr><td>a<td>b<td rowspan=9>c", "<tr><td>d"]), [[["a", "b", "c"], ["d", "", "c"]]]),
+    "wide colspan": ('<table><tr><td colspan="1200">a<td rowspan=0000000000002>b</table>', [[["a"] * 1200 + ["b"]]]),
+    "padded entity": (regular(f"&#{233:05000};", "&#99999999999;", ""), [[["é", "\N{REPLACEMENT CHARACTER}", ""]]]),
     "invalid spans": ("<table><tr><td colspan=0>a<td colspan=x rowspan=-1>b</table>", [[["a", "b"]]]),
     "commented out": (f"<!--{regular('1', '2', '3')}-->", [[["1", "2", "3"]]]),
     "upper case, unclosed": ("<TABLE><TR><TH>A<TH>B<TR><TD>1<TD>2</TABLE>", [[["1", "2"]]]),
@@ -57,6 +59,16 @@ def test_rows_of_page(case_rows, name):
     assert sorted((row.table_idx, row.row_idx, row.cells) for row in case_rows if row.name == name) == expected
 
 
+def test_a_page_whose_spans_cannot_be_copied_is_rejected(spark):
+    pages = spark.createDataFrame([("<table><tr><td colspan=99999999999>a</table>",)], "body string")
+    assert select_table(with_tables(pages), 0).first().problem == "too_large"
+
+
+def test_a_stray_cell_adds_no_label(spark):
+    [table] = html_tables(spark.createDataFrame([(regular(*"1234"),)], "body string")).collect()
+    assert (table.header[-1], table.rows) == ("A\nB\nC", ["1\n2\n3\n4"])
+
+
 def test_comment_markers_go_one_kind_after_the_other(spark):
     texts = [markup.uncomment_html(F.lit(text)) for text in ("a<!--b-->c", "-<!--->")]
     assert tuple(spark.range(1).select(*texts).first()) == ("abc", "")
@@ -70,7 +82,7 @@ def test_most_sample_pages_never_leave_the_jvm(spark, archives):
 PIECES = [
     "", "a", "7", "é", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\N{EM SPACE}", "/", ";", "$1", '"', " colspan=2",
     "&nbsp;", "&amp;", "&lt;", "&#32;", "&#x27;", "&#8217;", "&thinsp;",
-    "<b>", "</b>", '<a href="/p" title="colspan=3">', "</a>",
+    "<br>", '<br class="x" />', "<b>", "</b>", '<a href="/p" title="colspan=3">', "</a>",
 ]
 GAPS = st.sampled_from(["", "", "\n", " \n  "])
 CELLS = st.builds(
@@ -87,15 +99,25 @@ ROWS = st.lists(
     min_size=1,
     max_size=3,
 ).map("".join)
-TABLE = "<table>{gap}<thead>{gap}{head}<tr><th>A</th></tr></thead>{gap}<tbody>{gap}{body}</tbody></table>"
-TABLES = st.builds(TABLE.format, gap=GAPS, head=ROWS, body=ROWS)
+BODY, FOOT = "<tbody>{gap}{body}</tbody>{gap}", "<tfoot>{gap}{foot}</tfoot>{gap}"
+TABLES = st.builds(
+    lambda columns, sections, **parts: (
+        "<table>{gap}" + columns + "<thead>{gap}{head}<tr><th>A</th></tr></thead>{gap}" + sections + "</table>"
+    ).format(**parts),
+    st.sampled_from(["", '<caption>x</caption><colgroup>{gap}<col><col span="2"/></colgroup>{gap}']),
+    st.sampled_from([BODY, BODY + FOOT, FOOT + BODY, BODY + BODY]),
+    gap=GAPS,
+    head=ROWS,
+    body=ROWS,
+    foot=ROWS,
+)
 
 
 def test_both_readers_agree_with_a_tree_parser_on_regular_pages(spark):
     pages = []
 
     @settings(max_examples=400, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
-    @given(st.lists(TABLES, min_size=1, max_size=2).map("<p>text</p>".join))
+    @given(st.lists(TABLES, min_size=1, max_size=2).map("<p>text</p><style>td > a { color: red }</style>".join))
     def collect(page):
         pages.append(page)
 
@@ -123,5 +145,5 @@ SOUP = [
 @settings(max_examples=1500, database=None, derandomize=True, deadline=None)
 @given(st.lists(st.sampled_from(SOUP), max_size=14).map("".join))
 def test_no_tag_soup_makes_the_reader_fail(soup):
-    for table in read_tables("<table>" + soup):
+    for table in read_tables("<table>" + soup) or ():
         "".join(table["header"] + table["rows"]).encode()

@@ -1,7 +1,7 @@
 """Table extraction for the minority of pages whose markup needs an element stack.
 
-Hidden elements, row spans, unclosed cells, footers and rare entities are beyond built-in string
-functions. No input makes these helpers raise.
+Hidden elements, row spans, unclosed cells and rare entities are beyond built-in string functions.
+No input makes these helpers raise.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from typing import NamedTuple
 
 # Separates the cells of a row. Cell texts cannot contain it, because line breaks become spaces.
 CELL_BREAK = "\n"
-# The HTML standard's limit on colspan.
-MAX_COLSPAN = 1000
+# A page's tables travel as one row, so a page whose spans add more characters than this is rejected.
+MAX_SPANNED_CHARACTERS = 1 << 26
 
 # Elements that have no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -36,9 +36,9 @@ _CELL_START = re.compile(rf"<[tT][dhDH]{_HARMLESS}")
 _INNER_TAG = re.compile(rf"</?[a-zA-Z]++{_HARMLESS}")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
-_SPAN = re.compile(r"\s*\+?0*([1-9][0-9]{0,8})")
+_SPAN = re.compile(r"\s*\+?0*([1-9][0-9]*)")
 _BREAKS = re.compile(r"\s{2,}|[\r\n]")
-_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
+_LONG_ENTITY_NUMBER = re.compile(r"(?<=&#)[0-9]{8,}")
 
 
 class Cell(NamedTuple):
@@ -61,6 +61,16 @@ class Table:
     sections: dict[str, list[Row]] = field(default_factory=lambda: {"thead": [], "tbody": [], "tfoot": []})
     has_text: bool = False
 
+    def spanned_characters(self) -> int:
+        """At most how much copying the spanning cells, and padding the other rows to match, adds."""
+        rows = [row for section in self.sections.values() for row in section]
+        cells = (cell for row in rows if not row.is_simple for cell in row.cells if isinstance(cell, Cell))
+        return sum(
+            cell.colspan * (len(rows) + min(cell.rowspan, len(rows)) * sum(map(len, cell.pieces)))
+            for cell in cells
+            if cell.colspan > 1 or cell.rowspan > 1
+        )
+
 
 class Element(NamedTuple):
     """An open element, with the table, section, row and cell that its content belongs to."""
@@ -73,16 +83,17 @@ class Element(NamedTuple):
     pieces: list[str] | None = None
 
 
-def read_tables(page: str) -> list[dict]:
-    """The ``header`` and ``rows`` of every visible table that has text, in document order."""
-    found = []
-    for table in _collect_tables(page):
+def read_tables(page: str) -> list[dict] | None:
+    """The ``header`` and ``rows`` of every visible table that has text, in order; None if they are too large."""
+    found, tables = [], [table for table in _collect_tables(page) if table.has_text]
+    if sum(table.spanned_characters() for table in tables) > MAX_SPANNED_CHARACTERS:
+        return None
+    for table in tables:
         head, body, foot = table.sections.values()
         if not head:
             split = next((i for i, row in enumerate(body) if row.has_data), len(body))
             head, body = body[:split], body[split:]
-        if table.has_text:
-            found.append({"header": _spread(head), "rows": _spread(body) + _spread(foot)})
+        found.append({"header": _spread(head), "rows": _spread(body) + _spread(foot)})
     return found
 
 
@@ -103,7 +114,12 @@ def _collect_tables(page: str) -> list[Table]:
 
 
 def _decoded(text: str) -> str:
-    return html.unescape(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+    return html.unescape(_LONG_ENTITY_NUMBER.sub(lambda digits: str(_number(digits[0])), text)) if "&" in text else text
+
+
+def _number(digits: str) -> int:
+    """Python's ``int`` refuses very long digit strings. Numbers too large for any use all read alike."""
+    return int(min(float(digits), 2.0**53))
 
 
 def _tidy(text: str) -> str:
@@ -155,7 +171,7 @@ def _open(stack: list[Element], tables: list[Table], tag: str, attribute_text: s
             table.sections[section].append(row := Row())
         elif tag in ("td", "th"):
             colspan, rowspan = _span(attributes.get("colspan", "")), _span(attributes.get("rowspan", ""))
-            row.cells.append(Cell(pieces := [], min(colspan, MAX_COLSPAN), rowspan))
+            row.cells.append(Cell(pieces := [], colspan, rowspan))
             row.has_data |= tag == "td"
             row.is_simple = False
         elif tag != "caption":
@@ -181,7 +197,7 @@ def _close(stack: list[Element], tag: str) -> None:
 
 def _span(value: str) -> int:
     digits = _SPAN.match(value)
-    return int(digits[1]) if digits else 1
+    return _number(digits[1]) if digits else 1
 
 
 def _spread(rows: list[Row]) -> list[str]:

@@ -3,9 +3,10 @@
 A *line* is one table row: its cell texts joined by line feeds, which no cell text contains. Lines
 are several times smaller than arrays of cells and are split only where single cells are needed.
 
-Most pages are regular: every table is a ``thead`` followed by a ``tbody``, every cell is closed,
-and nothing is hidden or spans rows. Built-in string functions turn their tags into separator
-characters and split on those, without touching single cells. Only other pages are sent to Python.
+Most pages are regular: every table is a ``thead`` followed by a ``tbody`` and perhaps a ``tfoot``,
+every cell is closed, and nothing is hidden or spans rows. Built-in string functions turn their tags
+into separator characters and split on those, without touching single cells. Only other pages are
+sent to Python.
 """
 
 from __future__ import annotations
@@ -45,19 +46,21 @@ def _regular_page_pattern() -> str:
     # A cell is closed, may span up to 99 columns, and holds text, known entities and inline tags.
     colspan = r"""(?: colspan=(?:"[1-9]\d?"|[1-9]\d?))?+"""
     entity = rf"&(?:{_NUMBERED_ENTITY}|{'|'.join(_NAMED_ENTITIES)});"
-    text = rf"(?:[^<>&\x1c-\x1e]++|</?(?:a|span|b|i|em|strong|abbr|img){end}|{entity})*+"
+    text = rf"(?:[^<>&\x1c-\x1e]++|</?(?:a|span|b|i|em|strong|abbr|img){end}|<br{end}|{entity})*+"
     cell = rf"<t[dh](?:>|{attributes}{colspan}{attributes}\s*+>){text}</t[dh]>\s*+"
     rows = rf"(?:<tr{end}\s*+(?:{cell})++</tr>\s*+)++"
 
-    # A table has a head with some label, so it has text, and one body, which may be cut off after a row.
+    # A table has a head with some label, so it has text. It may be cut off after a row of its body.
     has_label = r"(?=(?s:(?!</thead>).)*?[>\x1f]\w)"
+    preamble = rf"(?:(?:<caption>[^{barred}]*+</caption>|</?col(?:group)?+{end})\s*+)*+"
+    bodies, foot = rf"(?:<tbody>\s*+{rows}(?:</tbody>\s*+|\z))++", rf"<tfoot>\s*+{rows}</tfoot>\s*+"
     table = (
-        rf"<table{end}\s*+(?:<caption>[^{barred}]*+</caption>\s*+)?+"
-        rf"<thead>{has_label}\s*+{rows}</thead>\s*+<tbody>\s*+{rows}(?:</tbody>\s*+</table>|\z)"
+        rf"<table{end}\s*+{preamble}<thead>{has_label}\s*+{rows}</thead>\s*+"
+        rf"(?:{foot}{bodies}|{bodies}(?:{foot})?+)(?:</table>|\z)"
     )
 
-    # Between tables stand text, other tags, and scripts without tags in them.
-    script = rf"<script{end}(?:[^<]++|<\s)*+</script>"
+    # Between tables stand text, other tags, and scripts and style sheets without tags in them.
+    script = "|".join(rf"<{tag}{end}(?:[^<]++|<\s)*+</{tag}>" for tag in ("script", "style"))
     other = rf"[^<]++|</?(?!table|thead|script|style)(?:[a-z][a-z\d]*+|!DOCTYPE){end}"
     return rf"\A(?:{other}|{table}|{script})*+\z"
 
@@ -85,15 +88,15 @@ def regular_tables(compacted: Column) -> Column:
     """The ``header`` and ``rows`` of each table of a regular ``compact`` page."""
 
     def table(rest_of_page: Column) -> Column:
-        sections = F.split(F.substring_index(rest_of_page, "</tbody>", 1), r"</thead>\s*+", 2)
-        both = F.transform(sections, _lines)
+        sections = F.split(F.substring_index(rest_of_page, "</table>", 1), r"</thead>\s*+", 2)
+        both = F.transform(F.transform(F.transform(sections, _foot_last), _without_break_tags), _lines)
         return bind(both, lambda parts: F.struct(parts[0].alias("header"), parts[1].alias("rows")))
 
     return F.transform(F.filter(F.split(compacted, r"<thead>\s*+"), lambda _, index: index > 0), table)
 
 
 def irregular_tables(page: Column) -> Column:
-    """The ``header`` and ``rows`` of each visible table with text, for any page; none for a null page."""
+    """The ``header`` and ``rows`` of each visible table with text, for any page; null if they are too large."""
     return F.arrow_udf(_read_pages, TABLES_TYPE)(F.make_valid_utf8(uncomment_html(page)))
 
 
@@ -109,7 +112,10 @@ def cell_at(line: Column, position: Column) -> Column:
 
 
 def rectangular(table: Column) -> Column:
-    """The table with every line filled up with empty cells to the width of its widest."""
+    """The table with every line filled up with empty cells to the width of its widest.
+
+    The last header line stays as it is, because a stray cell in the body adds no column label.
+    """
 
     def breaks(line: Column) -> Column:
         return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(CELL_BREAK)))
@@ -118,7 +124,9 @@ def rectangular(table: Column) -> Column:
         def pad(line: Column) -> Column:
             return F.concat(line, F.repeat(F.lit(CELL_BREAK), counts[0] - breaks(line)))
 
-        padded = F.struct(*(F.transform(table[part], pad).alias(part) for part in ("header", "rows")))
+        n_groups = F.size(table["header"]) - 1
+        header = F.transform(table["header"], lambda line, at: F.when(at < n_groups, pad(line)).otherwise(line))
+        padded = F.struct(header.alias("header"), F.transform(table["rows"], pad).alias("rows"))
         return F.when(F.size(counts) > 1, padded).otherwise(table)
 
     counts = F.array_distinct(F.transform(F.concat(table["header"], table["rows"]), breaks))
@@ -137,6 +145,15 @@ def _replace_all(text: Column, replacements: Mapping[str, str]) -> Column:
     return text
 
 
+def _foot_last(section: Column) -> Column:
+    swapped = F.array_join(F.reverse(F.split(section, r"</tfoot>\s*+", 2)), "")
+    return F.when(section.startswith("<tfoot>"), swapped).otherwise(section)
+
+
+def _without_break_tags(section: Column) -> Column:
+    return F.when(section.contains("<br"), F.regexp_replace(section, "<br[^>]*+>", "\n")).otherwise(section)
+
+
 def _lines(section: Column) -> Column:
     """The lines of a regular table's head or body."""
     quoted = r""""[^"]*+"|'[^']*+'"""

@@ -19,8 +19,8 @@ from touchline.operators.rows import explode_once
 def with_tables(pages: DataFrame, col: str = "body") -> DataFrame:
     """Add ``tables``: the page's visible tables that have text, in order, commented-out ones included.
 
-    Spans are copied to the places they cover, footers follow the body, and every row is as wide
-    as its table.
+    Spans are copied to the places they cover, footers follow the body, and every body row is as
+    wide as its table. ``tables`` is null for a page whose spans are too large to copy.
     """
     return (
         pages.withColumn("_compact", markup.compact(F.col(col)))
@@ -40,21 +40,25 @@ def _tables() -> Column:
 
 def html_tables(pages: DataFrame, col: str = "body") -> DataFrame:
     """The table frame of all pages, with ``table_idx`` counting from 0. The page text is dropped."""
-    tables = explode_once(with_tables(pages, col).drop(col), "tables", "table_idx", "_table")
-    return tables.selectExpr("* EXCEPT (_table)", "_table.*")
+    return one_row_per_table(with_tables(pages, col).drop(col))
+
+
+def one_row_per_table(pages: DataFrame) -> DataFrame:
+    """Replace the array ``tables`` by ``table_idx`` and the fields of each table."""
+    return explode_once(pages, "tables", "table_idx", "_table").selectExpr("* EXCEPT (_table)", "_table.*")
 
 
 def select_table(pages: DataFrame, index: int | str) -> DataFrame:
     """The table frame of one table of each ``with_tables`` row; ``index`` is a number or names a column.
 
-    A page without that table keeps its row, with ``problem`` set to ``missing_table``.
+    A page without that table keeps its row, with ``problem`` set to ``missing_table`` or ``too_large``.
     """
     table = f"get(tables, {index})"
     return pages.selectExpr(
         "* EXCEPT (tables)",
         f"{table}.header AS header",
         f"{table}.`rows` AS `rows`",
-        f"IF({table} IS NULL, 'missing_table', NULL) AS problem",
+        f"CASE WHEN tables IS NULL THEN 'too_large' WHEN {table} IS NULL THEN 'missing_table' END AS problem",
     )
 
 
