@@ -141,6 +141,7 @@ BROKEN_FEEDS = [
     "<html>Back soon</html>",
     '[{"id": "1", "id": 2}, {"id": "3"}]',
     '["{\\"a\\": 1}"]',
+    '[{"id": "1"}]], "x": [1', '[{"id": "1"}], "x": null', '[{"id": "1"}], "x": null}}', '[{"id": "1"}]}, "x": {"y": 1',
 ]
 
 

@@ -15,18 +15,26 @@ _TYPE_BY_FIRST_CHARACTER = {STRING_MARK: "string", "{": "object", "[": "array",
 
 
 def _enveloped(text: Column, data_type: str) -> Column:
-    """Decode inside an envelope, because ``from_json`` alone ignores whatever follows the first value."""
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    return F.from_json(envelope, f"values array<{data_type}>, closed boolean, error string", _STRICT)
+    """Decode inside an envelope, because ``from_json`` alone ignores whatever follows the first value.
+
+    The envelope ends in a key that the text cannot forge: its own hash.
+    """
+    envelope = F.concat(F.lit('{"values":{"text":'), text, F.lit(',"'), _seal(text), F.lit('":null}}'))
+    return F.from_json(envelope, f"values map<string, {data_type}>, error string", _STRICT)
+
+
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
-def _is_flawless(envelope: Column) -> Column:
-    return (envelope["error"].isNull() & envelope["closed"] & (F.size(envelope["values"]) == 1)).eqNullSafe(True)
+def _is_flawless(envelope: Column, text: Column) -> Column:
+    is_intact = F.map_keys(envelope["values"]) == F.array(F.lit("text"), _seal(text))
+    return (envelope["error"].isNull() & is_intact).eqNullSafe(True)
 
 
 def is_valid_json(text: Column) -> Column:
     """Whether ``text`` is exactly one well-formed JSON value."""
-    return bind(_enveloped(text, "string"), _is_flawless)
+    return bind(_enveloped(text, "string"), lambda envelope: _is_flawless(envelope, text))
 
 
 def decode_json(text: Column, data_type: str) -> Column:
@@ -37,7 +45,7 @@ def decode_json(text: Column, data_type: str) -> Column:
     """
     return bind(
         _enveloped(text, data_type),
-        lambda envelope: F.when(_is_flawless(envelope) | is_valid_json(text), F.get(envelope["values"], 0)),
+        lambda envelope: F.when(_is_flawless(envelope, text) | is_valid_json(text), envelope["values"]["text"]),
     )
 
 
