@@ -2,10 +2,12 @@
 
 import json
 import math
+import os
 import statistics
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import plain_jobs
 from tests.support.compare import rows_of
@@ -14,6 +16,7 @@ from tests.support.plain_archive import SEASON, grouped, of_extreme_run
 from touchline.models import styles
 from touchline.models.forecasts import goals_forecast
 from touchline.models.name_matcher import MODEL_NAME, name_match_model, score_pairs
+from touchline.models.training import feature_vector
 
 
 def on(job, *archives):
@@ -141,6 +144,18 @@ def test_the_matcher_agrees_with_later_verdicts(results, job, archive):
     assert statistics.mean(row["predicted"] == row["same_player"] for row in decided) >= 0.85
 
 
+def test_the_matcher_is_right_nine_times_in_ten_given_enough_verdicts(spark):
+    rows = name_match_model(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).dropna(subset="same_player").collect()
+    assert len(rows) >= 500 and statistics.mean(row.predicted == row.same_player for row in rows) >= 0.9
+
+
+def test_huge_inputs_keep_their_order_and_ordinary_ones_their_size(spark):
+    values = [-math.inf, -1e9, -1e7, -3.0, None, 250.0, 1e7, 1e9, 1e200, math.inf]
+    features = list(spark.range(1).select(feature_vector(*map(F.lit, values))).first().features)
+    assert features == sorted(set(features)) and math.isfinite(sum(value * value for value in features))
+    assert features[3:6] == pytest.approx([-3, 0, 250], rel=1e-3)
+
+
 def test_a_saved_matcher_scores_new_pairs(spark, archives, tmp_path):
     name_match_model(spark, archives("sample").folder, str(tmp_path))
     pairs = [("Marta Okonkwo", "Márta Okonkwo da Silva", "pages"), ("Marta Okonkwo", "Piet Lindqvist", "pages")]

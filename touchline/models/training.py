@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from touchline.session import checkpoint_and_measure
 
 SEED = 17
-# Scraped numbers can be absurd. Clipping inputs keeps every sum of squares finite.
-FEATURE_LIMIT = 1e6
+# Scraped numbers can be absurd. From about this size on, inputs grow only as their logarithm.
+FEATURE_SCALE = 1e6
 
 
 class SeasonSplit(NamedTuple):
@@ -31,12 +32,17 @@ def split_by_season(examples: DataFrame) -> SeasonSplit:
 
 
 def feature_vector(*values: Column) -> Column:
-    """Column ``features`` as MLlib wants it. A null input counts as 0, so no row is lost."""
-    bounded = F.transform(
-        F.array(*values).cast("array<double>"),
-        lambda value: F.greatest(F.lit(-FEATURE_LIMIT), F.least(F.coalesce(value, F.lit(0.0)), F.lit(FEATURE_LIMIT))),
-    )
-    return array_to_vector(bounded).alias("features", metadata={"ml_attr": {"num_attrs": len(values)}})
+    """Column ``features`` as MLlib wants it. A null or undefined input counts as 0, so no row is lost.
+
+    Huge inputs are compressed, keeping their order, so that every sum of squares stays finite.
+    """
+
+    def compressed(value: Column) -> Column:
+        size = F.least(F.abs(value), F.lit(sys.float_info.max))
+        return F.coalesce(F.nanvl(F.signum(value), F.lit(0.0)), F.lit(0.0)) * FEATURE_SCALE * F.log1p(size / FEATURE_SCALE)
+
+    inputs = F.transform(F.array(*values).cast("array<double>"), compressed)
+    return array_to_vector(inputs).alias("features", metadata={"ml_attr": {"num_attrs": len(values)}})
 
 
 def predict_newest_season(examples: DataFrame, label: str, prediction: str) -> DataFrame:
