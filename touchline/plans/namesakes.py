@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.names import edit_share, fold
+from touchline.functions.names import edit_share, fold, words
 from touchline.operators.rows import one_to_one, renumber_rows
 from touchline.session import checkpoint
 from touchline.sources.archive import union_all
@@ -21,8 +21,6 @@ from touchline.tables.sheets import unpack
 # Entries are one person up to this cost, where a wrong club, position or goal count each cost about 1.
 MAX_COST = 5.0
 MAX_COST_UNDER_ANOTHER_NAME = 2.5
-# The sources abbreviate clubs differently but agree on their first letters.
-CLUB_LETTERS = 4
 MINUTES_BAND = 60
 
 # The struct columns that identify an entry in its own source; an entry has one, and a person up to three.
@@ -36,7 +34,7 @@ def split_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
     without a fitting record leaves its columns null. ``person_no`` numbers a name's bearers from 1.
     """
     readers = (_page_entries, _fantasy_entries, _feed_entries)
-    entries = checkpoint(_comparable(union_all(read(spark, data_dir) for read in readers)))
+    entries = checkpoint(_comparable(_in_runs_with_namesakes(union_all(read(spark, data_dir) for read in readers))))
     pages, fantasy, feed = (entries.where(f"{record} IS NOT NULL") for record in _RECORDS)
     people = _merge(checkpoint(_merge(pages, fantasy)), feed).where("shared_name IS NOT NULL")
     return renumber_rows(people, ["entry"], scope=["run_id", "shared_name"]).selectExpr(
@@ -80,15 +78,46 @@ def _feed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _comparable(entries: DataFrame) -> DataFrame:
-    """Each entry's ``facts`` in a common form, and its ``shared_name`` if some source has that name twice."""
-    first_words = F.regexp_replace("clubs", r"(?U)(?<=\w)\s[^,]*", "")
-    folded = entries.withColumns({"name": fold(F.col("name")), "clubs": fold(first_words)})
-    clubs = F.expr(f"transform(split(clubs, ' '), club -> left(club, {CLUB_LETTERS})) AS clubs")
-    facts = F.struct("name", clubs, F.expr("left(position, 1) AS position"), "minutes", "goals", "assists")
+def _in_runs_with_namesakes(entries: DataFrame) -> DataFrame:
+    """The entries of runs that have any, with folded names and a ``shared_name`` if some source has that name twice."""
     bearers = F.greatest(*(F.count(record).over(Window.partitionBy("run_id", "name")) for record in _RECORDS))
-    shared_name = F.when((bearers > 1) & (F.col("name") != ""), F.col("name"))
-    return folded.select("run_id", "entry", facts.alias("facts"), shared_name.alias("shared_name"), *_RECORDS)
+    return checkpoint(
+        entries.withColumn("name", fold(F.col("name")))
+        .repartition("run_id")
+        .withColumn("shared_name", F.when((bearers > 1) & (F.col("name") != ""), F.col("name")))
+        .withColumn("n_shared", F.count("shared_name").over(Window.partitionBy("run_id")))
+        .where("n_shared > 0")
+    )
+
+
+def _comparable(entries: DataFrame) -> DataFrame:
+    """Each entry's ``facts`` in a common form."""
+    facts = F.struct("name", "clubs", F.expr("left(position, 1) AS position"), "minutes", "goals", "assists")
+    with_clubs = entries.drop("clubs").join(_common_clubs(entries), ["run_id", "entry"], "left")
+    return with_clubs.select("run_id", "entry", facts.alias("facts"), "shared_name", *_RECORDS)
+
+
+def _common_clubs(entries: DataFrame) -> DataFrame:
+    """Each entry's ``clubs``, as whole folded names that mean the same in all sources.
+
+    Players with a name of their own and a single club vote on what a source's club is called in the
+    first source that lists them. A club without votes keeps its name.
+    """
+    same_name, same_club = Window.partitionBy("run_id", "name"), Window.partitionBy("run_id", "source", "club")
+    may_vote = F.expr("shared_name IS NULL AND name <> '' AND NOT contains(clubs, ',')")
+    vote = F.when(may_vote, F.min(F.when(may_vote, F.struct("source", "club"))).over(same_name))
+    n_votes = F.count("vote").over(Window.partitionBy("run_id", "source", "club", "vote"))
+    winner = F.min(F.when(F.col("n_votes") > 0, F.struct("vote.source", -F.col("n_votes"), "vote.club"))).over(same_club)
+    return (
+        entries.selectExpr("*", "entry.source", "explode(split(clubs, ',')) AS club")
+        .withColumn("club", fold(F.col("club")))
+        .repartition("run_id")
+        .withColumn("vote", vote)
+        .withColumn("n_votes", n_votes)
+        .withColumn("club", F.nullif(F.coalesce(winner["club"], "club"), F.lit("")))
+        .groupBy("run_id", "entry")
+        .agg(F.nullif(F.collect_set("club"), F.array()).alias("clubs"))
+    )
 
 
 def _merge(known: DataFrame, new: DataFrame) -> DataFrame:
@@ -111,26 +140,42 @@ def _merge(known: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _blocked(entries: DataFrame, alias: str) -> DataFrame:
-    """Entries meet under their name, or under their totals, with minutes cut into two staggered sets of bands."""
-    name, minutes = F.col("facts.name"), F.col("facts.minutes")
-    bands = (F.floor(minutes / MINUTES_BAND + shift) - shift for shift in (0.0, 0.5))
-    by_totals = (F.when(minutes > 0, F.xxhash64("facts.goals", "facts.assists", band)) for band in bands)
-    blocks = F.array_compact(F.array(F.when(name != "", F.xxhash64(name)), *by_totals))
+    """Entries meet under their name. With like minutes they also meet under a word of it, a club, or their scoring.
+
+    Minutes are cut into two staggered sets of bands. Not having scored is too common to say anything.
+    """
+    facts = F.col("facts")
+    scoring = F.when((facts["goals"] > 0) | (facts["assists"] > 0), F.concat_ws("+", facts["goals"], facts["assists"]))
+    clues = F.array_compact(F.concat(words(F.coalesce(facts["name"], F.lit(""))), F.array(scoring)))
+    clues = F.concat(clues, F.coalesce(facts["clubs"], F.array()))
+
+    def in_band(shift: float) -> Column:
+        band = F.floor(facts["minutes"] / MINUTES_BAND + shift) - shift
+        return F.transform(clues, lambda clue: F.when(facts["minutes"] > 0, F.xxhash64(clue, band)))
+
+    by_name = F.array(F.when(facts["name"] != "", F.xxhash64(facts["name"])))
+    blocks = F.array_compact(F.concat(by_name, in_band(0.0), in_band(0.5)))
     return entries.select("run_id", "entry", "facts", F.explode(blocks).alias("block")).alias(alias)
 
 
 def _cost(a: Column, b: Column) -> Column:
     """How badly two sets of facts disagree. An unknown fact counts as half a disagreement."""
 
-    def gap(total: str, unit: float) -> Column:
-        return F.log1p(F.abs(a[total].cast("double") - b[total]) / unit)
+    def gap(total: str, unit: float, slack: float = 0.0) -> Column:
+        one, other = a[total].cast("double"), b[total].cast("double")
+        return F.log1p(F.abs(one - other) / (unit + slack * F.least(F.abs(one), F.abs(other))))
+
+    def is_same_club(one: Column, other: Column) -> Column:
+        """Whether one name has all words of the other, as "corby fc" and "corby" do."""
+        return F.size(F.array_union(words(one), words(other))) == F.greatest(F.size(words(one)), F.size(words(other)))
 
+    shares_club = F.exists(a["clubs"], lambda one: F.exists(b["clubs"], lambda other: is_same_club(one, other)))
     terms = (
         2 * edit_share(a["name"], b["name"]),
-        (~F.arrays_overlap(a["clubs"], b["clubs"])).cast("double"),
+        (~shares_club).cast("double"),
         (a["position"] != b["position"]).cast("double"),
         gap("minutes", 90),
-        gap("goals", 0.5),
-        gap("assists", 0.5),
+        gap("goals", 0.5, slack=0.25),
+        gap("assists", 0.5, slack=0.25),
     )
     return sum(F.coalesce(term, F.lit(0.5)) for term in terms)
