@@ -6,12 +6,19 @@ from typing import NamedTuple
 import pytest
 
 from tests.support.compare import rows_of
+from tests.support.event_log import EventLog, Plan
 from tests.support.made_up import ArchiveBuilder, odd_archive
 from tests.support.plain_archive import Archive
 from touchline.catalogue import JOBS
-from touchline.session import build_session
+from touchline.session import build_session, new_folder
+from touchline.sources.archive import read_deliveries
+from touchline.sources.files import save_payloads
 
 JOBS_AT_ONCE = 4
+UNLOGGED_EVENTS = [
+    *(f"SparkListener{name}" for name in ("TaskStart", "TaskEnd", "StageSubmitted", "StageCompleted", "JobStart")),
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
 
 
 def pytest_addoption(parser):
@@ -19,8 +26,18 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def events_folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, events_folder):
     settings = {
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": events_folder.as_uri(),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.sql.maxMetadataStringLength": "2000",
@@ -35,6 +52,11 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def events(spark, events_folder):
+    return EventLog(spark, events_folder)
+
+
 @pytest.fixture(scope="session")
 def archives(tmp_path_factory, pytestconfig):
     """The ``sample`` archive, a made-up ``odd`` one and an ``empty`` one, by name."""
@@ -51,16 +73,25 @@ def archives(tmp_path_factory, pytestconfig):
 class Result(NamedTuple):
     rows: list[dict]
     columns: list[str]
-    plan: str
+    schema: str
+    plans: list[Plan]
 
 
 @pytest.fixture(scope="session")
-def results(spark, archives, request):
+def results(spark, archives, events, request):
     """A job's result on an archive, computed once. Those that parametrized tests will need start right away."""
 
+    def options(job, folder):
+        if job != "refresh_from_tree":
+            return {}
+        save_payloads(read_deliveries(spark, folder), tree := new_folder(spark, "responses"))
+        return {"tree": tree}
+
     def run(job, folder):
-        df = JOBS[job](spark, folder)
-        return Result(rows_of(df), df.columns, df._jdf.queryExecution().executedPlan().toString())
+        arguments = options(job, folder)
+        with events.recording() as plans:
+            df = JOBS[job](spark, folder, **arguments)
+            return Result(rows_of(df), df.columns, ", ".join(map(" ".join, df.dtypes)), plans)
 
     pool = ThreadPoolExecutor(JOBS_AT_ONCE)
     submit = cache(lambda job, archive: pool.submit(run, job, archives(archive).folder))

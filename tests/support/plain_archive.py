@@ -121,6 +121,7 @@ def page_rows(doc, layout):
     if doc["page"] != layout.page or page_problem(doc, layout):
         return []
     header, rows = page_tables(doc["body"])[layout.table_idx]
+    rows = [[*row, row_idx] for row_idx, row in enumerate(rows)]
     unique = unique_labels(header[-1])
     kept = [i for i, label in enumerate(header[-1]) if label not in layout.dropped]
     if layout in CLUB_LAYOUTS:
@@ -134,6 +135,8 @@ def page_rows(doc, layout):
         {
             **pick(doc, "doc_id", *SCOPE),
             **{item.name: None if i is None else read(row[i], item.data_type) for item, i in zip(layout.fields, at)},
+            "row_idx": row[-1],
+            "texts": {item.name: row[i] for item, i in zip(layout.fields, at) if i is not None},
             "cells": dict(reversed(list(zip(unique, row)))),
             "extras": [(i, unique[i], read(row[i], "string")) for i in others],
         }

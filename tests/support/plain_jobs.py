@@ -16,7 +16,7 @@ from tests.support.plain_archive import (
     of_extreme_run, page_problem, page_tables, parse_json, pick, read, run_order, season_rows, total, unique_labels,
     without_repeated_headers,
 )
-from touchline.tables.layouts import PAGE_LAYOUTS, PAGES, PLAYER_LAYOUTS
+from touchline.tables.layouts import ALL_LAYOUTS, PAGE_LAYOUTS, PAGES, PLAYER_LAYOUTS
 
 SOURCES = ("pages", "fantasy", "season")
 EXPECTED = {}
@@ -201,15 +201,51 @@ def passthrough_columns(archive):
             yield {**row, "col_idx": col_idx, "label": label, "value": value}
 
 
+def published_summary(archive, choose=max):
+    rows = grouped(published_rows(archive), "run_id", "table_name")
+    complete = [run for run in archive.table("scrape_runs") if run["run_id"] in archive.complete_runs]
+    for run, layout in itertools.product(of_extreme_run(complete, choose=choose), ALL_LAYOUTS):
+        held = rows[run["run_id"], layout.table_name]
+        yield {
+            **run,
+            **pick(held[0], "table_name", "doc_id"),
+            "n_rows": len(held),
+            "n_renamed": sum(row["status"] == "renamed" for row in held),
+            "n_values": sum(row[name] is not None for row in held for name in layout.names),
+        }
+
+
 @expected
 def refresh_all(archive):
-    rows = grouped(published_rows(archive), "run_id", "table_name")
-    for run in of_extreme_run([run for run in archive.table("scrape_runs") if run["run_id"] in archive.complete_runs]):
-        for name in archive.tables:
-            held = rows[run["run_id"], name]
-            yield {
-                **run, "table_name": name, "n_rows": len(held), "n_renamed": sum(r["status"] == "renamed" for r in held)
-            }
+    return published_summary(archive)
+
+
+@expected
+def refresh_from_tree(archive):
+    return published_summary(archive)
+
+
+@expected
+def refresh_season(archive):
+    return [row for row in published_summary(archive) if (row["league"], row["season"]) == ("EPL", 2021)]
+
+
+@expected
+def validate_table_rows(archive):
+    thirds = ("DefThird", "MidThird", "AttThird")
+    sums = {
+        "Goals": ["npGoals", "Penalties"],
+        "TackledPlayers": [f"Tackles{third}" for third in thirds],
+        "Presses": [f"Presses{third}" for third in thirds],
+        "PenaltiesAgainst": ["PenaltiesAllowed", "PenaltiesSaved", "PenaltiesMissed"],
+    }
+    for layout in PAGE_LAYOUTS:
+        for row, stat in itertools.product(archive.tables[layout.table_name], layout.statistics):
+            text, parts = row["texts"].get(stat), [row[part] for part in sums.get(stat, [stat])]
+            if row[stat] is None and read(text, "string") is not None:
+                yield {**row, "stat": stat, "value": text, "problem": "unreadable"}
+            elif None not in (row[stat], *parts) and row[stat] != sum(parts):
+                yield {**row, "stat": stat, "value": text, "problem": "wrong_sum"}
 
 
 @expected

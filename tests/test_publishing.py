@@ -1,6 +1,7 @@
 """What the jobs leave in storage."""
 
 import json
+import time
 from pathlib import Path
 
 import pytest
@@ -9,13 +10,15 @@ from pyspark.sql import DataFrameWriter
 from tests.support import plain_jobs
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.made_up import ArchiveBuilder, html_table, player_labels
+from tests.support.plain_archive import Archive
 from touchline.plans import documents, names, overwrites, players, refresh, tables
 from touchline.plans.backfill import Backfill, backfill_all
 from touchline.sinks import folders
 from touchline.sinks.tables import CatalogStore, DatabaseStore, FolderStore, SeasonTable, in_process_database
-from touchline.sources.archive import read_current
+from touchline.sources.archive import earliest_run, read_deliveries, read_table
 from touchline.sources.files import save_payloads, scan_payloads
-from touchline.tables import publishing
+from touchline.tables import publishing, runs
+from touchline.tables.aliases import read_overrides
 from touchline.tables.layouts import ALL_LAYOUTS, PLAYER_LAYOUTS, PLAYER_MISC, SEASON_PLAYERS
 from touchline.tables.pages import page_table
 
@@ -36,6 +39,11 @@ def assert_tables_hold(read, layouts, rows, run_ids=None):
         assert_same_rows(rows_of(read(layout)), renamed, [*SCOPE, *layout.names])
 
 
+def assert_folder_holds(folder, archive, run_ids):
+    stored = folder.tables()
+    assert_tables_hold(lambda t: stored[t.table_name], ALL_LAYOUTS, plain_jobs.published_rows(archive), run_ids)
+
+
 @pytest.fixture(params=["folder", "catalog", "database"])
 def store(request, spark, tmp_path):
     if request.param == "database":
@@ -68,6 +76,20 @@ def test_rows_that_a_repeated_task_inserts_twice_do_not_stay(spark, monkeypatch)
     assert DatabaseStore(in_process_database(spark)).overwrite(spark.range(5), "numbers").count() == 5
 
 
+def test_a_database_is_written_one_table_at_a_time(spark, monkeypatch):
+    write, busy = DataFrameWriter.jdbc, []
+
+    def watched(*arguments):
+        busy.append(1)
+        time.sleep(0.2)
+        assert len(busy) == 1
+        write(*arguments)
+        busy.pop()
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", watched)
+    publishing.overwrite_all(dict.fromkeys("abc", spark.range(3)), DatabaseStore(in_process_database(spark)))
+
+
 def test_replacing_a_season_leaves_other_files_untouched(spark, tmp_path):
     schema = "league string, season int, goals int"
     table = SeasonTable(spark, str(tmp_path), schema)
@@ -89,28 +111,28 @@ def test_replacing_a_season_without_rows_changes_nothing(spark, archives):
 
 @pytest.fixture
 def page_with_unknown_columns(tmp_path):
-    extras = {"No. Caps": "1,204", "Rating": "6.5", "offsides": "Left", "": "x"}
-    labels = [*player_labels(PLAYER_MISC), *extras]
-    row = [extras.get(label, "Al Ek" if label == "Player" else "1") for label in labels]
+    labels = [*player_labels(PLAYER_MISC), "No. Caps", "offsides", "", "Foo", "Foo", "Foo1"]
+    row = ["Al Ek" if label == "Player" else "1" for label in labels[:-6]] + ["1,204", "Left", "x", "a", "b", "c"]
     archive = ArchiveBuilder()
     archive.fetch(archive.run(1), "misc", html_table(["Squad"], [["A"]]) * 2 + html_table(labels, [row]))
     archive.fetch(archive.run(2), "misc", "<p>Back soon</p>")
     return archive.write(tmp_path / "archive")
 
 
-def test_unknown_columns_are_written_with_types_and_free_names(spark, tmp_path, page_with_unknown_columns):
+def test_every_unknown_column_is_written_as_text_under_a_free_name(spark, tmp_path, page_with_unknown_columns):
     tables.player_misc(spark, page_with_unknown_columns, str(tmp_path))
     [row] = rows_of(spark.read.parquet(f"{tmp_path}/playersMisc").drop(*SCOPE, *PLAYER_MISC.names))
-    assert row == {"No. Caps": 1204, "Rating": 6.5, "offsides_2": "Left", "unlabelled": "x"}
+    assert row == {"No. Caps": "1,204", "offsides_2": "Left", "unlabelled": "x", "Foo": "a", "Foo1": "b", "Foo1_2": "c"}
     rejected = spark.read.parquet(f"{tmp_path}/playersMisc_rejected")
     assert rejected.select("run_id", "problem").collect() == [(2, "missing_table")]
 
 
-def test_columns_beyond_the_limit_keep_their_values(spark, tmp_path, page_with_unknown_columns, monkeypatch):
-    monkeypatch.setattr(publishing, "MAX_EXTRA_COLUMNS", 2)
-    tables.player_misc(spark, page_with_unknown_columns, str(tmp_path))
-    rest = json.loads(spark.read.parquet(f"{tmp_path}/playersMisc").first().other_columns)
-    assert {entry["label"]: entry["value"] for entry in rest} == {"Rating": "6.5", "offsides": "Left"}
+def test_hundreds_of_new_keys_each_get_a_column(spark, tmp_path):
+    archive, record = ArchiveBuilder(), {f"key{number}": str(number) for number in range(510)}
+    archive.fetch(archive.run(1), "season", json.dumps([record]))
+    tables.season_players(spark, archive.write(tmp_path / "archive"), str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/{SEASON_PLAYERS.table_name}")
+    assert rows_of(stored.drop(*SCOPE, *SEASON_PLAYERS.names)) == [record]
 
 
 def test_the_season_table_has_a_column_for_every_key(spark, archives, tmp_path):
@@ -122,8 +144,8 @@ def test_the_season_table_has_a_column_for_every_key(spark, archives, tmp_path):
     assert_same_rows(rows_of(stored), records, stored.columns)
 
 
-def test_tables_can_be_built_from_a_tree_of_files(spark, archives, tmp_path):
-    save_payloads(read_current(spark, archives("odd").folder, "pages"), str(tmp_path))
+def test_a_table_can_be_built_from_a_tree_with_retries_and_failures(spark, archives, tmp_path):
+    save_payloads(read_deliveries(spark, archives("odd").folder, "pages"), str(tmp_path))
     table = page_table(scan_payloads(spark, str(tmp_path)), PLAYER_MISC)
     assert_same_rows(rows_of(table), archives("odd").tables[PLAYER_MISC.table_name], table.columns)
 
@@ -163,8 +185,8 @@ def test_refresh_replaces_whatever_a_stopped_refresh_left(spark, archives, store
     written = {}
 
     class Recording:
-        def overwrite(self, df, name):
-            written[name] = store.overwrite(df, name)
+        def overwrite(self, df, name, divide_by=()):
+            written[name] = store.overwrite(df, name, divide_by)
             return written[name]
 
     archive = archives("odd")
@@ -198,27 +220,68 @@ def test_refresh_writes_nothing_if_validation_fails(spark, archives, tmp_path, m
     assert not files(tmp_path)
 
 
+def test_a_refresh_from_a_missing_tree_publishes_nothing(spark, archives, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no folder"):
+        refresh.refresh_from_tree(spark, archives("odd").folder, target=str(tmp_path))
+    assert not files(tmp_path)
+
+
+def test_refreshing_one_season_aligns_one_run_and_leaves_other_files_alone(spark, archives, tmp_path, monkeypatch):
+    archive, target, aligned_runs, align = archives("odd"), str(tmp_path), [], runs.with_aligned_names
+
+    def watched(packed, overrides):
+        aligned_runs.append({row.run_id for row in packed.select("run_id").distinct().collect()})
+        return align(packed, overrides)
+
+    monkeypatch.setattr(runs, "with_aligned_names", watched)
+    inputs = read_table(spark, archive.folder, "scrape_runs"), read_deliveries(spark, archive.folder)
+    refresh.Refresh.prepare(*inputs, read_overrides(spark, archive.folder), earliest_run).replace_all(FolderStore(target))
+    before = files(target)
+    summary = refresh.refresh_season(spark, archive.folder, target, "EPL", 2021)
+
+    opening, latest = list(plain_jobs.published_summary(archive, min)), plain_jobs.refresh_season(archive)
+    expected = [row for row in opening if (row["league"], row["season"]) != ("EPL", 2021)] + latest
+    assert_same_rows(rows_of(summary), expected, summary.columns)
+    assert_folder_holds(publishing.PublishedFolder(spark, target), archive, {row["run_id"] for row in expected})
+    assert aligned_runs == [{row["run_id"] for row in rows} for rows in (opening, latest)]
+    changed = {path.parent.name for path, _ in before.items() ^ files(target).items()}
+    assert changed - {"extra_columns"} == {"season_key=EPL_2021"}
+
+
+def test_a_later_backfill_loads_new_runs_and_late_documents_once(spark, archives, tmp_path):
+    archive, early, target = archives("odd"), ArchiveBuilder(), str(tmp_path / "tables")
+    new_run, *_, delayed_run = sorted(archive.complete_runs)
+    for name in early.rows:
+        rows = (row for row in archive.table(name) if row.get("run_id") != new_run)
+        early.rows[name] = [row for row in rows if (row.get("run_id"), row.get("page")) != (delayed_run, "misc")]
+    assert len(Archive(early.write(tmp_path / "early")).complete_runs) == len(archive.complete_runs) - 2
+    assert Backfill(spark, str(tmp_path / "early"), target).run() == 15
+
+    backfill = Backfill(spark, archive.folder, target)
+    assert [backfill.run(), backfill.run()] == [30, 0]
+    assert_folder_holds(backfill.folder, archive, archive.complete_runs)
+
+
 def test_a_sliced_backfill_survives_a_crash_and_skips_finished_work(spark, archives, tmp_path, monkeypatch):
     archive, target = archives("odd"), str(tmp_path)
-    size = folders.contents(spark, archive.folder).n_bytes
-    backfill = Backfill(spark, archive.folder, target, slice_bytes=size * 2 // 3)
+    backfill = Backfill(spark, archive.folder, target, runs_per_slice=25)
     move = folders.move_into_place
 
     def crash_once_written(session, finished, destination):
-        if destination.endswith("playingtime/slice=1"):
+        if destination.endswith("playingtime/slice=0-1"):
             raise OSError("made-up crash")
         move(session, finished, destination)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
         patch.setattr(folders, "move_into_place", crash_once_written)
         backfill.run()
-    assert folders.children(spark, f"{target}/playingtime") == ["slice=0"]
+    assert folders.children(spark, f"{target}/playingtime") == ["slice=0-0"]
 
-    finished = {path: time for path, time in files(target).items() if "playingtime-1" not in str(path)}
+    finished = {path: changed for path, changed in files(target).items() if "playingtime-0-1" not in str(path)}
     assert backfill.run() == 1
     complete = files(target)
     assert finished.items() <= complete.items()
-    assert_tables_hold(backfill.read, ALL_LAYOUTS, plain_jobs.published_rows(archive), archive.complete_runs)
+    assert_folder_holds(backfill.folder, archive, archive.complete_runs)
 
     summary = backfill_all(spark, archive.folder, target)
     assert_same_rows(rows_of(summary), plain_jobs.backfill_resume(archive), summary.columns)

@@ -12,9 +12,26 @@ from tests.support.plain_archive import grouped, page_tables, unique_labels
 from touchline.plans.namesakes import split_namesakes
 from touchline.plans.refresh import refresh_all
 from touchline.plans.relabelling import changed_columns
+from touchline.sources.archive import read_deliveries
 from touchline.tables.layouts import PLAYER_DEFENSE, PLAYER_STANDARD
 
 
+def linked_people(spark, folder, spells, fantasy, season):
+    labels = player_labels(PLAYER_STANDARD)
+    rows = [
+        [dict(zip(("Player", "Born", "Squad", "Pos", "Min", "Gls"), spell)).get(label, 0) for label in labels]
+        for spell in spells
+    ]
+    keys = ("id", "player_name", "team_title", "position", "time", "goals")
+    archive = ArchiveBuilder()
+    run = archive.run(1)
+    archive.fetch(run, "stats", html_table(["Squad"], [["A"]]) * 2 + html_table(labels, rows))
+    archive.fetch(run, "fantasy", fantasy_feed(fantasy))
+    archive.fetch(run, "season", json.dumps([dict(zip(keys, record), assists="0") for record in season]))
+    people = split_namesakes(spark, archive.write(folder))
+    return sorted(people.select("person_no", "born", "fantasy_id", "feed_id").collect())
+
+
 def test_namesakes_get_their_own_records_in_every_source(spark, tmp_path):
     spells = [
         ("Ali Twin", 1990, "Corby", "DF", 900, 0), ("Ali Twin", 1990, "Brómley Town", "DF", 600, 1),
@@ -22,31 +39,46 @@ def test_namesakes_get_their_own_records_in_every_source(spark, tmp_path):
         ("Alí Twin", 2001, "Corby", "FW", 1500, 9),
         ("Bo Solo", 1995, "Corby", "MF", 800, 2),
     ]
-    labels = player_labels(PLAYER_STANDARD)
-    rows = [
-        [dict(zip(("Player", "Born", "Squad", "Pos", "Min", "Gls"), spell)).get(label, 0) for label in labels]
-        for spell in spells
-    ]
     fantasy = [
         element(number, "Ali", "Twin", team=team, element_type=position, minutes=minutes, goals_scored=goals, assists=0)
         for number, team, position, minutes, goals in [(1, 3, 2, 400, 1), (2, 2, 2, 1500, 1), (3, 1, 1, 0, 0)]
     ]
     season = [
-        dict(zip(("id", "player_name", "team_title", "position", "time", "goals"), record), assists="0")
-        for record in [
-            ("a", "Twinho", "Corby FC", "F", "1490", "9"),
-            ("b", "ALI TWIN", "Corby,Bromley", "D", "1512", "1"),
-            ("c", "Ali Twinn", "Corby", "D M", "395", "1"),
-            ("d", "Bo Solo", "Corby", "M", "800", "2"),
-        ]
+        ("a", "Twinho", "Corby FC", "F", "1490", "9"),
+        ("b", "ALI TWIN", "Corby,Bromley", "D", "1512", "1"),
+        ("c", "Ali Twinn", "Corby", "D M", "395", "1"),
+        ("d", "Bo Solo", "Corby", "M", "800", "2"),
     ]
-    archive = ArchiveBuilder()
-    run = archive.run(1)
-    archive.fetch(run, "stats", html_table(["Squad"], [["A"]]) * 2 + html_table(labels, rows))
-    archive.fetch(run, "fantasy", fantasy_feed(fantasy))
-    archive.fetch(run, "season", json.dumps(season))
-    people = split_namesakes(spark, archive.write(tmp_path)).select("person_no", "born", "fantasy_id", "feed_id")
-    assert sorted(people.collect()) == [(1, 1990, 2, "b"), (2, 1999, 1, "c"), (3, 2001, None, "a"), (4, None, 3, None)]
+    expected = [(1, 1990, 2, "b"), (2, 1999, 1, "c"), (3, 2001, None, "a"), (4, None, 3, None)]
+    assert linked_people(spark, tmp_path, spells, fantasy, season) == expected
+
+
+# The club, minutes and goals of two namesakes on the pages, then their records in the season feed, the second's first.
+HARD_CASES = {
+    "two clubs of one town": (
+        [("Manchester City", 900, 0), ("Manchester United", 900, 0)],
+        [("Ali Twin", "Man Utd", 900, 0), ("Ali Twin", "Man City", 900, 0)],
+    ),
+    "both records prefer one person": (
+        [("Corby", 900, 0), ("Corby", 1000, 0)],
+        [("Ali Twin", "Corby", 940, 0), ("Ali Twin", "Corby", 905, 0)],
+    ),
+    "a nickname and one more goal": (
+        [("Corby", 300, 0), ("Corby", 1500, 9)],
+        [("Zizo", "Corby", 1490, 10), ("Ali Twin", "Corby", 300, 0)],
+    ),
+}
+
+
+@pytest.mark.parametrize("case", HARD_CASES)
+def test_namesakes_that_are_hard_to_tell_apart(spark, tmp_path, case):
+    listed, recorded = HARD_CASES[case]
+    spells = [("Ali Twin", born, club, "DF", *totals) for born, (club, *totals) in zip((1990, 1999), listed)]
+    season = [(id, name, club, "D", *totals) for id, (name, club, *totals) in zip("ba", recorded)]
+    for name, club, short in [("Bo Solo", "Manchester City", "Man City"), ("Cy Lone", "Manchester United", "Man Utd")]:
+        spells.append((name, 1995, club, "MF", 2000, 2))
+        season.append((name, name, short, "M", 2000, 2))
+    assert linked_people(spark, tmp_path, spells, [], season) == [(1, 1990, None, "a"), (2, 1999, None, "b")]
 
 
 @pytest.mark.parametrize(("job", "archive"), [("split_namesakes", "sample")])
@@ -58,8 +90,8 @@ def test_runs_link_a_namesake_alike_although_each_is_linked_alone(results, job,
     )
 
 
-def test_columns_are_recognised_without_help_from_label_or_place(spark, archives):
-    rng, pages, truth = random.Random(5), [], {}
+def test_columns_are_recognised_without_help_from_label_or_place(spark, archives, tmp_path):
+    rng, archive, truth = random.Random(5), ArchiveBuilder(), {}
     for number, doc in enumerate(doc for doc in archives("sample").current("pages") if doc["page"] == "defense"):
         header, rows = (page_tables(doc["body"])[2:] or [([[]], [])])[0]
         labels, body = list(header[-1]), doc["body"]
@@ -72,8 +104,8 @@ def test_columns_are_recognised_without_help_from_label_or_place(spark, archives
             moved = [[*(row[at] for at in origin.values()), f"1.{rng.randint(70, 99)}"] for row in rows]
             renamed = [f"C{at}" if at in places else label for at, label in enumerate(labels)]
             body = html_table(["Squad"], [["A"]]) * 2 + html_table([*renamed, "Height"], moved)
-        pages.append((doc["doc_id"], doc["run_id"], doc["page"], body))
-    changed = changed_columns(spark.createDataFrame(pages, ["doc_id", "run_id", "page", "body"]), [PLAYER_DEFENSE])
+        archive.rows["stat_pages"].append({**doc, "body": body})
+    changed = changed_columns(read_deliveries(spark, archive.write(tmp_path), "pages"), [PLAYER_DEFENSE])
     found = {(row.doc_id, row.label): row.known_label for row in changed.collect()}
     assert len(truth) >= 20
     assert sum(found[key] == label for key, label in truth.items()) >= 0.95 * len(truth)

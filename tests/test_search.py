@@ -4,7 +4,7 @@ import itertools
 import math
 import random
 from collections import Counter
-from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,15 +70,15 @@ def test_neighbours_are_exact_despite_hot_vectors_and_a_hot_label(spark, n_point
 
 def test_best_selection_equals_trying_every_combination(spark):
     rng, quotas, budget = random.Random(4), {"a": 1, "b": 2}, 12
-    points = ["0.1", "0.2", "0.3", "-1", "2", "9000.000000000000000001"]
+    points = ["0.1", "0.2", "0.3", "-1", "2", "9000.000000000000000001", "0.3000000000000000000001", "1e40"]
     lists = [
-        [(rng.choice("abbc"), Decimal(rng.choice(points)), rng.randint(1, 12)) for _ in range(rng.randint(0, 11))]
+        [(rng.choice("abbc"), rng.choice(points), rng.randint(1, 12)) for _ in range(rng.randint(0, 11))]
         for _ in range(300)
     ]
-    df = spark.createDataFrame(zip(lists), "items array<struct<group: string, points: decimal(30, 18), cost: int>>")
+    df = spark.createDataFrame(zip(lists), "items array<struct<group: string, points: string, cost: int>>")
 
     def worth(team):
-        return sum(item.points for item in team), -sum(item.cost for item in team)
+        return sum(Fraction(item.points) for item in team), -sum(item.cost for item in team)
 
     for items, chosen in df.withColumn("chosen", best_selection(F.col("items"), quotas, budget)).collect():
         teams = [
@@ -88,8 +88,9 @@ def test_best_selection_equals_trying_every_combination(spark):
         ]
         assert (chosen is None) == (not teams)
         if teams:
-            team = tuple(items[index] for index in sorted(set(chosen)))
+            team = tuple(items[index] for index in sorted(set(chosen.indexes)))
             assert team in teams and worth(team) == max(map(worth, teams))
+            assert chosen.points == float(worth(team)[0])
 
 
 def best_squad_totals(players):

@@ -6,14 +6,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.made_up import ArchiveBuilder, element, fantasy_feed, write_table
+from tests.support.made_up import ArchiveBuilder, element, fantasy_feed, html_table, player_labels, write_table
 from tests.support.plain_jobs import EXPECTED
-from touchline.sinks.batches import KeyedTable
+from touchline.catalogue import JOBS
+from touchline.sinks.batches import IndexedLog, KeyedTable
 from touchline.sources.archive import DOCUMENT_TABLES, read_table, table_path
 from touchline.streaming.feeds import FantasyLatest, FeedPairing, PriceChanges
 from touchline.streaming.monitors import FetchHealth, NewNames, RunArrivals
 from touchline.streaming.player_tables import PlayerTables
 from touchline.tables.aliases import read_overrides
+from touchline.tables.layouts import PLAYER_MISC
 
 STREAMS = {
     "stream_player_tables": PlayerTables,
@@ -62,15 +64,64 @@ def test_order_repeats_and_a_crash_do_not_change_the_result(spark, archives, tmp
     assert_same_rows(rows_of(result), EXPECTED[name](archive), result.columns)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_job_called_again_picks_up_whatever_has_landed_since(spark, archives, tmp_path, name):
+    archive = archives("odd")
+    write_table("name_overrides", archive.table("name_overrides"), tmp_path / "name_overrides.parquet")
+    for new_parts in ([0], [1], [2, 3, 4]):
+        for table in DOCUMENT_TABLES.values():
+            for part in new_parts:
+                land(tmp_path, table, archive.table(table)[part::5])
+        result = JOBS[name](spark, str(tmp_path), str(tmp_path / "job"))
+    assert_same_rows(rows_of(result), EXPECTED[name](archive), result.columns)
+
+
+def test_a_single_file_is_cut_once_and_read_in_several_batches(spark, archives, tmp_path):
+    stream, pieces = RunArrivals(spark, str(tmp_path)), []
+    for _ in range(2):
+        stream.load(archives("odd").folder)
+        assert stream.table.next_batch_id() in (2, 3)
+        pieces.append(set((tmp_path / "_cut" / "stat_pages").glob("*/*.parquet")))
+    assert pieces[0] == pieces[1] and len(pieces[0]) >= 3
+    assert stream.table.read(before=1).where("ready").count() < stream.result().where("ready").count()
+
+
+def test_a_retry_rewrites_only_the_partition_that_held_its_page(spark, tmp_path):
+    archive, stream = ArchiveBuilder(), PlayerTables(spark, str(tmp_path / "job"), pages_per_bucket=2)
+    labels = player_labels(PLAYER_MISC)
+
+    def files_after(run_ids, player):
+        row = [player if label == "Player" else 1 for label in labels]
+        page = html_table(["Squad"], [["A"]]) * 2 + html_table(labels, [row]) if player else "<p>Back soon</p>"
+        land(tmp_path, "stat_pages", [archive.fetch(archive.run(run_id), "misc", page) for run_id in run_ids])
+        stream.catch_up(str(tmp_path))
+        return set((tmp_path / "job" / PLAYER_MISC.table_name / "batch=0").rglob("*.parquet"))
+
+    before = files_after(range(8), "First")
+    assert len({path.parent for path in before}) > 2
+    assert len({path.parent for path in before ^ files_after([3], "Second")}) == 1
+    files_after([3], None)
+    stored = stream.table(PLAYER_MISC).select("run_id", "Player")
+    assert sorted(stored.collect()) == [(run_id, "First") for run_id in range(8) if run_id != 3]
+
+
+def test_a_batch_opens_only_the_earlier_batches_that_share_a_key(spark, tmp_path):
+    log = IndexedLog(spark, str(tmp_path / "log"), "key int", ["key"])
+    for batch_id, keys in [(0, [1]), (1, [2, 3]), (2, []), (3, [4]), (4, [3, 5]), (4, [3, 5])]:
+        related = log.write(spark.createDataFrame(zip(keys), "key int"), batch_id)
+    assert {path.split("/")[-2] for path in related.inputFiles()} == {"batch=1", "batch=4"}
+    assert sorted(related.collect()) == [(2, 1), (3, 1), (3, 4), (5, 4)]
+
+
 def test_an_archive_of_many_files_is_streamed_where_it_lies(spark, archives, tmp_path):
     for table in DOCUMENT_TABLES.values():
-        deliveries = read_table(spark, archives("odd").folder, table).repartition(2)
+        deliveries = read_table(spark, archives("odd").folder, table).repartition(6)
         deliveries.write.partitionBy("season").parquet(table_path(str(tmp_path), table))
     for _ in range(2):
         stream = FetchHealth(spark, str(tmp_path / "job"))
-        result = stream.replay(str(tmp_path))
+        result = stream.load(str(tmp_path))
         assert_same_rows(rows_of(result), EXPECTED["stream_fetch_health"](archives("odd")), result.columns)
-    assert stream.table.next_batch_id() >= 3 and not (tmp_path / "job" / "_replay").exists()
+    assert stream.table.next_batch_id() >= 3 and not list((tmp_path / "job" / "_cut").glob("*/*"))
 
 
 def test_a_running_job_follows_new_files(spark, archives, tmp_path):

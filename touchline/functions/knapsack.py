@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from decimal import Context, Decimal
 from fractions import Fraction
 
 import numpy as np
@@ -11,23 +12,33 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Numbers are exact far beyond the range of a double, in which totals are reported.
+_NUMBERS = Context(prec=10_000, Emin=-10_000, Emax=10_000, rounding="ROUND_DOWN", traps=[])
+_SELECTION = pa.struct({"indexes": pa.list_(pa.int32()), "points": pa.float64()})
+
 
 def best_selection(items: Column, quotas: Mapping[str, int], budget: int) -> Column:
-    """The indexes of the items with most points that fill every quota exactly within the budget, or null.
+    """The ``indexes`` and total ``points`` of the best items that fill every quota exactly within the budget, or null.
 
-    An item has a ``group``, exact ``points`` and a whole ``cost`` from 1 to ``budget``. Of equally
-    good selections, a cheapest one is taken.
+    An item has a ``group``, ``points`` as decimal text and a whole ``cost`` from 1 to ``budget``.
+    Of equally good selections, a cheapest one is taken.
     """
 
-    def select(lists: pa.Array) -> pa.Array:
-        return pa.array([_select(entry.as_py(), quotas, budget) for entry in lists], pa.list_(pa.int32()))
+    def solve(listed: list[dict]) -> dict | None:
+        exact = [Fraction(_NUMBERS.create_decimal(item["points"])) for item in listed]
+        if indexes := _select(listed, exact, quotas, budget):
+            total = sum(exact[index] for index in indexes)
+            return {"indexes": indexes, "points": float(Decimal(total.numerator) / total.denominator)}
+        return None
+
+    def solve_all(lists: pa.Array) -> pa.Array:
+        return pa.array([solve(entry.as_py()) for entry in lists], _SELECTION)
 
-    return F.arrow_udf(select, "array<int>")(items)
+    return F.arrow_udf(solve_all, "struct<indexes: array<int>, points: double>")(items)
 
 
-def _select(items: Sequence[dict], quotas: Mapping[str, int], budget: int) -> list[int] | None:
+def _select(items: Sequence[dict], exact: Sequence[Fraction], quotas: Mapping[str, int], budget: int) -> list[int] | None:
     """Dynamic programming over (items taken from the group, money spent), one group after the other."""
-    exact = [Fraction(item["points"]) for item in items]
     unit = math.lcm(*(value.denominator for value in exact))
     points = [int(value * unit) for value in exact]
     lowest = -sum(map(abs, points))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from touchline.functions.cells import as_integer
 from touchline.models.training import feature_vector, predict_newest_season
-from touchline.operators.rows import top_rows
-from touchline.sources.archive import RUN_ORDER, SEASON
-from touchline.tables.fantasy import POSITIONS
+from touchline.sources.archive import SEASON, read_deliveries
+from touchline.tables.fantasy import POSITIONS, fantasy_sheets
 from touchline.tables.profiles import read_profiles
 from touchline.tables.season import read_season_sheets, season_steps
+from touchline.tables.sheets import latest_sheets
 
 # Rates are pulled towards zero as if the player had also played this many minutes without result.
 PRIOR_MINUTES = 270
@@ -27,8 +27,8 @@ def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     The model learns from the latest run of each earlier league and season. A negative
     ``residual`` marks a bargain.
     """
-    latest = top_rows(read_profiles(spark, data_dir), SEASON, [F.desc(name) for name in RUN_ORDER], 1, keep_ties=True)
-    players = latest.dropna(subset=["id", "position", "now_cost", "page_minutes"])
+    latest = latest_sheets(read_deliveries(spark, data_dir, "fantasy"), fantasy_sheets)
+    players = read_profiles(spark, data_dir, latest).dropna(subset=["id", "position", "now_cost", "page_minutes"])
 
     def best_known(measure: str) -> Column:
         # The feed covers all of a player's clubs, the page only the first.

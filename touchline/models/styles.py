@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from touchline.functions.measures import MIN_MINUTES, main_position, per90
 from touchline.models.training import SEED, feature_vector, split_by_season
 from touchline.operators.neighbours import nearest_neighbours
-from touchline.operators.rows import top_rows
+from touchline.operators.rows import first_accepted
 from touchline.session import checkpoint, checkpoint_and_measure
 from touchline.sinks.tables import Store, as_store
-from touchline.sources.archive import RUN_ORDER, SEASON
+from touchline.sources.archive import RUN_ORDER, SCOPE, SEASON, current, narrowed, read_deliveries
 from touchline.tables import layouts
-from touchline.tables.pages import read_packed_pages
-from touchline.tables.sheets import belongs_to, field
+from touchline.tables.pages import current_page_sheets, pack_pages, pages_for
+from touchline.tables.sheets import belongs_to, field, with_rows
 
 OUTFIELD_POSITIONS = ["DF", "MF", "FW"]
 N_STYLES = 6
@@ -43,31 +43,35 @@ SCORES = {
 _PLAYER = (*SEASON, "Player")
 
 
+def _latest_sheets(pages: DataFrame) -> DataFrame:
+    """The sheets of each league and season's latest run that has all five, under the scope of its main page."""
+
+    def complete(runs: DataFrame) -> DataFrame:
+        in_run = Window.partitionBy("run_id")
+        scope = {name: F.max(F.when(belongs_to(_MAIN), F.col(name))).over(in_run) for name in (*SEASON, "snapshot")}
+        sheets = with_rows(current_page_sheets(narrowed(pages, runs, "run_id"), _TABLES))
+        return sheets.withColumns({**scope, "n_sheets": F.count("*").over(in_run)}).where(f"n_sheets = {len(_TABLES)}")
+
+    runs = current(pages_for(pages, [_MAIN])).select(*SCOPE)
+    return first_accepted(runs, SEASON, [F.desc(name) for name in RUN_ORDER], complete)
+
+
 def style_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight per-90 rates of each regular outfield player, as standard scores over all leagues and seasons.
 
     A league and season is described by its latest run that has all five pages.
     """
-    in_run = Window.partitionBy("run_id")
-    main_scope = F.when(belongs_to(_MAIN), F.struct(*SEASON, "snapshot"))
-    rows = read_packed_pages(spark, data_dir, *_TABLES).select(
-        "run_id",
+    rows = pack_pages(_latest_sheets(read_deliveries(spark, data_dir, "pages"))).select(
+        *SEASON,
         F.col("name").alias("Player"),
-        F.size(F.collect_set("table_name").over(in_run)).alias("run_tables"),
-        F.first(main_scope, ignorenulls=True).over(in_run).alias("scope"),
         main_position(field(_MAIN, "Pos")).alias("position"),
         field(_MAIN, "Min").alias("minutes"),
         *(field(*origin).alias(score) for score, origin in SCORES.items()),
     )
     values = (F.max(name).alias(name) for name in ("position", "minutes", *SCORES))
-    players = (
-        rows.where(F.col("run_tables") == len(_TABLES))
-        .groupBy("run_id", "scope", "Player")
-        .agg(F.count("*").alias("player_tables"), *values)
-        .select("*", "scope.*")
-    )
     rates = (
-        top_rows(players, SEASON, [F.desc(name) for name in RUN_ORDER], 1, keep_ties=True)
+        rows.groupBy(*_PLAYER)
+        .agg(F.count("*").alias("player_tables"), *values)
         .where(f"player_tables = {len(_TABLES)} AND minutes >= {MIN_MINUTES}")
         .where(F.col("position").isin(OUTFIELD_POSITIONS))
         .dropna(subset=["Player", *SCORES])

@@ -6,33 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.json_text import decode_json, decode_records
-from touchline.operators.rows import computed_once
+from touchline.operators.rows import computed_once, explode_once
 
 
-def json_array_table(df: DataFrame, col: str, field: str | None, record_type: str) -> DataFrame:
-    """One row per item of the array under key ``field``, or of the document itself if that is None.
-
-    Adds ``record_idx`` and ``record`` and drops the text. Invalid documents give no rows.
-    """
+def with_json_array(df: DataFrame, col: str, field: str | None, record_type: str) -> DataFrame:
+    """Add ``records``: the array under key ``field``, or the document itself if that is None; null if invalid."""
     if field is None:
         records = decode_json(F.col(col), f"array<{record_type}>")
     else:
         records = decode_json(F.col(col), f"struct<`{field}`: array<{record_type}>>")[field]
-    return df.select("*", F.posexplode(records).alias("record_idx", "record")).drop(col)
+    return computed_once(df, {"records": records})
 
 
-def json_records_table(df: DataFrame, col: str) -> DataFrame:
-    """A list of records with unknown keys as ``record_idx``, ``field`` and ``value``.
+def record_rows(df: DataFrame, records: str = "records") -> DataFrame:
+    """Replace an array by one row per item, as ``record_idx`` and ``record``."""
+    return explode_once(df, records, "record_idx", "record")
+
+
+def record_fields(df: DataFrame, records: str = "records") -> DataFrame:
+    """Replace an array of maps by ``record_idx``, ``field`` and ``value``.
 
-    A document's fields are the union of its records' keys, and a record that lacks one has a null
-    value for it. Documents other than arrays of objects give no rows.
+    A document's fields are the union of its records' keys, and a record that lacks one has a null value for it.
     """
-    decoded = computed_once(df, {"_records": decode_records(F.col(col))}).drop(col)
-    fields = F.array_distinct(F.flatten(F.transform("_records", lambda record: F.map_keys(record))))
+    fields = F.array_distinct(F.flatten(F.transform(records, lambda record: F.map_keys(record))))
     return (
-        computed_once(decoded, {"_fields": fields})
-        .select("*", F.posexplode("_records").alias("record_idx", "_record"))
+        record_rows(computed_once(df, {"_fields": fields}), records)
         .withColumn("field", F.explode("_fields"))
-        .withColumn("value", F.try_element_at("_record", "field"))
-        .drop("_records", "_fields", "_record")
+        .withColumn("value", F.try_element_at("record", "field"))
+        .drop("_fields", "record")
     )
+
+
+def json_array_table(df: DataFrame, col: str, field: str | None, record_type: str) -> DataFrame:
+    """``record_rows`` of the array that ``with_json_array`` finds. Invalid documents give no rows."""
+    return record_rows(with_json_array(df, col, field, record_type).drop(col))
+
+
+def json_records_table(df: DataFrame, col: str) -> DataFrame:
+    """``record_fields`` of a list of records with unknown keys. Documents other than arrays of objects give no rows."""
+    return record_fields(computed_once(df, {"records": decode_records(F.col(col))}).drop(col))

@@ -3,106 +3,109 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import salt
+from touchline.operators.rows import union_all
 from touchline.session import checkpoint, concurrently, new_folder
 from touchline.sinks import folders
+from touchline.sinks.batches import BatchLog
 from touchline.sinks.tables import overwrite_table, read_parquet
-from touchline.sources.archive import DOCUMENT_TABLES, current, read_all_current, read_deliveries, table_path, union_all
+from touchline.sources.archive import current, narrowed, read_deliveries
 from touchline.tables.aliases import read_overrides
-from touchline.tables.layouts import ALL_LAYOUTS, TEXT, Layout
-from touchline.tables.publishing import find_extra_columns, full_table, stage
-from touchline.tables.runs import DecodedRuns
+from touchline.tables.layouts import ALL_LAYOUTS, Layout
+from touchline.tables.publishing import SLICE, PublishedFolder, full_table, stage
+from touchline.tables.runs import aligned_rows
 from touchline.tables.sheets import PACKED_SCHEMA
 
-# About how much stored input one slice covers, and so the most work that a stop can cost.
-SLICE_BYTES = 256 << 30
+# About half a terabyte of responses, and so the most work that a stop can cost.
+RUNS_PER_SLICE = 1_000_000
 
 
 @dataclass(frozen=True)
 class Backfill:
     """A restartable load of the archive in ``data_dir`` into folder ``target``.
 
-    Runs are independent, so they are hashed into slices. A slice is decoded and aligned into a
-    work folder, which a marker then records as finished. Each of its tables is written aside and
-    renamed to ``<table>/slice=<n>``, so a part is either whole or absent. A restart skips every
-    step that has its marker or its folder. The target's file system must rename atomically, and
-    runs that reach the archive after the first start may need a load into a new target.
+    Every start assigns the runs that it has not seen before to new *slices*, by day, and records that
+    for good. A slice's *version* is a digest of its runs' current documents, so a late document makes
+    it due again. Each table of a slice is written aside, marked with the version and renamed to
+    ``<table>/slice=<name>``, so a part is either whole or absent. A start skips every part that has
+    the right version. The target's file system must rename atomically.
     """
 
     spark: SparkSession
     data_dir: str
     target: str
-    slice_bytes: int = SLICE_BYTES
+    runs_per_slice: int = RUNS_PER_SLICE
 
     def run(self, max_parts: int | None = None) -> int:
-        """Write the missing table parts, or stop after ``max_parts`` of them. Returns how many were written."""
-        n_slices = self._slice_count()
+        """Write the table parts that are due, or stop after ``max_parts`` of them. Returns how many were written."""
         written = 0
-        for number in range(n_slices):
-            missing = [layout for layout in ALL_LAYOUTS if not folders.exists(self.spark, self._part(layout, number))]
+        for one in self._slices():
+            missing = [layout for layout in ALL_LAYOUTS if not self._has_version(self._part(layout, one), one)]
             if due := missing[: None if max_parts is None else max_parts - written]:
-                self._write_parts(self._aligned_rows(number, n_slices), due, number)
+                self._write_parts(self._aligned_rows(one), due, one)
                 written += len(due)
         return written
 
-    def read(self, layout: Layout) -> DataFrame:
-        """What one table holds so far. Slices may differ in their extra columns."""
-        return self.spark.read.option("mergeSchema", True).parquet(f"{self.target}/{layout.table_name}").drop("slice")
-
-    def _part(self, layout: Layout, number: int) -> str:
-        return f"{self.target}/{layout.table_name}/slice={number}"
-
-    def _slice_count(self) -> int:
-        """Chosen from the archive's size at the first start and recorded, so that runs keep their slices."""
-        recorded = f"{self.target}/_progress/slices"
-        if not folders.children(self.spark, recorded):
-            paths = [table_path(self.data_dir, name) for name in DOCUMENT_TABLES.values()]
-            size = sum(folders.contents(self.spark, path).n_bytes for path in paths)
-            folders.mark(self.spark, f"{recorded}/{max(1, math.ceil(size / self.slice_bytes))}")
-        return int(folders.children(self.spark, recorded)[0])
-
-    def _once(self, step: str, write: Callable[[str], object]) -> str:
-        """The work folder of a step, which ``write`` fills unless an earlier start finished it."""
-        folder, marker = f"{self.target}/_work/{step}", f"{self.target}/_progress/{step}"
-        if not folders.exists(self.spark, marker):
-            write(folder)
-            folders.mark(self.spark, marker)
-        return folder
-
-    def _documents(self, number: int, n_slices: int) -> dict[str, DataFrame]:
-        """A slice's current documents by source. Several slices share one pass that sorts the archive into them."""
-        if n_slices == 1:
-            return read_all_current(self.spark, self.data_dir)
-        deliveries = read_deliveries(self.spark, self.data_dir)
-        sliced = current(deliveries).withColumn("slice", salt(["run_id"], n_slices))
-        folder = self._once("documents", partial(overwrite_table, sliced, partition_by=["slice", "source"]))
-        documents = read_parquet(self.spark, folder, sliced.schema).where(F.col("slice") == number)
-        return {source: documents.where(F.col("source") == source) for source in DOCUMENT_TABLES}
-
-    def _aligned_rows(self, number: int, n_slices: int) -> DataFrame:
-        def write(folder: str) -> None:
-            decoded = DecodedRuns.from_documents(**self._documents(number, n_slices))
-            complete = checkpoint(decoded.missing_tables().where("size(missing_tables) = 0"))
-            stage(decoded.only(complete).aligned_rows(read_overrides(self.spark, self.data_dir)), folder)
-
-        return read_parquet(self.spark, self._once(f"aligned-{number}", write), PACKED_SCHEMA)
-
-    def _write_parts(self, rows: DataFrame, layouts: Sequence[Layout], number: int) -> None:
-        found = find_extra_columns(rows)
+    @property
+    def folder(self) -> PublishedFolder:
+        return PublishedFolder(self.spark, self.target)
+
+    @property
+    def _assignments(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.target}/_progress/runs", "run_id bigint, name string")
+
+    def _part(self, layout: Layout, one: Row) -> str:
+        return f"{self.target}/{layout.table_name}/{SLICE}={one.name}"
+
+    def _has_version(self, folder: str, one: Row) -> bool:
+        return folders.exists(self.spark, f"{folder}/_version-{one.version}")
+
+    def _mark_version(self, folder: str, one: Row) -> None:
+        folders.mark(self.spark, f"{folder}/_version-{one.version}")
+
+    def _slices(self) -> list[Row]:
+        """Assign the new runs, and return every slice's ``name``, ``version``, ``first_day`` and ``last_day``."""
+        merges = {"version": F.bit_xor, "first_day": F.min, "last_day": F.max}
+        summary = [merge(name).alias(name) for name, merge in merges.items()]
+        documents = current(read_deliveries(self.spark, self.data_dir)).selectExpr(
+            "run_id", "xxhash64(source, doc_id) AS version", "snapshot AS first_day", "snapshot AS last_day"
+        )
+        runs = checkpoint(documents.groupBy("run_id").agg(*summary))
+        new = runs.join(self._assignments.read(), "run_id", "anti")
+        if n_new := new.count():
+            start = self._assignments.next_batch_id()
+            by_day = new.repartitionByRange(math.ceil(n_new / self.runs_per_slice), "first_day", "run_id")
+            self._assignments.write(by_day.selectExpr("run_id", f"'{start}-' || spark_partition_id() AS name"), start)
+        return sorted(runs.join(self._assignments.read(), "run_id").groupBy("name").agg(*summary).collect())
+
+    def _aligned_rows(self, one: Row) -> DataFrame:
+        """A slice's packed rows, decoded only once however often the load is stopped."""
+        folder = f"{self.target}/_work/aligned-{one.name}"
+        if not self._has_version(folder, one):
+            # The filter on days reaches the scan, so a slice skips the files of other times.
+            days = read_deliveries(self.spark, self.data_dir).where(F.col("snapshot").between(one.first_day, one.last_day))
+            deliveries = narrowed(days, self._assignments.read().where(F.col("name") == one.name), "run_id")
+            stage(aligned_rows(deliveries, read_overrides(self.spark, self.data_dir), complete_only=True), folder)
+            self._mark_version(folder, one)
+        return read_parquet(self.spark, folder, PACKED_SCHEMA)
+
+    def _write_parts(self, rows: DataFrame, layouts: Sequence[Layout], one: Row) -> None:
+        extras = self.folder.record_extra_columns(rows)
 
         def write(layout: Layout) -> None:
-            # Extra columns stay text, because slices must agree on every column's type.
-            extras = [extra._replace(data_type=TEXT) for extra in found.get(layout.table_name, ())]
-            aside = f"{self.target}/_work/{layout.table_name}-{number}"
+            aside, part = f"{self.target}/_work/{layout.table_name}-{one.name}", self._part(layout, one)
             overwrite_table(full_table(rows, layout, extras), aside)
-            folders.move_into_place(self.spark, aside, self._part(layout, number))
+            self._mark_version(aside, one)
+            if folders.exists(self.spark, part):
+                folders.move_into_place(self.spark, part, f"{self.target}/_outdated/{layout.table_name}/{uuid.uuid4().hex}")
+            folders.move_into_place(self.spark, aside, part)
 
         concurrently(self.spark, [partial(write, layout) for layout in layouts])
 
@@ -114,14 +117,15 @@ def backfill_all(spark: SparkSession, data_dir: str, target: str | None = None)
     """
     backfill = Backfill(spark, data_dir, target or new_folder(spark, "backfill"))
     backfill.run()
+    tables = backfill.folder.tables()
 
     def names(layout: Layout) -> DataFrame:
-        return backfill.read(layout).selectExpr(
+        return tables[layout.table_name].selectExpr(
             "run_id", f"'{layout.table_name}' AS table_name", f"{layout.name_field} AS name"
         )
 
     return (
-        union_all(concurrently(spark, [partial(names, layout) for layout in ALL_LAYOUTS]))
+        union_all(map(names, ALL_LAYOUTS))
         .groupBy("run_id", "table_name")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("name").alias("n_names"))
     )

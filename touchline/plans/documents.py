@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.rows import keep_first
+from touchline.operators.rows import keep_first, union_all
 from touchline.session import checkpoint, new_folder
 from touchline.sinks.tables import Store, as_store
-from touchline.sources.archive import SCOPE, is_usable, read_current, read_deliveries, read_table, union_all
+from touchline.sources.archive import SCOPE, is_usable, read_current, read_deliveries, read_table
 from touchline.sources.files import save_payloads, scan_payloads
 from touchline.tables.fantasy import fantasy_sheets
 from touchline.tables.layouts import PAGE_LAYOUTS
@@ -17,7 +17,7 @@ from touchline.tables.runs import SLOTS, slot
 from touchline.tables.season import season_sheets
 
 # A page's problems, gravest first.
-PAGE_VERDICTS = ("unknown_page", "missing_table", "missing_label", "wrong_width", "ok")
+PAGE_VERDICTS = ("unknown_page", "too_large", "missing_table", "missing_label", "wrong_width", "ok")
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_saved_documents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the archive as one file per response, read the tree back and list each file's size and SHA-256."""
     root = target or new_folder(spark, "documents")
-    save_payloads(read_deliveries(spark, data_dir), root)
+    save_payloads(read_deliveries(spark, data_dir).where("body <> ''"), root)
     return scan_payloads(spark, root).select(
         "source", "doc_id", *SCOPE, "page",
         F.octet_length("body").cast("bigint").alias("n_bytes"), F.sha2("body", 256).alias("sha256"),

@@ -9,24 +9,26 @@ from touchline.functions.markup import cells_of
 from touchline.operators import html_tables as html
 from touchline.operators import labels
 from touchline.operators.column_types import infer_types
-from touchline.operators.json_tables import json_records_table
-from touchline.sources.archive import current_of_season, read_current, read_deliveries
+from touchline.operators.json_tables import record_fields
+from touchline.sources.archive import current_of_season, read_deliveries
 from touchline.tables.layouts import PLAYER_LAYOUTS
-from touchline.tables.pages import PLAYER_SPELLS, read_packed_pages, spells
+from touchline.tables.pages import PLAYER_SPELLS, read_packed_pages, read_page_tables, spells
+from touchline.tables.season import season_sheets
 
 
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every table of the current pages, as cell texts, in table and row order."""
-    rows = html.html_table_rows(read_current(spark, data_dir, "pages"))
+    rows = html.table_rows(read_page_tables(spark, data_dir))
     return rows.select("doc_id", "run_id", "page", "table_idx", "row_idx", "cells")
 
 
 def table_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of every table: its group, its label, and the label made unique as ``X``, ``X1``, ``X2``."""
-    tables = labels.flatten_header(html.html_tables(read_current(spark, data_dir, "pages")))
+    tables = labels.flatten_header(read_page_tables(spark, data_dir, "table.header AS header"))
+    groups = F.coalesce(cells_of(F.expr("try_element_at(header, -2)")), F.array())
     described = tables.withColumns(
         {
-            "group_label": F.coalesce(cells_of(F.expr("try_element_at(header, -2)")), F.array()),
+            "group_label": F.slice(groups, 1, F.size("columns")),
             "label": F.col("columns.label"),
             "occurrence": labels.label_occurrences(),
         }
@@ -44,7 +46,7 @@ def table_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each column of each table, whether it holds integers, decimals or text, ignoring repeated headers."""
-    tables = labels.flatten_header(html.html_tables(read_current(spark, data_dir, "pages")))
+    tables = labels.flatten_header(read_page_tables(spark, data_dir))
     rows = html.table_rows(labels.drop_header_rows(tables))
     cells = rows.select("doc_id", "table_idx", F.posexplode("cells").alias("col_idx", "value"))
     return infer_types(cells, ["doc_id", "table_idx", "col_idx"])
@@ -52,8 +54,8 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_season(spark: SparkSession, data_dir: str, league: str = "EPL", season: int = 2021) -> DataFrame:
     """One league and season of the season feed as (record, field, value), with fields discovered from the data."""
-    feeds = current_of_season(read_deliveries(spark, data_dir, "season"), league, season)
-    return json_records_table(feeds, "body").select("run_id", "snapshot", "record_idx", "field", "value")
+    feeds = current_of_season(read_deliveries(spark, data_dir, "season"), league, season, season_sheets)
+    return record_fields(feeds, "rows").select("run_id", "snapshot", "record_idx", "field", "value")
 
 
 def player_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,11 @@ from touchline.functions.cells import number_text
 from touchline.functions.knapsack import best_selection
 from touchline.functions.measures import scale_price
 from touchline.operators.joins import lookup
-from touchline.operators.json_tables import json_array_table
-from touchline.operators.rows import explode_once, top_rows
-from touchline.sources.archive import SCOPE, SEASON, latest_run, read_current
+from touchline.operators.json_tables import record_rows, with_json_array
+from touchline.operators.rows import computed_once, top_rows
+from touchline.sources.archive import SCOPE, SEASON, current_decoded, read_deliveries
 from touchline.tables.fantasy import fantasy_rows, fantasy_sheets, one_row_per_id, read_fantasy_sheets
-from touchline.tables.sheets import with_rows
+from touchline.tables.sheets import latest_sheets
 
 # The game's rules: players per position, and the budget in tenths.
 SQUAD_PLACES = {"GKP": 2, "DEF": 5, "MID": 5, "FWD": 3}
@@ -29,7 +29,7 @@ def _eligible_players(sheets: DataFrame) -> DataFrame:
 
 def value_picks(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The players with most points per game for their price in each position, by each season's latest run."""
-    players = _eligible_players(latest_run(with_rows(read_fantasy_sheets(spark, data_dir))))
+    players = _eligible_players(latest_sheets(read_deliveries(spark, data_dir, "fantasy"), fantasy_sheets))
     points = F.col("points_text").cast("double")
     valued = players.withColumns({"points_per_game": points, "value": points / F.col("now_cost")})
     # In doubles 4.5 / 5.0 and 5.4 / 6.0 differ; in decimals they tie, and the smaller id wins.
@@ -43,32 +43,24 @@ def best_fantasy_squad(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run that allows one, the squad with most points per game, and of those the cheapest.
 
     Of the players with the same position and price, only as many as the position has places can be
-    needed, which bounds the list that each run's search sees. Points are exact to 18 decimals.
+    needed, so each run's search sees just those and the ones that tie with them as doubles.
     """
-    affordable = (
-        _eligible_players(read_fantasy_sheets(spark, data_dir))
-        .withColumn("points", F.expr("try_cast(points_text AS decimal(35, 18))"))
-        .where(F.col("points").isNotNull() & (F.col("cost_tenths") <= BUDGET_TENTHS))
-    )
+    affordable = _eligible_players(read_fantasy_sheets(spark, data_dir)).where(F.col("cost_tenths") <= BUDGET_TENTHS)
     places = F.try_element_at(constant(SQUAD_PLACES, "map<string, int>"), "position")
-    alike, best_first = ["run_id", "position", "cost_tenths"], [F.desc("points"), "id"]
-    item = F.expr("struct(id, position AS `group`, points, cost_tenths AS cost)")
+    alike, best_first = ["run_id", "position", "cost_tenths"], [F.col("points_text").cast("double").desc()]
+    item = F.expr("struct(id, position AS `group`, points_text AS points, cost_tenths AS cost)")
     shortlists = (
-        top_rows(affordable, alike, best_first, max(SQUAD_PLACES.values()))
+        top_rows(affordable, alike, best_first, max(SQUAD_PLACES.values()), keep_ties=True)
         .where(F.col("rank") <= places)
         .groupBy(*SCOPE)
         .agg(F.sort_array(F.collect_list(item)).alias("shortlist"))
     )
-    solved = shortlists.withColumn("chosen", best_selection(F.col("shortlist"), SQUAD_PLACES, BUDGET_TENTHS))
-    return (
-        explode_once(solved, "chosen", "place", "index")
-        .withColumn("member", F.get("shortlist", "index"))
-        .groupBy(*SCOPE)
-        .agg(
-            F.sum("member.points").cast("double").alias("total_points"),
-            scale_price(F.sum("member.cost")).alias("total_cost"),
-            F.sort_array(F.collect_list("member.id")).alias("ids"),
-        )
+    solved = computed_once(shortlists, {"best": best_selection(F.col("shortlist"), SQUAD_PLACES, BUDGET_TENTHS)})
+    return solved.where("best IS NOT NULL").select(
+        *SCOPE,
+        F.col("best.points").alias("total_points"),
+        scale_price(F.expr("aggregate(best.indexes, 0L, (cost, at) -> cost + shortlist[at].cost)")).alias("total_cost"),
+        F.expr("sort_array(transform(best.indexes, at -> shortlist[at].id)) AS ids"),
     )
 
 
@@ -77,11 +69,14 @@ def fantasy_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A club of a feed that gives no player rows has a squad of 0.
     """
-    feeds = read_current(spark, data_dir, "fantasy")
     club_type = "struct<id: bigint, name: string, short_name: string, strength: bigint>"
-    clubs = json_array_table(feeds, "body", "teams", club_type).select(*SCOPE, "record.*")
+    feeds = current_decoded(
+        read_deliveries(spark, data_dir, "fantasy"),
+        lambda usable: with_json_array(fantasy_sheets(usable), "body", "teams", club_type),
+    )
+    clubs = record_rows(feeds).select(*SCOPE, "record.*")
     squad = F.struct(F.count("*").alias("size"), scale_price(F.avg("cost_tenths")).alias("mean_cost"))
-    squads = fantasy_rows(one_row_per_id(fantasy_sheets(feeds))).groupBy("run_id", "team").agg(squad.alias("squad"))
+    squads = fantasy_rows(one_row_per_id(feeds)).groupBy("run_id", "team").agg(squad.alias("squad"))
     return lookup(clubs, squads, "id", "team", "squad", "squad", scope=["run_id"]).selectExpr(
         *clubs.columns, "coalesce(squad.size, 0) AS n_players", "squad.mean_cost"
     )

@@ -13,7 +13,7 @@ from touchline.operators.skew import GROUP_SALTS, salt
 from touchline.session import checkpoint, checkpoint_and_measure, new_folder
 from touchline.sinks.batches import KeyedTable
 from touchline.sinks.tables import Store, as_store
-from touchline.sources.archive import RUN_ORDER, SCOPE, SEASON, read_deliveries, read_table, usable_fetches
+from touchline.sources.archive import RUN_ORDER, SCOPE, SEASON, read_deliveries, read_table, usable_decoded
 from touchline.tables.fantasy import fantasy_rows, one_row_per_id, read_fantasy_sheets
 from touchline.tables.season import one_record_per_id, read_season_sheets, season_rows, season_sheets, season_steps
 from touchline.tables.sheets import with_rows
@@ -173,7 +173,7 @@ def player_master_upsert(spark: SparkSession, data_dir: str, target: str | None
     Feeds are merged in one batch per year of landing. The last batch is applied twice, as after a
     crash, which changes nothing.
     """
-    sheets = one_record_per_id(season_sheets(usable_fetches(read_deliveries(spark, data_dir, "season"))))
+    sheets = one_record_per_id(usable_decoded(read_deliveries(spark, data_dir, "season"), season_sheets))
     records = season_rows(sheets).select(
         "id",
         F.struct("snapshot", "fetched_at", "doc_id", *MASTER_FIELDS).alias("newest"),

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.arrays import paired_value
+from touchline.functions.arrays import bind, paired_value
 from touchline.functions.markup import cells_of
 from touchline.operators.rows import computed_once
-from touchline.sources.archive import read_current
+from touchline.sources.archive import current_decoded, read_deliveries
 from touchline.tables.layouts import PAGE_LAYOUTS
-from touchline.tables.pages import labelled_tables, published_name, sheet
+from touchline.tables.pages import labelled_tables, pages_for, published_name, sheet
+
+
+def _measured_tables(spark: SparkSession, data_dir: str, **measures: Column) -> DataFrame:
+    """One row per current page and table read from it, with ``table_name`` and these measures of the table."""
+
+    def measure(pages: DataFrame) -> DataFrame:
+        tables = labelled_tables(pages_for(pages, PAGE_LAYOUTS), PAGE_LAYOUTS)
+        return computed_once(tables, measures).select(*pages.columns, "rule.table_name", *measures)
+
+    return current_decoded(read_deliveries(spark, data_dir, "pages"), measure, "table_name")
 
 
 def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,11 +29,10 @@ def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     Its ``fate`` is ``dropped``, ``passed`` through without a layout's name, or ``published`` as
     ``column_name``. Club tables are named by position, so this shows where one was mislabelled.
     """
-    tables = labelled_tables(read_current(spark, data_dir, "pages"), PAGE_LAYOUTS)
     accepted_header = F.expr("IF(problem IS NULL, try_element_at(header, -1), NULL)")
     return (
-        computed_once(tables, {"labels": cells_of(accepted_header), "kept": F.concat("columns", "other_columns")})
-        .select("rule.table_name", "snapshot", "kept", F.posexplode("labels").alias("col_idx", "label"))
+        _measured_tables(spark, data_dir, labels=cells_of(accepted_header), kept=F.concat("columns", "other_columns"))
+        .select("table_name", "snapshot", "kept", F.posexplode("labels").alias("col_idx", "label"))
         .withColumn("read_as", paired_value(F.col("kept.position"), F.col("kept.label"), F.col("col_idx")))
         .withColumn("column_name", published_name(PAGE_LAYOUTS, "read_as"))
         .withColumn("fate", F.expr("IF(read_as IS NULL, 'dropped', IF(column_name IS NULL, 'passed', 'published'))"))
@@ -42,13 +51,13 @@ def row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     ``n_listed`` counts the rows other than repeated headers. They are ``n_published`` plus
     ``n_discarded``: those of a repeated player, or all of them if the page has a ``problem``.
     """
-    tables = labelled_tables(read_current(spark, data_dir, "pages"), PAGE_LAYOUTS).where("rule IS NOT NULL")
-    return computed_once(tables, {"sheet": sheet(), "n_rows": F.array_size("rows")}).selectExpr(
+    outcome = bind(sheet(), lambda made: F.struct(made["problem"].alias("problem"), F.array_size(made["rows"]).alias("n")))
+    return _measured_tables(spark, data_dir, outcome=outcome, n_rows=F.array_size("rows")).selectExpr(
         "doc_id",
         "run_id",
-        "sheet.table_name",
-        "sheet.problem",
+        "table_name",
+        "outcome.problem",
         "coalesce(n_rows, 0) AS n_listed",
-        "coalesce(array_size(sheet.`rows`), 0) AS n_published",
+        "coalesce(outcome.n, 0) AS n_published",
         "n_listed - n_published AS n_discarded",
     )

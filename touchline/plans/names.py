@@ -13,28 +13,28 @@ from touchline.operators.set_similarity import similar_pairs
 from touchline.operators.skew import with_group_total
 from touchline.session import checkpoint
 from touchline.sinks.tables import Store, as_store
-from touchline.sources.archive import SEASON, read_all_current
-from touchline.tables.aliases import ALIAS_SCOPE, OVERRIDE_KEY, alias_table, read_overrides, read_player_rows
+from touchline.sources.archive import SEASON, read_deliveries
+from touchline.tables.aliases import ALIAS_SCOPE, OVERRIDE_KEY, alias_table, player_rows, read_overrides
 from touchline.tables.fantasy import fantasy_rows, read_fantasy_sheets
 from touchline.tables.layouts import FANTASY_PLAYERS, PLAYER_LAYOUTS, PLAYER_STANDARD, SEASON_PLAYERS
 from touchline.tables.pages import PLAYER_SPELLS
 from touchline.tables.profiles import PAGE_TOTALS, profiles
 from touchline.tables.publishing import publish, stage
-from touchline.tables.runs import DecodedRuns
+from touchline.tables.runs import aligned_rows
 from touchline.tables.season import read_season_sheets, season_rows
 from touchline.tables.sheets import belongs_to, field, unpack
 
 
 def _spellings(spark: SparkSession, data_dir: str, *more: Column) -> DataFrame:
     """Every run's distinct non-null player names by source, materialized."""
-    rows = read_player_rows(spark, data_dir).select(*ALIAS_SCOPE, "name", *more)
-    return checkpoint(rows.distinct()).where("name IS NOT NULL")
+    rows = player_rows(read_deliveries(spark, data_dir), *(layout.only() for layout in PLAYER_LAYOUTS))
+    return checkpoint(rows.select(*ALIAS_SCOPE, "name", *more).distinct()).where("name IS NOT NULL")
 
 
 def fold_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a player name with its comparison form, and the number of runs that use it."""
     return (
-        read_player_rows(spark, data_dir, PLAYER_STANDARD)
+        player_rows(read_deliveries(spark, data_dir), PLAYER_STANDARD.only())
         .where("name IS NOT NULL")
         .groupBy("source", "name")
         .agg(F.count_distinct("run_id").alias("n_runs"))
@@ -54,8 +54,8 @@ def align_player_names(spark: SparkSession, data_dir: str, target: Store | str |
     Returns every row's name before and after, and whether it was kept, renamed or withheld.
     """
     layouts = (SEASON_PLAYERS, *PLAYER_LAYOUTS)
-    decoded = DecodedRuns.from_documents(**read_all_current(spark, data_dir))
-    aligned = stage(decoded.aligned_rows(read_overrides(spark, data_dir)).where(belongs_to(*layouts)))
+    rows = aligned_rows(read_deliveries(spark, data_dir), read_overrides(spark, data_dir))
+    aligned = stage(rows.where(belongs_to(*layouts)))
     publish(aligned, layouts, as_store(spark, target))
     return aligned.selectExpr("run_id", "table_name", "raw_name", "name AS aligned_name", "status")
 
@@ -81,8 +81,7 @@ def unmatched_name_suggestions(spark: SparkSession, data_dir: str, top: int = 3)
     """The likeliest fantasy names for each unmatched spelling, to help whoever keeps the alias list.
 
     Candidates are the names still free in a run where the spelling is unmatched, ranked by shared
-    words and then by edit distance. The best of all runs are among the best of each, so each run
-    is ranked inside one row, against the free names of its single feed.
+    words and then by edit distance. A league's runs repeat the same pairs, and each is scored once.
     """
     spellings = _spellings(spark, data_dir)
     aliases = checkpoint(alias_table(spellings, read_overrides(spark, data_dir)))
@@ -90,33 +89,20 @@ def unmatched_name_suggestions(spark: SparkSession, data_dir: str, top: int = 3)
         spellings.where("source = 'fantasy'")
         .selectExpr("run_id", "explode(array('pages', 'season')) AS source", "name AS canonical_name")
         .join(aliases, ["run_id", "source", "canonical_name"], "anti")
-        .withColumn("fold", fold(F.col("canonical_name")))
-        .groupBy("run_id", "source")
-        .agg(F.collect_list(F.struct("canonical_name", "fold", words(F.col("fold")).alias("words"))).alias("free"))
+        .select("run_id", "source", F.expr("canonical_name AS candidate_name"), fold(F.col("canonical_name")).alias("other"))
     )
-
-    def scored(candidate: Column) -> Column:
-        return F.struct(
-            (-F.size(F.array_intersect("words", candidate["words"]))).alias("minus_shared"),
-            F.levenshtein("fold", candidate["fold"]).alias("distance"),
-            candidate["canonical_name"].alias("candidate_name"),
-        )
-
-    best_per_run = (
-        aliases.where("canonical_name IS NULL")
-        .withColumn("fold", fold(F.col("raw_name")))
-        .withColumn("words", words(F.col("fold")))
-        .join(free, ["run_id", "source"])
-        .select(*OVERRIDE_KEY, F.inline(F.slice(F.sort_array(F.transform("free", scored)), 1, top)))
-    )
-    best = top_rows(best_per_run.distinct(), OVERRIDE_KEY, ["minus_shared", "distance", "candidate_name"], top)
-    return best.selectExpr(*OVERRIDE_KEY, "rank", "candidate_name", "-minus_shared AS shared_words", "distance")
+    unmatched = aliases.where("canonical_name IS NULL").withColumn("own", fold(F.col("raw_name")))
+    pairs = unmatched.join(free, ["run_id", "source"]).select(*OVERRIDE_KEY, "candidate_name", "own", "other").distinct()
+    shared_words = F.size(F.array_intersect(words(F.col("own")), words(F.col("other"))))
+    scored = pairs.withColumns({"shared_words": shared_words, "distance": F.levenshtein("own", "other")})
+    best = top_rows(scored, OVERRIDE_KEY, [F.desc("shared_words"), "distance", "candidate_name"], top)
+    return best.select(*OVERRIDE_KEY, "rank", "candidate_name", "shared_words", "distance")
 
 
 def club_name_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fantasy club that each page or season club name stands for, by a vote of the players they share."""
     squads = PLAYER_SPELLS.only("Squad")
-    rows = checkpoint(read_player_rows(spark, data_dir, PAGE_TOTALS, squads).drop("extras"))
+    rows = checkpoint(player_rows(read_deliveries(spark, data_dir), PAGE_TOTALS, squads).drop("extras"))
     only_squad = (
         unpack(rows, squads, keep=["run_id"])
         .groupBy("run_id", F.col("Player").alias("page_name"))

@@ -1,24 +1,25 @@
 """The ways in which a newer run replaces an older one in storage.
 
 Each job first publishes every season's opening run, replaces it by the latest run, and returns
-what storage then holds.
+what storage then holds. For live tables, see ``touchline.plans.refresh``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.session import checkpoint, new_folder
+from touchline.session import concurrently, new_folder
 from touchline.sinks.tables import DatabaseStore, SeasonTable, Store, as_store, in_process_database
-from touchline.sources.archive import SCOPE, earliest_run, latest_run
-from touchline.tables.fantasy import pack_fantasy, read_fantasy_sheets
+from touchline.sources.archive import SCOPE, current_of_season, latest_run, read_deliveries
+from touchline.tables.fantasy import fantasy_sheets, pack_fantasy
 from touchline.tables.layouts import FANTASY_PLAYERS, PLAYER_STANDARD, SEASON_PLAYERS
-from touchline.tables.pages import pack_pages, read_page_sheets
-from touchline.tables.season import read_season_sheets, season_rows
-from touchline.tables.sheets import unpack, with_rows
+from touchline.tables.pages import pack_pages, read_latest_page_sheets
+from touchline.tables.season import season_rows, season_sheets
+from touchline.tables.sheets import latest_sheets, unpack, with_rows
 
 JDBC_URL_SETTING = "spark.touchline.jdbc.url"
 
@@ -27,15 +28,19 @@ _FANTASY_SUMMARY = ("id", "player", "web_name", "position", "team_name", "points
 _SEASON_SUMMARY = ("id", "player_name", "team_title", "time", "goals", "xG")
 
 
+def _opening_and_latest(spark: SparkSession, sheets: Callable[..., DataFrame]) -> list[DataFrame]:
+    return concurrently(spark, [partial(sheets, earliest=True), sheets])
+
+
 def overwrite_latest_players(spark: SparkSession, data_dir: str, target: Store | str | None = None) -> DataFrame:
     """Replace the main player table, rows and schema, by a summary of the latest runs.
 
     ``target`` is a folder, or a store such as ``CatalogStore``.
     """
     store, name = as_store(spark, target), PLAYER_STANDARD.table_name
-    sheets = checkpoint(with_rows(read_page_sheets(spark, data_dir, PLAYER_STANDARD)))
-    store.overwrite(unpack(pack_pages(earliest_run(sheets)), PLAYER_STANDARD), name)
-    return store.overwrite(unpack(pack_pages(latest_run(sheets)), PLAYER_STANDARD, _PLAYER_SUMMARY), name)
+    opening, latest = _opening_and_latest(spark, partial(read_latest_page_sheets, spark, data_dir, PLAYER_STANDARD))
+    store.overwrite(unpack(pack_pages(opening), PLAYER_STANDARD), name)
+    return store.overwrite(unpack(pack_pages(latest), PLAYER_STANDARD, _PLAYER_SUMMARY), name)
 
 
 def overwrite_database_table(
@@ -48,9 +53,10 @@ def overwrite_database_table(
     """
     url = url or spark.conf.get(JDBC_URL_SETTING, None) or in_process_database(spark)
     store, name = DatabaseStore(url, properties or {}), FANTASY_PLAYERS.table_name
-    sheets = checkpoint(with_rows(read_fantasy_sheets(spark, data_dir)))
-    store.overwrite(unpack(pack_fantasy(earliest_run(sheets)), FANTASY_PLAYERS), name)
-    return store.overwrite(unpack(pack_fantasy(latest_run(sheets)), FANTASY_PLAYERS, _FANTASY_SUMMARY), name)
+    feeds = read_deliveries(spark, data_dir, "fantasy")
+    opening, latest = _opening_and_latest(spark, partial(latest_sheets, feeds, fantasy_sheets))
+    store.overwrite(unpack(pack_fantasy(opening), FANTASY_PLAYERS), name)
+    return store.overwrite(unpack(pack_fantasy(latest), FANTASY_PLAYERS, _FANTASY_SUMMARY), name)
 
 
 def replace_one_season(
@@ -58,12 +64,13 @@ def replace_one_season(
 ) -> DataFrame:
     """Refresh one league and season of the season table, leaving the files of all others untouched."""
     path = f"{target or new_folder(spark, 'tables')}/{SEASON_PLAYERS.table_name}"
-    sheets = checkpoint(with_rows(read_season_sheets(spark, data_dir)))
+    feeds = read_deliveries(spark, data_dir, "season")
 
     def summary(chosen: DataFrame) -> DataFrame:
         return season_rows(chosen).select(*SCOPE, *_SEASON_SUMMARY)
 
-    table = SeasonTable(spark, path, summary(sheets).schema.toDDL())
-    table.overwrite(summary(earliest_run(sheets)))
-    table.replace_seasons(summary(latest_run(sheets.where((F.col("league") == league) & (F.col("season") == season)))))
+    opening = summary(latest_sheets(feeds, season_sheets, earliest=True))
+    table = SeasonTable(spark, path, opening.schema.toDDL())
+    table.overwrite(opening)
+    table.replace_seasons(summary(latest_run(with_rows(current_of_season(feeds, league, season, season_sheets)))))
     return table.read()

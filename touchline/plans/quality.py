@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 
 from touchline.functions.json_text import STRING_MARK, field_types, mark_strings
 from touchline.operators import labels
-from touchline.operators.html_tables import html_tables
-from touchline.operators.json_tables import json_array_table
+from touchline.operators.json_tables import record_rows, with_json_array
 from touchline.operators.rows import occurrence_index, with_blank_row
 from touchline.operators.sequences import cumulative_counts, with_previous
 from touchline.operators.skew import salted_join
 from touchline.session import checkpoint
-from touchline.sources.archive import RUN_ORDER, SCOPE, SEASON, read_current
+from touchline.sources.archive import RUN_ORDER, SCOPE, SEASON, current_decoded, read_deliveries
 from touchline.tables import layouts
 from touchline.tables.fantasy import fantasy_rows, read_fantasy_sheets
 from touchline.tables.layouts import PLAYER_LAYOUTS, PLAYER_STANDARD, TEAM_STANDARD
-from touchline.tables.pages import PLAYER_SPELLS, read_packed_pages
+from touchline.tables.pages import PLAYER_SPELLS, read_packed_pages, read_page_tables
 from touchline.tables.profiles import read_profiles
 from touchline.tables.season import read_season_sheets, season_rows
 from touchline.tables.sheets import belongs_to, field, statistics
@@ -38,13 +37,14 @@ SKETCH_BITS = 15
 _SERIES = (*SEASON, "page", "table_idx")
 
 
-def _main_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return html_tables(read_current(spark, data_dir, "pages")).where(F.col("table_idx") < MAIN_TABLES)
+def _main_tables(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
+    return read_page_tables(spark, data_dir, *parts).where(F.col("table_idx") < MAIN_TABLES)
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables whose columns were added, removed or reordered since the league and season's previous run."""
-    tables = labels.suffix_duplicates(labels.flatten_header(_main_tables(spark, data_dir).where("size(header) > 0")))
+    headed = _main_tables(spark, data_dir, "table.header AS header").where("size(header) > 0")
+    tables = labels.suffix_duplicates(labels.flatten_header(headed))
     headers = tables.select(*SCOPE, "page", "table_idx", F.col("columns.label").alias("layout"))
     return (
         with_previous(headers, _SERIES, RUN_ORDER, F.col("snapshot"), ["run_id", "layout"])
@@ -65,9 +65,8 @@ def stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only a SHA-256 digest of each table is shuffled.
     """
-    digests = _main_tables(spark, data_dir).selectExpr(
-        *SCOPE, "page", "table_idx", "bigint(size(`rows`)) AS n_rows", "unhex(sha2(to_json(`rows`), 256)) AS digest"
-    )
+    parts = "bigint(size(table.`rows`)) AS n_rows", "unhex(sha2(to_json(table.`rows`), 256)) AS digest"
+    digests = _main_tables(spark, data_dir, *parts).select(*SCOPE, "page", "table_idx", "n_rows", "digest")
     compared = with_previous(
         digests.where("n_rows > 0"), _SERIES, RUN_ORDER, F.col("snapshot"), ["run_id", "n_rows", "digest"]
     )
@@ -83,8 +82,10 @@ def feed_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the feeds' player records carry, with which JSON types, how often and since when."""
 
     def records(source: str, list_key: str | None) -> DataFrame:
-        feeds = read_current(spark, data_dir, source).withColumn("body", mark_strings(F.col("body")))
-        return json_array_table(feeds, "body", list_key, "string")
+        def decode(feeds: DataFrame) -> DataFrame:
+            return with_json_array(feeds.withColumn("body", mark_strings(F.col("body"))), "body", list_key, "string")
+
+        return record_rows(current_decoded(read_deliveries(spark, data_dir, source), decode))
 
     return (
         records("fantasy", f"{STRING_MARK}elements")

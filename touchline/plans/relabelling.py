@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from touchline.functions.arrays import constant
 from touchline.functions.cells import as_decimal, as_text
 from touchline.functions.markup import cells_of
+from touchline.operators.joins import join_side
 from touchline.operators.labels import position_of, rename_mapped, suffix_duplicates
 from touchline.operators.rows import computed_once, explode_once, keep_first, one_to_one
 from touchline.session import checkpoint
-from touchline.sources.archive import read_current
+from touchline.sources.archive import current_decoded, read_deliveries
 from touchline.tables.layouts import PAGE_LAYOUTS, PageLayout
 from touchline.tables.pages import published_name, selected_tables
 
@@ -50,11 +51,11 @@ def relabel_changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     of place in that table, and otherwise ``new``. ``stat`` is the published column, null for a
     label that the table drops, and ``misfit`` the distance of the values in standard deviations.
     """
-    return changed_columns(read_current(spark, data_dir, "pages"), PAGE_LAYOUTS)
+    return changed_columns(read_deliveries(spark, data_dir, "pages"), PAGE_LAYOUTS)
 
 
 def with_label_repairs(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
-    """Add ``label_repairs``, with which the table builders read renamed columns under their known labels."""
+    """Add ``label_repairs`` to deliveries, with which renamed columns are read under their known labels."""
     repairs = (
         changed_columns(pages, layouts)
         .where("change = 'renamed'")
@@ -63,11 +64,11 @@ def with_label_repairs(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataF
         .groupBy("doc_id")
         .agg(F.expr("map_from_entries(collect_list((table_name, labels))) AS label_repairs"))
     )
-    return pages.join(repairs, "doc_id", "left")
+    return pages.join(join_side(repairs, 8 * F.length(F.to_json("label_repairs"))).rows, "doc_id", "left")
 
 
 def changed_columns(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
-    """``relabel_changed_columns`` for any pages, which also serve as the examples of what is usual."""
+    """``relabel_changed_columns`` for any deliveries of pages, which also serve as the examples of what is usual."""
     columns = checkpoint(_fingerprints(pages, layouts))
     # There is one usual header per layout and one yardstick per label of it, whatever the number of pages.
     compared = columns.join(F.broadcast(checkpoint(_usual_headers(columns, layouts))), "table_name")
@@ -90,11 +91,15 @@ def changed_columns(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFram
 
 def _fingerprints(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
     """One row per column, dropped ones included, with its ``label``, its table's ``labels`` and its traits."""
-    tables = rename_mapped(suffix_duplicates(selected_tables(pages, layouts)), "rule.other_spellings")
     parts = {"labels": F.col("columns.label"), "matches_at": position_of("90s"), "lines": F.col("rows")}
+
+    def decode(usable: DataFrame) -> DataFrame:
+        tables = rename_mapped(suffix_duplicates(selected_tables(usable, layouts)), "rule.other_spellings")
+        return computed_once(tables, parts).select(*usable.columns, "rule.table_name", *parts)
+
     rows = (
-        computed_once(tables, parts)
-        .select("doc_id", "run_id", "rule.table_name", "labels", "matches_at", F.explode("lines").alias("line"))
+        current_decoded(pages, decode, "table_name")
+        .select("doc_id", "run_id", "table_name", "labels", "matches_at", F.explode("lines").alias("line"))
         .withColumn("cells", cells_of("line"))
         .withColumn("matches", as_decimal(F.get("cells", "matches_at")))
     )

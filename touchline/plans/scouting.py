@@ -12,11 +12,19 @@ from touchline.operators.rows import top_rows, with_blank_row
 from touchline.operators.sequences import cumulative_counts
 from touchline.operators.skew import salted_join
 from touchline.session import checkpoint
-from touchline.sources.archive import SCOPE, SEASON, latest_run
+from touchline.sources.archive import SCOPE, SEASON, read_deliveries
 from touchline.tables.layouts import CLUB_LAYOUTS, OPPONENT_STANDARD, PLAYER_LAYOUTS, PLAYER_STANDARD, TEAM_STANDARD
-from touchline.tables.pages import has_named_statistic, pack_pages, read_packed_pages, read_page_sheets
-from touchline.tables.season import one_record_per_id, read_season_sheets, season_rows, season_totals
-from touchline.tables.sheets import belongs_to, field, statistic_names, statistic_values, statistics, unpack, with_rows
+from touchline.tables.pages import has_named_statistic, pack_pages, read_latest_page_sheets, read_packed_pages
+from touchline.tables.season import one_record_per_id, season_rows, season_sheets, season_totals
+from touchline.tables.sheets import (
+    belongs_to,
+    field,
+    latest_sheets,
+    statistic_names,
+    statistic_values,
+    statistics,
+    unpack,
+)
 
 SCOUTED_RATES = ("G90", "A90", "xG90", "xA90")
 QUANTILE_PERCENTS = (1, 25, 50, 75, 99)
@@ -27,7 +35,7 @@ QUANTILE_ACCURACY = 1000
 def _latest_players(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """The named players of each league and season's latest run, with these fields of the main table."""
     layout = PLAYER_STANDARD.only(*names)
-    sheets = latest_run(with_rows(read_page_sheets(spark, data_dir, layout)))
+    sheets = read_latest_page_sheets(spark, data_dir, layout)
     return unpack(pack_pages(sheets), layout).where("Player IS NOT NULL")
 
 
@@ -58,7 +66,7 @@ def team_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stat_leaders(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The leading players in every statistic, by each league and season's latest run. Ties all stay."""
-    sheets = latest_run(read_page_sheets(spark, data_dir, *PLAYER_LAYOUTS).where(has_named_statistic()), "table_name")
+    sheets = read_latest_page_sheets(spark, data_dir, *PLAYER_LAYOUTS, counts=has_named_statistic())
     values = statistics(pack_pages(sheets).where("name IS NOT NULL"), PLAYER_LAYOUTS).where("value > 0")
     leaders = top_rows(values, [*SEASON, "table_name", "stat"], [F.desc("value")], top, keep_ties=True)
     return leaders.selectExpr(*SEASON, "table_name", "stat", "run_id", "rank", "name AS Player", "value")
@@ -100,7 +108,7 @@ def finishing_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's final season numbers added up over all leagues and seasons, with goals per expected goal."""
-    finals = one_record_per_id(latest_run(with_rows(read_season_sheets(spark, data_dir))))
+    finals = one_record_per_id(latest_sheets(read_deliveries(spark, data_dir, "season"), season_sheets))
     named_at = F.when(F.col("player_name").isNotNull(), F.struct("snapshot", "run_id"))
     return (
         season_rows(finals)

@@ -23,8 +23,14 @@ SETTINGS = {
     # An input row is a whole document of up to a megabyte, so batches hold few rows.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
-    # A shuffled byte of compressed markup is far more work than a byte of an ordinary table.
+    # A stored or shuffled byte of compressed markup is far more work than a byte of an ordinary table.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "256k",
+    # Streams may drop no late delivery, so their state grows with the archive and must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for every column expression triples the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh alone generates more classes than the default cache holds.

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.operators.rows import keep_first
+from touchline.session import concurrently
 from touchline.sinks import folders
 from touchline.sinks.tables import overwrite_table
 
@@ -33,7 +35,10 @@ class BatchLog:
     def read(self, start: int = 0, before: int | None = None) -> DataFrame:
         """The rows of the finished batches from ``start`` up to ``before``, with their ``batch``."""
         end = self.next_batch_id() if before is None else before
-        paths = [f"{self.path}/batch={number}" for number in range(max(start, 0), end)]
+        return self.read_batches(range(max(start, 0), end))
+
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        paths = [f"{self.path}/batch={number}" for number in batch_ids]
         reader = self.spark.read.schema(f"{self.schema}, batch bigint")
         return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
 
@@ -67,3 +72,21 @@ class KeyedTable:
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return keep_first(versions, self._keys, [F.desc("batch")]).drop("batch")
+
+
+class IndexedLog:
+    """A batch log that knows which batches hold each key, so that a batch opens only those that concern it."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        entry = StructType([field for field in StructType.fromDDL(schema) if field.name in keys]).add("stored_in", "long")
+        self._log = BatchLog(spark, path, schema)
+        self._index = KeyedTable(spark, f"{path}_index", entry.toDDL(), entry.names)
+        self._keys = list(keys)
+
+    def write(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store a batch. Returns its rows and those of the earlier batches that share a key, with their ``batch``."""
+        keys = self._log.write(df, batch_id, partition_by).select(*self._keys).distinct()
+        related = self._index.read(before=batch_id).join(keys, self._keys, "semi").select("stored_in").distinct()
+        entries = keys.withColumn("stored_in", F.lit(batch_id).cast("bigint"))
+        earlier, _ = concurrently(self._log.spark, [related.collect, lambda: self._index.upsert(entries, batch_id)])
+        return self._log.read_batches([*(row.stored_in for row in earlier), batch_id])

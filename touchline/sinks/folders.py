@@ -2,17 +2,10 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-class Contents(NamedTuple):
-    n_files: int
-    n_bytes: int
-
-
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects, for which PySpark has no wrappers."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -36,11 +29,15 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in storage.listStatus(location)] if storage.exists(location) else []
 
 
-def contents(spark: SparkSession, path: str) -> Contents:
-    """How much lies at a path, be it a file or a tree of folders."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    storage, location = _locate(spark, path)
+    return storage.getFileStatus(location).isDirectory()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """How many bytes lie at a path, be it a file or a tree of folders."""
     storage, location = _locate(spark, path)
-    summary = storage.getContentSummary(location)
-    return Contents(summary.getFileCount(), summary.getLength())
+    return storage.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.paths import path_segment
-from touchline.session import checkpoint_and_measure, is_single_process, new_folder
+from touchline.session import checkpoint, checkpoint_and_measure, is_single_process, new_folder
 from touchline.sinks.folders import make_folder
 
 JDBC_ATTEMPTS = 3
@@ -21,8 +22,11 @@ JDBC_ATTEMPTS = 3
 class Store(Protocol):
     """A place that holds named tables."""
 
-    def overwrite(self, df: DataFrame, name: str) -> DataFrame:
-        """Replace the table's rows and schema, and return the table as read back from storage."""
+    def overwrite(self, df: DataFrame, name: str, divide_by: Sequence[str] = ()) -> DataFrame:
+        """Replace the table's rows and schema, and return the table as read back from storage.
+
+        The ``divide_by`` columns are no part of the table. They name its folders, where a store has any.
+        """
 
 
 @dataclass(frozen=True)
@@ -31,8 +35,8 @@ class FolderStore:
 
     root: str
 
-    def overwrite(self, df: DataFrame, name: str) -> DataFrame:
-        return overwrite_table(df, f"{self.root}/{name}")
+    def overwrite(self, df: DataFrame, name: str, divide_by: Sequence[str] = ()) -> DataFrame:
+        return overwrite_table(df, f"{self.root}/{name}", divide_by).drop(*divide_by)
 
 
 @dataclass(frozen=True)
@@ -41,24 +45,29 @@ class CatalogStore:
 
     database: str = "default"
 
-    def overwrite(self, df: DataFrame, name: str) -> DataFrame:
+    def overwrite(self, df: DataFrame, name: str, divide_by: Sequence[str] = ()) -> DataFrame:
         spark, table = df.sparkSession, f"{self.database}.{name}"
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.database})
         # With its usual location spelled out, a table is replaced even if the catalog has forgotten it.
         location = f"{spark.catalog.getDatabase(self.database).locationUri}/{name.lower()}"
-        df.write.saveAsTable(table, mode="overwrite", path=location)
+        df.drop(*divide_by).write.saveAsTable(table, mode="overwrite", path=location)
         return spark.table(table)
 
 
 @dataclass(frozen=True)
 class DatabaseStore:
-    """Tables in a SQL database reached through JDBC. ``properties`` carries the credentials."""
+    """Tables in a SQL database reached through JDBC. ``properties`` carries the credentials.
+
+    One table is written and read back at a time, so the limit on connections holds for all together.
+    """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    _turn: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False, compare=False)
 
-    def overwrite(self, df: DataFrame, name: str) -> DataFrame:
-        return overwrite_jdbc(df, self.url, name, self.properties)
+    def overwrite(self, df: DataFrame, name: str, divide_by: Sequence[str] = ()) -> DataFrame:
+        with self._turn:
+            return checkpoint(overwrite_jdbc(df.drop(*divide_by), self.url, name, self.properties))
 
 
 @dataclass(frozen=True)

@@ -7,15 +7,16 @@ its status is 200 and it has a body, and the newest usable fetch is the run's *c
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.rows import keep_first
+from touchline.operators.joins import join_side
+from touchline.operators.rows import keep_first, union_all
 
 SCOPE = ("run_id", "league", "season", "snapshot")
+SCOPE_SCHEMA = "run_id bigint, league string, season int, snapshot date"
 SEASON = ("league", "season")
 RUN_ORDER = ("snapshot", "run_id")
 
@@ -69,11 +70,6 @@ def read_current(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     return current(read_deliveries(spark, data_dir, source))
 
 
-def read_all_current(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The current documents of all three sources, by source."""
-    return {source: read_current(spark, data_dir, source) for source in DOCUMENT_TABLES}
-
-
 def is_usable() -> Column:
     """Whether a fetch succeeded. An empty or malformed body is still usable."""
     return F.col("status").isNotNull() & (F.col("status") == 200) & F.col("body").isNotNull()
@@ -82,14 +78,33 @@ def is_usable() -> Column:
 def current(deliveries: DataFrame) -> DataFrame:
     """The newest usable fetch of each run, source and page. A later failure never displaces it.
 
-    Bodies cross the network once, after retries and copies have been thinned out on the map side.
+    If the bodies are used afterwards, they cross the network; ``current_decoded`` avoids that.
+    """
+    return _newest(deliveries.where(is_usable()))
+
+
+def current_decoded(deliveries: DataFrame, decode: Callable[[DataFrame], DataFrame], *keys: str) -> DataFrame:
+    """What ``decode`` makes of the current documents. It must give every fetch one row for each of the same ``keys``.
+
+    Bodies are decoded where they are read and never cross the network. The price is that the few
+    superseded fetches and repeated deliveries are decoded too.
     """
-    newest = [F.desc("fetched_at"), F.desc("doc_id")]
-    return keep_first(deliveries.where(is_usable()), ["source", "page"], newest, scope=["run_id"])
+    return _newest(decode(deliveries.where(is_usable())).drop("body"), *keys)
 
 
-def current_of_season(deliveries: DataFrame, league: str, season: int) -> DataFrame:
-    """The current documents of one league and season. The filter reaches the scan, so other bodies are not read.
+def _newest(fetches: DataFrame, *keys: str) -> DataFrame:
+    return keep_first(fetches, ["source", "page", *keys], [F.desc("fetched_at"), F.desc("doc_id")], scope=["run_id"])
+
+
+def narrowed(deliveries: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The deliveries whose ``run_id`` or ``doc_id`` is in ``wanted``. A short list is applied in the scan's own stage."""
+    return deliveries.join(join_side(wanted.select(key), 8).rows, key, "semi")
+
+
+def current_of_season(
+    deliveries: DataFrame, league: str, season: int, decode: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``current_decoded`` for one league and season. The filter reaches the scan, so other bodies are not read.
 
     The exception is a fetch filed under another league or season than the rest of its run, which
     may supersede a wanted one. A look at the keys alone shows whether there are any.
@@ -97,12 +112,12 @@ def current_of_season(deliveries: DataFrame, league: str, season: int) -> DataFr
     is_wanted = (F.col("league") == league) & (F.col("season") == season)
     wanted = deliveries.where(is_wanted)
     strays = deliveries.where(~is_wanted).join(wanted.select("run_id").distinct(), "run_id", "semi")
-    return current(wanted) if strays.isEmpty() else current(wanted.unionByName(strays)).where(is_wanted)
+    return current_decoded(wanted if strays.isEmpty() else wanted.unionByName(strays), decode).where(is_wanted)
 
 
-def usable_fetches(deliveries: DataFrame) -> DataFrame:
-    """Every usable fetch once, current or not."""
-    return keep_first(deliveries.where(is_usable()), ["source", "doc_id"], ["landed_at"])
+def usable_decoded(deliveries: DataFrame, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The one row that ``decode`` makes of every usable fetch, current or not, however often it was delivered."""
+    return keep_first(decode(deliveries.where(is_usable())).drop("body"), ["source", "doc_id"], ["landed_at"])
 
 
 def latest_run(documents: DataFrame, *keys: str) -> DataFrame:
@@ -113,8 +128,3 @@ def latest_run(documents: DataFrame, *keys: str) -> DataFrame:
 def earliest_run(documents: DataFrame) -> DataFrame:
     """Of rows that each stand for a whole run, the earliest per league and season."""
     return keep_first(documents, (), RUN_ORDER, scope=SEASON)
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, matching columns by name; a column that a frame lacks is null there."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

@@ -9,9 +9,10 @@ from touchline.functions.measures import MICROS_PER_DAY, MICROS_PER_MINUTE, time
 from touchline.functions.names import fold
 from touchline.operators.rows import keep_first
 from touchline.operators.sequences import with_previous
-from touchline.sinks.batches import BatchLog, KeyedTable
+from touchline.operators.skew import salted_join
+from touchline.sinks.batches import BatchLog, IndexedLog, KeyedTable
 from touchline.sinks.tables import SeasonTable
-from touchline.sources.archive import SCOPE, SEASON, is_usable, union_all, usable_fetches
+from touchline.sources.archive import SCOPE, SEASON, is_usable, union_all, usable_decoded
 from touchline.streaming.job import StreamJob
 from touchline.tables.fantasy import fantasy_rows, fantasy_sheets, one_row_per_id
 from touchline.tables.season import season_rows, season_sheets
@@ -59,35 +60,32 @@ class PriceChanges(StreamJob):
     _COLUMNS = "league string, season int, id bigint, doc_id bigint, snapshot date"
 
     @property
-    def _observations(self) -> BatchLog:
-        return self.batch_log("observations", f"{self._COLUMNS}, fetched_at timestamp, now_cost double")
+    def _observations(self) -> IndexedLog:
+        return self.indexed_log("observations", f"{self._COLUMNS}, fetched_at timestamp, now_cost double", SEASON)
 
     @property
     def _changes(self) -> KeyedTable:
         return self.keyed_table("changes", f"{self._COLUMNS}, old_cost double, new_cost double", ["doc_id", "id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        players = fantasy_rows(one_row_per_id(fantasy_sheets(usable_fetches(batch))))
+        players = fantasy_rows(one_row_per_id(usable_decoded(batch, fantasy_sheets)))
         prices = players.select(*self._PLAYER, "doc_id", "snapshot", "fetched_at", "now_cost")
-        new = self._observations.write(prices.where("now_cost IS NOT NULL"), batch_id)
+        nearby = self._surroundings(self._observations.write(prices.where("now_cost IS NOT NULL"), batch_id), batch_id)
         day = time_slot(F.col("fetched_at"), MICROS_PER_DAY)
-        steps = with_previous(self._surroundings(new), self._PLAYER, ["moment"], day, ["now_cost"]).where("side >= 0")
+        steps = with_previous(nearby, self._PLAYER, ["moment"], day, ["now_cost"]).where("side >= 0")
         # An earlier observation that is no longer a change is stored with equal prices, which withdraws it.
         changes = steps.where(f"now_cost <> previous.now_cost OR batch < {batch_id}").selectExpr(
             *self._PLAYER, "doc_id", "snapshot", "previous.now_cost AS old_cost", "now_cost AS new_cost"
         )
         self._changes.upsert(changes, batch_id)
 
-    def _surroundings(self, new: DataFrame) -> DataFrame:
+    def _surroundings(self, observations: DataFrame, batch_id: int) -> DataFrame:
         """Per player, the observations from the first to the last new one (``side`` 0) and their two neighbours."""
         moment = F.struct("fetched_at", "doc_id")
-        first_season, last_season = new.agg(F.min("season"), F.max("season")).first()
+        new = observations.where(F.col("batch") == batch_id)
         spans = new.groupBy(*self._PLAYER).agg(F.min(moment).alias("first"), F.max(moment).alias("last"))
         stored = (
-            self._observations.read()
-            .where(F.col("season").between(F.lit(first_season), F.lit(last_season)))
-            .withColumn("moment", moment)
-            .join(spans, list(self._PLAYER))
+            salted_join(observations.withColumn("moment", moment), spans, self._PLAYER, row_key=["doc_id"])
             .selectExpr("*", "CASE WHEN moment < first THEN -1 WHEN moment > last THEN 1 ELSE 0 END AS side")
             .selectExpr("* EXCEPT (first, last)", "IF(side = 0, doc_id, NULL) AS inner_doc_id")
         )
@@ -102,18 +100,18 @@ class FeedPairing(StreamJob):
     """Players found in both a fantasy and a season feed that one run fetched within ten minutes.
 
     A partner may land at any time, so the records wait in a table and not in executor state. Each
-    batch reads back only the stretch of fetch times that it can pair with.
+    batch reads back only the earlier batches that hold its runs.
     """
 
     sources = ("fantasy", "season")
 
     @property
-    def _records(self) -> BatchLog:
+    def _records(self) -> IndexedLog:
         schema = (
             "source string, run_id bigint, doc_id bigint, fetched_at timestamp, folded string, "
             "fantasy_id bigint, now_cost double, feed_id string, goals string, xG string"
         )
-        return self.batch_log("records", schema)
+        return self.indexed_log("records", schema, ["run_id"])
 
     @property
     def _pairs(self) -> BatchLog:
@@ -124,14 +122,8 @@ class FeedPairing(StreamJob):
         return self.batch_log("pairs", schema)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = self._records.write(self._unambiguous_records(usable_fetches(batch)), batch_id)
-        fetched = F.unix_micros("fetched_at")
-        reach = new.agg(F.min(fetched) - PAIRING_GAP_MICROS, F.max(fetched) + PAIRING_GAP_MICROS).first()
-        nearby = (
-            self._records.read()
-            .where(F.col("fetched_at").between(*(F.timestamp_micros(F.lit(end or 0)) for end in reach)))
-            .join(new, ["run_id", "folded"], "semi")
-        )
+        related = self._records.write(self._unambiguous_records(batch), batch_id)
+        nearby = related.join(related.where(F.col("batch") == batch_id), ["run_id", "folded"], "semi")
         # A repeated delivery counts in the batch that first brought it.
         records = keep_first(nearby, ["source", "doc_id", "folded"], ["batch"])
         slot = time_slot(F.col("fetched_at"), PAIRING_GAP_MICROS)
@@ -153,10 +145,10 @@ class FeedPairing(StreamJob):
     def _unambiguous_records(fetches: DataFrame) -> DataFrame:
         """The records whose folded name no other record of their document has."""
         document = ("source", "run_id", "doc_id", "fetched_at")
-        fantasy = fantasy_rows(fantasy_sheets(fetches.where("source = 'fantasy'"))).selectExpr(
+        fantasy = fantasy_rows(usable_decoded(fetches.where("source = 'fantasy'"), fantasy_sheets)).selectExpr(
             *document, "player AS name", "id AS fantasy_id", "now_cost"
         )
-        season = season_rows(season_sheets(fetches.where("source = 'season'"))).selectExpr(
+        season = season_rows(usable_decoded(fetches.where("source = 'season'"), season_sheets)).selectExpr(
             *document, "player_name AS name", "id AS feed_id", "goals", "xG"
         )
         bearers = F.count_if(F.col("folded") != "").over(Window.partitionBy("source", "doc_id", "folded"))
@@ -174,14 +166,14 @@ class FeedPairing(StreamJob):
 
 def stream_fantasy_latest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The continuous form of the weekly overwrite: each league and season's newest sound fantasy table."""
-    return FantasyLatest(spark, target).replay(data_dir)
+    return FantasyLatest(spark, target).load(data_dir)
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The list of fantasy price changes, corrected whenever a late feed fills a gap."""
-    return PriceChanges(spark, target).replay(data_dir)
+    return PriceChanges(spark, target).load(data_dir)
 
 
 def stream_feed_pairing(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fantasy prices paired with the same player's season-feed numbers, whichever feed lands first."""
-    return FeedPairing(spark, target).replay(data_dir)
+    return FeedPairing(spark, target).load(data_dir)

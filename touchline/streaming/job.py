@@ -1,4 +1,4 @@
-"""What all streaming jobs share: reading deliveries, saved progress, and replaying an archive.
+"""What all streaming jobs share: reading deliveries, saved progress, and catching up with an archive.
 
 Deliveries arrive at least once, in any order and sometimes weeks late. No job may drop one, so
 none uses a watermark; each is instead written so that order and repeats do not matter.
@@ -6,21 +6,22 @@ none uses a watermark; each is instead written so that order and repeats do not
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.session import concurrently, new_folder
+from touchline.operators.rows import union_all
+from touchline.session import new_folder
 from touchline.sinks import folders
-from touchline.sinks.batches import BatchLog, KeyedTable
+from touchline.sinks.batches import BatchLog, IndexedLog, KeyedTable
 from touchline.sources import archive
-from touchline.sources.archive import DOCUMENT_TABLES, SCHEMAS, table_path, union_all
+from touchline.sources.archive import DOCUMENT_TABLES, SCHEMAS, table_path
 
-REPLAY_PARTS = 3
+MIN_BATCHES = 3
 # How much stored input of one source a batch takes at most.
 BATCH_BYTES = 64 << 30
 
@@ -38,6 +39,9 @@ class StreamJob(ABC):
     def batch_log(self, name: str, schema: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/{name}", schema)
 
+    def indexed_log(self, name: str, schema: str, keys: Sequence[str]) -> IndexedLog:
+        return IndexedLog(self.spark, f"{self.folder}/{name}", schema, keys)
+
     def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
@@ -76,49 +80,55 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
-    def replay(self, data_dir: str, n_parts: int = REPLAY_PARTS) -> DataFrame:
-        """Build the job's tables from an archive in several batches, continuing from saved progress.
+    def load(self, data_dir: str, min_batches: int = MIN_BATCHES) -> DataFrame:
+        """Bring the job's tables up to date with an archive, and return the ``result``.
 
-        Tables of many files are streamed where they lie. A single file cannot be streamed in
-        parts, so a small archive is first divided into ``n_parts`` stretches of landing time, and
-        the job is started once for each, the way a scheduler would run it.
+        A batch takes at most one part in ``min_batches`` of the largest table. Call this again
+        whenever the archive has grown; only the new files are read.
         """
-        paths = [table_path(data_dir, DOCUMENT_TABLES[source]) for source in self.sources]
-        contents = [folders.contents(self.spark, path) for path in paths]
-        # One file of a table may be a mere marker.
-        if all(table.n_files > n_parts for table in contents):
-            self.catch_up(data_dir, min(BATCH_BYTES, max(table.n_bytes for table in contents) // n_parts + 1))
-        else:
-            self._replay_divided(data_dir, n_parts)
+        tables = [DOCUMENT_TABLES[source] for source in self.sources]
+        n_bytes = max(folders.size(self.spark, table_path(data_dir, table)) for table in tables)
+        batch_bytes = min(BATCH_BYTES, n_bytes // min_batches + 1)
+        for table in tables:
+            self._cut_oversized_files(data_dir, table, batch_bytes)
+        self.catch_up(data_dir, batch_bytes)
         return self.result()
 
-    def _replay_divided(self, data_dir: str, n_parts: int) -> None:
-        waiting, landing = f"{self.folder}/_replay/waiting", f"{self.folder}/_replay/landed"
-        if not folders.exists(self.spark, landing):
-            self._divide(data_dir, waiting, n_parts)
-        for part in (f"part={number}" for number in range(n_parts)):
-            for table in (DOCUMENT_TABLES[source] for source in self.sources):
-                due = f"{waiting}/{table}/{part}"
-                if folders.exists(self.spark, due):
-                    folders.move_into_place(self.spark, due, f"{table_path(landing, table)}/{part}")
-            self.catch_up(landing)
-
-    def _divide(self, data_dir: str, folder: str, n_parts: int) -> None:
-        deliveries, landed = archive.read_deliveries(self.spark, data_dir, *self.sources), F.unix_seconds("landed_at")
-        first, last = deliveries.agg(F.min(landed), F.max(landed)).first()
-        part = F.width_bucket(landed, F.lit(first or 0), F.lit((last or 0) + 1), n_parts) - 1
+    def _cut_oversized_files(self, data_dir: str, table: str, batch_bytes: int) -> None:
+        """A stream takes whole files, so copy any file that is larger than a batch as several, once."""
+        rows = archive.read_table(self.spark, data_dir, table)
+        oversized = rows.where((F.col("_metadata.file_size") > batch_bytes) & ~self._is_cut(table))
+        for name, n_bytes, n_rows in oversized.groupBy(_file_key(), "_metadata.file_size").count().collect():
+            aside, rows_per_file = f"{self.folder}/_cutting", math.ceil(n_rows / math.ceil(n_bytes / batch_bytes))
+            writer = rows.where(_file_key() == name).write.option("maxRecordsPerFile", rows_per_file)
+            writer.parquet(aside, "overwrite", compression="zstd")
+            folders.move_into_place(self.spark, aside, f"{self._cut_files(table)}/{name}")
 
-        def write(table: str) -> None:
-            rows = archive.read_table(self.spark, data_dir, table).withColumn("part", part)
-            rows.write.parquet(f"{folder}/{table}", mode="overwrite", partitionBy="part")
+    def _cut_files(self, table: str) -> str:
+        return f"{self.folder}/_cut/{table}"
 
-        concurrently(self.spark, [partial(write, DOCUMENT_TABLES[source]) for source in self.sources])
+    def _is_cut(self, table: str) -> Column:
+        return _file_key().isin(folders.children(self.spark, self._cut_files(table)))
 
     def _read_stream(self, landing_dir: str, source: str, batch_bytes: int) -> DataFrame:
+        """A table's files where they lie, with the pieces of any that were cut standing in for those."""
         table = DOCUMENT_TABLES[source]
-        path = table_path(landing_dir, table)
-        if not folders.exists(self.spark, path):
-            folders.make_folder(self.spark, path)
-        # By default Spark would ignore a file that is a week older than the newest one it has seen.
-        reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-        return archive.tag_source(reader.schema(SCHEMAS[table]).parquet(path), source)
+        path, pieces = table_path(landing_dir, table), self._cut_files(table)
+        for folder in (path, pieces):
+            if not folders.exists(self.spark, folder):
+                folders.make_folder(self.spark, folder)
+
+        def read(files: str, **options: object) -> DataFrame:
+            # By default Spark would ignore a file that is a week older than the newest one it has seen.
+            reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d", **options)
+            return reader.schema(SCHEMAS[table]).parquet(files)
+
+        # As a pattern, the path names the table whether that is one file or a folder.
+        base = {"basePath": path} if folders.is_folder(self.spark, path) else {}
+        whole = read(table_path(landing_dir, f"{{{table}}}"), **base).where(~self._is_cut(table))
+        return archive.tag_source(whole.unionByName(read(pieces, recursiveFileLookup=True)), source)
+
+
+def _file_key() -> Column:
+    """Names the file that a row was read from."""
+    return F.sha2("_metadata.file_path", 256)

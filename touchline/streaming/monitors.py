@@ -109,14 +109,14 @@ class NewNames(AggregateJob):
 
 def stream_run_arrivals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """For each run, how many of its thirteen responses have landed and when it became ready for its refresh."""
-    return RunArrivals(spark, target).replay(data_dir)
+    return RunArrivals(spark, target).load(data_dir)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fetches, failures, rate limits and arrivals over an hour late, per source and UTC week of the fetch."""
-    return FetchHealth(spark, target).replay(data_dir)
+    return FetchHealth(spark, target).load(data_dir)
 
 
 def stream_new_names(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The register of season-feed spellings that the alias list does not cover yet."""
-    return NewNames(spark, target, read_overrides(spark, data_dir)).replay(data_dir)
+    return NewNames(spark, target, read_overrides(spark, data_dir)).load(data_dir)

@@ -2,70 +2,81 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-
-from touchline.operators.rows import occurrence_index
-from touchline.session import concurrently
-from touchline.sinks.batches import BatchLog
-from touchline.sources.archive import SCOPE, current, union_all
+from pyspark.sql.types import StructType
+
+from touchline.operators.joins import join_side
+from touchline.operators.rows import occurrence_index, union_all
+from touchline.operators.skew import salt
+from touchline.session import checkpoint, concurrently
+from touchline.sinks.folders import make_folder
+from touchline.sinks.tables import overwrite_table, read_parquet, replace_partitions
+from touchline.sources.archive import SCOPE, SCOPE_SCHEMA
 from touchline.streaming.job import StreamJob
 from touchline.tables.layouts import PLAYER_LAYOUTS, PageLayout
-from touchline.tables.pages import SHEET_SCHEMA, pack_pages, page_sheets
+from touchline.tables.pages import SHEET_SCHEMA, current_page_sheets, pack_pages
 from touchline.tables.sheets import unpack
 
+PAGES_PER_BUCKET = 100_000
+
 _DOCUMENT = ("doc_id", *SCOPE)
-_DOCUMENT_SCHEMA = "doc_id bigint, run_id bigint, league string, season int, snapshot date"
-_LAYOUTS = {layout.table_name: layout for layout in PLAYER_LAYOUTS}
+_PARTITION = ("batch", "bucket")
+_JOURNAL_SCHEMA = f"doc_id bigint, {SCOPE_SCHEMA}, fetched_at timestamp, {SHEET_SCHEMA}, bucket bigint"
 
 
 class PlayerTables(StreamJob):
-    """Each table holds the rows of every run's newest usable page, in one folder per batch.
+    """Each table holds the rows of every run's newest usable page, divided by batch and by bucket of runs.
 
-    A batch's pages are decoded into a journal, from which any table folder can be rebuilt. When a
-    retry replaces an earlier page, that page is listed as retired and only the folder that held it
-    is written again.
+    A batch's pages are decoded into a journal, from which any partition can be rebuilt. When a retry
+    replaces an earlier page, that page is listed as retired and only the partition that held it is
+    written again. A batch opens no earlier batch but those that hold its runs.
     """
 
     sources = ("pages",)
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, pages_per_bucket: int = PAGES_PER_BUCKET):
         super().__init__(spark, folder)
-        self._journal = self.batch_log("journal", f"{_DOCUMENT_SCHEMA}, fetched_at timestamp, {SHEET_SCHEMA}")
-        self._retired = self.batch_log("retired", "table_name string, doc_id bigint, stored_in bigint")
+        self._pages_per_bucket = pages_per_bucket
+        self._journal = self.indexed_log("journal", _JOURNAL_SCHEMA, ["run_id"])
+        self._retired = self.keyed_table("retired", "folder string, doc_id bigint", ["folder", "doc_id"])
 
-    def table(self, layout: PageLayout) -> BatchLog:
+    def table(self, layout: PageLayout) -> DataFrame:
         """One of the eleven stored tables."""
+        path = f"{self.folder}/{layout.table_name}"
+        make_folder(self.spark, path)
         fields = ", ".join(f"{item.name} {item.data_type}" for item in layout.fields)
-        return self.batch_log(layout.table_name, f"{_DOCUMENT_SCHEMA}, {fields}")
+        return read_parquet(self.spark, path, f"doc_id bigint, {SCOPE_SCHEMA}, {fields}").drop(*_PARTITION)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        pages = current(batch).select(*_DOCUMENT, "fetched_at", "page", "body")
-        self._journal.write(page_sheets(pages, PLAYER_LAYOUTS).drop("page"), batch_id, partition_by=["table_name"])
-        journal = self._journal.read()
-        newly_retired = self._retired.write(_outdated_pages(journal, batch_id), batch_id)
-
-        # Folders are named by table and batch, so both sets are small.
-        stale = set(map(tuple, newly_retired.select("table_name", "stored_in").distinct().collect()))
-        fresh = {(name, batch_id) for name in _LAYOUTS} - stale
-        retired = self._retired.read().selectExpr("table_name", "doc_id", "stored_in AS batch")
-        self._write_folders(fresh, journal)
-        self._write_folders(stale, journal.join(retired, retired.columns, "anti"))
-
-    def _write_folders(self, folders: set[tuple[str, int]], sheets: DataFrame) -> None:
-        rows = pack_pages(sheets, keep=["batch"])
-
-        def write(layout: PageLayout, batch_id: int) -> None:
-            self.table(layout).write(unpack(rows.where(f"batch = {batch_id}"), layout, keep=_DOCUMENT), batch_id)
-
-        concurrently(self.spark, [partial(write, _LAYOUTS[name], batch_id) for name, batch_id in folders])
+        bucket = salt(["run_id"], max(1, math.ceil(batch.count() / self._pages_per_bucket)))
+        sheets = current_page_sheets(batch, PLAYER_LAYOUTS).withColumn("bucket", bucket)
+        entries = sheets.select(*StructType.fromDDL(_JOURNAL_SCHEMA).names)
+        journal = self._journal.write(entries, batch_id, ["table_name", "bucket"]).withColumn("folder", _folder())
+
+        outdated = checkpoint(_outdated_pages(journal, batch_id))
+        self._retired.upsert(outdated, batch_id)
+        retired = self._retired.read(before=batch_id + 1).join(outdated, "folder", "semi")
+        retired = join_side(retired.withColumn("is_retired", F.lit(True)), 64).rows
+        marked = journal.join(retired, ["folder", "doc_id"], "left")
+        stale = _stale_partitions(marked)
+
+        is_due = (F.col("batch") == batch_id) | _folder().isin([partition.folder for partition in stale])
+        rows = pack_pages(marked.where(is_due & F.isnull("is_retired")), keep=_PARTITION)
+        tables = {layout.table_name: unpack(rows, layout, keep=_DOCUMENT + _PARTITION) for layout in PLAYER_LAYOUTS}
+        writes = [partial(replace_partitions, df, f"{self.folder}/{name}", _PARTITION) for name, df in tables.items()]
+        # A partition for which there are no rows is not replaced by that, so it is emptied on its own.
+        nothing = rows.select(*_DOCUMENT).limit(0)
+        writes += [partial(overwrite_table, nothing, f"{self.folder}/{one.folder}") for one in stale if one.is_emptied]
+        concurrently(self.spark, writes)
 
     def result(self) -> DataFrame:
         def summary(layout: PageLayout) -> DataFrame:
             n_values = " + ".join(f"int({name} IS NOT NULL)" for name in layout.names if name != layout.name_field)
-            return self.table(layout).read().selectExpr(
+            return self.table(layout).selectExpr(
                 "run_id", f"'{layout.table_name}' AS table_name", "Player", "doc_id", f"{n_values} AS n_values"
             )
 
@@ -80,9 +91,20 @@ def _outdated_pages(journal: DataFrame, batch_id: int) -> DataFrame:
     page, newest_first = ["run_id", "table_name"], [F.desc("fetched_at"), F.desc("doc_id"), "batch"]
     rivals = journal.join(journal.where(f"batch = {batch_id}").select(*page), page, "semi")
     outdated = occurrence_index(rivals, page, newest_first).where("occurrence > 0")
-    return outdated.selectExpr("table_name", "doc_id", "batch AS stored_in")
+    return outdated.select("folder", "doc_id")
+
+
+def _stale_partitions(marked: DataFrame) -> list[Row]:
+    """Each ``folder`` that holds a retired page, and whether it ``is_emptied`` of all rows."""
+    counts = F.count("is_retired").alias("n_retired"), F.expr("count_if(is_retired IS NULL AND problem IS NULL) n_left")
+    return marked.groupBy("folder").agg(*counts).where("n_retired > 0").selectExpr("folder", "n_left = 0 is_emptied").collect()
+
+
+def _folder() -> Column:
+    """Where the rows of a journal entry lie, below the job's folder."""
+    return F.format_string("%s/batch=%d/bucket=%d", "table_name", *_PARTITION)
 
 
 def stream_player_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Maintain the eleven player tables from the stream of pages; list each stored row's page and filled values."""
-    return PlayerTables(spark, target).replay(data_dir)
+    return PlayerTables(spark, target).load(data_dir)

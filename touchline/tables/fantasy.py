@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from touchline.functions.json_text import decode_json
 from touchline.functions.measures import scale_price
 from touchline.functions.names import full_name
 from touchline.operators.rows import computed_once, explode_once
-from touchline.sources.archive import read_current
+from touchline.sources.archive import current_decoded, read_deliveries
 from touchline.tables.layouts import FANTASY_PLAYERS
 from touchline.tables.sheets import ARRAY_BY_TYPE, EXTRAS_TYPE, ROW_KEY, feed_sheets
 
@@ -77,7 +77,7 @@ def _decoding(counts: tuple[str, ...]) -> tuple[Column, Column]:
 
 def read_fantasy_sheets(spark: SparkSession, data_dir: str, counts: Sequence[str] = ()) -> DataFrame:
     """The sheets of the archive's current fantasy feeds."""
-    return fantasy_sheets(read_current(spark, data_dir, "fantasy"), counts).drop("body")
+    return current_decoded(read_deliveries(spark, data_dir, "fantasy"), partial(fantasy_sheets, counts=counts))
 
 
 def one_row_per_id(sheets: DataFrame) -> DataFrame:

@@ -56,10 +56,12 @@ class PageLayout(Layout):
     by_position: bool = False
     one_row_per_name: bool = True
     other_spellings: Mapping[str, str] = field(default_factory=dict)
+    is_excerpt: bool = False
 
     def only(self, *names: str) -> PageLayout:
-        """The same player table with just these fields beside the name, so that no other cell is converted."""
-        return replace(self, fields=tuple(item for item in self.fields if item.name in (self.name_field, *names)))
+        """The same player table with just these fields beside the name, so that no other cell is carried along."""
+        fields = tuple(item for item in self.fields if item.name in (self.name_field, *names))
+        return replace(self, fields=fields, is_excerpt=True)
 
 
 def _of(data_type: str):

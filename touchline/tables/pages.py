@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.arrays import constant, first_per_key
 from touchline.functions.cells import as_decimal, as_integer, as_text
-from touchline.functions.markup import cell_at, cells_of
+from touchline.functions.markup import CELL_BREAK, cell_at, cells_of
 from touchline.operators import labels
-from touchline.operators.html_tables import select_table, with_tables
+from touchline.operators.html_tables import one_row_per_table, select_table, with_tables
 from touchline.operators.rows import computed_once, occurrence_index
-from touchline.sources.archive import read_current
+from touchline.sources.archive import current_decoded, read_deliveries
 from touchline.tables.layouts import PLAYER_STANDARD, PageLayout, integer, text
-from touchline.tables.sheets import ARRAY_BY_TYPE, ROW_KEY, unpack
+from touchline.tables.sheets import ARRAY_BY_TYPE, ROW_KEY, latest_sheets, unpack
 
 # The main player table before repeated players are removed, with the columns that tell them apart.
 PLAYER_SPELLS = replace(
@@ -59,11 +59,12 @@ def _rule(layout: PageLayout) -> dict:
     }
 
 
-def selected_tables(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
+def selected_tables(pages: DataFrame, layouts: Sequence[PageLayout], numbered: bool = False) -> DataFrame:
     """A table frame with one row per page and layout that reads it, and that layout as ``rule``.
 
     Each page is parsed once, however many layouts read it. A page that none reads keeps one row
     with a null rule. Pages may bring ``label_repairs``: per table, the true label at some positions.
+    If ``numbered``, every line gets one more cell: its place among the table's rows on the page.
     """
     rules: dict[str, list[dict]] = {}
     for layout in layouts:
@@ -71,15 +72,17 @@ def selected_tables(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFram
     page_rules = F.try_element_at(constant(rules, _RULES_TYPE), "page")
     ruled = with_tables(pages).withColumn("rule", F.explode_outer(page_rules))
     tables = labels.flatten_header(select_table(ruled, "rule.table_idx"))
+    if numbered:
+        tables = tables.withColumn("rows", F.transform("rows", lambda line, at: F.concat_ws(CELL_BREAK, line, at)))
     if "label_repairs" in pages.columns:
         tables = labels.rename_at(tables, "label_repairs[rule.table_name]")
     return labels.drop_header_rows(tables, where="rule.positional IS NULL")
 
 
-def labelled_tables(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
+def labelled_tables(pages: DataFrame, layouts: Sequence[PageLayout], numbered: bool = False) -> DataFrame:
     """``selected_tables`` checked against their rules, with ``columns`` in packed order."""
     return (
-        selected_tables(pages, layouts)
+        selected_tables(pages, layouts, numbered)
         .transform(labels.require_labels, "rule.required")
         .transform(labels.drop_labels, "rule.dropped")
         .transform(labels.suffix_duplicates)
@@ -89,16 +92,36 @@ def labelled_tables(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFram
     )
 
 
-def page_sheets(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
+def pages_for(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
+    """The pages that these tables are read from."""
+    return pages.where(F.col("page").isin(sorted({layout.page for layout in layouts})))
+
+
+def page_sheets(pages: DataFrame, layouts: Sequence[PageLayout], numbered: bool = False) -> DataFrame:
     """The sheets that ``pages`` give to these tables; pages of other kinds are not even parsed.
 
     A run has one current page of a kind, so repeated players are removed inside the sheet and no
     row is ever shuffled for it.
     """
-    wanted = pages.where(F.col("page").isin(sorted({layout.page for layout in layouts})))
-    tables = labelled_tables(wanted, layouts)
+    tables = labelled_tables(pages_for(pages, layouts), layouts, numbered)
     document = [name for name in pages.columns if name != "body"]
-    return computed_once(tables, {"sheet": sheet()}).selectExpr(*document, "sheet.*")
+    sheets = computed_once(tables, {"sheet": sheet()}).selectExpr(*document, "sheet.*")
+    return sheets.withColumns(_excerpt()) if all(layout.is_excerpt for layout in layouts) else sheets
+
+
+@cache
+def _excerpt() -> dict[str, Column]:
+    """The columns of a sheet whose lines hold only the layout's own cells, in packed order."""
+    places, n_before = {}, F.lit(1)
+    for array in ARRAY_BY_TYPE.values():
+        places[f"{array}_at"] = F.transform(f"{array}_at", lambda _, at: n_before + at)
+        n_before += F.size(f"{array}_at")
+    positions = F.concat(F.array("name_at"), *places)
+
+    def shortened(line: Column) -> Column:
+        return F.array_join(F.transform(positions, lambda at: cell_at(line, at)), CELL_BREAK, "")
+
+    return {"rows": F.transform("rows", shortened), "name_at": F.lit(0), "extras_at": F.slice("extras_at", 1, 0), **places}
 
 
 @cache
@@ -127,9 +150,27 @@ def published_name(layouts: Sequence[PageLayout], label: str) -> Column:
     return F.try_element_at(F.try_element_at(constant(names, "map<string, map<string, string>>"), "table_name"), label)
 
 
+def current_page_sheets(deliveries: DataFrame, layouts: Sequence[PageLayout], numbered: bool = False) -> DataFrame:
+    """The sheets of the current ones among these pages."""
+    return current_decoded(deliveries, partial(page_sheets, layouts=layouts, numbered=numbered), "table_name")
+
+
 def read_page_sheets(spark: SparkSession, data_dir: str, *layouts: PageLayout) -> DataFrame:
     """The sheets of the archive's current pages for these tables."""
-    return page_sheets(read_current(spark, data_dir, "pages"), layouts)
+    return current_page_sheets(read_deliveries(spark, data_dir, "pages"), layouts)
+
+
+def read_latest_page_sheets(spark: SparkSession, data_dir: str, *layouts: PageLayout, **options) -> DataFrame:
+    """``latest_sheets`` for each of these player tables."""
+    pages = pages_for(read_deliveries(spark, data_dir, "pages"), layouts)
+    return latest_sheets(pages, partial(page_sheets, layouts=layouts), ["page"], **options)
+
+
+def read_page_tables(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
+    """The table frame of the archive's current pages, or just the ``parts``: named expressions over a ``table``."""
+    kept = F.expr(f"transform(tables, table -> struct({', '.join(parts)}))" if parts else "tables")
+    pages = read_deliveries(spark, data_dir, "pages")
+    return one_row_per_table(current_decoded(pages, lambda usable: with_tables(usable).withColumn("tables", kept)))
 
 
 def has_named_statistic() -> Column:
@@ -175,8 +216,8 @@ def read_packed_pages(spark: SparkSession, data_dir: str, *layouts: PageLayout)
 
 
 def page_table(pages: DataFrame, layout: PageLayout) -> DataFrame:
-    """One table's known columns from any DataFrame of pages: ``doc_id``, the run's scope, ``page`` and ``body``."""
-    return unpack(pack_pages(page_sheets(pages, [layout])), layout)
+    """One table's known columns from the current ones among any deliveries, such as a tree of files."""
+    return unpack(pack_pages(current_page_sheets(pages, [layout])), layout)
 
 
 def spells(packed: DataFrame) -> DataFrame:

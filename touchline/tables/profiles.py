@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.cells import as_decimal, as_integer
 from touchline.session import checkpoint
-from touchline.sources.archive import SCOPE
-from touchline.tables.aliases import alias_table, align, read_overrides, read_player_rows
+from touchline.sources.archive import SCOPE, narrowed, read_deliveries
+from touchline.tables.aliases import alias_table, align, player_rows, read_overrides
 from touchline.tables.layouts import FANTASY_PLAYERS, PLAYER_STANDARD, SEASON_PLAYERS
 from touchline.tables.sheets import field
 
@@ -59,7 +59,8 @@ def profiles(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     )
 
 
-def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profiles of all runs of the archive."""
-    rows = checkpoint(read_player_rows(spark, data_dir, PAGE_TOTALS).drop("extras"))
-    return profiles(rows, read_overrides(spark, data_dir))
+def read_profiles(spark: SparkSession, data_dir: str, runs: DataFrame | None = None) -> DataFrame:
+    """The profiles of these runs, by default of all. No other run is decoded."""
+    deliveries = read_deliveries(spark, data_dir)
+    wanted = deliveries if runs is None else narrowed(deliveries, runs, "run_id")
+    return profiles(checkpoint(player_rows(wanted, PAGE_TOTALS).drop("extras")), read_overrides(spark, data_dir))

@@ -3,69 +3,83 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.functions.arrays import constant, paired_value
-from touchline.functions.cells import as_decimal, as_integer
-from touchline.operators.column_types import infer_types
-from touchline.operators.rows import top_rows
 from touchline.session import concurrently, new_folder
-from touchline.sinks.tables import Store, overwrite_table
-from touchline.sources.archive import SCOPE
-from touchline.tables.layouts import DECIMAL, INTEGER, TEXT, Layout, PageLayout
+from touchline.sinks.folders import make_folder
+from touchline.sinks.tables import Store, overwrite_table, read_parquet
+from touchline.sources.archive import SCOPE, SCOPE_SCHEMA
+from touchline.tables.layouts import ALL_LAYOUTS, TEXT, Layout
 from touchline.tables.sheets import unpack
 
-# A schema cannot grow without bound. Rarer labels beyond this many keep their values in one JSON column.
-MAX_EXTRA_COLUMNS = 500
-OVERFLOW_COLUMN = "other_columns"
+# The folders into which a refresh and a backfill divide a table.
+SEASON_KEY, SLICE = "season_key", "slice"
+EXTRA_COLUMNS_TABLE = "extra_columns"
 
-_NUMBER_READERS = {INTEGER: as_integer, DECIMAL: as_decimal}
+_EXTRA_COLUMN_FIELDS = "table_name string, label string, occurrence int, name string"
 
 
 class ExtraColumn(NamedTuple):
-    """A label that passes into a table without being named by its layout."""
+    """A label that passes into a table without being named by its layout, and the column's ``name`` there.
 
+    ``occurrence`` tells apart the columns of one page that have the same label.
+    """
+
+    table_name: str
     label: str
-    data_type: str
+    occurrence: int
+    name: str
 
 
-def find_extra_columns(packed: DataFrame) -> dict[str, list[ExtraColumn]]:
-    """Per table, its unknown labels from most to least frequent, with the type that their values suggest.
+def find_extra_columns(packed: DataFrame, known: Sequence[ExtraColumn] = ()) -> list[ExtraColumn]:
+    """The extra columns that these rows need beyond the ``known`` ones.
 
-    One label more than ``MAX_EXTRA_COLUMNS`` is listed when there are more.
+    Each is named by its label, with a number added if that is taken.
+    """
+    earlier = "at - size(array_remove(slice(labels, 1, at), label))"
+    needed = (
+        packed.where("size(extras) > 0")
+        .selectExpr("table_name", "extras.label AS labels")
+        .distinct()
+        .selectExpr("table_name", f"inline(transform(labels, (label, at) -> (label, {earlier} AS occurrence)))")
+    )
+    new = set(map(tuple, needed.distinct().collect())) - {extra[:3] for extra in known}
+    reserved = (*SCOPE, SEASON_KEY, SLICE, "extras")
+    taken = {layout.table_name: {name.lower() for name in (*reserved, *layout.names)} for layout in ALL_LAYOUTS}
+    for extra in known:
+        taken[extra.table_name].add(extra.name.lower())
+    return [
+        ExtraColumn(table_name, label, occurrence, _claim_name(label or "unlabelled", taken[table_name]))
+        for table_name, label, occurrence in sorted(new, key=lambda column: column[::-1])
+    ]
+
+
+def extra_columns_table(spark: SparkSession, extras: Sequence[ExtraColumn]) -> DataFrame:
+    listed = constant([extra._asdict() for extra in extras], f"array<struct<{_EXTRA_COLUMN_FIELDS}>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(listed))
+
+
+def full_table(packed: DataFrame, layout: Layout, extras: Sequence[ExtraColumn], keep: Sequence[str] = ()) -> DataFrame:
+    """A table as it is published: the scope, any ``keep`` columns, the layout's fields, then its extra columns.
+
+    Extra columns are text. Their type must not depend on which runs happen to be written together.
     """
-    labels = infer_types(packed.select("table_name", F.inline("extras")), ["table_name", "label"])
-    commonest = top_rows(labels, ["table_name"], [F.desc("n_cells"), "label"], MAX_EXTRA_COLUMNS + 1)
-    found: dict[str, list[ExtraColumn]] = {}
-    for row in sorted(commonest.collect(), key=lambda row: row.rank):
-        found.setdefault(row.table_name, []).append(ExtraColumn(row.label, row.inferred_type))
-    return found
-
 
-def full_table(packed: DataFrame, layout: Layout, extras: Sequence[ExtraColumn] = ()) -> DataFrame:
-    """A table as it is published: the scope, the layout's fields, then the extra columns.
+    def value(extra: ExtraColumn) -> Column:
+        if extra.occurrence == 0:
+            return paired_value(F.col("extras.label"), F.col("extras.value"), extra.label)
+        return F.get(F.filter("extras", lambda cell: cell["label"] == extra.label), extra.occurrence)["value"]
 
-    An extra column keeps its label as its name, with a number added if that is taken. Feed values
-    stay text.
-    """
-    table = unpack(packed, layout, keep=(*SCOPE, "extras"))
-    taken = {name.lower() for name in (*table.columns, OVERFLOW_COLUMN)}
-    columns: list[Column] = []
-    for label, data_type in extras[:MAX_EXTRA_COLUMNS]:
-        value = paired_value(F.col("extras.label"), F.col("extras.value"), label)
-        if isinstance(layout, PageLayout) and data_type != TEXT:
-            value = _NUMBER_READERS[data_type](value)
-        columns.append(value.alias(_claim_name(label or "unlabelled", taken)))
-    if len(extras) > MAX_EXTRA_COLUMNS:
-        placed = constant([extra.label for extra in extras[:MAX_EXTRA_COLUMNS]], "array<string>")
-        rest = F.filter("extras", lambda extra: ~F.array_contains(placed, extra["label"]))
-        columns.append(F.to_json(rest).alias(OVERFLOW_COLUMN))
-    return table.select("*", *columns).drop("extras")
+    columns = (value(extra).alias(extra.name) for extra in extras if extra.table_name == layout.table_name)
+    return unpack(packed, layout, keep=(*SCOPE, *keep, "extras")).select("*", *columns).drop("extras")
 
 
 def stage(packed: DataFrame, path: str | None = None) -> DataFrame:
@@ -76,12 +90,54 @@ def stage(packed: DataFrame, path: str | None = None) -> DataFrame:
 def publish(staged: DataFrame, layouts: Sequence[Layout], store: Store) -> Mapping[str, DataFrame]:
     """Overwrite these tables from already materialized packed rows, and return them as read back."""
     extras = find_extra_columns(staged)
+    return overwrite_all({layout.table_name: full_table(staged, layout, extras) for layout in layouts}, store)
 
-    def write(layout: Layout) -> DataFrame:
-        return store.overwrite(full_table(staged, layout, extras.get(layout.table_name, ())), layout.table_name)
 
-    written = concurrently(staged.sparkSession, [partial(write, layout) for layout in layouts])
-    return {layout.table_name: table for layout, table in zip(layouts, written)}
+def overwrite_all(tables: Mapping[str, DataFrame], store: Store, divide_by: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Overwrite the named tables side by side, and return them as read back."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(store.overwrite, table, name, divide_by) for name, table in tables.items()]
+    return dict(zip(tables, concurrently(spark, writes)))
+
+
+@dataclass(frozen=True)
+class PublishedFolder:
+    """Tables under one root that are written part by part.
+
+    Table ``extra_columns`` records the name given to each unknown label, so that all parts agree.
+    """
+
+    spark: SparkSession
+    root: str
+
+    def extra_columns(self) -> list[ExtraColumn]:
+        return sorted(ExtraColumn(*row) for row in self.read(EXTRA_COLUMNS_TABLE, _EXTRA_COLUMN_FIELDS).collect())
+
+    def record_extra_columns(self, packed: DataFrame) -> list[ExtraColumn]:
+        """Name the unknown labels of these rows that have no name yet, and return all extra columns."""
+        known = self.extra_columns()
+        if new := find_extra_columns(packed, known):
+            extra_columns_table(self.spark, new).write.parquet(f"{self.root}/{EXTRA_COLUMNS_TABLE}", "append")
+        return known + new
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The fifteen tables by name. An extra column is null in the parts that lack it."""
+        extras = self.extra_columns()
+
+        def table(layout: Layout) -> DataFrame:
+            schema = StructType.fromDDL(SCOPE_SCHEMA)
+            columns = [(item.name, item.data_type) for item in layout.fields]
+            for name, data_type in columns + [(e.name, TEXT) for e in extras if e.table_name == layout.table_name]:
+                schema.add(name, StructType.fromDDL(data_type))
+            return self.read(layout.table_name, schema)
+
+        read = concurrently(self.spark, [partial(table, layout) for layout in ALL_LAYOUTS])
+        return {layout.table_name: rows for layout, rows in zip(ALL_LAYOUTS, read)}
+
+    def read(self, name: str, schema: StructType | str) -> DataFrame:
+        """All parts of one table; no rows if none was written yet."""
+        make_folder(self.spark, f"{self.root}/{name}")
+        return read_parquet(self.spark, f"{self.root}/{name}", schema).drop(SEASON_KEY, SLICE)
 
 
 def _claim_name(label: str, taken: set[str]) -> str:

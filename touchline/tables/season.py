@@ -13,7 +13,7 @@ from touchline.functions.cells import as_decimal, as_integer
 from touchline.functions.json_text import decode_records
 from touchline.operators.rows import computed_once, explode_once
 from touchline.operators.sequences import with_previous
-from touchline.sources.archive import RUN_ORDER, SCOPE, SEASON, read_current
+from touchline.sources.archive import RUN_ORDER, SCOPE, SEASON, current_decoded, read_deliveries
 from touchline.tables.layouts import SEASON_PLAYERS, TEXT
 from touchline.tables.sheets import ROW_KEY, feed_sheets
 
@@ -30,7 +30,7 @@ def _records() -> Column:
 
 def read_season_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets of the archive's current season feeds."""
-    return season_sheets(read_current(spark, data_dir, "season")).drop("body")
+    return current_decoded(read_deliveries(spark, data_dir, "season"), season_sheets)
 
 
 def one_record_per_id(sheets: DataFrame) -> DataFrame:

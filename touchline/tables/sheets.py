@@ -11,7 +11,7 @@ the values of columns that the layout does not know.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.arrays import constant
 from touchline.functions.json_text import is_valid_json
-from touchline.operators.rows import explode_once
-from touchline.sources.archive import SCOPE
+from touchline.operators.rows import explode_once, first_accepted
+from touchline.sources.archive import RUN_ORDER, SCOPE, SEASON, current, current_decoded, narrowed
 from touchline.tables.layouts import DECIMAL, INTEGER, TEXT, Layout
 
 ROW_KEY = ("table_name", "doc_id", *SCOPE, "row_no")
@@ -47,6 +47,26 @@ def with_rows(sheets: DataFrame) -> DataFrame:
     return sheets.where("problem IS NULL")
 
 
+def latest_sheets(
+    deliveries: DataFrame,
+    decode: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str] = (),
+    counts: Column | str = "problem IS NULL",
+    earliest: bool = False,
+) -> DataFrame:
+    """Per league, season and further ``keys``, the sheet of the latest, or ``earliest``, run whose sheet ``counts``.
+
+    ``deliveries`` are of one source, and ``decode`` gives one sheet for each. Runs are ranked before
+    anything is decoded, and older ones are decoded only where the newer did not count.
+    """
+
+    def counting(documents: DataFrame) -> DataFrame:
+        return current_decoded(narrowed(deliveries, documents, "doc_id"), decode).where(counts)
+
+    order = [F.asc(name) if earliest else F.desc(name) for name in RUN_ORDER]
+    return first_accepted(current(deliveries).select("doc_id", *SCOPE, *keys), [*SEASON, *keys], order, counting)
+
+
 def rejected(sheets: DataFrame) -> DataFrame:
     """The documents that give no rows to a table, and why."""
     return sheets.where("problem IS NOT NULL").select("table_name", "doc_id", *SCOPE, "problem")
