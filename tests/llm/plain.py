@@ -68,7 +68,7 @@ def text_groups(texts):
     sets = {number: shingles(text) for number, text in texts.items()}
 
     def is_linked(a, b):
-        return a and b and 4 * min(len(a), len(b)) >= 3 * max(len(a), len(b)) and 7 * len(a & b) >= 3 * (len(a) + len(b))
+        return not a.isdisjoint(b) and 100 * len(a & b) >= 75 * len(a | b)
 
     root = roots(sets, [(a, b) for a, b in combinations(sets, 2) if is_linked(sets[a], sets[b])])
     return {number: (len(sets[number]), root[number], root[number] == number) for number in sets}

@@ -73,7 +73,7 @@ def test_odd_texts_get_the_librarys_offsets_and_make_the_round_trip(spark, bpe,
     texts = [*plain.ODD_TEXTS, "twice", "twice"]
     tokenizer = Tokenizer.from_file(str(tokenizer_file(BYTE_TOKENIZER)))
     tokenizer.encode_special_tokens = True
-    encoded = bpe.encode(plain.documents(spark, texts).withColumns({"IDS": F.lit("old"), "a.b": F.lit(None).cast("int")}))
+    encoded = bpe.encode(plain.documents(spark, texts).selectExpr("*", "'old' AS IDS", "int(NULL) AS `a.b`"))
     assert encoded.columns == ["doc_id", "a.b", "ids", "starts", "ends"]
     for row, text in zip(sorted(encoded.collect()), texts, strict=True):
         assert row.ids == by_ranks(text or "")
@@ -86,7 +86,8 @@ def test_ids_cut_inside_a_character_and_unknown_ids(spark, by_ranks):
     ids = by_ranks("a😀b")
     rows = list(enumerate([ids[:2], ids[2:], None, [], [ids[0], None, -1, 10**6]]))
     bpe = ByteBpe.from_json(tokenizer_file(BYTE_TOKENIZER))
-    head, tail, null, empty, unknown = sorted(bpe.decode(spark.createDataFrame(rows, "n int, ids array<int>")).collect())
+    decoded = bpe.decode(spark.createDataFrame(rows, "n int, ids array<int>"))
+    head, tail, null, empty, unknown = sorted(decoded.collect())
     assert head.bytes + tail.bytes == "a😀b".encode()
     assert (head.text, tail.text, null.text, empty.text) == ("a�", "�b", "", "")
     assert unknown.text == "a" + "�" * 3

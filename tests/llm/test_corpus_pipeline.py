@@ -10,9 +10,12 @@ DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "score": pa.st
 VERDICTS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
 
 
+def with_all_columns(rows):
+    return [(number, text, "mine", None if text is None else len(text)) for number, text in rows]
+
+
 def write_corpus(folder, rows, labels):
-    documents = [(number, text, "mine", None if text is None else len(text)) for number, text in rows]
-    for name, schema, values in [("documents", DOCUMENTS, documents), ("labels", VERDICTS, labels)]:
+    for name, schema, values in [("documents", DOCUMENTS, with_all_columns(rows)), ("labels", VERDICTS, labels)]:
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in values], schema)
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
@@ -20,8 +23,9 @@ def write_corpus(folder, rows, labels):
 
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path, monkeypatch):
     original = plain.prose(1000, 300)
+    near_copy = plain.edited(original, 0, 2)
     # The password is made up for the test.
-    added = [" ".join(original), " ".join(plain.edited(original, 0, 2)), TEXTS[1], None, "", "password=made-up-password"]
+    added = [" ".join(original), " ".join(near_copy), TEXTS[1], None, "", "password=made-up-password"]
     texts = dict(enumerate(TEXTS + added))
     folder = write_corpus(tmp_path, [*texts.items(), (2, texts[2])], LABELS)
     monkeypatch.setattr(corpus_pipeline, "new_folder", lambda *_: f"{folder}/stages")
@@ -33,7 +37,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     for (name, _), rows in zip(corpus_pipeline.STAGES, [[*polite, (2, texts[2])], distinct, redacted]):
         written = spark.read.parquet(f"{folder}/stages/{name}")
         assert written.columns == DOCUMENTS.names
-        assert sorted(map(tuple, written.collect())) == sorted((n, t, "mine", None if t is None else len(t)) for n, t in rows)
+        assert sorted(map(tuple, written.collect())) == sorted(with_all_columns(rows))
     assert sorted(row[:5] for row in packed) == list(expected_pieces(redacted))
 
 

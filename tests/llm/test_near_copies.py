@@ -100,7 +100,8 @@ def test_pairs_just_above_the_cosine_are_found_and_none_just_below(spark):
     axes = np.linalg.qr(chance.standard_normal((1500, 64, 2)))[0]
     cosines = np.where(np.arange(1500) < 1000, 0.980001, 0.979999)[:, None]
     turned = cosines * axes[:, :, 0] + np.sqrt(1 - cosines**2) * axes[:, :, 1]
-    table = embeddings(spark, [(n, vector, None) for n, vector in enumerate([*axes[:, :, 0].tolist(), *turned.tolist()])])
+    vectors = np.vstack([axes[:, :, 0], turned]).tolist()
+    table = embeddings(spark, [(number, vector, None) for number, vector in enumerate(vectors)])
     dropped = {number: row[1] for number, row in by_id(embedding_groups(table)).items() if not row[2]}
     assert dropped.items() <= {(1500 + number, number) for number in range(1000)} and len(dropped) >= 990
 

@@ -3,7 +3,6 @@ import zlib
 from collections import Counter
 from functools import cache
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

@@ -69,7 +69,8 @@ def test_nulls_repeats_ties_and_clashing_columns(spark):
 
 def test_token_mask_selects_the_answers_tokens_under_another_template(spark):
     chosen = turns(spark, {1: [*OPENING, ("assistant", "Héllo"), ("user", "More"), ("assistant", "Bye")]})
-    pairs = format_preferences(chosen, turns(spark, {1: [*OPENING, ("assistant", "No")]}), Template("## ", ":\n", "</s>"))
+    rejected = turns(spark, {1: [*OPENING, ("assistant", "No")]})
+    pairs = format_preferences(chosen, rejected, Template("## ", ":\n", "</s>"))
     assert pairs.first().prompt == "## system:\nBe brief.</s>\n## user:\nHi 😀</s>\n"
     bpe = ByteBpe.from_json(tokenizer_file("byte_bpe_50k.json"))
     flags = token_mask(F.col("starts"), F.col("ends"), F.col("chosen_mask"))

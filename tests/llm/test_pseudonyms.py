@@ -20,7 +20,9 @@ VALUES = {
     "email": ["Jane.Doe42@mail.example.com", "jane.doe42@mail.example.com", "josé@example.org"],
     "date": ["1984-02-29", "02/29/1984", "29.02.1984", "February 29, 1984", "29 February 1984"],
 }
-LOOK_ALIKES = "2021-02-30 1850-01-01 000-12-3456 666-12-3456 256.1.1.1 1.2.3.4.5 GB00WEST12345698765432 v2.0 a4111111111111111"
+LOOK_ALIKES = (
+    "2021-02-30 1850-01-01 000-12-3456 666-12-3456 256.1.1.1 1.2.3.4.5 GB00WEST12345698765432 v2.0 a4111111111111111"
+)
 
 
 def digits(value):

@@ -148,4 +148,5 @@ def text_parts(texts: pa.Array) -> tuple[np.ndarray, bytes]:
 
 def text_array(offsets: np.ndarray, data: bytes | np.ndarray, kind: pa.DataType = pa.string()) -> pa.Array:
     """The pieces of ``data`` between consecutive offsets, without copying it."""
-    return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)

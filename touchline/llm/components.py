@@ -21,6 +21,8 @@ from touchline.session import checkpoint_and_measure
 
 LINKS_PER_PART = 500_000
 
+_LINK = "part long, id long, other long"
+
 
 def components(links: DataFrame, links_per_part: int = LINKS_PER_PART) -> DataFrame:
     """``id`` and ``root``, the least id reachable, for every node of the links (``id``, ``other``) that is no root.
@@ -33,9 +35,9 @@ def components(links: DataFrame, links_per_part: int = LINKS_PER_PART) -> DataFr
     while True:
         links, measured = checkpoint_and_measure(
             links.groupBy("part")
-            .applyInArrow(lambda part: _contract(part, n_parts), "part long, id long, other long")
+            .applyInArrow(lambda part: _contract(part, n_parts), _LINK)
             .groupBy("part")
-            .applyInArrow(lambda part: _shortcut(part, n_parts), "part long, id long, other long, root long, open boolean"),
+            .applyInArrow(lambda part: _shortcut(part, n_parts), f"{_LINK}, root long, open boolean"),
             n_open=F.count_if("open"),
         )
         if not measured["n_open"]:
@@ -75,7 +77,8 @@ def _shortcut(links: pa.Table, n_parts: int) -> pa.Table:
     # A node with two smaller neighbours reports that through a link to itself.
     is_forked = (others == hubs) & np.isin(hubs, hubs[(others < hubs) & (others > roots)])
     parents[is_forked] = hubs[is_forked]
-    rows = pa.table({"part": parts, "id": others, "other": parents, "root": roots, "open": is_forked | (parents != hubs)})
+    is_open = is_forked | (parents != hubs)
+    rows = pa.table({"part": parts, "id": others, "other": parents, "root": roots, "open": is_open})
     return rows.filter(is_forked | (others > hubs))
 
 

@@ -90,13 +90,16 @@ def embedding_groups(
         .join(counted, "id", "left")
         .join(roots, "id", "left")
         .selectExpr(
-            "id AS vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(root, id) AS component_id", "root IS NULL AS kept"
+            "id AS vec_id",
+            "coalesce(n_links, 0) AS n_links",
+            "coalesce(root, id) AS component_id",
+            "root IS NULL AS kept",
         )
     )
 
 
 def _one_per_id(embeddings: DataFrame, within: str | None) -> DataFrame:
-    """``id``, ``vector``, the ``scope`` in which it is compared, and a ``digest`` that equal vectors of a scope share."""
+    """``id``, ``vector``, the ``scope`` in which it is compared, and a ``digest`` of the last two."""
     label = F.col(within) if within else F.lit(0)
     scope = F.when(label.isNotNull(), F.xxhash64(label, F.size("embedding")))
     row = F.struct(F.col("embedding").alias("vector"), scope.alias("scope"))

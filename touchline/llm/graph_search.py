@@ -27,7 +27,9 @@ BUILD_BEAM = 64
 SEARCH_BEAM = 160
 ALPHA = 1.2
 
-INDEX_SCHEMA = "shard long, dimension int, node int, ids array<long>, vector array<double>, edges array<int>, is_entry boolean"
+INDEX_SCHEMA = (
+    "shard long, dimension int, node int, ids array<long>, vector array<double>, edges array<int>, is_entry boolean"
+)
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 

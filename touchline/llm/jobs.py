@@ -80,7 +80,8 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     model = toxicity.fit_toxicity(documents, read_corpus_table(spark, data_dir, "labels").where(~is_held_out()))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
-    return model.score(documents).select("doc_id", is_held_out().alias("held_out"), "score", predicted, "terms", "evidence")
+    held_out = is_held_out().alias("held_out")
+    return model.score(documents).select("doc_id", held_out, "score", predicted, "terms", "evidence")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:

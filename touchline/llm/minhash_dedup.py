@@ -197,18 +197,20 @@ def _colliding(rows: pa.RecordBatch, similarity: Similarity) -> PairFilter:
     leaders, in_prefix = matrix(rows["leaders"]), matrix(rows["in_prefix"])
     roots, sizes, own_list = (rows[name].to_numpy() for name in ("root", "n_shingles", "coordinate"))
     least_size = np.floor(sizes * similarity.threshold)
-    coordinates = np.arange(similarity.n_coordinates)
+    coordinates, max_misses = np.arange(similarity.n_coordinates), similarity.n_coordinates - similarity.min_matches
 
     def keep(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        is_alive = (roots[left] != roots[right]) & (sizes[left] >= least_size[right]) & (sizes[right] >= least_size[left])
+        sizes_fit = (sizes[left] >= least_size[right]) & (sizes[right] >= least_size[left])
+        is_alive = sizes_fit & (roots[left] != roots[right])
         left, right, misses = left[is_alive], right[is_alive], 0
         for start in range(0, similarity.n_coordinates, PROBES_AT_ONCE):
             probed = slice(start, start + PROBES_AT_ONCE)
             collides = leaders[left, probed] == leaders[right, probed]
-            # Of the merged lists that a pair shares, only the one with the lowest coordinate takes it up.
-            is_earlier = in_prefix[left, probed] & in_prefix[right, probed] & (coordinates[probed] < own_list[left, None])
             misses = misses + (~collides).sum(axis=1)
-            is_alive = (misses <= similarity.n_coordinates - similarity.min_matches) & ~(collides & is_earlier).any(axis=1)
+            # Of the merged lists that a pair shares, only the one with the lowest coordinate takes it up.
+            is_merged = collides & in_prefix[left, probed] & in_prefix[right, probed]
+            met_before = (is_merged & (coordinates[probed] < own_list[left, None])).any(axis=1)
+            is_alive = (misses <= max_misses) & ~met_before
             left, right, misses = left[is_alive], right[is_alive], misses[is_alive]
         return left, right
 

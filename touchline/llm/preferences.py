@@ -45,7 +45,8 @@ def format_preferences(
     null ids form one conversation. A conversation without a counterpart has an empty prompt and one
     empty completion. Texts are never shortened, other columns are ignored, and empty tables give no rows.
     """
-    turns = _turns(chosen, True, template, turns_per_segment).union(_turns(rejected, False, template, turns_per_segment))
+    turns = _turns(chosen, True, template).union(_turns(rejected, False, template))
+    turns = turns.withColumn("segment", F.expr(f"greatest(turn, 0) DIV {turns_per_segment:d}"))
     segment = ["pair", "segment"]
 
     # Where a pair forks is settled on digests, so the texts cross the network only once.
@@ -78,14 +79,17 @@ def format_preferences(
 
 def token_mask(starts: Column, ends: Column, mask: Column) -> Column:
     """Per token of a completion, given the tokens' offsets in code points: whether it overlaps the mask."""
-    return F.zip_with(starts, ends, lambda start, end: F.exists(mask, lambda s: (start < s["end"]) & (end > s["start"])))
 
+    def is_masked(start: Column, end: Column) -> Column:
+        return F.exists(mask, lambda span: (start < span["end"]) & (end > span["start"]))
 
-def _turns(conversations: DataFrame, is_chosen: bool, template: Template, turns_per_segment: int) -> DataFrame:
+    return F.zip_with(starts, ends, is_masked)
+
+
+def _turns(conversations: DataFrame, is_chosen: bool, template: Template) -> DataFrame:
     return conversations.select(
         # Inside a struct, null ids are equal to each other in a join.
         F.struct("conv_id").alias("pair"),
-        F.expr(f"greatest(turn, 0) DIV {turns_per_segment:d}").alias("segment"),
         F.lit(is_chosen).alias("is_chosen"),
         "turn",
         F.coalesce("role", F.lit(template.missing_role)).alias("role"),

@@ -15,6 +15,8 @@ N_ENTRIES = 16
 
 
 class PrunedGraph:
+    """Directed ``edges`` between ``units``, and the ``entries`` at which every search begins."""
+
     def __init__(self, units: np.ndarray, edges: np.ndarray, entries: np.ndarray) -> None:
         self.no_node = len(units)
         self.units = np.vstack([units, np.zeros_like(units[:1])])
@@ -95,7 +97,8 @@ class PrunedGraph:
         order = np.argsort(ends, kind="stable")[: np.count_nonzero(ends != self.no_node)]
         ends, sources = ends[order], nodes[order // room]
         starts = run_starts(ends)
-        turns, slots = np.divmod(np.arange(len(ends)) - np.repeat(starts, np.diff(starts, append=len(ends))), degree // 2)
+        n_earlier = np.arange(len(ends)) - np.repeat(starts, np.diff(starts, append=len(ends)))
+        turns, slots = np.divmod(n_earlier, degree // 2)
         for turn in np.unique(turns):
             receivers, rows = np.unique(ends[turns == turn], return_inverse=True)
             offered = np.full((len(receivers), degree // 2), self.no_node, np.int32)

@@ -112,7 +112,8 @@ def _read_social_security(value: Column) -> Column:
 
 
 def _write_social_security(value: Column, digits: Column) -> Column:
-    return F.format_string("%03d-%02d-%04d", digits[0] + 1 + (digits[0] >= 665).cast("int"), digits[1] + 1, digits[2] + 1)
+    area = digits[0] + 1 + (digits[0] >= 665).cast("int")
+    return F.format_string("%03d-%02d-%04d", area, digits[1] + 1, digits[2] + 1)
 
 
 def _read_phone(value: Column) -> Column:
@@ -239,7 +240,9 @@ def permute(places: Column, key: Column, direction: int = 1) -> Column:
     return F.aggregate(F.lit(list(range(ROUNDS))[::direction]), places["digit"], one_round)
 
 
-def _rewrite(documents: DataFrame, secret: str, formats: Sequence[Format], text_column: str, direction: int) -> DataFrame:
+def _rewrite(
+    documents: DataFrame, secret: str, formats: Sequence[Format], text_column: str, direction: int
+) -> DataFrame:
     if not secret:
         raise ValueError("The secret must not be empty")
     key = hashlib.sha256(secret.encode()).hexdigest()

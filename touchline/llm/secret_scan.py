@@ -53,13 +53,15 @@ GENERIC_RULES = (
 )
 RULES = (
     *GENERIC_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----[A-Za-z0-9+/=\s]++-----END \1-----"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", 1, 6),
 )
 
 
-def find_secrets(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES, text_column: str = "text") -> DataFrame:
+def find_secrets(
+    versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES, text_column: str = "text"
+) -> DataFrame:
     """Bring the ledger up to date, and add to every row its ``blob`` and its ``secrets``.
 
     A secret has a ``kind``, a ``start`` and an ``end`` in code points, end exclusive. They come by
@@ -76,10 +78,8 @@ def update_ledger(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
     texts = versions.select(_blob(text_column).alias("blob"), F.col(text_column).alias("text"))
     seen = _read_ledger(versions.sparkSession, ledger, rules).select("blob", "rule_version")
     unseen = F.array_except(F.lit([rule.version for rule in rules]), F.collect_set("rule_version"))
-    due = join_side(
-        texts.select("blob").distinct().join(seen, "blob", "left").groupBy("blob").agg(unseen.alias("due")).where("size(due) > 0"),
-        64 + 32 * F.size("due"),
-    )
+    per_blob = texts.select("blob").distinct().join(seen, "blob", "left").groupBy("blob").agg(unseen.alias("due"))
+    due = join_side(per_blob.where("size(due) > 0"), 64 + 32 * F.size("due"))
     if due.n_rows:
         if due.is_broadcast:
             # The usual incremental run: texts that are not due never cross the network.
@@ -160,8 +160,8 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             lengths(F.regexp_extract_all("text", pattern, 0), "match"),
             lengths(F.regexp_extract_all("text", pattern, rule.group), "secret"),
         )
-        found = F.struct(F.lit(rule.version).alias("rule_version"), F.when(F.rlike("text", pattern), measured).alias("matches"))
-        return F.when(F.array_contains("due", rule.version), found)
+        found = F.when(F.rlike("text", pattern), measured).alias("matches")
+        return F.when(F.array_contains("due", rule.version), F.struct(F.lit(rule.version).alias("rule_version"), found))
 
     so_far = Window.partitionBy("blob", "rule_version").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     min_length = F.create_map(*(F.lit(part) for rule in set(rules) for part in (rule.version, rule.min_length)))

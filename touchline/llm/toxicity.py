@@ -53,6 +53,9 @@ _ASCII_SIGNS_TO_SPACE = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x
 _OTHER_SIGNS = r"[^\x00-\x7f\pL\pM\pN]"
 _EVIDENCE = "array<struct<example_id: long, toxic: int, cosine: double>>"
 
+# Sparse vectors: the offsets at which each begins, the numbers of their terms, and how often each term occurs.
+_Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -68,21 +71,22 @@ class ToxicityModel:
     intercept: float = 0.0
 
     def score(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
-        """Replace the text by ``score``, from 0 to 1, the ``terms`` found in it, and its nearest examples as ``evidence``.
+        """Replace the text by ``score``, from 0 to 1, its telling ``terms``, and the nearest examples as ``evidence``.
 
         Evidence comes nearest first, ties to the smaller id. A text without any telling word, as
         null and empty ones are, has none, and scores what such examples did. Texts are read whole,
         each row gives one row, and nothing is shuffled. Other columns pass through, unless they bear
         one of the three names.
         """
-        model = per_worker(documents.sparkSession, self)
+        model, text = per_worker(documents.sparkSession, self), readable_text(text_column)
         schema = f"score double, terms array<string>, evidence {_EVIDENCE}"
-        return map_column(documents, readable_text(text_column), lambda texts: model()._judge(texts), schema, [text_column])
+        return map_column(documents, text, lambda texts: model()._judge(texts), schema, drop=[text_column])
 
     def drop_toxic(self, documents: DataFrame, threshold: float = THRESHOLD, text_column: str = "text") -> DataFrame:
         """The rows that score below ``threshold``, unchanged."""
-        model, name = per_worker(documents.sparkSession, self), unused_name(documents, "_score")
-        scored = map_column(documents, readable_text(text_column), lambda texts: model()._judge(texts)[:1], f"{name} double")
+        model, text = per_worker(documents.sparkSession, self), readable_text(text_column)
+        name = unused_name(documents, "_score")
+        scored = map_column(documents, text, lambda texts: model()._judge(texts)[:1], f"{name} double")
         return scored.where(F.col(name) < threshold).drop(name)
 
     def _judge(self, texts: pa.Array) -> list[pa.Array]:
@@ -95,9 +99,9 @@ class ToxicityModel:
         ]
         found_offsets = offsets_of([len(numbers) for numbers, _ in found])
         numbers, cosines = map(np.concatenate, zip(*found))
-        labels = self.example_labels[numbers]
+        ids, labels = self.example_ids[numbers], self.example_labels[numbers]
         votes = _votes(found_offsets, labels, cosines)
-        evidence = pa.StructArray.from_arrays([self.example_ids[numbers], labels, cosines], ["example_id", "toxic", "cosine"])
+        evidence = pa.StructArray.from_arrays([ids, labels, cosines], ["example_id", "toxic", "cosine"])
         return [
             pa.array(_sigmoid(self.slope * votes + self.intercept)),
             list_array(offsets - np.arange(len(offsets)), self.vocabulary.take(terms[terms < len(self.vocabulary)])),
@@ -127,8 +131,8 @@ def fit_toxicity(
     vectors = _example_vectors(examples, vocabulary, n_neighbours, max_postings)
     (offsets, terms), (_, counts) = (list_parts(vectors[name].combine_chunks()) for name in ("terms", "counts"))
     index = BlockMaxIndex(len(idf), offsets, terms, _unit_weights(offsets, terms, counts, idf))
-    model = ToxicityModel(vocabulary, idf, index, vectors["doc_id"].to_numpy(), vectors["toxic"].to_numpy(), n_neighbours)
-    return _calibrated(model, examples)
+    ids, verdicts = vectors["doc_id"].to_numpy(), vectors["toxic"].to_numpy()
+    return _calibrated(ToxicityModel(vocabulary, idf, index, ids, verdicts, n_neighbours), examples)
 
 
 def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -248,8 +252,8 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return words.offsets.to_numpy(), words.values
 
 
-def _count_terms(offsets: np.ndarray, words: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sparse vector of each text: offsets, the numbers of its words in the vocabulary, and their counts."""
+def _count_terms(offsets: np.ndarray, words: pa.Array, vocabulary: pa.Array) -> _Counts:
+    """How often each text holds each word of the vocabulary."""
     numbers = pc.index_in(words, value_set=vocabulary).fill_null(-1).to_numpy()
     known = np.flatnonzero(numbers >= 0)
     owners = np.searchsorted(offsets, known, side="right") - 1
@@ -257,7 +261,7 @@ def _count_terms(offsets: np.ndarray, words: pa.Array, vocabulary: pa.Array) ->
     return np.searchsorted(cells >> 32, np.arange(len(offsets))), cells & 0xFFFFFFFF, counts
 
 
-def _vectors(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _vectors(texts: pa.Array, vocabulary: pa.Array) -> _Counts:
     """As ``_count_terms``, with a last term in every vector that counts the other words, from 1."""
     word_offsets, words = _words(texts)
     offsets, terms, counts = _count_terms(word_offsets, words, vocabulary)
