@@ -11,6 +11,7 @@ simply be started again.
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 import json
 from collections.abc import Sequence
@@ -19,6 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.arrays import bind
 from touchline.llm.frames import quoted
 from touchline.operators.joins import join_side
 from touchline.operators.rows import unused_name
@@ -120,18 +122,23 @@ def _with_findings(
 
 
 def _redacted(text: Column, secrets: Column) -> Column:
-    def done_up_to(end: Column, written: Column) -> Column:
-        return F.struct(end.cast("int").alias("end"), written.alias("written"))
+    """The gaps between the secrets, joined by placeholders.
 
-    def cover(done: Column, secret: Column) -> Column:
-        gap = F.substr(text, done["end"] + 1, secret["start"].cast("int") - done["end"])
-        added = F.when(secret["start"] >= done["end"], F.concat(gap, F.lit(PLACEHOLDER))).otherwise("")
-        return done_up_to(F.greatest(done["end"], secret["end"]), F.concat(done["written"], added))
+    With starts and ends each sorted on their own, a gap lies wherever an end does not pass the next
+    start. Gaps are cut from UTF-32, where finding a position does not mean reading all text before it.
+    """
+    gap_starts = F.concat(F.array(F.lit(0)), F.sort_array(secrets["end"]).cast("array<int>"))
+    gap_ends = F.concat(secrets["start"].cast("array<int>"), F.array(F.length(text)))
+
+    def gaps(wide: Column) -> Column:
+        def gap(start: Column, end: Column) -> Column:
+            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.when(start <= end, F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32"))
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["written"], F.substr(text, done["end"] + 1))
+        return F.zip_with(gap_starts, gap_ends, gap)
 
-    return F.when(F.size(secrets) > 0, F.aggregate(secrets, done_up_to(F.lit(0), F.lit("")), cover, finish)).otherwise(text)
+    joined = F.array_join(bind(F.encode(F.make_valid_utf8(text), "UTF-32"), gaps), PLACEHOLDER)
+    return F.when(F.size(secrets) > 0, joined).otherwise(text)
 
 
 def _blob(text_column: str) -> Column:
