@@ -37,6 +37,15 @@ def numbered(df: DataFrame, name: str, order: Sequence[Column], within: Sequence
     return shifted.select(*kept, (F.col(place) + F.col(shift)).alias(name))
 
 
+def bounded_sample(df: DataFrame, key: str, n_rows: int, limit: int) -> DataFrame:
+    """The ``limit`` rows with the least hashes of their distinct ``key``, out of ``n_rows``.
+
+    Rows that cannot be among them are dropped first, or every task would send its own ``limit`` to the last.
+    """
+    share = F.shiftrightunsigned(F.xxhash64(key), 1) / 2.0**63
+    return df.where(share * n_rows <= 2 * limit + 100).orderBy(share, key).limit(limit)
+
+
 def quoted(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -31,6 +31,7 @@ from touchline.llm.batches import (
     text_parts,
 )
 from touchline.llm.block_max import BlockMaxIndex
+from touchline.llm.frames import bounded_sample
 from touchline.llm.word_encoder import readable_text
 from touchline.operators.rows import unused_name
 from touchline.session import checkpoint, checkpoint_and_measure
@@ -137,13 +138,9 @@ def fit_toxicity(
 
 def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     verdicts = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
-    chosen = (
-        verdicts.groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .join(texts.select("doc_id").distinct(), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
+    labelled = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labelled = checkpoint(labelled.join(texts.select("doc_id").distinct(), "doc_id", "semi"))
+    chosen = bounded_sample(labelled, "doc_id", labelled.count(), max_examples)
     return (
         texts.join(F.broadcast(checkpoint(chosen)), "doc_id")
         .groupBy(F.sha2("text", 256))
