@@ -13,6 +13,7 @@ from touchline.llm.jobs import ledger_folder, packing_plan, read_corpus_table
 from touchline.llm.minhash_dedup import drop_near_copies
 from touchline.llm.secret_scan import redact_secrets
 from touchline.llm.toxicity import fit_toxicity
+from touchline.operators.rows import unused_name
 from touchline.session import new_folder
 
 
@@ -27,9 +28,13 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder, and keep ``n_chars`` true to the text."""
-    redacted = redact_secrets(docs, ledger_folder(spark))
-    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
+    """Replace every secret by a placeholder. A text that changes gets its new length in ``n_chars``."""
+    before = unused_name(docs, "_before")
+    redacted = redact_secrets(docs.withColumn(before, F.xxhash64("text")), ledger_folder(spark))
+    if "n_chars" in docs.columns:
+        is_changed = F.xxhash64("text") != F.col(before)
+        redacted = redacted.withColumn("n_chars", F.when(is_changed, F.length("text")).otherwise(F.col("n_chars")))
+    return redacted.drop(before)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
