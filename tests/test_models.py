@@ -145,7 +145,8 @@ def test_the_matcher_agrees_with_later_verdicts(results, job, archive):
 
 
 def test_the_matcher_is_right_nine_times_in_ten_given_enough_verdicts(spark):
-    rows = name_match_model(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).dropna(subset="same_player").collect()
+    scored = name_match_model(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    rows = scored.dropna(subset="same_player").collect()
     assert len(rows) >= 500 and statistics.mean(row.predicted == row.same_player for row in rows) >= 0.9
 
 

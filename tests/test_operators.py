@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators import rows, sequences, skew
 from touchline.operators.joins import join_side, lookup
+from touchline.operators.json_tables import json_array_table, json_records_table
 
 
 def same(one, other):
@@ -76,6 +77,13 @@ def test_only_a_side_that_proves_small_is_broadcast(spark):
     assert join_side(spark.range(10), 1 << 22)[1:] == (10, False)
 
 
+def test_json_documents_become_rows_of_records_or_of_fields(spark):
+    bodies = spark.createDataFrame(zip(['{"list": [{"a": 1}, {}]}', '[{"a": 1}, {"b": "x"}]', "[{"]), "body string")
+    assert json_array_table(bodies, "body", "list", "struct<a: int>").collect() == [(0, (1,)), (1, (None,))]
+    fields = json_records_table(bodies, "body").collect()
+    assert fields == [(0, "a", "1"), (0, "b", None), (1, "a", None), (1, "b", "x")]
+
+
 def test_lookup_gives_null_without_a_match_and_stays_in_scope(spark):
     players = spark.createDataFrame([(1, 7), (1, 8), (1, None), (2, 7)], "run int, team int")
     teams = spark.createDataFrame([(1, 7, "A"), (1, None, "B"), (1, None, "C")], "run int, id int, name string")

@@ -235,7 +235,8 @@ def test_refreshing_one_season_aligns_one_run_and_leaves_other_files_alone(spark
 
     monkeypatch.setattr(runs, "with_aligned_names", watched)
     inputs = read_table(spark, archive.folder, "scrape_runs"), read_deliveries(spark, archive.folder)
-    refresh.Refresh.prepare(*inputs, read_overrides(spark, archive.folder), earliest_run).replace_all(FolderStore(target))
+    first = refresh.Refresh.prepare(*inputs, read_overrides(spark, archive.folder), earliest_run)
+    first.replace_all(FolderStore(target))
     before = files(target)
     summary = refresh.refresh_season(spark, archive.folder, target, "EPL", 2021)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from decimal import Context, Decimal
 from fractions import Fraction
 
@@ -37,7 +37,7 @@ def best_selection(items: Column, quotas: Mapping[str, int], budget: int) -> Col
     return F.arrow_udf(solve_all, "struct<indexes: array<int>, points: double>")(items)
 
 
-def _select(items: Sequence[dict], exact: Sequence[Fraction], quotas: Mapping[str, int], budget: int) -> list[int] | None:
+def _select(items: list[dict], exact: list[Fraction], quotas: Mapping[str, int], budget: int) -> list[int] | None:
     """Dynamic programming over (items taken from the group, money spent), one group after the other."""
     unit = math.lcm(*(value.denominator for value in exact))
     points = [int(value * unit) for value in exact]

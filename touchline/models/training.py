@@ -39,7 +39,8 @@ def feature_vector(*values: Column) -> Column:
 
     def compressed(value: Column) -> Column:
         size = F.least(F.abs(value), F.lit(sys.float_info.max))
-        return F.coalesce(F.nanvl(F.signum(value), F.lit(0.0)), F.lit(0.0)) * FEATURE_SCALE * F.log1p(size / FEATURE_SCALE)
+        sign = F.coalesce(F.nanvl(F.signum(value), F.lit(0.0)), F.lit(0.0))
+        return sign * FEATURE_SCALE * F.log1p(size / FEATURE_SCALE)
 
     inputs = F.transform(F.array(*values).cast("array<double>"), compressed)
     return array_to_vector(inputs).alias("features", metadata={"ml_attr": {"num_attrs": len(values)}})

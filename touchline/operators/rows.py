@@ -85,12 +85,12 @@ def one_to_one(pairs: DataFrame, left: str, right: str, cost: str, scope: Sequen
 
     Each pass takes at once all pairs that are the cheapest for both their ends.
     """
-    first_for = [F.row_number().over(Window.partitionBy(*scope, end).orderBy(cost, left, right)) for end in (left, right)]
-    chosen = []
+    at_left, at_right = (Window.partitionBy(*scope, end) for end in (left, right))
+    left_rank, right_rank = (F.row_number().over(at_end.orderBy(cost, left, right)) for at_end in (at_left, at_right))
+    is_lost, chosen = F.max("_taken").over(at_right) | F.max("_taken").over(at_left), []
     while True:
-        marked = pairs.withColumn("_taken", (first_for[0] == 1) & (first_for[1] == 1))
-        is_used = [F.max("_taken").over(Window.partitionBy(*scope, end)) for end in (right, left)]
-        marked = checkpoint(marked.withColumn("_lost", is_used[0] | is_used[1]).where("_taken OR NOT _lost"))
+        marked = pairs.withColumn("_taken", (left_rank == 1) & (right_rank == 1)).withColumn("_lost", is_lost)
+        marked = checkpoint(marked.where("_taken OR NOT _lost"))
         chosen.append(marked.where("_taken").drop("_taken", "_lost"))
         pairs = marked.where("NOT _taken").drop("_taken", "_lost")
         if pairs.isEmpty():

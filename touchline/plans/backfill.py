@@ -35,7 +35,8 @@ class Backfill:
     for good. A slice's *version* is a digest of its runs' current documents, so a late document makes
     it due again. Each table of a slice is written aside, marked with the version and renamed to
     ``<table>/slice=<name>``, so a part is either whole or absent. A start skips every part that has
-    the right version. The target's file system must rename atomically.
+    the right version, and keeps a part that it replaces under ``_outdated``. The target's file system
+    must rename atomically.
     """
 
     spark: SparkSession
@@ -90,8 +91,9 @@ class Backfill:
         folder = f"{self.target}/_work/aligned-{one.name}"
         if not self._has_version(folder, one):
             # The filter on days reaches the scan, so a slice skips the files of other times.
-            days = read_deliveries(self.spark, self.data_dir).where(F.col("snapshot").between(one.first_day, one.last_day))
-            deliveries = narrowed(days, self._assignments.read().where(F.col("name") == one.name), "run_id")
+            in_days = F.col("snapshot").between(one.first_day, one.last_day)
+            runs = self._assignments.read().where(F.col("name") == one.name)
+            deliveries = narrowed(read_deliveries(self.spark, self.data_dir).where(in_days), runs, "run_id")
             stage(aligned_rows(deliveries, read_overrides(self.spark, self.data_dir), complete_only=True), folder)
             self._mark_version(folder, one)
         return read_parquet(self.spark, folder, PACKED_SCHEMA)
@@ -104,7 +106,8 @@ class Backfill:
             overwrite_table(full_table(rows, layout, extras), aside)
             self._mark_version(aside, one)
             if folders.exists(self.spark, part):
-                folders.move_into_place(self.spark, part, f"{self.target}/_outdated/{layout.table_name}/{uuid.uuid4().hex}")
+                outdated = f"{self.target}/_outdated/{layout.table_name}/{one.name}-{uuid.uuid4().hex}"
+                folders.move_into_place(self.spark, part, outdated)
             folders.move_into_place(self.spark, aside, part)
 
         concurrently(self.spark, [partial(write, layout) for layout in layouts])

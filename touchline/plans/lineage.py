@@ -51,8 +51,11 @@ def row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     ``n_listed`` counts the rows other than repeated headers. They are ``n_published`` plus
     ``n_discarded``: those of a repeated player, or all of them if the page has a ``problem``.
     """
-    outcome = bind(sheet(), lambda made: F.struct(made["problem"].alias("problem"), F.array_size(made["rows"]).alias("n")))
-    return _measured_tables(spark, data_dir, outcome=outcome, n_rows=F.array_size("rows")).selectExpr(
+
+    def outcome(made: Column) -> Column:
+        return F.struct(made["problem"].alias("problem"), F.array_size(made["rows"]).alias("n"))
+
+    return _measured_tables(spark, data_dir, outcome=bind(sheet(), outcome), n_rows=F.array_size("rows")).selectExpr(
         "doc_id",
         "run_id",
         "table_name",

@@ -89,12 +89,13 @@ def unmatched_name_suggestions(spark: SparkSession, data_dir: str, top: int = 3)
         spellings.where("source = 'fantasy'")
         .selectExpr("run_id", "explode(array('pages', 'season')) AS source", "name AS canonical_name")
         .join(aliases, ["run_id", "source", "canonical_name"], "anti")
-        .select("run_id", "source", F.expr("canonical_name AS candidate_name"), fold(F.col("canonical_name")).alias("other"))
+        .withColumnRenamed("canonical_name", "candidate_name")
+        .withColumn("other", fold(F.col("candidate_name")))
     )
     unmatched = aliases.where("canonical_name IS NULL").withColumn("own", fold(F.col("raw_name")))
-    pairs = unmatched.join(free, ["run_id", "source"]).select(*OVERRIDE_KEY, "candidate_name", "own", "other").distinct()
+    pairs = unmatched.join(free, ["run_id", "source"]).select(*OVERRIDE_KEY, "candidate_name", "own", "other")
     shared_words = F.size(F.array_intersect(words(F.col("own")), words(F.col("other"))))
-    scored = pairs.withColumns({"shared_words": shared_words, "distance": F.levenshtein("own", "other")})
+    scored = pairs.distinct().withColumns({"shared_words": shared_words, "distance": F.levenshtein("own", "other")})
     best = top_rows(scored, OVERRIDE_KEY, [F.desc("shared_words"), "distance", "candidate_name"], top)
     return best.select(*OVERRIDE_KEY, "rank", "candidate_name", "shared_words", "distance")
 

@@ -107,14 +107,14 @@ def _common_clubs(entries: DataFrame) -> DataFrame:
     may_vote = F.expr("shared_name IS NULL AND name <> '' AND NOT contains(clubs, ',')")
     vote = F.when(may_vote, F.min(F.when(may_vote, F.struct("source", "club"))).over(same_name))
     n_votes = F.count("vote").over(Window.partitionBy("run_id", "source", "club", "vote"))
-    winner = F.min(F.when(F.col("n_votes") > 0, F.struct("vote.source", -F.col("n_votes"), "vote.club"))).over(same_club)
+    standing = F.when(F.col("n_votes") > 0, F.struct("vote.source", -F.col("n_votes"), "vote.club"))
     return (
         entries.selectExpr("*", "entry.source", "explode(split(clubs, ',')) AS club")
         .withColumn("club", fold(F.col("club")))
         .repartition("run_id")
         .withColumn("vote", vote)
         .withColumn("n_votes", n_votes)
-        .withColumn("club", F.nullif(F.coalesce(winner["club"], "club"), F.lit("")))
+        .withColumn("club", F.nullif(F.coalesce(F.min(standing).over(same_club)["club"], "club"), F.lit("")))
         .groupBy("run_id", "entry")
         .agg(F.nullif(F.collect_set("club"), F.array()).alias("clubs"))
     )

@@ -10,7 +10,6 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.session import concurrently, new_folder
 from touchline.sinks.tables import DatabaseStore, SeasonTable, Store, as_store, in_process_database

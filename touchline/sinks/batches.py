@@ -78,7 +78,7 @@ class IndexedLog:
     """A batch log that knows which batches hold each key, so that a batch opens only those that concern it."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        entry = StructType([field for field in StructType.fromDDL(schema) if field.name in keys]).add("stored_in", "long")
+        entry = StructType([StructType.fromDDL(schema)[key] for key in keys]).add("stored_in", "long")
         self._log = BatchLog(spark, path, schema)
         self._index = KeyedTable(spark, f"{path}_index", entry.toDDL(), entry.names)
         self._keys = list(keys)

@@ -97,7 +97,7 @@ def _newest(fetches: DataFrame, *keys: str) -> DataFrame:
 
 
 def narrowed(deliveries: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The deliveries whose ``run_id`` or ``doc_id`` is in ``wanted``. A short list is applied in the scan's own stage."""
+    """The deliveries whose ``run_id`` or ``doc_id`` is in ``wanted``. A short list costs no shuffle."""
     return deliveries.join(join_side(wanted.select(key), 8).rows, key, "semi")
 
 

@@ -97,7 +97,8 @@ def _outdated_pages(journal: DataFrame, batch_id: int) -> DataFrame:
 def _stale_partitions(marked: DataFrame) -> list[Row]:
     """Each ``folder`` that holds a retired page, and whether it ``is_emptied`` of all rows."""
     counts = F.count("is_retired").alias("n_retired"), F.expr("count_if(is_retired IS NULL AND problem IS NULL) n_left")
-    return marked.groupBy("folder").agg(*counts).where("n_retired > 0").selectExpr("folder", "n_left = 0 is_emptied").collect()
+    stale = marked.groupBy("folder").agg(*counts).where("n_retired > 0")
+    return stale.selectExpr("folder", "n_left = 0 AS is_emptied").collect()
 
 
 def _folder() -> Column:

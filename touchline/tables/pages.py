@@ -121,7 +121,8 @@ def _excerpt() -> dict[str, Column]:
     def shortened(line: Column) -> Column:
         return F.array_join(F.transform(positions, lambda at: cell_at(line, at)), CELL_BREAK, "")
 
-    return {"rows": F.transform("rows", shortened), "name_at": F.lit(0), "extras_at": F.slice("extras_at", 1, 0), **places}
+    no_extras = F.slice("extras_at", 1, 0)
+    return {"rows": F.transform("rows", shortened), "name_at": F.lit(0), **places, "extras_at": no_extras}
 
 
 @cache
