@@ -95,14 +95,17 @@ def test_embedding_crowds_copies_and_chains_equal_brute_force(shuffling_spark):
     assert (n_links <= is_linked.sum(axis=1)).all() and n_links.sum() >= 0.999 * is_linked.sum() > 10_000
 
 
-def test_pairs_just_above_the_cosine_are_found_and_none_just_below(spark):
-    chance = np.random.default_rng(1)
-    axes = np.linalg.qr(chance.standard_normal((1500, 64, 2)))[0]
-    cosines = np.where(np.arange(1500) < 1000, 0.980001, 0.979999)[:, None]
+@pytest.mark.parametrize(("threshold", "common_part"), [(0.98, 0), (0.98, 2), (0.9, 0)])
+def test_pairs_just_above_the_cosine_are_found_and_none_just_below(spark, threshold, common_part):
+    directions = np.random.default_rng(1).standard_normal((1500, 64, 2)) + [common_part, 0]
+    axes, signs = np.linalg.qr(directions)
+    axes *= np.sign(signs[:, :1, :1])
+    cosines = threshold + np.where(np.arange(1500) < 1000, 1e-6, -1e-6)[:, None]
     turned = cosines * axes[:, :, 0] + np.sqrt(1 - cosines**2) * axes[:, :, 1]
     vectors = np.vstack([axes[:, :, 0], turned]).tolist()
     table = embeddings(spark, [(number, vector, None) for number, vector in enumerate(vectors)])
-    dropped = {number: row[1] for number, row in by_id(embedding_groups(table)).items() if not row[2]}
+    groups = embedding_groups(table, threshold)
+    dropped = {number: row[1] for number, row in by_id(groups).items() if not row[2]}
     assert dropped.items() <= {(1500 + number, number) for number in range(1000)} and len(dropped) >= 990
 
 

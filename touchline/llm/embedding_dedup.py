@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from touchline.llm.batches import list_parts, map_column, map_groups, matrix, matrix_rows, per_worker, run_starts
 from touchline.llm.components import components, least_reachable
+from touchline.llm.frames import bounded_sample
+from touchline.llm.pivots import N_DESCRIBING, N_TRIALS, VALUES_AT_ONCE, Pivots
 from touchline.llm.tiles import BLOCK_SIZE, TILE, PairFilter, propose, tile_lists
 from touchline.llm.vectors import cosines, has_direction, scaled, units
 from touchline.operators.joins import join_side
@@ -27,31 +30,22 @@ from touchline.operators.skew import with_group_total
 from touchline.session import checkpoint, checkpoint_and_measure
 
 THRESHOLD = 0.98
-N_DESCRIBING = 16
-N_POSTED = 5
-MIN_SHARED = 7
 MIN_PIVOTS = 128
 # The pivot matrix, which is collected and broadcast, holds at most this many numbers.
 MAX_PIVOT_VALUES = 1 << 22
-VALUES_AT_ONCE = 1 << 20
 
 _LIST = ("scope", "pivot_pair")
 
 
 def embedding_groups(
-    embeddings: DataFrame,
-    threshold: float = THRESHOLD,
-    within: str | None = None,
-    n_posted: int = N_POSTED,
-    min_shared: int = MIN_SHARED,
-    block_size: int = BLOCK_SIZE,
+    embeddings: DataFrame, threshold: float = THRESHOLD, within: str | None = None, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Per ``vec_id``: ``n_links``, ``component_id`` (the least id reachable by links) and whether it is ``kept``.
 
     Vectors (``embedding``) of one length are linked if the index proposes them and their cosine is
     at least ``threshold``. If ``within`` names a column, they must also be equal and not null in it.
-    The defaults find more than 99% of the pairs at 0.98; for a lower threshold, raise ``n_posted``
-    and lower ``min_shared``. Equal vectors are always linked, and are compared only once.
+    The index is fitted on a bounded sample so as to find about 999 in 1,000 pairs at exactly the
+    threshold, and more of the closer ones. Equal vectors are always linked, and are compared only once.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing.
     Rows that repeat an id are one vector, the greatest. A vector without an id is kept and has a null
@@ -68,9 +62,10 @@ def embedding_groups(
         n=F.count("*"),
         dimension=F.max(F.size("vector")),
     )
-    described = _describe(distinct, _choose_pivots(distinct, measured["n"], measured["dimension"] or 1))
-    tiled = tile_lists(_postings(described, n_posted), _LIST, block_size, weight=F.lit(1), is_settled=F.lit(False))
-    candidates = propose(tiled, _LIST, lambda rows: _sharing_pivots(rows, n_posted, min_shared))
+    pivots = _fit_pivots(distinct, measured["n"], measured["dimension"] or 1, threshold)
+    postings = _postings(_describe(distinct, pivots), pivots.n_posted)
+    tiled = tile_lists(postings, _LIST, block_size, weight=F.lit(1), is_settled=F.lit(False))
+    candidates = propose(tiled, _LIST, partial(_sharing_pivots, n_posted=pivots.n_posted, min_shared=pivots.min_shared))
     verified = checkpoint(
         map_groups(
             candidates.join(distinct.select("id", "n_copies", "vector"), "id"),
@@ -111,33 +106,23 @@ def _one_per_id(embeddings: DataFrame, within: str | None) -> DataFrame:
     )
 
 
-def _choose_pivots(distinct: DataFrame, n_vectors: int, dimension: int) -> np.ndarray:
-    """Sampled vectors, each turned some way towards a random direction.
-
-    The turn separates pivots that were drawn from one crowd of near copies, whose order would
-    otherwise be noise. Where the table has too few vectors, the random directions remain.
-    """
+def _fit_pivots(distinct: DataFrame, n_vectors: int, dimension: int, threshold: float) -> Pivots:
     n_pivots = max(N_DESCRIBING, min(max(MIN_PIVOTS, math.isqrt(n_vectors)), MAX_PIVOT_VALUES // dimension))
-    sample = distinct.orderBy(F.xxhash64("id"), "id").limit(n_pivots).select("id", "vector").toArrow().sort_by("id")
-    pivots = units(np.random.default_rng(0).standard_normal((n_pivots, dimension))) / 2
-    for rows, values in _by_length(sample["vector"].combine_chunks()):
-        pivots[rows, : values.shape[1]] += units(values)
-    return units(pivots)
+    drawn = bounded_sample(distinct.select("id", "vector"), "id", n_vectors, n_pivots + N_TRIALS).toArrow()
+    sample = np.zeros((drawn.num_rows, dimension), np.float32)
+    for rows, values in _by_length(drawn["vector"].combine_chunks()):
+        sample[rows, : values.shape[1]] = units(values)
+    return Pivots.fit(sample, n_pivots, threshold)
 
 
-def _describe(distinct: DataFrame, pivots: np.ndarray) -> DataFrame:
+def _describe(distinct: DataFrame, pivots: Pivots) -> DataFrame:
     """``id``, ``scope`` and the numbers of the vector's nearest ``pivots``, nearest first."""
     shared = per_worker(distinct.sparkSession, pivots)
-    rows_at_once = max(1, VALUES_AT_ONCE // len(pivots))
 
     def nearest_pivots(vectors: pa.ListArray) -> list[pa.Array]:
         described = np.empty((len(vectors), N_DESCRIBING), np.int32)
-        for start in range(0, len(vectors), rows_at_once):
-            for rows, values in _by_length(vectors[start : start + rows_at_once]):
-                distances = -units(values) @ shared()[:, : values.shape[1]].T
-                nearest = np.argpartition(distances, N_DESCRIBING - 1, axis=1)[:, :N_DESCRIBING]
-                order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
-                described[start + rows] = np.take_along_axis(nearest, order, axis=1)
+        for rows, values in _by_length(vectors):
+            described[rows] = shared().describe(units(values))
         return [matrix_rows(described)]
 
     vectors = distinct.select("id", "scope", "vector")
