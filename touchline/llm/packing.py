@@ -64,21 +64,19 @@ def pack(
     Offsets are gapless from 0. Pieces of equal length are taken in the order of ``key``, so the
     result does not depend on partitioning; null and repeated keys are packed like any other. A row
     whose length is null or not from 1 to ``capacity`` is kept, with nulls in both new columns.
-    Other columns pass through, unless they bear one of the two names, and never enter Python.
+    Other columns pass through, unless they bear one of the two names, and are shuffled only once.
     """
-    rank = unused_name(pieces, "_rank")
-    fits = F.col("length").between(1, capacity)
-    order = [F.when(fits, F.col("length")).desc_nulls_last(), *map(F.col, key)]
-    # Sorting reads its input twice, and the texts should be tokenized only once.
-    ranked = numbered(checkpoint(pieces.drop("sequence_id", "offset")), rank, order)
-    lengths = ranked.where(fits).select(F.col(rank).alias("rank"), F.col("length").cast("long"))
-    n_groups = max(1, math.ceil(lengths.count() / group_size))
+    row = unused_name(pieces, "_row")
+    saved = checkpoint(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()))
+    lengths = saved.select(F.col(row).alias("row"), F.col("length").cast("long"), F.struct(*key).alias("key"))
+    ranked = numbered(lengths.where(F.col("length").between(1, capacity)), "rank", [F.desc("length"), F.col("key")])
+    n_groups = max(1, math.ceil(ranked.count() / group_size))
     places = (
-        lengths.withColumn("group", F.col("rank") % n_groups)
+        ranked.select("row", "length", "rank", (F.col("rank") % n_groups).alias("group"))
         .groupBy("group")
-        .applyInArrow(lambda group: _pack_group(group, capacity), "rank long, sequence_id long, offset long")
+        .applyInArrow(lambda group: _pack_group(group, capacity), "row long, sequence_id long, offset long")
     )
-    return ranked.join(places.withColumnRenamed("rank", rank), rank, "left").drop(rank)
+    return saved.join(places.withColumnRenamed("row", row), row, "left").drop(row)
 
 
 def assemble(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -99,19 +97,19 @@ def assemble(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
 def _pack_group(group: pa.Table, capacity: int) -> pa.Table:
     """Place one group's pieces. A sequence takes the rank of its first piece as its id."""
-    waiting: dict[int, list[int]] = {}
     group = group.sort_by([("rank", "descending")])
-    lengths = group["length"].to_pylist()
-    for rank, length in zip(group["rank"].to_pylist(), lengths):
-        waiting.setdefault(length, []).append(rank)
+    lengths, ranks = group["length"].to_pylist(), group["rank"].to_pylist()
+    waiting: dict[int, list[int]] = {}
+    for piece, length in enumerate(lengths):
+        waiting.setdefault(length, []).append(piece)
     fixed, rest = reduce_by_dominance(lengths, capacity)
-    places = []
+    places = np.empty((len(lengths), 2), np.int64)
     for sequence in [*fixed, *best_fit_decreasing(rest, capacity)]:
-        sequence_id, offset = waiting[sequence[0]][-1], 0
+        sequence_id, offset = ranks[waiting[sequence[0]][-1]], 0
         for length in sequence:
-            places.append((waiting[length].pop(), sequence_id, offset))
+            places[waiting[length].pop()] = sequence_id, offset
             offset += length
-    return pa.table(list(np.array(places, np.int64).T), names=["rank", "sequence_id", "offset"])
+    return pa.table([group["row"], *places.T], names=["row", "sequence_id", "offset"])
 
 
 def reduce_by_dominance(lengths: list[int], capacity: int) -> tuple[list[list[int]], list[int]]:
