@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import plain
+from touchline.llm import embedding_dedup
 from touchline.llm.batches import matrix
 from touchline.llm.embedding_dedup import embedding_groups
 from touchline.llm.jobs import group_documents, group_embeddings
@@ -95,6 +96,21 @@ def test_embedding_crowds_copies_and_chains_equal_brute_force(shuffling_spark):
     assert (n_links <= is_linked.sum(axis=1)).all() and n_links.sum() >= 0.999 * is_linked.sum() > 10_000
 
 
+def test_a_tight_crowd_is_counted_without_meeting_in_any_tile(spark, monkeypatch):
+    vectors, tiled_ids, propose = np.random.default_rng(2).standard_normal((6000, 32)), [], embedding_dedup.propose
+    vectors[::3] = vectors[0] + 0.002 * vectors[::3]
+
+    def watched(tiled, *arguments):
+        tiled_ids.extend(row.id for row in tiled.where("low_block = high_block").select("id").collect())
+        return propose(tiled, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "propose", watched)
+    table = embeddings(spark, [(number, vector, 1) for number, vector in enumerate(vectors.tolist())])
+    found = by_id(embedding_groups(table, block_size=16))
+    assert found == {n: (0, n, True) if n % 3 else (1999, 0, n == 0) for n in range(6000)}
+    assert sum(number % 3 == 0 for number in tiled_ids) < 100
+
+
 @pytest.mark.parametrize(("threshold", "common_part"), [(0.98, 0), (0.98, 2), (0.9, 0)])
 def test_pairs_just_above_the_cosine_are_found_and_none_just_below(spark, threshold, common_part):
     directions = np.random.default_rng(1).standard_normal((1500, 64, 2)) + [common_part, 0]

@@ -5,6 +5,10 @@ vectors have nearly the same description. A vector is posted on the list of ever
 nearest pivots. Two members of a list are candidates if their descriptions share enough pivots, and
 are linked if their exact cosine confirms it. With as many pivots as the square root of the rows, a
 list's mean length stays the same as the table grows.
+
+A pivot's *core* is the vectors within half the linking angle of it. By the triangle inequality they
+are all linked with each other, so they are counted and never compared. A crowd of near copies has a
+pivot at its centre, and as far as it lies in that core it costs only linear time.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ THRESHOLD = 0.98
 MIN_PIVOTS = 128
 # The pivot matrix, which is collected and broadcast, holds at most this many numbers.
 MAX_PIVOT_VALUES = 1 << 22
+# A core is this much tighter than it could be, so that no rounding links a pair below the threshold.
+ROUNDING = 1e-9
 
 _LIST = ("scope", "pivot_pair")
 
@@ -63,8 +69,8 @@ def embedding_groups(
         dimension=F.max(F.size("vector")),
     )
     pivots = _fit_pivots(distinct, measured["n"], measured["dimension"] or 1, threshold)
-    postings = _postings(_describe(distinct, pivots), pivots.n_posted)
-    tiled = tile_lists(postings, _LIST, block_size, weight=F.lit(1), is_settled=F.lit(False))
+    described = _describe(distinct, pivots, threshold)
+    tiled = _tiles(_postings(described, pivots.n_posted), block_size)
     candidates = propose(tiled, _LIST, partial(_sharing_pivots, n_posted=pivots.n_posted, min_shared=pivots.min_shared))
     verified = checkpoint(
         map_groups(
@@ -73,7 +79,7 @@ def embedding_groups(
             ["id"],
             lambda rows, starts: _verify(rows, starts, threshold),
             "id long, other long, n_links long",
-        )
+        ).union(_core_links(described))
     )
 
     among_copies = distinct.where("n_copies > 1").selectExpr("id", "n_copies - 1 AS n_links")
@@ -115,34 +121,56 @@ def _fit_pivots(distinct: DataFrame, n_vectors: int, dimension: int, threshold:
     return Pivots.fit(sample, n_pivots, threshold)
 
 
-def _describe(distinct: DataFrame, pivots: Pivots) -> DataFrame:
-    """``id``, ``scope`` and the numbers of the vector's nearest ``pivots``, nearest first."""
-    shared = per_worker(distinct.sparkSession, pivots)
+def _describe(distinct: DataFrame, pivots: Pivots, threshold: float) -> DataFrame:
+    """Replace each vector by the numbers of its nearest ``pivots``, and that of its ``core`` if it is in one."""
+    shared, core_cosine = per_worker(distinct.sparkSession, pivots), math.sqrt((1 + threshold) / 2) + ROUNDING
 
-    def nearest_pivots(vectors: pa.ListArray) -> list[pa.Array]:
-        described = np.empty((len(vectors), N_DESCRIBING), np.int32)
+    def describe(vectors: pa.ListArray) -> list[pa.Array]:
+        nearest, is_outside = np.empty((len(vectors), N_DESCRIBING), np.int32), np.empty(len(vectors), bool)
         for rows, values in _by_length(vectors):
-            described[rows] = shared().describe(units(values))
-        return [matrix_rows(described)]
+            nearest[rows] = shared().describe(units(values))
+            centres = shared().points[nearest[rows, 0]].astype(np.float64)
+            padded = np.pad(values, [(0, 0), (0, centres.shape[1] - values.shape[1])])
+            is_outside[rows] = cosines(padded, centres) < core_cosine
+        return [matrix_rows(nearest), pa.array(nearest[:, 0], mask=is_outside)]
+
+    schema = "pivots array<int>, core int"
+    return checkpoint(map_column(distinct, F.col("vector"), describe, schema, drop=["vector", "digest"]))
+
+
+def _core_links(described: DataFrame) -> DataFrame:
+    """What ``_verify`` would give for the pairs inside each core."""
+    members = described.where("core IS NOT NULL")
+    cores = members.groupBy("scope", "core").agg(F.min("id").alias("other"), F.sum("n_copies").alias("size"))
+    counted = members.join(join_side(cores, 32).rows, ["scope", "core"])
+    return counted.selectExpr("id", "other", "size - n_copies AS n_links")
+
 
-    vectors = distinct.select("id", "scope", "vector")
-    return checkpoint(map_column(vectors, F.col("vector"), nearest_pivots, "pivots array<int>", drop=["vector"]))
+def _tiles(postings: DataFrame, block_size: int) -> DataFrame:
+    """Tile the lists. The members of a core that crowds a list are not brought together at all."""
+    sizes = postings.where("core IS NOT NULL").groupBy(*_LIST, "core").count().where(F.col("count") > block_size)
+    crowds = sizes.groupBy(*_LIST).agg(F.max(F.struct("count", "core"))["core"].alias("crowd"))
+    marked = postings.join(join_side(crowds, 32).rows, list(_LIST), "left")
+    return tile_lists(marked, _LIST, block_size, weight=F.lit(1), is_settled=F.expr("(core = crowd) IS TRUE"))
 
 
 def _postings(described: DataFrame, n_posted: int) -> DataFrame:
     posted = F.col("posted")
     pairs = [F.shiftleft(posted[a].cast("long"), 32) + posted[b] for a, b in combinations(range(n_posted), 2)]
     listed = described.withColumn("posted", F.sort_array(F.slice("pivots", 1, n_posted)))
-    return listed.select("id", "scope", "pivots", F.explode(F.array(*pairs)).alias("pivot_pair"))
+    return listed.select("id", "scope", "pivots", "core", F.explode(F.array(*pairs)).alias("pivot_pair"))
 
 
 def _sharing_pivots(rows: pa.RecordBatch, n_posted: int, min_shared: int) -> PairFilter:
     pivots, second_pivot = matrix(rows["pivots"]), rows["pivot_pair"].to_numpy() & 0xFFFFFFFF
+    cores = rows["core"].fill_null(-1).to_numpy()
 
     def is_shared(left: np.ndarray, right: np.ndarray, n_nearest: int) -> np.ndarray:
         return (pivots[left, :n_nearest, None] == pivots[right, None, :n_nearest]).any(axis=2)
 
     def keep(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        is_open = (cores[left] != cores[right]) | (cores[left] < 0)
+        left, right = left[is_open], right[is_open]
         # Of the lists that a pair shares, only that of its two lowest-numbered pivots takes it up.
         is_early = pivots[left, :n_posted] <= second_pivot[left, None]
         is_own = (is_shared(left, right, n_posted) & is_early).sum(axis=1) == 2

@@ -32,13 +32,17 @@ class Pivots(NamedTuple):
         """Take pivots from the start of a sample of unit vectors, and run trials on its end.
 
         A random direction stands in for a vector that is missing or too near an earlier one, so that
-        a crowd of near copies gives a single pivot. A trial pairs a vector with one made to lie exactly
-        at the ``threshold``, and the expectations are loosened until every such pair meets them.
+        a crowd of near copies gives a single pivot, which is then moved to the crowd's centre. A trial
+        pairs a vector with one made to lie exactly at the ``threshold``, and the expectations are
+        loosened until every such pair meets them.
         """
         random = np.random.default_rng(0)
         points = units(random.standard_normal((n_pivots, sample.shape[1])))
         apart = np.flatnonzero(_nearest_earlier(sample[:n_pivots]) < MAX_PIVOT_COSINE)
-        points[apart] = sample[apart]
+        step = max(1, VALUES_AT_ONCE // max(1, len(sample)))
+        for some in np.split(apart, range(step, len(apart), step)):
+            is_near = sample[some] @ sample.T >= min(threshold, 1 - 1e-3)
+            points[some] = units(is_near.astype(np.float32) @ sample)
         if not len(sample) or sample.shape[1] == 1:
             return cls(points)
 
