@@ -86,6 +86,18 @@ def test_a_single_file_is_cut_once_and_read_in_several_batches(spark, archives,
     assert stream.table.read(before=1).where("ready").count() < stream.result().where("ready").count()
 
 
+def test_a_table_may_grow_as_one_file_and_then_become_a_folder(spark, archives, tmp_path):
+    feeds, path = archives("odd").table("fantasy_feeds"), tmp_path / "fantasy_feeds.parquet"
+    stream = PriceChanges(spark, str(tmp_path / "job"))
+    for n_landed in (20, 60):
+        write_table("fantasy_feeds", feeds[:n_landed], path)
+        stream.load(str(tmp_path), min_batches=2)
+    path.unlink()
+    land(tmp_path, "fantasy_feeds", feeds[60:])
+    result = stream.load(str(tmp_path), min_batches=1)
+    assert_same_rows(rows_of(result), EXPECTED["stream_price_changes"](archives("odd")), result.columns)
+
+
 def test_a_retry_rewrites_only_the_partition_that_held_its_page(spark, tmp_path):
     archive, stream = ArchiveBuilder(), PlayerTables(spark, str(tmp_path / "job"), pages_per_bucket=2)
     labels = player_labels(PLAYER_MISC)

@@ -130,5 +130,5 @@ class StreamJob(ABC):
 
 
 def _file_key() -> Column:
-    """Names the file that a row was read from."""
-    return F.sha2("_metadata.file_path", 256)
+    """Names the file that a row was read from. A file that is replaced by a longer one gets a new name."""
+    return F.sha2(F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size"), 256)
