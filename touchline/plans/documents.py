@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.rows import keep_first, union_all
 from touchline.session import checkpoint, new_folder
 from touchline.sinks.tables import Store, as_store
-from touchline.sources.archive import SCOPE, is_usable, read_current, read_deliveries, read_table
+from touchline.sources.archive import SCOPE, current_decoded, is_usable, read_deliveries, read_table
 from touchline.sources.files import save_payloads, scan_payloads
 from touchline.tables.fantasy import fantasy_sheets
 from touchline.tables.layouts import PAGE_LAYOUTS
@@ -45,22 +47,26 @@ def validate_documents(spark: SparkSession, data_dir: str, target: Store | str |
     A fetch is ``failed`` or ``superseded`` unless it is current. A current feed may be ``bad_json``
     or ``bad_shape``; a current page gets the gravest of ``PAGE_VERDICTS`` over the tables read from it.
     """
-    pages = labelled_tables(read_current(spark, data_dir, "pages"), PAGE_LAYOUTS)
-    checked = (
-        pages.withColumn("problem", F.expr("IF(rule IS NULL, 'unknown_page', problem)")),
-        fantasy_sheets(read_current(spark, data_dir, "fantasy")),
-        season_sheets(read_current(spark, data_dir, "season")),
-    )
-    findings = union_all(
-        documents.selectExpr(
-            "source", "doc_id", *SCOPE, "page", "fetched_at",
-            "coalesce(problem, 'ok') AS verdict", "IF(problem IS NULL, NULL, body) AS body",
-        )
-        for documents in checked
-    )
+
+    def check_pages(pages: DataFrame) -> DataFrame:
+        problem = F.expr("IF(rule IS NULL, 'unknown_page', problem)")
+        return labelled_tables(pages, PAGE_LAYOUTS).withColumn("problem", problem).selectExpr("*", "rule.table_name")
+
+    def verdicts_of(source: str, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        def decode(usable: DataFrame) -> DataFrame:
+            return check(usable).selectExpr(
+                "source", "doc_id", *SCOPE, "page", "fetched_at", "table_name",
+                "coalesce(problem, 'ok') AS verdict", "IF(problem IS NULL, NULL, body) AS broken_body",
+            )
+
+        return current_decoded(read_deliveries(spark, data_dir, source), decode, "table_name").drop("table_name")
+
+    checks = {"pages": check_pages, "fantasy": fantasy_sheets, "season": season_sheets}
+    findings = union_all(verdicts_of(source, check) for source, check in checks.items())
     gravity = F.array_position(F.lit(list(PAGE_VERDICTS)), F.col("verdict"))
     verdicts = checkpoint(keep_first(findings, ["source", "doc_id"], [gravity]))
-    as_store(spark, target).overwrite(verdicts.where("verdict <> 'ok'"), "quarantine")
+    broken = verdicts.where("verdict <> 'ok'").withColumnRenamed("broken_body", "body")
+    as_store(spark, target).overwrite(broken, "quarantine")
     return (
         _fetches(spark, data_dir)
         .join(verdicts.select("source", "doc_id", "verdict"), ["source", "doc_id"], "left")

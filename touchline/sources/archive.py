@@ -65,11 +65,6 @@ def read_deliveries(spark: SparkSession, data_dir: str, *sources: str) -> DataFr
     )
 
 
-def read_current(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """The current documents of one source, with their bodies."""
-    return current(read_deliveries(spark, data_dir, source))
-
-
 def is_usable() -> Column:
     """Whether a fetch succeeded. An empty or malformed body is still usable."""
     return F.col("status").isNotNull() & (F.col("status") == 200) & F.col("body").isNotNull()
