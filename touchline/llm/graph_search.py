@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import list_array, list_parts, offsets_of, ranges
@@ -26,6 +26,7 @@ DEGREE = 32
 BUILD_BEAM = 64
 SEARCH_BEAM = 160
 ALPHA = 1.2
+MAX_TASKS = 200_000
 
 INDEX_SCHEMA = (
     "shard long, dimension int, node int, ids array<long>, vector array<double>, edges array<int>, is_entry boolean"
@@ -48,8 +49,10 @@ def build_index(
     """
     if degree < 2:
         raise ValueError("A node needs at least two edges")
-    vectors, n_shards = _dealt(embeddings, shard_size)
-    shards = vectors.withColumn("shard", salt(["id"], n_shards)).groupBy("shard", "dimension")
+    vectors, n_vectors = _usable(embeddings)
+    # Shards grow with the table up to ``shard_size``, so that a modest table is built in parallel too.
+    n_shards = max(1, math.ceil(n_vectors / shard_size), math.ceil(math.sqrt(n_vectors) / 20))
+    shards = _dealt(vectors, "shard", salt(["id"], n_shards), n_shards)
     return checkpoint(shards.applyInArrow(lambda rows: _build_shard(rows, degree, beam_width, alpha), INDEX_SCHEMA))
 
 
@@ -62,15 +65,16 @@ def search(
     another length, and gets fewer rows if there are fewer candidates. Scores are cosines of the
     original vectors in double precision, and ties go to the smaller id.
     """
-    asked, n_blocks = _dealt(queries, block_size)
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
+    asked, n_asked = _usable(queries)
+    n_blocks = max(1, math.ceil(n_asked / block_size))
+    n_shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
     nodes = index.withColumn("block", F.expr(f"explode(sequence(0L, {n_blocks - 1}))"))
     asked = asked.withColumn("block", salt(["id"], n_blocks))
-    asked = asked.withColumn("shard", F.expr(f"explode(sequence(0L, {last_shard}))"))
-    tile = ("shard", "dimension", "block")
+    asked = asked.withColumn("shard", F.expr(f"explode(sequence(0L, {n_shards - 1}))"))
+    tile = F.col("block") * n_shards + F.col("shard")
     found = (
-        nodes.groupBy(*tile)
-        .cogroup(asked.groupBy(*tile))
+        _dealt(nodes, "tile", tile, n_shards * n_blocks)
+        .cogroup(_dealt(asked, "tile", tile, n_shards * n_blocks))
         .applyInArrow(
             lambda shard, block: _search_shard(shard, block, k, max(beam_width, k + 1)),
             "query_id long, vec_id long, score double",
@@ -80,8 +84,8 @@ def search(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _dealt(embeddings: DataFrame, group_size: int) -> tuple[DataFrame, int]:
-    """One usable vector per id, and the number of groups that they need."""
+def _usable(embeddings: DataFrame) -> tuple[DataFrame, int]:
+    """One usable vector per id, and their number."""
     vectors, measured = checkpoint_and_measure(
         embeddings.where(F.col("vec_id").isNotNull() & has_direction("embedding"))
         .groupBy(F.col("vec_id").cast("long").alias("id"))
@@ -89,7 +93,13 @@ def _dealt(embeddings: DataFrame, group_size: int) -> tuple[DataFrame, int]:
         n=F.count("*"),
     )
     vectors = vectors.select("id", F.col("vector").cast("array<double>"), F.size("vector").alias("dimension"))
-    return vectors, max(1, math.ceil(measured["n"] / group_size))
+    return vectors, measured["n"]
+
+
+def _dealt(df: DataFrame, name: str, group: Column, n_groups: int) -> GroupedData:
+    """Groups of few bytes and much work. Their tasks are counted out here, or adaptive execution would merge them."""
+    keys = (name, "dimension")
+    return df.withColumn(name, group).repartition(min(4 * n_groups, MAX_TASKS), *keys).groupBy(*keys)
 
 
 def _build_shard(rows: pa.Table, degree: int, beam_width: int, alpha: float) -> pa.Table:
