@@ -47,7 +47,7 @@ def test_a_full_memo_starts_over(encoder, monkeypatch):
     for seed in range(5):
         text = " ".join(plain.prose(seed, 40))
         assert encoder.encode(pa.array([text]))[0].as_py() == encoder.tokenizer.encode(text).ids
-        assert len(encoder._words) <= 40
+        assert len(encoder._memo) <= 40
 
 
 def test_a_tokenizer_that_joins_across_cuts_is_refused():

@@ -18,6 +18,7 @@ from touchline.operators.rows import unused_name
 T = TypeVar("T")
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def per_worker(spark: SparkSession, value: T) -> Callable[[], T]:
@@ -45,7 +46,11 @@ def map_column(
     """Add the columns of ``schema``, which ``compute`` makes from slices of a string or array column.
 
     They replace columns of the same name. All other columns pass through, but for those in ``drop``.
+    A session that has not chosen a size for Arrow batches gets that of a slice, because the JVM and
+    the Python worker each hold a batch or two.
     """
+    if df.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
     added = StructType.fromDDL(schema)
     staged = df.withColumn(unused_name(df, "_source"), source).drop(*added.names, *drop)
     result = StructType([*staged.schema.fields[:-1], *added.fields])
@@ -54,6 +59,9 @@ def map_column(
         for batch in slices(batches):
             *carried, values = batch.columns
             yield pa.record_batch([*carried, *compute(values)], names=result.names)
+        # The worker lives on for other stages, which should not inherit this one's scratch memory.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     # mapInArrow cannot read a column whose name holds a dot.
     return staged.toDF(*(f"_{at}" for at in range(len(staged.columns)))).mapInArrow(extend, result)
@@ -85,12 +93,14 @@ def map_groups(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished: list[pa.RecordBatch] = []
         for batch in batches:
-            rows = pa.concat_batches([*unfinished, batch])
-            starts = run_starts(*(rows[key].to_numpy() for key in keys))
-            if len(starts) > 1:
+            unfinished.append(batch)
+            if any(unfinished[0][key][0] != batch[key][-1] for key in keys):
+                rows = pa.concat_batches(unfinished)
+                starts = run_starts(*(rows[key].to_numpy() for key in keys))
                 yield from compute(rows.slice(0, starts[-1]), starts)
-            unfinished = [rows.slice(starts[-1])]
-        for rows in unfinished:
+                unfinished = [rows.slice(starts[-1])]
+        if unfinished:
+            rows = pa.concat_batches(unfinished)
             yield from compute(rows, np.array([0, rows.num_rows]))
 
     return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)

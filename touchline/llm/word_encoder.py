@@ -22,12 +22,14 @@ from tokenizers import Tokenizer
 
 from touchline.llm.batches import even_cuts, list_array, offsets_of, text_array, text_parts
 
-MEMO_BYTES = 48 << 20
+MEMO_BYTES = 32 << 20
+MEMO_CHUNKS = 1024
 BYTES_PER_CALL = 1 << 13
 
 # Cuts of every kind, beside text that must stay joined. A tokenizer must encode this alike whole and cut.
 PROBE = "It's 12,5% été, Cafés.\nNext  line!\n\n\tx  y é ́ ΟΣ; don't... 日本 \U0001f600 "
 
+_MEMO = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 _VISIBLE = bytes(range(0x21, 0x7F))
 # No white space begins with one of these bytes in UTF-8.
 _VISIBLE_START = _VISIBLE + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
@@ -50,8 +52,7 @@ class WordEncoder:
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._memo = _MEMO.empty_table()
 
     def __reduce__(self) -> tuple[type, tuple[str]]:
         return WordEncoder, (self.definition,)
@@ -82,18 +83,20 @@ class WordEncoder:
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. New ones join the memo, and a full memo starts over with these words."""
-        asked_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        remembered = np.flatnonzero(asked_as >= 0)
-        places = np.full(len(words), -1)
-        places[asked_as[remembered]] = remembered
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        calls = pairwise(even_cuts(pc.binary_length(new_words).to_numpy(), BYTES_PER_CALL))
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, *(self._encode_words(new_words[a:b]) for a, b in calls)])
-        ids = self._ids.take(places)
-        if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._words, self._ids = words, ids
+        asked_as = pc.index_in(self._memo["word"], value_set=words)
+        remembered = asked_as.drop_null().to_numpy()
+        new = np.setdiff1d(np.arange(len(words)), remembered, assume_unique=True)
+        found = self._memo["ids"].filter(asked_as.is_valid()).combine_chunks()
+        if len(new):
+            unseen = words.take(new)
+            calls = pairwise(even_cuts(pc.binary_length(unseen).to_numpy(), BYTES_PER_CALL))
+            encoded = pa.concat_arrays([self._encode_words(unseen[start:end]) for start, end in calls])
+            # Appending a chunk copies nothing.
+            self._memo = pa.concat_tables([self._memo, pa.table([unseen, encoded], schema=_MEMO)])
+            found = pa.concat_arrays([found, encoded])
+        ids = found.take(np.argsort(np.concatenate([remembered, new])))
+        if self._memo.nbytes > MEMO_BYTES or self._memo["word"].num_chunks > MEMO_CHUNKS:
+            self._memo = pa.table([words, ids], schema=_MEMO)
         return ids
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
