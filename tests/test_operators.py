@@ -7,8 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from touchline.operators import rows, sequences, skew
-from touchline.operators.joins import join_side, lookup
+from touchline.operators import joins, rows, sequences, skew
+from touchline.operators.joins import join_side, lookup, sparse_join
 from touchline.operators.json_tables import json_array_table, json_records_table
 
 
@@ -77,6 +77,34 @@ def test_only_a_side_that_proves_small_is_broadcast(spark):
     assert join_side(spark.range(10), 1 << 22)[1:] == (10, False)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "anti"])
+@pytest.mark.parametrize(("row_bytes", "max_blocks"), [(8, 100), (1 << 22, 100), (1 << 22, 1)])
+def test_a_sparse_join_equals_a_plain_one_even_with_a_full_filter(spark, monkeypatch, how, row_bytes, max_blocks):
+    monkeypatch.setattr(joins, "MAX_FILTER_BLOCKS", max_blocks)
+    key = "int(CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id - 500 END) AS key"
+    df = spark.range(3000).selectExpr("id AS `a.b`", key, "1 AS _has_partner", "2 AS _filter_0")
+    side = spark.range(-700, 3000, 7).selectExpr("nullif(id, 0) AS key", "array(id) AS value")
+    joined, expected = sparse_join(df, join_side(side, row_bytes), "key", how), df.join(side, "key", how)
+    assert joined.dtypes == expected.dtypes
+    assert sorted(joined.collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "anti"])
+def test_a_sparse_join_shuffles_hardly_any_row_without_a_partner(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    df = session.range(200_000).selectExpr("id", "string(id) AS body")
+    joined = sparse_join(df, join_side(session.range(0, 200_000, 100), 1 << 22), "id", how)
+    assert joined.toArrow().num_rows == {"inner": 2000, "left": 200_000, "anti": 198_000}[how]
+
+    def n_shuffled(step):
+        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(n_shuffled(step.children().apply(at)) for at in range(step.children().size()))
+
+    assert 4000 <= n_shuffled(joined._jdf.queryExecution().executedPlan()) < 8000
+
+
 def test_json_documents_become_rows_of_records_or_of_fields(spark):
     bodies = spark.createDataFrame(zip(['{"list": [{"a": 1}, {}]}', '[{"a": 1}, {"b": "x"}]', "[{"]), "body string")
     assert json_array_table(bodies, "body", "list", "struct<a: int>").collect() == [(0, (1,)), (1, (None,))]

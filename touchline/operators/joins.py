@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from functools import reduce
+from operator import and_
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.rows import unused_name
 from touchline.session import checkpoint_and_measure
 
 BROADCAST_SETTING = "spark.touchline.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 16 << 20
 
+# A block of the Bloom filter has four 64-bit words, and each of its keys sets one bit in every word.
+FILTER_WORDS = 4
+KEYS_PER_BLOCK = 16
+MAX_FILTER_BLOCKS = MAX_BROADCAST_BYTES // (8 + 8 * FILTER_WORDS)
+
 
 class JoinSide(NamedTuple):
     rows: DataFrame
@@ -31,6 +39,44 @@ def join_side(df: DataFrame, row_bytes: Column | int) -> JoinSide:
     return JoinSide(F.broadcast(saved) if is_small else saved, measured["n_rows"], is_small)
 
 
+def sparse_join(df: DataFrame, side: JoinSide, key: str, how: Literal["inner", "left", "anti"] = "inner") -> DataFrame:
+    """Join bulky rows to a side with one row per ``key``, shuffling only the rows that may have a partner.
+
+    A side that is too large to broadcast is stood in for by a Bloom filter of bounded size. That lets
+    about 1 in 250 rows without a partner into the shuffle, and more beyond 6 million keys. The result
+    is exact at every size. The key comes first in it, as in any join by name.
+    """
+    flag = unused_name(df, "_has_partner")
+
+    def joined(rows: DataFrame) -> DataFrame:
+        if how != "anti":
+            return rows.join(side.rows, key, how)
+        # Catalyst would push an anti join below the filter, and so shuffle every row after all.
+        return rows.join(side.rows.select(key, F.lit(True).alias(flag)), key, "left").where(F.isnull(flag)).drop(flag)
+
+    if side.is_broadcast:
+        return joined(df)
+    possible, impossible = _sift(df, side, key)
+    return joined(possible) if how == "inner" else joined(possible).unionByName(impossible, allowMissingColumns=True)
+
+
+def _sift(df: DataFrame, side: JoinSide, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key the side may hold, and those whose key it surely lacks."""
+    common_type = df.select(key).union(side.rows.select(key)).schema[0].dataType
+    hashed = F.xxhash64(F.col(key).cast(common_type))
+    n_blocks = min(side.n_rows // KEYS_PER_BLOCK + 1, MAX_FILTER_BLOCKS)
+    own_block = F.when(F.isnotnull(key), F.shiftrightunsigned(hashed, 6 * FILTER_WORDS) % n_blocks)
+    block, *words = (unused_name(df, f"_filter_{at}") for at in range(1 + FILTER_WORDS))
+    bits = {word: F.shiftright(hashed, 6 * at).bitwiseAND(63).cast("int") for at, word in enumerate(words)}
+    one = F.lit(1).cast("long")
+    blocks = side.rows.groupBy(own_block.alias(block)).agg(
+        *(F.bit_or(F.call_function("shiftleft", one, bit)).alias(word) for word, bit in bits.items())
+    )
+    probed = df.join(F.broadcast(blocks), own_block == F.col(block), "left")
+    may_match = reduce(and_, (F.getbit(word, bit) == 1 for word, bit in bits.items())).eqNullSafe(True)
+    return probed.where(may_match).drop(block, *words), probed.where(~may_match).drop(block, *words)
+
+
 def lookup(
     df: DataFrame, dim: DataFrame, key: str, dim_key: str, value: str, alias: str, scope: Sequence[str] = ()
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import join_side
+from touchline.operators.joins import join_side, sparse_join
 from touchline.operators.rows import keep_first, union_all
 
 SCOPE = ("run_id", "league", "season", "snapshot")
@@ -92,8 +92,8 @@ def _newest(fetches: DataFrame, *keys: str) -> DataFrame:
 
 
 def narrowed(deliveries: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The deliveries whose ``run_id`` or ``doc_id`` is in ``wanted``. A short list costs no shuffle."""
-    return deliveries.join(join_side(wanted.select(key), 8).rows, key, "semi")
+    """The deliveries whose ``run_id`` or ``doc_id`` is in ``wanted``. The others are dropped where they are read."""
+    return sparse_join(deliveries, join_side(wanted.select(key).distinct(), 8), key)
 
 
 def current_of_season(
