@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.arrays import bind
 from touchline.llm.frames import quoted
-from touchline.operators.joins import join_side
-from touchline.operators.rows import unused_name
+from touchline.operators.joins import join_side, sparse_join
+from touchline.operators.rows import computed_once, union_all, unused_name
+from touchline.session import checkpoint_and_measure
 from touchline.sinks.folders import make_folder
 
 LEDGER_SCHEMA = "blob binary, rule_version string, spans array<struct<start: long, end: long>>"
@@ -75,20 +76,37 @@ def find_secrets(
 
 
 def update_ledger(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES, text_column: str = "text") -> int:
-    """Scan the pairs of blob and rule version that the ledger lacks, and return how many blobs had any."""
+    """Scan the pairs of blob and rule version that the ledger lacks, and return how many blobs had any.
+
+    A new text without copies is scanned where it is read. Only the other texts that are due cross
+    the network, so that one copy of each is scanned.
+    """
     make_folder(versions.sparkSession, ledger)
-    texts = versions.select(_blob(text_column).alias("blob"), F.col(text_column).alias("text"))
-    seen = _read_ledger(versions.sparkSession, ledger, rules).select("blob", "rule_version")
-    unseen = F.array_except(F.lit([rule.version for rule in rules]), F.collect_set("rule_version"))
-    per_blob = texts.select("blob").distinct().join(seen, "blob", "left").groupBy("blob").agg(unseen.alias("due"))
-    due = join_side(per_blob.where("size(due) > 0"), 64 + 32 * F.size("due"))
-    if due.n_rows:
-        if due.is_broadcast:
-            # The usual incremental run: texts that are not due never cross the network.
-            texts = texts.join(due.rows, "blob", "semi")
-        blobs = texts.groupBy("blob").agg(F.first("text").alias("text")).join(due.rows, "blob")
-        _scan(blobs, rules).write.mode("append").parquet(ledger)
-    return due.n_rows
+    texts = computed_once(versions.select(F.col(text_column).alias("text")), {"blob": _blob("text")})
+    entries = _read_ledger(versions.sparkSession, ledger, rules)
+    seen = entries.groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
+    all_rules = F.lit([rule.version for rule in rules])
+    due = F.array_except(all_rules, F.coalesce("seen", F.array()))
+    is_lone = F.isnull("seen") & (F.col("count") == 1)
+    blobs, n = checkpoint_and_measure(
+        texts.groupBy("blob").count().join(seen, "blob", "left"),
+        blobs=F.count("*"),
+        due=F.count_if(F.size(due) > 0),
+        lone=F.count_if(is_lone),
+    )
+    waiting = []
+    if n["lone"]:
+        # Most blobs are lone in a first scan and few in a later one, so the shorter list says which.
+        is_listed, how = (is_lone, "inner") if 2 * n["lone"] < n["blobs"] else (~is_lone, "anti")
+        listed = join_side(blobs.where(is_listed).select("blob"), 64)
+        waiting.append(sparse_join(texts, listed, "blob", how).withColumn("due", all_rules))
+    if n["due"] > n["lone"]:
+        others = blobs.where(~is_lone & (F.size(due) > 0)).select("blob", due.alias("due"))
+        copies = sparse_join(texts, join_side(others, 64 + 32 * F.size("due")), "blob")
+        waiting.append(copies.dropDuplicates(["blob"]))
+    if waiting:
+        _scan(union_all(waiting), rules).write.mode("append").parquet(ledger)
+    return n["due"]
 
 
 def redact_secrets(
@@ -117,7 +135,7 @@ def _with_findings(
         .agg(F.transform(F.sort_array(F.collect_set(F.struct("start", "rule", "end"))), secret).alias(secrets))
     )
     addressed = versions.withColumn(blob, _blob(text_column)).drop(secrets)
-    joined = addressed.join(join_side(findings, 64 + 64 * F.size(secrets)).rows, blob, "left")
+    joined = sparse_join(addressed, join_side(findings, 64 + 64 * F.size(secrets)), blob, "left")
     return joined.select(*map(quoted, addressed.columns), F.coalesce(secrets, F.array()).alias(secrets))
 
 
@@ -175,6 +193,7 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     span = F.struct((F.col("end") - F.col("of.secret")).alias("start"), "end")
     return (
         blobs.select("blob", F.inline(F.array_compact(F.array(*map(matches, dict.fromkeys(rules))))))
+        .repartition("blob")
         .select("blob", "rule_version", F.posexplode_outer("matches").alias("at", "of"))
         .withColumn("end", F.sum(F.col("of.gap") + F.col("of.match")).over(so_far))
         .groupBy("blob", "rule_version")
