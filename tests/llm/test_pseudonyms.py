@@ -74,6 +74,23 @@ def test_equal_values_stay_linked_across_documents_and_layouts(pseudonyms):
     assert len(set(map(datetime.datetime.strptime, pseudonyms["date"], layouts))) == 1
 
 
+def test_a_date_is_linked_inside_a_timestamp_and_with_slashes(spark):
+    day, *others = rewritten(spark, ["1984-02-29", "1984-02-29T23:59:01Z", "1984/02/29"])
+    assert day != "1984-02-29" and others == [f"{day}T23:59:01Z", day.replace("-", "/")]
+
+
+def test_dates_with_the_day_first_stay_such_dates_and_can_be_restored(spark):
+    days = [datetime.date(1900, 1, 1) + datetime.timedelta(day) for day in [*range(12, 73_049, 97), 73_048]]
+    dates = [f"{day:%d/%m/%Y}" for day in days if day.day > 12] + [f"29/02/{year}" for year in range(1904, 2100, 4)]
+    texts = [" ".join(dates), "29/02/1900 29/02/1985 31/04/2000 13/13/2000 25/12/1899 25/12/2100 32/01/2000"]
+    hidden = rewritten(spark, texts)
+    changed = hidden[0].split()
+    assert hidden[1] == texts[1] and len(set(changed)) == len(set(dates))
+    assert all(datetime.datetime.strptime(date, "%d/%m/%Y").day > 12 for date in changed)
+    assert sum(old == new for old, new in zip(dates, changed, strict=True)) < 6
+    assert rewritten(spark, hidden, rewrite=restore) == texts
+
+
 def test_a_whole_format_is_permuted_and_the_secret_decides_how(spark):
     addresses = [".".join(f"{number:04}") for number in range(10_000)]
     texts = [" ".join(addresses[start::8]) for start in range(8)]

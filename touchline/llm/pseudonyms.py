@@ -13,6 +13,7 @@ literal of the query plan: keep plans and event logs as private as the secret.
 from __future__ import annotations
 
 import hashlib
+from calendar import monthrange
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -27,6 +28,9 @@ ROUNDS = 10
 FIRST_DAY = "1900-01-01"
 # The 73,049 days from 1900 to 2099, as two digits.
 DAY_RADICES = (17, 4297)
+# The days of a common year, as day and month, that cannot be read as month and day.
+LATE_DAYS = [f"{day}/{month:02}" for month in range(1, 13) for day in range(13, monthrange(1900, month)[1] + 1)]
+LEAP_DAY = "29/02"
 MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 
 
@@ -172,6 +176,36 @@ def _write_date(layout: str, value: Column, digits: Column) -> Column:
     return F.date_format(F.date_add(F.lit(FIRST_DAY), digits[0] * DAY_RADICES[1] + digits[1]), layout)
 
 
+def _read_timestamp(value: Column) -> Column:
+    """The date changes as it would on its own, and the time of day stays."""
+    return _read_date("yyyy-MM-dd", F.substring(value, 1, 10))
+
+
+def _write_timestamp(value: Column, digits: Column) -> Column:
+    return F.overlay(value, _write_date("yyyy-MM-dd", value, digits), 1)
+
+
+def _read_day_first(value: Column) -> Column:
+    """A date such as 25/12/1984, which has its day first for certain.
+
+    Its pseudonym must be such a date too, or it would be restored as one with the month first. So
+    these dates are permuted among themselves, and are not linked to the same day in other layouts.
+    The 49 leap days from 1904 to 2096 are a format of their own.
+    """
+    day, year = F.substring(value, 1, 5), F.substring(value, 7, 4).cast("int") - 1900
+    at, leap = F.array_position(F.lit(LATE_DAYS), day) - 1, F.floor(year / 4) - 1
+    places = F.when(at >= 0, F.array(_place(at, len(LATE_DAYS)), _place(year, 200))).when(
+        (day == LEAP_DAY) & (year % 4 == 0) & (leap >= 0), F.array(_place(leap / 7, 7), _place(leap % 7, 7))
+    )
+    return F.when(year.between(0, 199), places)
+
+
+def _write_day_first(value: Column, digits: Column) -> Column:
+    leap_day = F.format_string(f"{LEAP_DAY}/%d", 1904 + 4 * (7 * digits[0] + digits[1]))
+    other_day = F.format_string("%s/%d", F.lit(LATE_DAYS)[digits[0]], 1900 + digits[1])
+    return F.when(value.startswith(LEAP_DAY), leap_day).otherwise(other_day)
+
+
 def date_format(pattern: str, layout: str) -> Format:
     """Dates from 1900 to 2099 in a Spark datetime ``layout``. A day gets the same pseudonym in every layout."""
     return Format("date", pattern, partial(_read_date, layout), partial(_write_date, layout))
@@ -190,6 +224,9 @@ FORMATS = (
         _with_last_digits,
     ),
     date_format(r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
+    Format("date", r"\d{4}-\d\d-\d\dT\d\d", _read_timestamp, _write_timestamp),
+    date_format(r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
+    Format("date", r"(?:1[3-9]|[23]\d)/\d\d/\d{4}", _read_day_first, _write_day_first),
     date_format(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
     date_format(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
     date_format(rf"{MONTH} [1-9]\d?, \d{{4}}", "MMMM d, yyyy"),
