@@ -89,6 +89,12 @@ def test_examples_and_postings_stay_within_their_bounds(spark):
     assert len(model.vocabulary) == 4 and 25 < len(model.index._weights) <= 30
 
 
+def test_an_id_with_very_many_texts_is_one_example(spark):
+    rows = [*enumerate(TEXTS), *((5, f"{TEXTS[5]} {number}") for number in range(200))]
+    model = fit_toxicity(plain.documents(spark, rows), labels(spark, LABELS))
+    assert model.example_ids.tolist().count(5) == 1
+
+
 @pytest.mark.parametrize(("texts", "verdicts", "score"), [([], [], 0.5), ([None, "a", "b"], [(0, 0), (1, 0)], 0.25)])
 def test_without_toxic_examples_nothing_is_rejected(spark, texts, verdicts, score):
     model = fit_toxicity(plain.documents(spark, texts), labels(spark, verdicts))

@@ -122,8 +122,9 @@ def fit_toxicity(
 
     The examples are a repeatable sample of at most ``max_examples`` labelled documents, and the index
     holds as many of them as fit ``max_postings`` over ``max_terms`` words. Equal texts are one
-    example, toxic if any label says so. Labels that are null or have no document are ignored.
-    Without examples, every text scores 0.5.
+    example, toxic if any label says so. Rows that repeat an id are an example of their own, with the
+    least of their texts. Labels that are null or have no document are ignored. Without examples,
+    every text scores 0.5.
     """
     texts = documents.select(F.col("doc_id").cast("long"), readable_text("text").alias("text"))
     examples = checkpoint(_sample_examples(texts, labels, max_examples))
@@ -139,12 +140,12 @@ def fit_toxicity(
 def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     verdicts = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     labelled = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = checkpoint(labelled.join(texts.select("doc_id").distinct(), "doc_id", "semi"))
+    labelled = checkpoint(labelled.join(texts.groupBy("doc_id").count(), "doc_id"))
     chosen = bounded_sample(labelled, "doc_id", labelled.count(), max_examples)
     return (
         texts.join(F.broadcast(checkpoint(chosen)), "doc_id")
-        .groupBy(F.sha2("text", 256))
-        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"), F.first("text").alias("text"))
+        .groupBy(F.when(F.col("count") > 1, F.col("doc_id").cast("string")).otherwise(F.sha2("text", 256)))
+        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"), F.min("text").alias("text"))
         .select("doc_id", "toxic", "text")
     )
 
