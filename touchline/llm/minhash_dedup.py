@@ -33,7 +33,7 @@ from touchline.llm.components import components
 from touchline.llm.frames import quoted
 from touchline.llm.shingles import shingle_set, sketch
 from touchline.llm.tiles import BLOCK_SIZE, TILE, PairFilter, propose, tile_lists
-from touchline.operators.joins import join_side
+from touchline.operators.joins import join_side, sparse_join
 from touchline.operators.skew import salt, with_group_total
 from touchline.session import checkpoint
 
@@ -73,8 +73,8 @@ def text_groups(documents: DataFrame, similarity: Similarity = Similarity(), blo
     copies = with_group_total(linkable.select("id", "digest"), ["digest"], ["id"], F.min, F.col("id"))
     first_copy = F.min(F.struct("id", "signature")).alias("first")
     suspects = _suspects(linkable.groupBy("digest").agg(first_copy).select("first.*"), linkable, similarity)
-    wanted = join_side(suspects.select("id", "version"), 24).rows
-    suspect_texts = checkpoint(texts.join(wanted, ["id", "version"], "semi").dropDuplicates(["id"]).drop("version"))
+    fetched = sparse_join(texts, join_side(suspects.selectExpr("id", "version AS wanted"), 24), "id")
+    suspect_texts = checkpoint(fetched.where("version = wanted").dropDuplicates(["id"]).select("id", "text"))
     links = _near_links(suspects, suspect_texts, similarity, block_size).union(copies.select("id", "group_total"))
     return sketches.join(join_side(components(links), 24).rows, "id", "left").selectExpr(
         "id AS doc_id", "n_shingles", "coalesce(root, id) AS component_id", "root IS NULL AS kept", "n_rows"
@@ -84,11 +84,11 @@ def text_groups(documents: DataFrame, similarity: Similarity = Similarity(), blo
 def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the least id of each group, with all its columns. Rows equal in id and text stay once."""
     groups = text_groups(documents, similarity).where("doc_id IS NOT NULL AND (NOT kept OR n_rows > 1)")
-    special = join_side(groups.select("doc_id", "kept"), 24).rows
-    survivors = documents.join(special.select("doc_id"), "doc_id", "anti")
-    repeated = special.where("kept").select("doc_id")
-    if not repeated.isEmpty():
-        survivors = survivors.union(documents.join(repeated, "doc_id", "semi").dropDuplicates(["doc_id", "text"]))
+    special = join_side(groups.select("doc_id", "kept"), 24)
+    survivors = sparse_join(documents, special, "doc_id", "anti")
+    repeated = join_side(special.rows.where("kept").select("doc_id"), 16)
+    if repeated.n_rows:
+        survivors = survivors.union(sparse_join(documents, repeated, "doc_id").dropDuplicates(["doc_id", "text"]))
     return survivors.select(*map(quoted, documents.columns))
 
 
