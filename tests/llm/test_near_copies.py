@@ -63,7 +63,9 @@ def test_crowds_outliers_chains_and_boilerplate_equal_brute_force(shuffling_spar
     assert by_id(text_groups(plain.documents(shuffling_spark, numbered.items()), block_size=block_size)) == expected
 
 
-def test_odd_texts_repeated_rows_and_clashing_columns(spark):
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_odd_texts_repeated_rows_and_clashing_columns(request, session):
+    spark = request.getfixturevalue(session)
     texts = dict(enumerate([*plain.ODD_TEXTS, *plain.ODD_TEXTS, "A  B\tc", "a b C", "a b", "É", "é", "word " * 5]))
     rows = [*texts.items(), (4, "a"), (15, "a"), (None, "a"), (None, "b")]
     docs = plain.documents(spark, rows).select(F.lit(1).alias("kept"), "*", F.lit(2).alias("id"), F.lit(3).alias("a.b"))
