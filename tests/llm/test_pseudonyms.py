@@ -91,6 +91,26 @@ def test_dates_with_the_day_first_stay_such_dates_and_can_be_restored(spark):
     assert rewritten(spark, hidden, rewrite=restore) == texts
 
 
+def test_layouts_that_show_only_some_days_are_linked_where_they_can_be_and_always_restored(spark):
+    layouts = {
+        "{0:%d/%m/%Y}": lambda day: day.day > 12,
+        "{0.day}/{0.month}/{0.year}": lambda day: day.day > 12 and day.month < 10,
+        "{0.month}/{0.day}/{0.year}": lambda day: min(day.day, day.month) < 10,
+        "{0:%b} {0.day}, {0.year}": lambda day: day.month != 5,
+        "{0.day} {0:%b %Y}": lambda day: day.month != 5,
+        "{0:%d-%b-%Y}": lambda day: True,
+    }
+    days = [datetime.date(1900, 1, 1) + datetime.timedelta(day) for day in range(0, 73_049, 241)]
+    texts = ["; ".join(map(layout.format, filter(shows, days))) for layout, shows in layouts.items()]
+    *hidden, standard = rewritten(spark, [*texts, " ".join(map(str, days))])
+    pseudonym_of = dict(zip(days, map(datetime.date.fromisoformat, standard.split()), strict=True))
+    for (layout, shows), text in zip(layouts.items(), hidden):
+        found = dict(zip(filter(shows, days), text.split("; "), strict=True))
+        assert len(set(found.values())) == len(found) and not any(found[day] == layout.format(day) for day in found)
+        assert all(found[day] == layout.format(pseudonym_of[day]) for day in found if shows(pseudonym_of[day]))
+    assert rewritten(spark, hidden, rewrite=restore) == texts
+
+
 def test_a_whole_format_is_permuted_and_the_secret_decides_how(spark):
     addresses = [".".join(f"{number:04}") for number in range(10_000)]
     texts = [" ".join(addresses[start::8]) for start in range(8)]

@@ -6,6 +6,11 @@ in the value's own layout. So equal values get equal pseudonyms in every documen
 punctuated, different values never share one, and whoever holds the secret can restore the text.
 No table of values is kept and nothing is shuffled.
 
+Some layouts cannot show every value. 25/12/1984 has its day first for certain, but a pseudonym such
+as 03/04/2001 would be restored with the month first. A result that would pass for another format is
+therefore permuted again, until it does not (cycle walking; Black and Rogaway, 2002). Only such a
+value is not linked to its other layouts.
+
 Formats have few values, so this hides them from readers but is no certified cipher. The key is a
 literal of the query plan: keep plans and event logs as private as the secret.
 """
@@ -13,7 +18,6 @@ literal of the query plan: keep plans and event logs as private as the secret.
 from __future__ import annotations
 
 import hashlib
-from calendar import monthrange
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -25,13 +29,14 @@ from touchline.functions.arrays import bind
 from touchline.operators.rows import unused_name
 
 ROUNDS = 10
+# Each step of a walk ends it for 4 in 10 values or more, so fewer than 1 in 10**22 need this many.
+MAX_STEPS = 100
 FIRST_DAY = "1900-01-01"
 # The 73,049 days from 1900 to 2099, as two digits.
 DAY_RADICES = (17, 4297)
-# The days of a common year, as day and month, that cannot be read as month and day.
-LATE_DAYS = [f"{day}/{month:02}" for month in range(1, 13) for day in range(13, monthrange(1900, month)[1] + 1)]
-LEAP_DAY = "29/02"
 MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+# May is not abbreviated.
+SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
 
 
 class Format(NamedTuple):
@@ -185,29 +190,8 @@ def _write_timestamp(value: Column, digits: Column) -> Column:
     return F.overlay(value, _write_date("yyyy-MM-dd", value, digits), 1)
 
 
-def _read_day_first(value: Column) -> Column:
-    """A date such as 25/12/1984, which has its day first for certain.
-
-    Its pseudonym must be such a date too, or it would be restored as one with the month first. So
-    these dates are permuted among themselves, and are not linked to the same day in other layouts.
-    The 49 leap days from 1904 to 2096 are a format of their own.
-    """
-    day, year = F.substring(value, 1, 5), F.substring(value, 7, 4).cast("int") - 1900
-    at, leap = F.array_position(F.lit(LATE_DAYS), day) - 1, F.floor(year / 4) - 1
-    places = F.when(at >= 0, F.array(_place(at, len(LATE_DAYS)), _place(year, 200))).when(
-        (day == LEAP_DAY) & (year % 4 == 0) & (leap >= 0), F.array(_place(leap / 7, 7), _place(leap % 7, 7))
-    )
-    return F.when(year.between(0, 199), places)
-
-
-def _write_day_first(value: Column, digits: Column) -> Column:
-    leap_day = F.format_string(f"{LEAP_DAY}/%d", 1904 + 4 * (7 * digits[0] + digits[1]))
-    other_day = F.format_string("%s/%d", F.lit(LATE_DAYS)[digits[0]], 1900 + digits[1])
-    return F.when(value.startswith(LEAP_DAY), leap_day).otherwise(other_day)
-
-
 def date_format(pattern: str, layout: str) -> Format:
-    """Dates from 1900 to 2099 in a Spark datetime ``layout``. A day gets the same pseudonym in every layout."""
+    """Dates from 1900 to 2099 in a Spark datetime ``layout``. All layouts share one permutation of the days."""
     return Format("date", pattern, partial(_read_date, layout), partial(_write_date, layout))
 
 
@@ -226,11 +210,16 @@ FORMATS = (
     date_format(r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
     Format("date", r"\d{4}-\d\d-\d\dT\d\d", _read_timestamp, _write_timestamp),
     date_format(r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
-    Format("date", r"(?:1[3-9]|[23]\d)/\d\d/\d{4}", _read_day_first, _write_day_first),
+    date_format(r"(?:1[3-9]|[23]\d)/\d\d/\d{4}", "dd/MM/yyyy"),
+    date_format(r"(?:1[3-9]|[23]\d)/[1-9]/\d{4}", "d/M/yyyy"),
     date_format(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
+    date_format(r"(?:[1-9]/[1-9]\d?|1[0-2]/[1-9])/\d{4}", "M/d/yyyy"),
     date_format(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
     date_format(rf"{MONTH} [1-9]\d?, \d{{4}}", "MMMM d, yyyy"),
     date_format(rf"[1-9]\d? {MONTH} \d{{4}}", "d MMMM yyyy"),
+    date_format(rf"{SHORT_MONTH} [1-9]\d?, \d{{4}}", "MMM d, yyyy"),
+    date_format(rf"[1-9]\d? {SHORT_MONTH} \d{{4}}", "d MMM yyyy"),
+    date_format(rf"\d\d-(?:{SHORT_MONTH}|May)-\d{{4}}", "dd-MMM-yyyy"),
 )
 
 
@@ -254,8 +243,8 @@ def restore(
     return _rewrite(documents, secret, formats, text_column, direction=-1).drop("pseudonyms")
 
 
-def permute(places: Column, key: Column, direction: int = 1) -> Column:
-    """The digits of ``places`` after a Feistel network under ``key``, or before it if ``direction`` is -1.
+def permute(start: Column, radices: Column, key: Column, direction: int = 1) -> Column:
+    """The digits ``start`` after a Feistel network under ``key``, or before it if ``direction`` is -1.
 
     The halves are the even and the odd places. A round adds to each digit of one half, within its
     radix, a number drawn from a keyed hash of the other half.
@@ -263,18 +252,32 @@ def permute(places: Column, key: Column, direction: int = 1) -> Column:
 
     def one_round(digits: Column, number: Column) -> Column:
         def shifted(seed: Column, digit: Column, at: Column) -> Column:
-            radix = places[at]["radix"]
+            radix = radices[at]
             moved = F.pmod(digit + direction * F.pmod(F.xxhash64(seed, at), radix), radix).cast("int")
             return F.when(at % 2 == number % 2, moved).otherwise(digit)
 
         resting = F.filter(digits, lambda _, at: at % 2 != number % 2)
-        message = F.concat(F.array(number), places["radix"], resting).cast("array<string>")
+        message = F.concat(F.array(number), radices, resting).cast("array<string>")
         return bind(
             F.sha2(F.concat_ws(",", key, message), 256),
             lambda seed: F.transform(digits, lambda digit, at: shifted(seed, digit, at)),
         )
 
-    return F.aggregate(F.lit(list(range(ROUNDS))[::direction]), places["digit"], one_round)
+    return F.aggregate(F.lit(list(range(ROUNDS))[::direction]), start, one_round)
+
+
+def _walk(start: Column, step: Callable[[Column], Column], written: Callable[[Column], Column]) -> Column:
+    """What is ``written`` for the first digits after ``start`` for which that is not null."""
+
+    def state(digits: Column, value: Column) -> Column:
+        return F.struct(digits.alias("digits"), value.alias("value"))
+
+    def advance(last: Column, _: Column) -> Column:
+        following = bind(step(last["digits"]), lambda digits: state(digits, written(digits)))
+        return F.when(last["value"].isNull(), following).otherwise(last)
+
+    final = F.aggregate(F.array_repeat(F.lit(0), MAX_STEPS), state(start, F.lit(None).cast("string")), advance)
+    return F.coalesce(final["value"], F.raise_error("A format's pattern matches too few of the values that it writes"))
 
 
 def _rewrite(
@@ -285,22 +288,32 @@ def _rewrite(
     key = hashlib.sha256(secret.encode()).hexdigest()
     any_value = "(?<![0-9A-Za-z])(?:" + "|".join(f"(?:{one.pattern})" for one in formats) + ")(?![0-9A-Za-z])"
 
+    def format_number(value: Column) -> Column:
+        return F.coalesce(*(F.when(value.rlike(f"^(?:{one.pattern})$"), at) for at, one in enumerate(formats)))
+
     def replacement(value: Column, number: Column) -> Column:
+        kind = F.lit([one.kind for one in formats])[number]
+
         def by_format(result: Callable[[Format], Column]) -> Column:
             return F.coalesce(*(F.when(number == at, result(one)) for at, one in enumerate(formats)))
 
+        def written(digits: Column) -> Column:
+            candidate = by_format(lambda one: one.write(value, digits))
+            return bind(candidate, lambda new: F.when(format_number(new) == number, new))
+
         def renewed(places: Column) -> Column:
-            kind = by_format(lambda one: F.lit(one.kind))
-            digits = permute(places, F.concat(F.lit(key), kind), direction)
-            written = bind(digits, lambda new: by_format(lambda one: one.write(value, new)))
+            def walked(radices: Column) -> Column:
+                step = partial(permute, radices=radices, key=F.concat(F.lit(key), kind), direction=direction)
+                return _walk(places["digit"], step, written)
+
+            changed = F.struct(kind.alias("kind"), bind(places["radix"], walked).alias("value"))
             untouched = F.struct(F.lit(None).cast("string").alias("kind"), value.alias("value"))
-            return F.when(F.size(places) > 0, F.struct(kind.alias("kind"), written.alias("value"))).otherwise(untouched)
+            return F.when(F.size(places) > 0, changed).otherwise(untouched)
 
         return bind(by_format(lambda one: one.read(value)), renewed)
 
     def replaced(value: Column) -> Column:
-        number = F.coalesce(*(F.when(value.rlike(f"^(?:{one.pattern})$"), at) for at, one in enumerate(formats)))
-        return bind(number, lambda bound: replacement(value, bound))
+        return bind(format_number(value), lambda number: replacement(value, number))
 
     text, name = F.col(text_column), unused_name(documents, "_values")
     matches = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(any_value), 0)).otherwise(F.array())
