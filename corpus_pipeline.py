@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: drop toxic texts and near copies, redact secrets, pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the columns of the documents.
+tables. All but the last return the columns of the documents, whatever further ones there are and
+however they are named. Every stage reads texts whole, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -18,17 +19,29 @@ from touchline.session import new_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose nearest labelled examples say that they are toxic."""
+    """Drop the documents whose nearest labelled examples say that they are toxic.
+
+    A null or empty text scores like any other without a telling word. Each row is judged by its text
+    alone, so repeated rows and rows without an id are treated like the rest. Without labels, all stay.
+    """
     return fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Null, empty and blank texts are copies of nothing and stay, as do rows without an id. Other rows
+    that are equal in id and text stay once.
+    """
     return drop_near_copies(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder. A text that changes gets its new length in ``n_chars``."""
+    """Replace every secret by a placeholder. A text that changes gets its new length in ``n_chars``.
+
+    Every row stays, repeated or without an id. Null and empty texts are unchanged, and overlapping
+    secrets share one placeholder.
+    """
     before = unused_name(docs, "_before")
     redacted = redact_secrets(docs.withColumn(before, F.xxhash64("text")), ledger_folder(spark))
     if "n_chars" in docs.columns:
@@ -38,7 +51,11 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 4,096 tokens."""
+    """Give every piece of every document its place in a sequence of 4,096 tokens.
+
+    A null or empty text is a piece of one token, the end mark. Repeated rows and rows without an id are
+    packed like the rest, and pieces of equal length are taken in the order of their documents' ids.
+    """
     return packing_plan(docs)
 
 
