@@ -1,5 +1,9 @@
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import plain
@@ -8,6 +12,7 @@ from tests.llm.test_toxicity import LABELS, TEXTS
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "score": pa.string(), "n_chars": pa.int64()})
 VERDICTS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
+CLASHING_NAMES = ["Score", "_score", "kept", "id", "count", "toxic", "blob", "secrets", "_before", "length", "a.b"]
 
 
 def with_all_columns(rows):
@@ -41,5 +46,21 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert sorted(row[:5] for row in packed) == list(expected_pieces(redacted))
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_texts_null_ids_repeated_rows_and_clashing_columns(spark, tmp_path, name):
+    distinct = [*enumerate(plain.ODD_TEXTS), (None, "no id"), (None, None)]
+    rows = [*distinct, distinct[4]]
+    extras = [F.lit(None if at % 2 else "mine").cast("string").alias(one) for at, one in enumerate(CLASHING_NAMES)]
+    docs = plain.documents(spark, rows).select("*", *extras)
+    folder = write_corpus(tmp_path, [], [(4, 0), (4, 0), (5, None), (None, 1)])
+    dict(corpus_pipeline.STAGES)[name](spark, docs, folder).write.parquet(f"{folder}/result")
+    result = spark.read.parquet(f"{folder}/result")
+    if name == "packing":
+        assert Counter(row[:5] for row in result.collect()) == Counter(expected_pieces(rows))
+    else:
+        expected = plain.documents(spark, distinct if name == "near_dedup" else rows).select("*", *extras)
+        assert result.dtypes == docs.dtypes and Counter(result.collect()) == Counter(expected.collect())
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).isEmpty()
