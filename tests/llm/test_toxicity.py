@@ -83,6 +83,21 @@ def test_odd_texts_repeated_rows_and_clashing_columns(spark, model):
     assert model.score(docs.limit(0)).isEmpty()
 
 
+def test_forms_too_rare_on_their_own_count_under_their_stem(spark):
+    def text(number):
+        # Of this made-up insult, only one form occurs in more than one text.
+        forms = [f"Knörz{number}{ending}" for ending in "abc"] + ["knörzig"] * (number < 200)
+        return " ".join([TEXTS[number], *forms]) if number % 10 == 1 else TEXTS[number]
+
+    verdicts = [(number, int(number % 10 in (0, 1, 5))) for number in range(400)]
+    docs = plain.documents(spark, list(map(text, range(400))))
+    model = fit_toxicity(docs, labels(spark, verdicts[:300]))
+    assert [term for term in model.vocabulary.to_pylist() if "knörz" in term or "*" in term] == ["knörz*"]
+    scored = sorted(model.score(docs).collect())
+    assert [(row.doc_id, int(row.score >= 0.7)) for row in scored] == verdicts
+    assert scored[391].terms == ["knörz*"]
+
+
 def test_examples_and_postings_stay_within_their_bounds(spark):
     docs = plain.documents(spark, TEXTS)
     model = fit_toxicity(docs, labels(spark, LABELS), max_examples=200, max_terms=4, max_postings=30)
@@ -101,13 +116,14 @@ def test_without_toxic_examples_nothing_is_rejected(spark, texts, verdicts, scor
     assert model.score(plain.documents(spark, ["anything"])).first().score == pytest.approx(score)
 
 
-def test_job_is_accurate_on_held_out_rows_and_never_cites_them(spark):
-    # In the smaller samples, most of the rarer toxic words occur in no labelled text or in just one.
-    corpus_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+# In the smaller sample, most of the rarer toxic words occur in no labelled text or in just one.
+@pytest.mark.parametrize(("sample", "least_share", "most_error"), [("sf0.1", 0.9, 0.02), ("sf0.01", 0.8, 0.03)])
+def test_job_is_accurate_on_held_out_rows_and_never_cites_them(spark, sample, least_share, most_error):
+    corpus_dir = os.path.join(os.environ["TEST_DATA_DIR"], sample)
     truth = {row["doc_id"]: row["toxic"] for row in pq.read_table(f"{corpus_dir}/labels.parquet").to_pylist()}
     rows = score_toxicity(spark, corpus_dir).collect()
     held_out = {row.doc_id: row for row in rows if row.held_out and truth.get(row.doc_id) is not None}
     outcomes = Counter((truth[number], row.predicted) for number, row in held_out.items())
-    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0] + outcomes[0, 1]) > 0
-    assert np.mean([(row.score - truth[number]) ** 2 for number, row in held_out.items()]) < 0.02
+    assert outcomes[1, 1] >= least_share * (outcomes[1, 1] + outcomes[1, 0] + outcomes[0, 1]) > 0
+    assert np.mean([(row.score - truth[number]) ** 2 for number, row in held_out.items()]) < most_error
     assert not {one.example_id for row in rows for one in row.evidence} & held_out.keys()

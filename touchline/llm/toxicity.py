@@ -2,9 +2,10 @@
 
 A few words make a long text toxic, so over all words its nearest examples would merely share its
 topic. The vector space is therefore spanned by the words that toxic examples hold significantly more
-often than clean ones. Their inverse document frequencies are counted over the whole corpus. All
-other words count as one last term, so a lone telling word weighs less in a long text. The nearest
-examples vote, the nearer with more weight, and a logistic curve turns the vote into a probability.
+often than clean ones. Forms that are each too rare to show that count together under their stem. The
+terms' inverse document frequencies are counted over the whole corpus. All other words count as one
+last term, so a lone telling word weighs less in a long text. The nearest examples vote, the nearer
+with more weight, and a logistic curve turns the vote into a probability.
 """
 
 from __future__ import annotations
@@ -45,6 +46,11 @@ MAX_POSTINGS = 4_000_000
 MIN_ENRICHMENT = 10
 # Its likelihood ratio must reach this power of the number of words, since more words offer more flukes.
 SIGNIFICANCE_POWER = 2 / 3
+# A stem is a word's first letters, which needs no knowledge of its language. As a term it ends in a mark.
+STEM_LETTERS = 5
+STEM_MARK = "*"
+# One example can hold several forms of a stem, so a stem needs this many times the evidence of a word.
+STEM_CAUTION = 2
 # What the last term, that of all other words, has in place of an inverse document frequency.
 OTHER_WORDS_WEIGHT = 0.5
 # The weight of a standing vote for "clean", which outvotes examples that are only faintly similar.
@@ -121,14 +127,14 @@ def fit_toxicity(
     """Learn from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
     The examples are a repeatable sample of at most ``max_examples`` labelled documents, and the index
-    holds as many of them as fit ``max_postings`` over ``max_terms`` words. Equal texts are one
+    holds as many of them as fit ``max_postings`` over ``max_terms`` terms. Equal texts are one
     example, toxic if any label says so. Rows that repeat an id are an example of their own, with the
     least of their texts. Labels that are null or have no document are ignored. Without examples,
     every text scores 0.5.
     """
     texts = documents.select(F.col("doc_id").cast("long"), readable_text("text").alias("text"))
     examples = checkpoint(_sample_examples(texts, labels, max_examples))
-    vocabulary = _telling_words(examples, max_terms)
+    vocabulary = _telling_terms(examples, max_terms)
     idf = _inverse_document_frequencies(texts, vocabulary)
     vectors = _example_vectors(examples, vocabulary, n_neighbours, max_postings)
     (offsets, terms), (_, counts) = (list_parts(vectors[name].combine_chunks()) for name in ("terms", "counts"))
@@ -150,8 +156,11 @@ def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int) ->
     )
 
 
-def _telling_words(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The words that are significantly enriched in toxic examples, in alphabetical order."""
+def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
+    """The words and stems that are significantly enriched in toxic examples, in alphabetical order.
+
+    A stem is judged by those of its forms that are not telling on their own, and then stands for all its forms.
+    """
 
     def count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -164,9 +173,8 @@ def _telling_words(examples: DataFrame, max_terms: int) -> pa.Array:
 
     sums = {"toxic": F.sum("toxic"), "clean": F.sum("clean")}
     counted = examples.mapInArrow(count_holders, "word string, toxic long, clean long").where("word <> ''")
-    holders, total = checkpoint_and_measure(
-        counted.groupBy("word").agg(*(value.alias(name) for name, value in sums.items())), n_words=F.count("*"), **sums
-    )
+    named_sums = [value.alias(name) for name, value in sums.items()]
+    holders, total = checkpoint_and_measure(counted.groupBy("word").agg(*named_sums), n_words=F.count("*"), **sums)
     if not (total["toxic"] and total["clean"]):
         return pa.array([], pa.string())
 
@@ -176,8 +184,14 @@ def _telling_words(examples: DataFrame, max_terms: int) -> pa.Array:
 
     log_ratio = surprise("toxic") + surprise("clean")
     is_enriched = F.col("toxic") / total["toxic"] >= MIN_ENRICHMENT * F.col("clean") / total["clean"]
-    telling = holders.where(is_enriched & (log_ratio >= SIGNIFICANCE_POWER * math.log(total["n_words"])))
-    return pa.array(sorted(row.word for row in telling.orderBy(log_ratio.desc(), "word").take(max_terms)), pa.string())
+    least_ratio = SIGNIFICANCE_POWER * math.log(total["n_words"])
+    is_telling = is_enriched & (log_ratio >= least_ratio)
+    stem = F.concat(F.substring("word", 1, STEM_LETTERS), F.lit(STEM_MARK)).alias("word")
+    stems = holders.where(~is_telling).groupBy(stem).agg(*named_sums)
+    telling = holders.where(is_telling).union(stems.where(is_enriched & (log_ratio >= STEM_CAUTION * least_ratio)))
+    terms = {row.word for row in telling.orderBy(log_ratio.desc(), "word").take(max_terms)}
+    forms = {term for term in terms if not term.endswith(STEM_MARK) and term[:STEM_LETTERS] + STEM_MARK in terms}
+    return pa.array(sorted(terms - forms), pa.string())
 
 
 def _inverse_document_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
@@ -250,9 +264,19 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return words.offsets.to_numpy(), words.values
 
 
+def _term_numbers(words: pa.Array, vocabulary: pa.Array) -> pa.Array:
+    """Where the vocabulary has each word, or else its stem; null if it has neither."""
+    numbers, is_stem = pc.index_in(words, value_set=vocabulary), pc.ends_with(vocabulary, STEM_MARK)
+    if not is_stem.true_count:
+        return numbers
+    stems = pc.utf8_rtrim(vocabulary.filter(is_stem), STEM_MARK)
+    stem_numbers = pc.index_in(pc.utf8_slice_codeunits(words, 0, STEM_LETTERS), value_set=stems)
+    return pc.coalesce(numbers, pc.indices_nonzero(is_stem).cast(pa.int32()).take(stem_numbers))
+
+
 def _count_terms(offsets: np.ndarray, words: pa.Array, vocabulary: pa.Array) -> _Counts:
-    """How often each text holds each word of the vocabulary."""
-    numbers = pc.index_in(words, value_set=vocabulary).fill_null(-1).to_numpy()
+    """How often each text holds each term of the vocabulary."""
+    numbers = _term_numbers(words, vocabulary).fill_null(-1).to_numpy()
     known = np.flatnonzero(numbers >= 0)
     owners = np.searchsorted(offsets, known, side="right") - 1
     cells, counts = np.unique(owners << 32 | numbers[known], return_counts=True)
