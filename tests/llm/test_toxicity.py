@@ -1,5 +1,6 @@
 import math
 import os
+import pickle
 import random
 import re
 from collections import Counter
@@ -55,6 +56,12 @@ def test_block_max_search_is_exact_and_skips_blocks(monkeypatch):
     assert len(opened) < 200 * 125 / 2
 
 
+def test_the_index_grows_with_its_postings_and_not_with_terms_times_blocks():
+    index = BlockMaxIndex(20_001, np.arange(20_001), np.arange(20_000), np.ones(20_000))
+    assert len(pickle.dumps(index)) < 100 * 20_000
+    assert index.search(np.array([7, 19_999, 20_000]), np.array([0.2, 0.5, 0.9]), 5)[0].tolist() == [19_999, 7]
+
+
 def test_evidence_is_the_nearest_examples_by_tf_idf_over_the_whole_corpus(spark, model):
     assert set(model.vocabulary.to_pylist()) == set(RUDE)
     counts = [Counter(word for word in re.findall(r"\w+", text) if word in RUDE) for text in TEXTS]
@@ -98,6 +105,40 @@ def test_forms_too_rare_on_their_own_count_under_their_stem(spark):
     assert scored[391].terms == ["knörz*"]
 
 
+def test_near_copies_of_long_toxic_texts_count_once_in_the_choice_of_terms(spark):
+    # Made-up rare words, each with a stem of its own, in made-up near copies that differ in their last word.
+    rare = [" ".join(f"{letter}{number:04}" for number in range(1500)) for letter in "xyz"]
+    copies = [f"{text} grobnik snarfle {number}{text[0]}" for text in rare for number in range(40)]
+    clean = [" ".join(plain.prose(1000 + number, 2000)) for number in range(200)]
+    verdicts = [(400 + number, int(number < len(copies))) for number in range(len(copies + clean))]
+    model = fit_toxicity(plain.documents(spark, TEXTS + copies + clean), labels(spark, LABELS + verdicts))
+    assert set(model.vocabulary.to_pylist()) == set(RUDE)
+    unseen = plain.documents(spark, ["vexwit mudlark zounder", rare[0][:600], TEXTS[301]])
+    assert sorted(row.doc_id for row in model.drop_toxic(unseen).collect()) == [1, 2]
+
+
+def test_a_word_counts_whichever_of_the_near_copies_holds_it(spark):
+    # In each made-up group, the first copy is clean and only the last has the new insult.
+    originals = [" ".join(plain.prose(1000 + number, 200)) for number in range(12)]
+    copies = [f"{text} {ending}" for text in originals for ending in ("", "grobnik", "quarnix")]
+    verdicts = [(400 + number, int(number % 3 > 0)) for number in range(len(copies))]
+    model = fit_toxicity(plain.documents(spark, TEXTS + copies), labels(spark, LABELS + verdicts))
+    assert set(model.vocabulary.to_pylist()) == {*RUDE, "quarnix"}
+
+
+def test_every_significant_term_is_kept_however_many_there_are(spark):
+    # Each of these made-up insults occurs in eight unrelated toxic texts.
+    chance, insults = random.Random(0), [f"x{number:04}" for number in range(5000)]
+    dealt = [word for _ in range(8) for word in chance.sample(insults, len(insults))]
+    toxic = [" ".join(dealt[start : start + 100]) for start in range(0, len(dealt), 100)]
+    clean = [" ".join(f"{word:05}" for word in chance.sample(range(2000), 500)) for _ in range(400)]
+    verdicts = [(number, int(number < len(toxic))) for number in range(len(toxic + clean))]
+    model = fit_toxicity(plain.documents(spark, toxic + clean), labels(spark, verdicts))
+    assert model.vocabulary.to_pylist() == insults
+    unseen = plain.documents(spark, [" ".join(insults[:100]), " ".join(insults[-100:]), "00001 00002"])
+    assert [row.doc_id for row in model.drop_toxic(unseen).collect()] == [2]
+
+
 def test_examples_and_postings_stay_within_their_bounds(spark):
     docs = plain.documents(spark, TEXTS)
     model = fit_toxicity(docs, labels(spark, LABELS), max_examples=200, max_terms=4, max_postings=30)

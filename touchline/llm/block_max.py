@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from touchline.llm.batches import offsets_of, ranges
+from touchline.llm.batches import offsets_of, ranges, run_starts
 
 BLOCK = 64
 # Dot products are rounded to this many places, so that equal ones tie however they were summed.
@@ -16,6 +16,7 @@ class BlockMaxIndex:
 
     The maxima of a query's terms bound what any vector of a block can reach. Blocks are opened in
     the order of their bounds, and those that cannot reach the results so far are never read.
+    A *cell* is a term in a block. Only cells with postings are stored, so the size follows the postings.
     """
 
     def __init__(self, n_terms: int, offsets: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
@@ -26,17 +27,20 @@ class BlockMaxIndex:
         heaviest = np.lexsort((-weights, owners))[offsets[:-1]]
         self._vector_at = np.lexsort((-weights[heaviest], terms[heaviest]))
         places = np.argsort(self._vector_at)[owners]
-        n_blocks = -(-n_vectors // BLOCK)
-        cells = terms.astype(np.int64) * n_blocks + places // BLOCK
+        self._n_blocks = -(-n_vectors // BLOCK)
+        cells = terms.astype(np.int64) * self._n_blocks + places // BLOCK
         order = np.argsort(cells, kind="stable")
         self._lanes, self._weights = (places[order] % BLOCK).astype(np.uint8), weights[order]
-        self._starts = offsets_of(np.bincount(cells, minlength=n_terms * n_blocks)).astype(np.int32)
-        self._maxima = np.zeros((n_terms, n_blocks))
-        np.maximum.at(self._maxima.ravel(), cells, weights)
+        starts = run_starts(cells[order])
+        self._cells, self._starts = cells[order[starts]], np.append(starts, len(cells))
+        self._maxima = np.maximum.reduceat(self._weights, starts)
+        self._first_cells = np.searchsorted(self._cells, np.arange(n_terms + 1) * self._n_blocks)
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and dot products of the ``k`` best vectors that share a term, ties to the smaller number."""
-        bounds = weights @ self._maxima[terms]
+        n_cells = self._first_cells[terms + 1] - self._first_cells[terms]
+        stored = ranges(self._first_cells[terms], n_cells)
+        bounds = np.bincount(self._cells[stored] % self._n_blocks, self._maxima[stored] * np.repeat(weights, n_cells))
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         numbers, scores, n_opened = np.empty(0, np.int64), np.empty(0), 8
         while len(waiting):
@@ -50,9 +54,10 @@ class BlockMaxIndex:
         return numbers[best], scores[best]
 
     def _read_blocks(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cells = blocks[:, None] + terms.astype(np.int64) * self._maxima.shape[1]
-        counts = self._starts[cells + 1] - self._starts[cells]
-        postings = ranges(self._starts[cells].ravel(), counts.ravel())
+        cells = blocks[:, None] + terms.astype(np.int64) * self._n_blocks
+        starts, ends = self._starts[np.searchsorted(self._cells, [cells, cells + 1])]
+        counts = ends - starts
+        postings = ranges(starts.ravel(), counts.ravel())
         slots = np.repeat(np.arange(len(blocks)) * BLOCK, counts.sum(axis=1)) + self._lanes[postings]
         sums = np.bincount(slots, self._weights[postings] * np.repeat(np.tile(weights, len(blocks)), counts.ravel()))
         hit = np.flatnonzero(sums)

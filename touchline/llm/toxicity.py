@@ -33,6 +33,7 @@ from touchline.llm.batches import (
 )
 from touchline.llm.block_max import BlockMaxIndex
 from touchline.llm.frames import bounded_sample
+from touchline.llm.minhash_dedup import text_groups
 from touchline.llm.word_encoder import readable_text
 from touchline.operators.rows import unused_name
 from touchline.session import checkpoint, checkpoint_and_measure
@@ -40,8 +41,6 @@ from touchline.session import checkpoint, checkpoint_and_measure
 THRESHOLD = 0.7
 N_NEIGHBOURS = 15
 MAX_EXAMPLES = 50_000
-MAX_TERMS = 4096
-MAX_POSTINGS = 4_000_000
 # How many times as common a word must be in toxic examples as in clean ones.
 MIN_ENRICHMENT = 10
 # Its likelihood ratio must reach this power of the number of words, since more words offer more flukes.
@@ -121,16 +120,18 @@ def fit_toxicity(
     labels: DataFrame,
     n_neighbours: int = N_NEIGHBOURS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
-    max_postings: int = MAX_POSTINGS,
+    max_terms: int | None = None,
+    max_postings: int | None = None,
 ) -> ToxicityModel:
     """Learn from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
-    The examples are a repeatable sample of at most ``max_examples`` labelled documents, and the index
-    holds as many of them as fit ``max_postings`` over ``max_terms`` terms. Equal texts are one
-    example, toxic if any label says so. Rows that repeat an id are an example of their own, with the
-    least of their texts. Labels that are null or have no document are ignored. Without examples,
-    every text scores 0.5.
+    The examples are a repeatable sample of at most ``max_examples`` labelled documents, which bounds
+    the model. Equal texts are one example, toxic if any label says so, and near copies count once in
+    the choice of terms. Rows that repeat an id are an example of their own, with the least of their
+    texts. Labels that are null or have no document are ignored. Without examples, every text scores 0.5.
+
+    Every significant term is kept, and every example that holds one is indexed. A caller who would
+    rather miss toxic texts than have a large model can set ``max_terms`` or ``max_postings``.
     """
     texts = documents.select(F.col("doc_id").cast("long"), readable_text("text").alias("text"))
     examples = checkpoint(_sample_examples(texts, labels, max_examples))
@@ -156,10 +157,11 @@ def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int) ->
     )
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The words and stems that are significantly enriched in toxic examples, in alphabetical order.
+def _word_holders(examples: DataFrame) -> DataFrame:
+    """Rows that add up to the numbers of ``toxic`` and ``clean`` examples that hold each ``word``.
 
-    A stem is judged by those of its forms that are not telling on their own, and then stands for all its forms.
+    Near copies are no independent evidence, or every rare word of a much copied text would be telling.
+    So a group of them holds each word of any of its members once, under that member's label.
     """
 
     def count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,12 +169,36 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
             word_offsets, words = _words(batch["text"])
             distinct = pc.unique(words)
             offsets, terms, _ = _count_terms(word_offsets, words, distinct)
-            is_toxic = np.repeat(batch["toxic"].to_numpy() == 1, np.diff(offsets))
-            holders = [np.bincount(terms[kind], minlength=len(distinct)) for kind in (is_toxic, ~is_toxic)]
-            yield pa.record_batch([distinct, *holders], names=["word", "toxic", "clean"])
+            owners = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+            groups = pc.dictionary_encode(batch["component_id"], null_encoding="encode")
+            numbers, is_toxic = groups.indices.to_numpy().astype(np.int64), batch["toxic"].to_numpy()[owners] == 1
+            cells, places = np.unique(numbers[owners] << 32 | terms, return_inverse=True)
+            holders = [np.bincount(places[kind], minlength=len(cells)) for kind in (is_toxic, ~is_toxic)]
+            keys = groups.dictionary.take(cells >> 32), distinct.take(cells & 0xFFFFFFFF)
+            yield pa.record_batch([*keys, *holders], names=["component_id", "word", "toxic", "clean"])
+
+    def n_holders(kind: str) -> Column:
+        return F.when(F.isnull("component_id"), F.sum(kind)).otherwise(F.least(F.sum(kind), F.lit(1))).alias(kind)
+
+    copies = text_groups(examples).where("NOT kept")
+    members = copies.select(F.explode(F.array("doc_id", "component_id")).alias("doc_id"), "component_id").distinct()
+    return (
+        examples.join(F.broadcast(checkpoint(members)), "doc_id", "left")
+        .select("component_id", "toxic", "text")
+        .mapInArrow(count_holders, "component_id long, word string, toxic long, clean long")
+        .where("word <> ''")
+        .groupBy("component_id", "word")
+        .agg(n_holders("toxic"), n_holders("clean"))
+    )
 
+
+def _telling_terms(examples: DataFrame, max_terms: int | None) -> pa.Array:
+    """The words and stems that are significantly enriched in toxic examples, in alphabetical order.
+
+    A stem is judged by those of its forms that are not telling on their own, and then stands for all its forms.
+    """
     sums = {"toxic": F.sum("toxic"), "clean": F.sum("clean")}
-    counted = examples.mapInArrow(count_holders, "word string, toxic long, clean long").where("word <> ''")
+    counted = _word_holders(examples)
     named_sums = [value.alias(name) for name, value in sums.items()]
     holders, total = checkpoint_and_measure(counted.groupBy("word").agg(*named_sums), n_words=F.count("*"), **sums)
     if not (total["toxic"] and total["clean"]):
@@ -189,7 +215,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     stem = F.concat(F.substring("word", 1, STEM_LETTERS), F.lit(STEM_MARK)).alias("word")
     stems = holders.where(~is_telling).groupBy(stem).agg(*named_sums)
     telling = holders.where(is_telling).union(stems.where(is_enriched & (log_ratio >= STEM_CAUTION * least_ratio)))
-    terms = {row.word for row in telling.orderBy(log_ratio.desc(), "word").take(max_terms)}
+    if max_terms is not None:
+        telling = telling.orderBy(log_ratio.desc(), "word").limit(max_terms)
+    terms = {row.word for row in telling.select("word").collect()}
     forms = {term for term in terms if not term.endswith(STEM_MARK) and term[:STEM_LETTERS] + STEM_MARK in terms}
     return pa.array(sorted(terms - forms), pa.string())
 
@@ -212,8 +240,10 @@ def _inverse_document_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.
     return np.append(1 + np.log((1 + holders[-1]) / (1 + holders[:-1])), OTHER_WORDS_WEIGHT)
 
 
-def _example_vectors(examples: DataFrame, vocabulary: pa.Array, n_neighbours: int, max_postings: int) -> pa.Table:
-    """The examples' term counts by id, up to ``max_postings`` counts in all.
+def _example_vectors(
+    examples: DataFrame, vocabulary: pa.Array, n_neighbours: int, max_postings: int | None
+) -> pa.Table:
+    """The examples' term counts by id, up to ``max_postings`` counts in all if that is given.
 
     Examples without a telling word all have the same direction. A few clean ones stand for them.
     """
@@ -227,10 +257,11 @@ def _example_vectors(examples: DataFrame, vocabulary: pa.Array, n_neighbours: in
     plain = counted.where("size(terms) = 1 AND toxic = 0").orderBy("doc_id").limit(n_neighbours)
     telling = counted.where("size(terms) > 1").withColumn("turn", F.shiftrightunsigned(F.xxhash64("doc_id"), 1))
     vectors = telling.union(plain.withColumn("turn", F.lit(-1)))
-    sizes = vectors.select("turn", F.size("terms").alias("size")).toArrow().sort_by("turn")
-    left_out = sizes["turn"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_postings]
-    if len(left_out):
-        vectors = vectors.where(F.col("turn") < int(left_out[0]))
+    if max_postings is not None:
+        sizes = vectors.select("turn", F.size("terms").alias("size")).toArrow().sort_by("turn")
+        left_out = sizes["turn"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_postings]
+        if len(left_out):
+            vectors = vectors.where(F.col("turn") < int(left_out[0]))
     return vectors.toArrow().sort_by("doc_id")
 
 
