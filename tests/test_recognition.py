@@ -81,6 +81,32 @@ def test_namesakes_that_are_hard_to_tell_apart(spark, tmp_path, case):
     assert linked_people(spark, tmp_path, spells, [], season) == [(1, 1990, None, "a"), (2, 1999, None, "b")]
 
 
+def test_respelled_records_are_linked_whatever_their_minutes(spark, tmp_path):
+    spells = [
+        ("Ali Twin", 1990, "Corby", "DF", 900, 0),
+        ("Ali Twin", 1991, "Dover", "GK", 0, 0),
+        ("Ali Twin", 1992, "Epsom", "MF", 2000, 3),
+        ("Ali Twin", 1993, "Frome", "FW", 1500, 9),
+    ]
+    season = [
+        ("a", "Ali Twinn", "Corby", "D", "990", "0"),
+        ("b", "A. Twin", "Dover", "GK", "0", "0"),
+        ("c", "Twin Ali", "Epsom", "M", None, "3"),
+        ("d", "Aly Twyn", "Frome FC", "F", "1700", "10"),
+    ]
+    expected = [(1, 1990, None, "a"), (2, 1991, None, "b"), (3, 1992, None, "c"), (4, 1993, None, "d")]
+    assert linked_people(spark, tmp_path, spells, [], season) == expected
+
+
+def test_a_record_without_minutes_is_linked_by_its_name_and_not_as_a_teammate(spark, tmp_path):
+    spells = [("Ali Twin", 1990, "Corby", "DF", 10, 0), ("Ali Twin", 1999, "Corby", "FW", 10, 0)]
+    fantasy = [
+        element(number, *name.split(), team=3, element_type=position, minutes=0, goals_scored=0, assists=0)
+        for number, name, position in [(1, "Bo Bench", 2), (2, "Aly Twyn", 4)]
+    ]
+    assert linked_people(spark, tmp_path, spells, fantasy, []) == [(1, 1990, None, None), (2, 1999, 2, None)]
+
+
 @pytest.mark.parametrize(("job", "archive"), [("split_namesakes", "sample")])
 def test_runs_link_a_namesake_alike_although_each_is_linked_alone(results, job, archive):
     linked = [row for row in results(job, archive).rows if row["photo"] and row["feed_id"] and row["born"]]

@@ -21,7 +21,6 @@ from touchline.tables.sheets import unpack
 # Entries are one person up to this cost, where a wrong club, position or goal count each cost about 1.
 MAX_COST = 5.0
 MAX_COST_UNDER_ANOTHER_NAME = 2.5
-MINUTES_BAND = 60
 
 # The struct columns that identify an entry in its own source; an entry has one, and a person up to three.
 _RECORDS = ("page", "fantasy", "feed")
@@ -128,7 +127,7 @@ def _merge(known: DataFrame, new: DataFrame) -> DataFrame:
         _blocked(known, "a")
         .join(_blocked(new, "b"), ["run_id", "block"])
         .withColumn("cost", _cost(a, b))
-        .where(F.col("cost") <= limit)
+        .where((F.col("cost") <= limit) & ~_is_unused_teammate(a, b))
         .selectExpr("run_id", "a.entry AS person", "b.entry AS entry", "cost")
     )
     links = one_to_one(candidates, "entry", "person", "cost", scope=["run_id"])
@@ -140,22 +139,27 @@ def _merge(known: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _blocked(entries: DataFrame, alias: str) -> DataFrame:
-    """Entries meet under their name. With like minutes they also meet under a word of it, a club, or their scoring.
+    """Side ``a`` or ``b`` of a comparison. A namesake meets every entry that the other side has in its run.
 
-    Minutes are cut into two staggered sets of bands. Not having scored is too common to say anything.
+    Other entries meet under a word of their name, a club, or their scoring, so that each can claim its
+    own record before a namesake takes it. Not having scored is too common to say anything.
     """
     facts = F.col("facts")
     scoring = F.when((facts["goals"] > 0) | (facts["assists"] > 0), F.concat_ws("+", facts["goals"], facts["assists"]))
-    clues = F.array_compact(F.concat(words(F.coalesce(facts["name"], F.lit(""))), F.array(scoring)))
-    clues = F.concat(clues, F.coalesce(facts["clubs"], F.array()))
+    # Each side has a block for its own namesakes and all of the other side. No folded name holds the mark.
+    whole_run = (F.when(F.isnotnull("shared_name") | F.lit(side != alias), f"*{side}") for side in "ab")
+    clues = words(F.coalesce(facts["name"], F.lit(""))), F.coalesce(facts["clubs"], F.array())
+    blocks = F.array_distinct(F.array_compact(F.concat(*clues, F.array(scoring, *whole_run))))
+    return entries.select("run_id", "entry", "facts", F.explode(blocks).alias("block")).alias(alias)
 
-    def in_band(shift: float) -> Column:
-        band = F.floor(facts["minutes"] / MINUTES_BAND + shift) - shift
-        return F.transform(clues, lambda clue: F.when(facts["minutes"] > 0, F.xxhash64(clue, band)))
 
-    by_name = F.array(F.when(facts["name"] != "", F.xxhash64(facts["name"])))
-    blocks = F.array_compact(F.concat(by_name, in_band(0.0), in_band(0.5)))
-    return entries.select("run_id", "entry", "facts", F.explode(blocks).alias("block")).alias(alias)
+def _is_unused_teammate(a: Column, b: Column) -> Column:
+    """Whether only one of the two has played, and their names share no word and differ in most letters.
+
+    Club and position alone would fit any unused player to a teammate with few minutes.
+    """
+    is_alike = F.arrays_overlap(words(a["name"]), words(b["name"])) | (edit_share(a["name"], b["name"]) <= 0.5)
+    return ((a["minutes"] > 0) != (b["minutes"] > 0)).eqNullSafe(True) & ~is_alike.eqNullSafe(True)
 
 
 def _cost(a: Column, b: Column) -> Column:
