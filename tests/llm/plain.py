@@ -79,12 +79,12 @@ def cosine_matrix(vectors):
     return units @ units.T
 
 
-def secret_spans(text):
+def secret_spans(text, whole_match=False):
     """The generic rules' findings as (kind, start, end), by start and then by kind."""
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", f"(?ai){assignment}", 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, min_length in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_length
