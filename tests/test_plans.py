@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from touchline import session
-from touchline.plans import extraction, players
+from touchline.plans import documents, extraction, players
 from touchline.sources.archive import read_deliveries
 from touchline.sources.files import save_payloads, scan_payloads
 from touchline.tables.fantasy import fantasy_rows, read_fantasy_sheets
@@ -47,6 +47,27 @@ def test_a_filter_on_the_tree_prunes_folders(spark, archives, tmp_path):
     assert "DataFilters: []" in text and "= 2020)" in text.split("PartitionFilters")[1]
 
 
+def test_a_callers_session_reads_documents_in_small_batches_and_keeps_its_own_choices(spark, archives):
+    stored, sent = "spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch"
+    own = spark.newSession()
+    own.conf.unset(stored)
+    own.conf.set(sent, "77")
+    read_deliveries(own, archives("odd").folder)
+    assert (own.conf.get(stored), own.conf.get(sent)) == ("256", "77")
+
+
+def test_verdicts_are_found_without_carrying_bodies_along(spark, archives, tmp_path, monkeypatch):
+    saved = []
+
+    def watched(df):
+        saved.extend(df.columns)
+        return session.checkpoint(df)
+
+    monkeypatch.setattr(documents, "checkpoint", watched)
+    documents.validate_documents(spark, archives("odd").folder, str(tmp_path))
+    assert "verdict" in saved and not [name for name in saved if "body" in name]
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     assert session.new_folder(spark, "x").startswith(session.shared_folder(spark))
     assert session.shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()
