@@ -6,6 +6,7 @@ import pytest
 
 from touchline import session
 from touchline.plans import documents, extraction, players
+from touchline.sinks.tables import overwrite_table
 from touchline.sources.archive import read_deliveries
 from touchline.sources.files import save_payloads, scan_payloads
 from touchline.tables.fantasy import fantasy_rows, read_fantasy_sheets
@@ -68,6 +69,16 @@ def test_verdicts_are_found_without_carrying_bodies_along(spark, archives, tmp_p
     assert "verdict" in saved and not [name for name in saved if "body" in name]
 
 
+def test_a_task_reads_many_small_files_in_a_callers_session(spark, archives, tmp_path):
+    own = spark.newSession()
+    own.conf.unset("spark.sql.files.openCostInBytes")
+    own.conf.set("spark.sql.files.maxPartitionBytes", "16m")
+    own.conf.set("spark.sql.files.minPartitionNum", "1")
+    read_deliveries(own, archives("odd").folder)
+    stored = overwrite_table(own.range(24).selectExpr("id", "id AS season"), str(tmp_path), ["season"])
+    assert stored.rdd.getNumPartitions() == 1
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     assert session.new_folder(spark, "x").startswith(session.shared_folder(spark))
     assert session.shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()
