@@ -6,7 +6,7 @@ import pytest
 
 from touchline import session
 from touchline.plans import documents, extraction, players
-from touchline.sinks.tables import overwrite_table
+from touchline.sinks.tables import overwrite_table, read_parquet
 from touchline.sources.archive import read_deliveries
 from touchline.sources.files import save_payloads, scan_payloads
 from touchline.tables.fantasy import fantasy_rows, read_fantasy_sheets
@@ -79,6 +79,23 @@ def test_a_task_reads_many_small_files_in_a_callers_session(spark, archives, tmp
     assert stored.rdd.getNumPartitions() == 1
 
 
+def test_listing_a_table_takes_far_fewer_tasks_than_it_has_folders(spark, archives, tmp_path):
+    for season in range(400):
+        (tmp_path / f"season={season}").mkdir()
+    own, context = spark.newSession(), spark.sparkContext
+    own.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    read_deliveries(own, archives("odd").folder)
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        read_parquet(own, str(tmp_path), "id bigint")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    tracker = context.statusTracker()
+    [stage] = tracker.getJobInfo(*tracker.getJobIdsForGroup("listing")).stageIds
+    assert tracker.getStageInfo(stage).numTasks == 32
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     assert session.new_folder(spark, "x").startswith(session.shared_folder(spark))
     assert session.shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()
