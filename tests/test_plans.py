@@ -9,6 +9,7 @@ from touchline.plans import documents, extraction, players
 from touchline.sinks.tables import overwrite_table, read_parquet
 from touchline.sources.archive import read_deliveries
 from touchline.sources.files import save_payloads, scan_payloads
+from touchline.tables import runs
 from touchline.tables.fantasy import fantasy_rows, read_fantasy_sheets
 from touchline.tables.layouts import PLAYER_MISC
 from touchline.tables.pages import read_packed_pages
@@ -96,6 +97,15 @@ def test_listing_a_table_takes_far_fewer_tasks_than_it_has_folders(spark, archiv
     assert tracker.getStageInfo(stage).numTasks == 32
 
 
+def test_incomplete_runs_are_dropped_without_shuffling_the_sheets(spark, archives, monkeypatch):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(runs, "with_aligned_names", lambda packed, _: packed)
+    packed = runs.aligned_rows(read_deliveries(own, archives("odd").folder), None, complete_only=True)
+    assert "Exchange hashpartitioning" not in plan(packed)
+    assert {row.run_id for row in packed.select("run_id").collect()} == set(archives("odd").complete_runs)
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     assert session.new_folder(spark, "x").startswith(session.shared_folder(spark))
     assert session.shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()
