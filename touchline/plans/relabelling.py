@@ -8,15 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.arrays import constant
-from touchline.functions.cells import as_decimal, as_text
-from touchline.functions.markup import cells_of
+from touchline.functions.column_sums import column_sums
 from touchline.operators.joins import join_side
 from touchline.operators.labels import position_of, rename_mapped, suffix_duplicates
-from touchline.operators.rows import computed_once, explode_once, keep_first, one_to_one
+from touchline.operators.rows import computed_once, keep_first, one_to_one
 from touchline.session import checkpoint
 from touchline.sources.archive import current_decoded, read_deliveries
 from touchline.tables.layouts import PAGE_LAYOUTS, PageLayout
@@ -24,15 +23,15 @@ from touchline.tables.pages import published_name, selected_tables
 
 # The parts of a fingerprint. Totals grow over a season, so size is measured per match played as well.
 TRAITS = {
-    "missing": "avg(int(text IS NULL))",
-    "textual": "avg(IF(text IS NULL, NULL, int(number IS NULL)))",
-    "decimals": "avg(IF(number IS NULL, NULL, length(split_part(text, '.', 2))))",
-    "zero": "avg(int(number = 0))",
-    "negative": "avg(int(number < 0))",
-    "size": "ln(avg(abs(number)) + 0.01)",
-    "size_per_match": "ln(try_divide(sum(abs(number)), sum(abs(matches))) + 0.001)",
-    "spread": "ln(try_divide(stddev_pop(number), avg(abs(number))) + 0.1)",
-    "follows_matches": "try_divide(covar_pop(number, matches), stddev_pop(number) * stddev_pop(matches))",
+    "missing": "(own.cells - own.texts) / own.cells",
+    "textual": "try_divide(own.texts - own.numbers, own.texts)",
+    "decimals": "try_divide(own.decimal_places, own.numbers)",
+    "zero": "try_divide(own.zeros, own.numbers)",
+    "negative": "try_divide(own.negatives, own.numbers)",
+    "size": "ln(try_divide(own.magnitude, own.numbers) + 0.01)",
+    "size_per_match": "IF(own.numbers > 0, ln(try_divide(own.magnitude, matches.magnitude) + 0.001), NULL)",
+    "spread": "ln(try_divide(own_stddev, try_divide(own.magnitude, own.numbers)) + 0.1)",
+    "follows_matches": "try_divide(try_divide(own.products, own.pairs), own_stddev * matches_stddev)",
 }
 # Every trait is allowed at least this much variation.
 MIN_SPREAD = 0.05
@@ -69,14 +68,14 @@ def with_label_repairs(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataF
 
 def changed_columns(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
     """``relabel_changed_columns`` for any deliveries of pages, which also serve as the examples of what is usual."""
-    columns = checkpoint(_fingerprints(pages, layouts))
+    tables = checkpoint(_summed_tables(pages, layouts))
     # There is one usual header per layout and one yardstick per label of it, whatever the number of pages.
-    compared = columns.join(F.broadcast(checkpoint(_usual_headers(columns, layouts))), "table_name")
-    yardsticks = F.broadcast(_yardsticks(compared.where("labels = usual")))
+    compared = tables.join(F.broadcast(checkpoint(_usual_headers(tables, layouts))), "table_name")
+    yardsticks = F.broadcast(_yardsticks(_fingerprints(compared.where("labels = usual"))))
 
     in_place = "filter(array_intersect(labels, usual), (label, at) -> label = array_intersect(usual, labels)[at])"
     unusual = compared.where("labels <> usual").withColumn("in_place", F.expr(in_place))
-    changed = checkpoint(unusual.where("NOT array_contains(in_place, label)"))
+    changed = checkpoint(_fingerprints(unusual).where("NOT array_contains(in_place, label)"))
     recognised = one_to_one(_candidates(changed, yardsticks), "col_idx", "known_label", "cost", scope=_TABLE)
     return changed.join(recognised, [*_TABLE, "col_idx"], "left").select(
         *_TABLE,
@@ -89,36 +88,41 @@ def changed_columns(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFram
     )
 
 
-def _fingerprints(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
-    """One row per column, dropped ones included, with its ``label``, its table's ``labels`` and its traits."""
+def _summed_tables(pages: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
+    """One row per table that has labels and rows, with the ``sums`` of its columns, dropped ones included."""
     parts = {"labels": F.col("columns.label"), "matches_at": position_of("90s"), "lines": F.col("rows")}
 
     def decode(usable: DataFrame) -> DataFrame:
         tables = rename_mapped(suffix_duplicates(selected_tables(usable, layouts)), "rule.other_spellings")
         return computed_once(tables, parts).select(*usable.columns, "rule.table_name", *parts)
 
-    rows = (
+    return (
         current_decoded(pages, decode, "table_name")
-        .select("doc_id", "run_id", "table_name", "labels", "matches_at", F.explode("lines").alias("line"))
-        .withColumn("cells", cells_of("line"))
-        .withColumn("matches", as_decimal(F.get("cells", "matches_at")))
+        .where("size(lines) > 0 AND size(labels) > 0")
+        .select(*_TABLE, "labels", "matches_at", column_sums(F.col("lines"), F.col("matches_at")).alias("sums"))
     )
-    header = F.collect_list(F.struct("col_idx", "label")).over(Window.partitionBy(*_TABLE))
+
+
+def _fingerprints(tables: DataFrame) -> DataFrame:
+    """One row per labelled column of ``_summed_tables``, with its ``col_idx``, its ``label`` and its traits."""
+    stddevs = (f"sqrt(try_divide({side}.squares, {side}.numbers)) AS {side}_stddev" for side in ("own", "matches"))
     return (
-        explode_once(rows, "cells", "col_idx", "cell")
-        .withColumns({"text": as_text(F.col("cell")), "number": as_decimal(F.col("cell"))})
-        .groupBy(*_TABLE, "col_idx", F.get("labels", "col_idx").alias("label"))
-        .agg(*(F.expr(expression).alias(trait) for trait, expression in TRAITS.items()))
-        .where("label IS NOT NULL")
-        .withColumn("labels", F.sort_array(header)["label"])
+        tables.selectExpr(
+            "* EXCEPT (sums, matches_at)",
+            "get(sums, matches_at) AS matches",
+            "posexplode(slice(sums, 1, size(labels))) AS (col_idx, own)",
+        )
+        .selectExpr("*", "labels[col_idx] AS label", *stddevs)
+        .withColumns({trait: F.expr(expression) for trait, expression in TRAITS.items()})
+        .drop("own", "matches", "own_stddev", "matches_stddev")
     )
 
 
-def _usual_headers(columns: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
+def _usual_headers(tables: DataFrame, layouts: Sequence[PageLayout]) -> DataFrame:
     """Per table, the commonest header among those that have every label the layout names."""
     named = {layout.table_name: [*layout.dropped, *(item.label for item in layout.fields)] for layout in layouts}
     needed = F.try_element_at(constant(named, "map<string, array<string>>"), "table_name")
-    whole = columns.where("col_idx = 0").where(F.size(F.array_except(needed, "labels")) == 0)
+    whole = tables.where(F.size(F.array_except(needed, "labels")) == 0)
     commonest = keep_first(whole.groupBy("table_name", "labels").count(), ["table_name"], [F.desc("count"), "labels"])
     return commonest.selectExpr("table_name", "labels AS usual")
 
