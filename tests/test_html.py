@@ -64,6 +64,13 @@ def test_a_page_whose_spans_cannot_be_copied_is_rejected(spark):
     assert select_table(with_tables(pages), 0).first().problem == "too_large"
 
 
+def test_tables_that_nobody_reads_keep_their_places_unparsed(spark):
+    page = "thead> <xthead>".join(regular(cell) for cell in "123")
+    pages = spark.createDataFrame([(page,), (page + '<p style="display:none">',)], "body string")
+    found = [row.tables for row in with_tables(pages, wanted=F.lit([1, 5])).collect()]
+    assert [[table and table.rows for table in tables] for tables in found] == [[None, ["2\n\n"], None]] * 2
+
+
 def test_a_stray_cell_adds_no_label(spark):
     [table] = html_tables(spark.createDataFrame([(regular(*"1234"),)], "body string")).collect()
     assert (table.header[-1], table.rows) == ("A\nB\nC", ["1\n2\n3\n4"])
