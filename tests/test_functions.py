@@ -33,6 +33,16 @@ def test_decimals(apply):
     assert apply(cells.as_decimal, cases) == list(cases.values())
 
 
+@pytest.mark.parametrize(("data_type", "reader"), [("bigint", cells.as_integer), ("double", cells.as_decimal)])
+def test_numbers_read_together_equal_numbers_read_singly(spark, data_type, reader):
+    texts = ["1,234", "+7", "9223372036854775808", "1.0", " 1", "1 2", "", ",", ".5", "7.", "1E-2", "1d", "NaN", "."]
+    lines = spark.createDataFrame([([one, "name", other],) for one in texts for other in texts], "line array<string>")
+    positions = F.lit([2, 0, None, 9])
+    singly = F.transform(positions, lambda at: reader(F.get("line", at)))
+    rows = lines.select(cells.numbers_at(F.col("line"), positions, data_type), singly).collect()
+    assert [row[0] for row in rows] == [row[1] for row in rows]
+
+
 def test_text_is_unchanged_unless_it_means_null(apply):
     assert apply(cells.as_text, ["DF,MF", "N/A", "na", "", "None"]) == ["DF,MF", None, "na", None, None]
 
