@@ -21,6 +21,7 @@ CASES = {
     "tags and entities": (regular('<a href="/x">A &amp; B</a>', "&eacute;&#233;&#xE9;", "&amp;lt;&lt;td&gt;"),
                           [[["A & B", "ééé", "&lt;<td>"]]]),
     "white space": (regular(" a \n  b ", "a&nbsp;b&nbsp;", "a\tb\rc &nbsp;d"), [[["a b", "a\xa0b", "a\tb c d"]]]),
+    "white space by wide characters": (regular("😀 😀 ", " 😀\n😀", "  "), [[["😀 😀", "😀 😀", ""]]]),
     "rare entities": (regular("&apos;", "&#x1F600;&#150;", "R&D &amp"), [[["'", "😀–", "R&D &"]]]),
     "line breaks": (regular("a<br>b", "a <BR/> b", "<br>"), [[["a b", "a b", ""]]]),
     "short row": (regular("1"), [[["1", "", ""]]]),
