@@ -32,6 +32,10 @@ def test_all_player_tables_share_one_scan_and_one_parse(spark, archives):
     assert [text.count(step) for step in ("FileScan", "Exchange", "ArrowEvalPython", "</td><td>")] == [1, 1, 1, 1]
 
 
+def test_a_filter_on_names_does_not_split_every_line_again(spark, archives):
+    assert plan(players.player_stats_long(spark, archives("odd").folder)).count("split(line#") == 1
+
+
 def test_fantasy_lookups_need_no_join_and_filters_do_not_decode_again(spark, archives):
     text = plan(fantasy_rows(with_rows(read_fantasy_sheets(spark, archives("odd").folder))).where("now_cost > 5"))
     assert "Join" not in text
