@@ -72,6 +72,13 @@ def test_tables_that_nobody_reads_keep_their_places_unparsed(spark):
     assert [[table and table.rows for table in tables] for tables in found] == [[None, ["2\n\n"], None]] * 2
 
 
+def test_long_texts_before_a_flaw_are_not_tried_again(spark):
+    long = "x" * 200_000
+    pages = [long + regular(f'<a href="{long}">{long}</a>{flaw}') for flaw in ("", "<", f'<a href="{long}')]
+    found = spark.createDataFrame(zip(pages), "body string").select(markup.is_regular(markup.compact(F.col("body"))))
+    assert [row[0] for row in found.collect()] == [True, False, False]
+
+
 def test_a_stray_cell_adds_no_label(spark):
     [table] = html_tables(spark.createDataFrame([(regular(*"1234"),)], "body string")).collect()
     assert (table.header[-1], table.rows) == ("A\nB\nC", ["1\n2\n3\n4"])
