@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.names import edit_share, fold, words
-from touchline.operators.rows import one_to_one, renumber_rows
+from touchline.operators.rows import computed_once, one_to_one, renumber_rows
 from touchline.session import checkpoint
 from touchline.sources.archive import union_all
 from touchline.tables.fantasy import fantasy_rows, one_row_per_id, read_fantasy_sheets
@@ -123,11 +123,11 @@ def _merge(known: DataFrame, new: DataFrame) -> DataFrame:
     """Both sets of entries, with those that describe the same person combined into one row."""
     a, b = F.col("a.facts"), F.col("b.facts")
     limit = F.when(a["name"] == b["name"], MAX_COST).otherwise(MAX_COST_UNDER_ANOTHER_NAME)
+    # No part of the cost is negative, so most pairs are ruled out before their names and clubs are compared.
+    pairs = _blocked(known, "a").join(_blocked(new, "b"), ["run_id", "block"]).where(_total(_gaps(a, b)) <= limit)
     candidates = (
-        _blocked(known, "a")
-        .join(_blocked(new, "b"), ["run_id", "block"])
-        .withColumn("cost", _cost(a, b))
-        .where((F.col("cost") <= limit) & ~_is_unused_teammate(a, b))
+        computed_once(pairs, {"cost": F.when(~_is_unused_teammate(a, b), _cost(a, b))})
+        .where(F.col("cost") <= limit)
         .selectExpr("run_id", "a.entry AS person", "b.entry AS entry", "cost")
     )
     links = one_to_one(candidates, "entry", "person", "cost", scope=["run_id"])
@@ -163,23 +163,31 @@ def _is_unused_teammate(a: Column, b: Column) -> Column:
 
 
 def _cost(a: Column, b: Column) -> Column:
-    """How badly two sets of facts disagree. An unknown fact counts as half a disagreement."""
-
-    def gap(total: str, unit: float, slack: float = 0.0) -> Column:
-        one, other = a[total].cast("double"), b[total].cast("double")
-        return F.log1p(F.abs(one - other) / (unit + slack * F.least(F.abs(one), F.abs(other))))
+    """How badly two sets of facts disagree."""
 
     def is_same_club(one: Column, other: Column) -> Column:
         """Whether one name has all words of the other, as "corby fc" and "corby" do."""
         return F.size(F.array_union(words(one), words(other))) == F.greatest(F.size(words(one)), F.size(words(other)))
 
     shares_club = F.exists(a["clubs"], lambda one: F.exists(b["clubs"], lambda other: is_same_club(one, other)))
-    terms = (
-        2 * edit_share(a["name"], b["name"]),
-        (~shares_club).cast("double"),
+    return _total([2 * edit_share(a["name"], b["name"]), (~shares_club).cast("double"), *_gaps(a, b)])
+
+
+def _gaps(a: Column, b: Column) -> list[Column]:
+    """The parts of the cost that are quick to compute: those of position and season totals."""
+
+    def gap(total: str, unit: float, slack: float = 0.0) -> Column:
+        one, other = a[total].cast("double"), b[total].cast("double")
+        return F.log1p(F.abs(one - other) / (unit + slack * F.least(F.abs(one), F.abs(other))))
+
+    return [
         (a["position"] != b["position"]).cast("double"),
         gap("minutes", 90),
         gap("goals", 0.5, slack=0.25),
         gap("assists", 0.5, slack=0.25),
-    )
+    ]
+
+
+def _total(terms: list[Column]) -> Column:
+    """The sum of some parts of the cost. An unknown fact counts as half a disagreement."""
     return sum(F.coalesce(term, F.lit(0.5)) for term in terms)
